@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phraselight.operators.joins import LookupTable, Probe, lookup
+from phraselight.operators.joins import LookupTable, lookup
 from phraselight.operators.model import Counts
 from phraselight.storage.scratch import materialize
 
@@ -17,23 +17,25 @@ def own_word_weights(words: Counts, own_share: float = 0.2, iterations: int = 10
     otherwise from that of all groups together. Expectation maximisation then moves weight to the
     words that the general language does not explain (Zhai and Lafferty, 2001).
 
-    A word's weight depends only on its two counts and on one normalising sum per group and
-    iteration. So the iterations run on the distinct combinations of counts and write only those
-    sums; the table of words is read twice, however many iterations there are.
+    Words of a group with the same two counts get the same weight. So the iterations run on the far
+    fewer classes of such words, and the words themselves are read only at the start and the end.
     """
     groups = words.keys
-    general = words.pooled()
-    rows = general.attach_totals(general.attach(words.rows, "overall"), "n_words", "all_words")
-    rows = rows.select(*groups, "word", "n", (F.col("overall") / F.col("all_words")).alias("general"))
-    classes = Probe(materialize(rows.groupBy(*groups, "n", "general").count()), groups)
-
-    n = F.col("n")
-    sums = LookupTable.of(words.rows.groupBy(*groups).agg(F.sum(n).alias("sum_0")))
-    weight = n / F.col("sum_0")
-    for iteration in range(1, iterations + 1):
-        expected = n / (1 + (1 - own_share) * F.col("general") / (own_share * weight))
-        total = F.sum(F.col("count") * expected).alias(f"sum_{iteration}")
-        earlier = (F.first(name).alias(name) for name in sums.rows.drop(*groups).columns)
-        sums = LookupTable.of(classes.join(sums).groupBy(*groups).agg(*earlier, total))
-        weight = expected / F.col(f"sum_{iteration}")
-    return lookup(rows, sums, groups).select(*groups, "word", "n", weight.alias("weight"))
+    overall = Counts(words.rows, groups, words.terms, is_stored=True).pooled()
+    members = overall.attach(words.rows, "overall")
+    word_class = [*groups, "n", "overall"]
+    classes = overall.attach_totals(members.groupBy(*word_class).count(), "n_words", "all_words")
+    start = LookupTable.of(classes.drop("n_words").withColumn("expected", F.col("n").cast("double")))
+
+    def with_weights(state: DataFrame) -> DataFrame:
+        sums = state.groupBy(*groups).agg(F.expr("sum(count * expected) AS total"))
+        weight = F.col("expected") / F.col("total")
+        return lookup(state, LookupTable(sums, start.size_bytes), groups).withColumn("weight", weight)
+
+    own = own_share * F.col("weight")
+    expected = F.col("n") * own / (own + (1 - own_share) * F.col("overall") / F.col("all_words"))
+    state = start.rows
+    for _ in range(iterations):
+        state = materialize(with_weights(state).withColumn("expected", expected).select(state.columns))
+    weights = LookupTable(with_weights(state).select(*word_class, "weight"), start.size_bytes)
+    return lookup(members, weights, word_class).select(*groups, "word", "n", "weight")

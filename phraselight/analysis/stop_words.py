@@ -16,7 +16,6 @@ from phraselight.operators.model import LanguageModel
 from phraselight.operators.ngrams import key_columns
 from phraselight.operators.ordering import top_rows
 from phraselight.operators.partitioning import spread
-from phraselight.storage.scratch import materialize
 
 
 def substring_losses(texts: DataFrame, stop_list: StopList) -> DataFrame:
@@ -58,7 +57,7 @@ def count_with_derived_stop_lists(texts: DataFrame, k: int) -> LanguageModel:
     )
     keys = key_columns(texts)
     arrays = with_group_values(spread(texts), lists, ["lang"]).select(*keys, words.alias("words"))
-    return LanguageModel.from_links(materialize(link_counts(arrays)), keys, StopList())
+    return LanguageModel.from_links(link_counts(arrays), keys, StopList())
 
 
 def _token_frequencies(texts: DataFrame) -> DataFrame:

@@ -5,10 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phraselight.functions.literals import local_table
 from phraselight.functions.measures import best_first
 from phraselight.operators.document_scores import score_documents
 from phraselight.operators.model import LanguageModel
@@ -22,6 +21,9 @@ SINGLE_ID = 0
 
 
 class Foreground(Protocol):
+    def segments(self, spark: SparkSession) -> DataFrame:
+        """The foreground as rows of `text`, which no phrase crosses."""
+
     def score(
         self, spark: SparkSession, background: LanguageModel, options: ScoringOptions
     ) -> DataFrame:
@@ -36,6 +38,9 @@ class TableForeground:
     id_column: str = "id"
     text_column: str = "text"
 
+    def segments(self, spark: SparkSession) -> DataFrame:
+        return self.documents.select(F.col(self.text_column).alias("text"))
+
     def score(
         self, spark: SparkSession, background: LanguageModel, options: ScoringOptions
     ) -> DataFrame:
@@ -50,12 +55,15 @@ class FolderForeground:
 
     folder: TextFolder
 
+    def segments(self, spark: SparkSession) -> DataFrame:
+        return self.folder.lines(spark).select("text")
+
     def score(
         self, spark: SparkSession, background: LanguageModel, options: ScoringOptions
     ) -> DataFrame:
-        model = LanguageModel.count(self.folder.lines(spark).select("text"), background.stop_list)
+        model = LanguageModel.count(self.segments(spark), background.stop_list)
         score = score_glued_files(self.folder.files(spark), model, background, options)
-        return score.select(F.lit(SINGLE_ID).cast("bigint").alias("id"), "n_phrases", "score")
+        return score.select(_single_id(), "n_phrases", "score")
 
 
 @dataclass(frozen=True)
@@ -64,8 +72,15 @@ class TextForeground:
 
     text: str
 
+    def segments(self, spark: SparkSession) -> DataFrame:
+        return spark.range(1, numPartitions=1).select(F.lit(self.text).alias("text"))
+
     def score(
         self, spark: SparkSession, background: LanguageModel, options: ScoringOptions
     ) -> DataFrame:
-        text = local_table(spark, [(SINGLE_ID, self.text)], "id bigint, text string")
+        text = self.segments(spark).select(_single_id(), "text")
         return score_documents(text, background, options).select("id", "n_phrases", "score")
+
+
+def _single_id() -> Column:
+    return F.lit(SINGLE_ID).cast("bigint").alias("id")

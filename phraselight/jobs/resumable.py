@@ -66,4 +66,4 @@ class ResumableScoring:
         if not self._background.exists():
             segments = spread(background.segments(self._spark, stop_list))
             self._background.replace(link_counts(word_arrays(segments, stop_list)))
-        return LanguageModel.from_links(self._background.read(), [], stop_list)
+        return LanguageModel.from_links(self._background.read(), [], stop_list, is_stored=True)

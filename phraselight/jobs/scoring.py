@@ -17,7 +17,7 @@ PHRASE_COLUMNS = ("phrase", "fg_count", "bg_count", "phraseness", "informativene
 
 def run_scoring(
     spark: SparkSession,
-    background: Background,
+    background: Background | LanguageModel,
     foreground: Foreground,
     stop_list: StopList,
     output: Output | None = None,
@@ -27,21 +27,31 @@ def run_scoring(
 
     A document's score is the mean over the distinct two-word phrases found in it. It is high when
     those phrases hold together and are unlike the background; it does not measure similarity.
+
+    A background that is already counted brings its own stop list.
     """
-    model = LanguageModel.count(background.segments(spark, stop_list), stop_list)
-    scores = foreground.score(spark, model, options)
+    scores = foreground.score(spark, _model(spark, background, stop_list), options)
     return output.write(scores) if output else scores
 
 
 def run_phrase_scoring(
-    background: Background,
-    segments: DataFrame,
+    spark: SparkSession,
+    background: Background | LanguageModel,
+    foreground: Foreground,
     stop_list: StopList,
     output: Output | None = None,
     options: ScoringOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Score every phrase of the pooled `text` rows in `segments`, or of the background."""
-    model = LanguageModel.count(background.segments(segments.sparkSession, stop_list), stop_list)
-    foreground = LanguageModel.count(segments.select("text"), stop_list)
-    phrases = score_all_phrases(foreground, model, options).select(*PHRASE_COLUMNS)
+    """Like `run_scoring`, but score each phrase of the pooled foreground or of the background."""
+    model = _model(spark, background, stop_list)
+    pooled = LanguageModel.count(foreground.segments(spark), model.stop_list)
+    phrases = score_all_phrases(pooled, model, options).select(*PHRASE_COLUMNS)
     return output.write(phrases) if output else phrases
+
+
+def _model(
+    spark: SparkSession, background: Background | LanguageModel, stop_list: StopList
+) -> LanguageModel:
+    if isinstance(background, LanguageModel):
+        return background
+    return LanguageModel.count(background.segments(spark, stop_list), stop_list)

@@ -26,6 +26,18 @@ from phraselight.options import DEFAULT_OPTIONS, Match, ScoringOptions, Vocabula
 
 SCORE_COLUMNS = ("n_phrases", "phraseness", "informativeness", "score")
 
+# What one distinct link adds to each of its document's sums; see `_with_means`.
+_LINK_TERMS = {
+    "fg_pairs": "IF(is_pair, fg_count, 0)",
+    "bg_pairs": "IF(is_pair, bg_count, 0)",
+    "bg_distinct_pairs": "IF(is_pair AND bg_count > 0, 1, 0)",
+    "novel_pairs": "IF(is_pair AND bg_count = 0, 1, 0)",
+    "n_phrases": "IF(matched, 1, 0)",
+    "mass": "IF(matched, fg_count + 1, 0)",
+    "pair_logs": "IF(matched, (fg_count + 1) * ln(fg_count + 1), 0)",
+    "ratio_logs": "IF(matched, (fg_count + 1) * ln((fg_count + 1) / (bg_count + 1)), 0)",
+}
+
 
 def score_documents(
     documents: DataFrame,
@@ -103,17 +115,22 @@ def score_document_phrases(
         {"w1_count": F.sum("fg_count").over(same_w1), "first_w2": F.min("w2").over(same_w1)}
     )
     is_own_word = (F.col("w1") != BREAK) & (F.col("w1_count") > 0)
-    stands_for_word = is_own_word & (F.col("w2") == F.col("first_w2"))
+    roles = {
+        "is_pair": is_phrase(),
+        "is_own_word": is_own_word,
+        "stands_for_word": is_own_word & (F.col("w2") == F.col("first_w2")),
+    }
     sums = {
-        "fg_pairs": _sum_if(is_phrase(), F.col("fg_count")),
-        "fg_words": _sum_if(is_own_word, F.col("fg_count")),
-        "fg_distinct_words": F.count_if(stands_for_word),
-        "novel_pairs": F.count_if(is_phrase() & (F.col("bg_count") == 0)),
+        "fg_pairs": f"sum({_LINK_TERMS['fg_pairs']})",
+        "novel_pairs": f"sum({_LINK_TERMS['novel_pairs']})",
+        "fg_words": "sum(IF(is_own_word, fg_count, 0))",
+        "fg_distinct_words": "count_if(stands_for_word)",
     }
     if options.vocabulary is Vocabulary.WORDS:
-        sums["novel_words"] = F.count_if(stands_for_word & (F.col("bg_word_count") == 0))
-    links = links.withColumns({name: total.over(document) for name, total in sums.items()})
-    pairs = links.where("matched").drop("matched", "first_w2")
+        sums["novel_words"] = "count_if(stands_for_word AND bg_word_count = 0)"
+    links = links.withColumns(roles)
+    links = links.withColumns({name: F.expr(total).over(document) for name, total in sums.items()})
+    pairs = links.where("matched").drop("matched", "first_w2", *roles)
     return smoothing.with_measures(smoothing.with_totals(pairs, background, options), options)
 
 
@@ -143,7 +160,7 @@ def _links(
     """
     matched = is_phrase()
     if "match_text" in documents.columns:
-        documents = matching.with_shelves(documents, "match_text").drop("match_text")
+        documents = matching.with_shelves(documents, "match_text")
         matched &= matching.on_shelves()
     arrays = ngrams.word_arrays(documents, stop_list, by_line)
     wanted = (F.col("w1") != BREAK) | (F.coalesce("pos", F.lit(1)) == 1)
@@ -187,59 +204,36 @@ def _document_sums(
     return smoothing.with_totals(sums, background, options)
 
 
-def _sum_if(condition: Column, value: Column) -> Column:
-    return F.sum(F.when(condition, value).otherwise(0))
-
-
-def _pair_terms() -> dict[str, Column]:
-    """What one distinct link adds to each of its document's sums."""
-    fg_count, bg_count, matched = F.col("fg_count"), F.col("bg_count"), F.col("matched")
-    mass = fg_count + 1
-    terms = {
-        "fg_pairs": (is_phrase(), fg_count),
-        "bg_pairs": (is_phrase(), bg_count),
-        "bg_distinct_pairs": (is_phrase() & (bg_count > 0), 1),
-        "novel_pairs": (is_phrase() & (bg_count == 0), 1),
-        "n_phrases": (matched, 1),
-        "mass": (matched, mass),
-        "pair_logs": (matched, mass * F.log(mass)),
-        "ratio_logs": (matched, mass * F.log(mass / (bg_count + 1))),
-    }
-    return {name: F.when(applies, term).otherwise(0) for name, (applies, term) in terms.items()}
-
-
 def _sum_by_word(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per document and word: its counts, and the mass of the matched pairs it is in.
 
-    The sums over pairs ride along with each pair's first word.
+    The sums over links ride along with each link's first word.
     """
-    sides = F.when(F.col("matched"), F.array(F.lit(True), F.lit(False)))
-    is_first = F.col("is_first")
-    terms = _pair_terms()
+    sides = F.expr("explode(IF(matched, array(true, false), array(true))) AS is_first")
+    aggregates = [
+        "sum(IF(is_first, fg_count, 0)) AS word_count",
+        "sum(IF(is_first, bg_count, 0)) AS bg_word_count",
+        f"sum({_LINK_TERMS['mass']}) AS word_mass",
+        *(f"sum(IF(is_first, {term}, 0)) AS {name}" for name, term in _LINK_TERMS.items()),
+    ]
     return (
-        links.withColumn("is_first", F.explode(sides.otherwise(F.array(F.lit(True)))))
-        .groupBy(*keys, F.when(is_first, F.col("w1")).otherwise(F.col("w2")).alias("word"))
-        .agg(
-            _sum_if(is_first, F.col("fg_count")).alias("word_count"),
-            _sum_if(is_first, F.col("bg_count")).alias("bg_word_count"),
-            F.sum(terms["mass"]).alias("word_mass"),
-            *(_sum_if(is_first, term).alias(name) for name, term in terms.items()),
-        )
+        links.select("*", is_phrase().alias("is_pair"), sides)
+        .groupBy(*keys, F.expr("IF(is_first, w1, w2) AS word"))
+        .agg(*map(F.expr, aggregates))
     )
 
 
 def _sum_by_document(words: DataFrame, keys: Sequence[str]) -> DataFrame:
-    is_word = F.col("word") != BREAK
-    count, in_background = F.col("word_count"), F.col("bg_word_count") > 0
-    pair_sums = words.drop(*keys, "word", "word_count", "bg_word_count", "word_mass").columns
-    return words.groupBy(*keys).agg(
-        _sum_if(is_word, count).alias("fg_words"),
-        F.count_if(is_word & (count > 0)).alias("fg_distinct_words"),
-        F.count_if(is_word & in_background).alias("bg_distinct_words"),
-        F.count_if(is_word & ~in_background).alias("novel_words"),
-        F.sum(F.col("word_mass") * F.log(count + 1)).alias("word_logs"),
-        *(F.sum(name).alias(name) for name in pair_sums),
-    )
+    aggregates = [
+        "sum(IF(is_word, word_count, 0)) AS fg_words",
+        "count_if(is_word AND word_count > 0) AS fg_distinct_words",
+        "count_if(is_word AND bg_word_count > 0) AS bg_distinct_words",
+        "count_if(is_word AND bg_word_count = 0) AS novel_words",
+        "sum(word_mass * ln(word_count + 1)) AS word_logs",
+        *(f"sum({name}) AS {name}" for name in _LINK_TERMS),
+    ]
+    words = words.withColumn("is_word", F.col("word") != BREAK)
+    return words.groupBy(*keys).agg(*map(F.expr, aggregates))
 
 
 def _with_means(sums: DataFrame, options: ScoringOptions) -> DataFrame:
@@ -253,20 +247,19 @@ def _with_means(sums: DataFrame, options: ScoringOptions) -> DataFrame:
 
     So pairs can be summed before the totals are known, in the pass that also finds the totals.
     """
-    fg_size = (F.col("pair_vocabulary") + F.col("fg_pairs")).cast("double")
-    bg_size = (F.col("pair_vocabulary") + F.col("bg_pairs")).cast("double")
-    word_size = (F.col("word_vocabulary") + F.col("fg_words")).cast("double")
+    fg_size = "double(pair_vocabulary + fg_pairs)"
+    bg_size = "double(pair_vocabulary + bg_pairs)"
+    word_size = "double(word_vocabulary + fg_words)"
 
-    def mean(logs: Column, ratio: Column) -> Column:
-        total = logs + F.col("mass") * F.log(ratio)
-        # Parts that cancel exactly would leave rounding noise, which must not rank as a score.
-        is_real = (F.col("n_phrases") > 0) & (F.abs(total) > 1e-12 * F.abs(logs))
-        return F.when(is_real, F.try_divide(total, fg_size * F.col("n_phrases"))).otherwise(0.0)
+    def mean(logs: str, other_size: str) -> Column:
+        total = f"({logs} + mass * ln(try_divide({other_size}, {fg_size})))"
+        # Parts that cancel exactly leave rounding noise, which must not rank as a score.
+        is_real = f"n_phrases > 0 AND abs({total}) > 1e-12 * abs({logs})"
+        return F.expr(f"IF({is_real}, {total} / ({fg_size} * n_phrases), 0)")
 
-    word_ratio = F.try_divide(word_size * word_size, fg_size)
     means = {
-        "phraseness": mean(F.col("pair_logs") - F.col("word_logs"), word_ratio),
-        "informativeness": mean(F.col("ratio_logs"), F.try_divide(bg_size, fg_size)),
+        "phraseness": mean("pair_logs - word_logs", f"{word_size} * {word_size}"),
+        "informativeness": mean("ratio_logs", bg_size),
     }
     score = weighted_score(options.phrase_weight, options.info_weight)
     return sums.withColumns(means).withColumn("score", score)

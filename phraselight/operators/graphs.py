@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phraselight.operators.joins import LookupTable, Probe, lookup
-from phraselight.storage.scratch import materialize
+from phraselight.storage.scratch import materialize, materialize_and_aggregate
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -51,13 +51,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         offers = lookup(offers, per_node(parents, "b", "parent"), ["b"], "inner")
         hooks = offers.select(F.explode(F.array("b", "parent")).alias("a"), "offer")
         shortcuts = lineage.select("a", F.col("grandparent").alias("offer"), "parent")
-        step = materialize(
+        step, (n_moved,) = materialize_and_aggregate(
             shortcuts.unionByName(hooks, allowMissingColumns=True)
             .groupBy("a")
-            .agg(F.min("offer").alias("parent"), (F.min("offer") < F.min("parent")).alias("moved"))
+            .agg(F.min("offer").alias("parent"), F.min("parent").alias("former")),
+            [F.expr("sum(IF(parent < former, 1, 0)) AS n_moved")],
         )
-        parents = step.drop("moved")
-        if step.where("moved").isEmpty():
+        parents = step.drop("former")
+        if not n_moved:
             return lookup(parents, nodes, ["a"]).select("node", F.col("parent").alias("component"))
 
 
@@ -67,7 +68,7 @@ def _numbered_graph(edges: DataFrame) -> tuple[LookupTable, DataFrame]:
     names = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     nodes = LookupTable.of(names.withColumn("a", F.monotonically_increasing_id()))
     for end in ("a", "b"):
-        numbers = LookupTable(nodes.rows.toDF("node", end), nodes.size_bytes)
+        numbers = nodes.renamed("node", end)
         edges = lookup(edges.withColumnRenamed(end, "node"), numbers, ["node"]).drop("node")
     reverse = edges.withColumns({"a": F.col("b"), "b": F.col("a")})
     return nodes, materialize(edges.unionByName(reverse))

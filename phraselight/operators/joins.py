@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from phraselight.operators.partitioning import task_count
-from phraselight.storage.scratch import materialize
+from phraselight.storage.scratch import materialize, materialize_and_aggregate
 
 BROADCAST_LIMIT_SETTING = "spark.phraselight.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 128 << 20
@@ -24,8 +24,10 @@ HASH_ROW_BYTES = 40
 """What a row of one 64-bit hash takes in a broadcast table."""
 
 _ROW_OVERHEAD_BYTES = 48
-_SLICES_PER_TASK = 4
-_SAMPLED_ROWS_PER_SLICE = 100
+
+# In sampled rows: a task's fair share, what makes a key hot, and the slices it is then cut into.
+# Slices land in tasks at random, so they even out only if they are much smaller than a task.
+_TASK_ROWS, _HOT_ROWS, _SLICE_ROWS = 400, 100, 10
 
 
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
@@ -33,13 +35,15 @@ def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
-def memory_size(rows: DataFrame) -> Column:
-    """An aggregate: about how many bytes the rows take in a hash table."""
-    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, (StringType, ArrayType)):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return F.coalesce(F.sum(size), F.lit(0))
+def row_bytes(rows: DataFrame) -> str:
+    """A SQL expression: about how many bytes one of the rows takes in a hash table."""
+    fixed = _ROW_OVERHEAD_BYTES + 8 * len(rows.columns)
+    variable = (
+        f"coalesce(octet_length(string(`{field.name}`)), 0)"
+        for field in rows.schema
+        if isinstance(field.dataType, (StringType, ArrayType))
+    )
+    return " + ".join([f"{fixed}L", *variable])
 
 
 @dataclass(frozen=True)
@@ -52,12 +56,20 @@ class LookupTable:
     @classmethod
     def of(cls, rows: DataFrame, folder: str | None = None) -> LookupTable:
         """Compute the rows once and measure them."""
-        return cls.measure(materialize(rows, folder))
+        stored, (size,) = materialize_and_aggregate(rows, [cls._size(rows)], folder)
+        return cls(stored, size)
 
     @classmethod
     def measure(cls, stored: DataFrame) -> LookupTable:
         """Measure rows that come straight from a written table."""
-        return cls(stored, stored.agg(memory_size(stored)).first()[0])
+        return cls(stored, stored.agg(cls._size(stored)).first()[0])
+
+    @staticmethod
+    def _size(rows: DataFrame) -> Column:
+        return F.expr(f"coalesce(sum({row_bytes(rows)}), 0) AS size_bytes")
+
+    def renamed(self, *columns: str) -> LookupTable:
+        return LookupTable(self.rows.toDF(*columns), self.size_bytes)
 
     @property
     def is_small(self) -> bool:
@@ -75,53 +87,51 @@ class Probe:
         """Join with the table. `how` is 'left', 'inner', 'semi' or 'anti'."""
         if table.is_small:
             return self._rows.join(F.broadcast(table.rows), self._on, how)
-        return self._salted_join(table.rows, how)
+        return self._salted.join(table.rows, how)
+
+    @cached_property
+    def _salted(self) -> _SaltedRows:
+        return _SaltedRows(self._rows, self._on)
+
+
+class _SaltedRows:
+    """The left side of a shuffle join, with the rows of each hot key dealt out to several tasks.
+
+    A key is hot if it fills a quarter of a task. So there are at most four hot keys per task,
+    whatever the size of the data. The sample that finds them only steers where rows go.
+    """
+
+    def __init__(self, rows: DataFrame, on: list[str]):
+        self._on = on
+        # The numbers are stored, so a task that is run again salts its rows the same way.
+        numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+        self._rows, (self._n_rows,) = materialize_and_aggregate(numbered, [F.count("*").alias("n")])
+        self._keys = self._rows.select(F.xxhash64(*on).alias("_key"))
+
+        sample_size = task_count(rows.sparkSession) * _TASK_ROWS
+        self._hot_keys = materialize(
+            self._keys.sample(min(1.0, sample_size / max(self._n_rows, 1)), seed=0)
+            .groupBy("_key")
+            .count()
+            .where(F.col("count") >= _HOT_ROWS)
+            .select("_key", F.ceil(F.col("count") / _SLICE_ROWS).alias("_slices"))
+        )
 
-    def _salted_join(self, table: DataFrame, how: str) -> DataFrame:
-        """A shuffle join that deals the rows of a hot key out to copies of its table rows."""
+    def join(self, table: DataFrame, how: str) -> DataFrame:
         same_key = F.xxhash64(*self._on) == F.col("_key")
         if fits_broadcast(table.sparkSession, self._n_rows * HASH_ROW_BYTES):
             # Few rows need few of the table's, and the rest of it need not be shuffled.
-            table = table.join(F.broadcast(self._key_hashes()), same_key, "semi")
+            table = table.join(F.broadcast(self._keys), same_key, "semi")
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
             side = side.join(F.broadcast(self._hot_keys), same_key, "left")
             return side.withColumn("_salt", salt).drop("_key", "_slices", "_row")
 
         slices = F.coalesce("_slices", F.lit(1))
-        dealt = salted(self._numbered, F.pmod(F.xxhash64("_row"), slices))
+        dealt = salted(self._rows, F.pmod(F.xxhash64("_row"), slices))
         copied = salted(table, F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)))
         return dealt.join(copied.hint("merge"), [*self._on, "_salt"], how).drop("_salt")
 
-    @cached_property
-    def _numbered(self) -> DataFrame:
-        # The numbers are stored, so a task that is run again salts its rows the same way.
-        return materialize(self._rows.withColumn("_row", F.monotonically_increasing_id()))
-
-    @cached_property
-    def _n_rows(self) -> int:
-        return self._numbered.count()
-
-    def _key_hashes(self) -> DataFrame:
-        return self._numbered.select(F.xxhash64(*self._on).alias("_key"))
-
-    @cached_property
-    def _hot_keys(self) -> DataFrame:
-        """The keys that fill more than one slice of a task, and how many slices each fills.
-
-        There cannot be more of them than there are slices, whatever the size of the data. The
-        sample only steers where rows go; every row is joined.
-        """
-        n_slices = task_count(self._rows.sparkSession) * _SLICES_PER_TASK
-        fraction = min(1.0, n_slices * _SAMPLED_ROWS_PER_SLICE / max(self._n_rows, 1))
-        return materialize(
-            self._key_hashes()
-            .sample(fraction, seed=0)
-            .groupBy("_key")
-            .agg(F.ceil(F.count("*") / _SAMPLED_ROWS_PER_SLICE).alias("_slices"))
-            .where(F.col("_slices") > 1)
-        )
-
 
 def lookup(rows: DataFrame, table: LookupTable, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join the rows with the table; see `Probe.join`."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phraselight.functions.stop_list import StopList, StopMatch
-from phraselight.functions.text import or_empty, phrase
+from phraselight.functions.text import or_empty
 from phraselight.operators import ngrams
 from phraselight.operators.joins import LookupTable, lookup
 from phraselight.operators.model import Counts
@@ -26,57 +26,41 @@ _EVERY_GAP = r"(?<![^ ])(?=([^ ]++ [^ ]++))"
 
 _SHORT_TEXT_BYTES = 1500
 _GAPS_PER_SHELF = 4
-_SEAM_WIDTHS = _NARROW, _WIDE = 1, 3
-_INDEX_BITS = 32
+_NARROW_SEAM, _WIDE_SEAM = 1, 3
 
 
 def with_shelves(rows: DataFrame, text: str) -> DataFrame:
-    """Add `shelves`, an array of strings in which `on_shelves` searches instead of the text.
+    """Replace the column `text` by `shelves`, the strings in which `on_shelves` searches.
 
     A short text is its own single shelf. Searching a long one for each of its pairs would take
     quadratic time, so its gaps are filed on shelves by the hash of their *seam*, the characters
-    next to the space. A phrase can only lie in a gap with its own seam.
+    next to the space. A phrase can only lie in a gap with its own seam. Each gap is filed twice:
+    under a wide seam, and under a narrow one for phrases with a very short word.
     """
     whole = or_empty(text)
-    is_long = F.octet_length(whole) > _SHORT_TEXT_BYTES
     all_gaps = F.array_distinct(F.regexp_extract_all(_blanked(whole), F.lit(_EVERY_GAP)))
-    gaps = F.col("_gaps")
-    n_shelves = F.floor(F.size(gaps) / _GAPS_PER_SHELF) + 2
-
-    # An entry packs a shelf and the number of a gap, so that one sort of integers files them all.
-    # Number 0 is the divider that opens the shelf.
-    def entries(width: int) -> Column:
-        return F.transform(
-            gaps, lambda gap, i: F.shiftleft(_shelf(gap, width, n_shelves), _INDEX_BITS) + i + 1
-        )
-
-    def content(entry: Column) -> Column:
-        number = entry.bitwiseAND((1 << _INDEX_BITS) - 1).cast("int")
-        return F.coalesce(F.get(gaps, number - 1), F.lit("\t"))
-
-    dividers = F.transform(
-        F.sequence(F.lit(1).cast("bigint"), n_shelves - 1),
-        lambda shelf: F.shiftleft(shelf, _INDEX_BITS),
-    )
-    filed = F.sort_array(F.concat(dividers, *map(entries, _SEAM_WIDTHS)))
-    shelves = F.split(F.array_join(F.transform(filed, content), "\n"), "\t")
-    return (
-        rows.withColumn("_gaps", F.when(is_long, all_gaps))
-        .withColumn("shelves", F.when(gaps.isNull(), F.array(whole)).otherwise(shelves))
-        .drop("_gaps")
-    )
+    rows = rows.withColumn("_gaps", F.when(F.octet_length(whole) > _SHORT_TEXT_BYTES, all_gaps))
+
+    # An entry has a shelf in its upper half and a gap's number in its lower half, so one sort of
+    # integers files them all. Number 0 stands for the tab that opens the shelf.
+    n_shelves = f"(size(_gaps) DIV {_GAPS_PER_SHELF} + 2)"
+    narrow, wide = (_shelf("gap", width, n_shelves) for width in (_NARROW_SEAM, _WIDE_SEAM))
+    entries = f"""sort_array(concat(
+        transform(sequence(1L, {n_shelves} - 1), shelf -> shiftleft(shelf, 32)),
+        transform(_gaps, (gap, i) -> shiftleft({narrow}, 32) + i + 1),
+        transform(_gaps, (gap, i) -> shiftleft({wide}, 32) + i + 1)))"""
+    filed = rf"transform({entries}, e -> coalesce(get(_gaps, int(e & {2**32 - 1}) - 1), '\t'))"
+    shelves = rf"IF(_gaps IS NULL, array(`{text}`), split(array_join({filed}, '\n'), '\t'))"
+    others = (name for name in rows.columns if name not in (text, "_gaps"))
+    return rows.select(*others, F.expr(f"{shelves} AS shelves"))
 
 
 def on_shelves() -> Column:
     """Whether 'w1 w2' is a substring of the text that `shelves` was made from."""
-    wanted = phrase(*PAIR)
-    n_shelves = F.size("shelves")
-    shelf = (
-        F.when(n_shelves == 1, 0)
-        .when(F.least(*map(F.length, PAIR)) >= _WIDE, _shelf(wanted, _WIDE, n_shelves))
-        .otherwise(_shelf(wanted, _NARROW, n_shelves))
-    )
-    return F.contains(F.get("shelves", shelf), wanted)
+    wanted = "concat(w1, ' ', w2)"
+    width = f"IF(least(length(w1), length(w2)) < {_WIDE_SEAM}, {_NARROW_SEAM}, {_WIDE_SEAM})"
+    shelf = f"IF(size(shelves) = 1, 0, {_shelf(wanted, width, 'size(shelves)')})"
+    return F.expr(f"coalesce(contains(shelves[{shelf}], {wanted}), false)")
 
 
 def candidate_pairs(texts: DataFrame, known: Counts, stop_list: StopList) -> DataFrame:
@@ -102,18 +86,21 @@ def _blanked(text: Column) -> Column:
     return F.regexp_replace(text, _NOT_IN_WORDS, "  ")
 
 
-def _shelf(gap: Column, width: int, n_shelves: Column) -> Column:
-    seam = F.substring(gap, F.instr(gap, " ") - width, 2 * width + 1)
-    return F.pmod(F.hash(seam), n_shelves)
+def _shelf(gap: str, width: int | str, n_shelves: str) -> str:
+    seam = f"substring({gap}, instr({gap}, ' ') - {width}, 2 * {width} + 1)"
+    return f"pmod(hash({seam}), {n_shelves})"
 
 
 def _gaps(texts: DataFrame, stop_list: StopList) -> DataFrame:
-    sides = texts.withColumn("words", F.split(_blanked(or_empty("text")), " ")).drop("text")
-    gaps = ngrams.windows(sides).drop("pos").where(ngrams.is_phrase())
+    """Replace `text` by the two sides of each gap, as UTF-8 bytes, which are quicker to cut."""
+    keys = ngrams.key_columns(texts)
+    sides = texts.select(*keys, F.split(_blanked(or_empty("text")), " ").alias("words"))
+    is_gap = ngrams.is_phrase()
     if stop_list.match is StopMatch.SUBSTRING:
         # Under this rule every affix of a stop word is a stop word too.
-        gaps = gaps.where(~stop_list.drops("w1") & ~stop_list.drops("w2"))
-    return gaps.withColumnsRenamed({"w1": "left", "w2": "right"})
+        is_gap &= ~stop_list.drops("w1") & ~stop_list.drops("w2")
+    as_bytes = (F.expr("binary(w1) AS left"), F.expr("binary(w2) AS right"))
+    return ngrams.windows(sides).where(is_gap).select(*keys, *as_bytes)
 
 
 def _known_affixes(gaps: DataFrame, known: Counts) -> DataFrame:
@@ -121,16 +108,14 @@ def _known_affixes(gaps: DataFrame, known: Counts) -> DataFrame:
 
     Only lengths that some known word has are tried, so a huge token costs no more than a long one.
     """
-    lengths = F.expr(f"array({', '.join(map(str, known.word_lengths or [1]))})")
-    cuts = (("left", "w1", F.col("_size") - F.col("_length") + 1), ("right", "w2", F.lit(1)))
-    for side, word, start in cuts:
+    lengths = f"array({', '.join(map(str, known.word_lengths or [1]))})"
+    for side, word, start in (("left", "w1", "-_length"), ("right", "w2", "1")):
         affixes = (
-            gaps.withColumn("_size", F.length(side))
-            .withColumn("_length", F.explode(F.slice(lengths, 1, F.col("_size"))))
-            .where(F.col("_length") <= F.col("_size"))
-            .withColumn(word, F.substring(side, start, F.col("_length")))
-            .withColumn("word_hash", known.word_hash(word))
-            .drop("_size", "_length")
+            gaps.selectExpr("*", f"explode(slice({lengths}, 1, length({side}))) AS _length")
+            .where(f"_length <= length({side})")
+            .selectExpr("*", f"substring({side}, {start}, _length) AS _affix")
+            .withColumn("word_hash", known.word_hash("_affix"))
         )
-        gaps = lookup(affixes, known.word_hashes, ["word_hash"], "semi").drop("word_hash")
+        words = lookup(affixes, known.word_hashes, ["word_hash"], "semi")
+        gaps = words.select(*gaps.columns, F.expr(f"string(_affix) AS {word}"))
     return gaps

@@ -14,32 +14,39 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from phraselight.functions.stop_list import StopList
+from phraselight.functions.text import BREAK
 from phraselight.operators import ngrams
 from phraselight.operators.counts import link_counts
-from phraselight.operators.joins import HASH_ROW_BYTES, LookupTable, lookup, memory_size
+from phraselight.operators.joins import HASH_ROW_BYTES, LookupTable, lookup, row_bytes
 from phraselight.operators.partitioning import spread
-from phraselight.storage.scratch import materialize, scratch_folder
+from phraselight.storage.scratch import materialize, materialize_and_aggregate, scratch_folder
 
 
 class Counts:
     """A table of occurrences `n`, with one row for each value of `keys` and `terms`.
 
-    Whatever is derived from it is computed at most once. Pass `is_stored` for rows that come
-    straight from a written table and need not be written again.
+    It is written and measured when it is first needed, in the scratch scope that it was made in.
+    Pass `is_stored` for rows that come straight from a written table.
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], terms: Sequence[str], is_stored: bool = False
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        terms: Sequence[str],
+        is_stored: bool = False,
+        summary: Row | None = None,
     ):
         self.keys = list(keys)
         self.terms = list(terms)
         self._source = rows.select(*keys, *terms, "n")
         self._is_stored = is_stored
+        self._known_summary = summary
         self._folder = scratch_folder(rows.sparkSession)
 
-    @cached_property
+    @property
     def rows(self) -> DataFrame:
-        return self._source if self._is_stored else materialize(self._source, self._folder)
+        return self._source if self._is_stored else self._written[0]
 
     @property
     def table(self) -> LookupTable:
@@ -52,26 +59,24 @@ class Counts:
 
     def attach(self, rows: DataFrame, name: str, terms: Sequence[str] | None = None) -> DataFrame:
         """Add each row's count as `name`, 0 if absent. `terms` names the rows' term columns."""
-        terms = terms or self.terms
-        renamed = LookupTable(self.rows.toDF(*self.keys, *terms, name), self._summary.size_bytes)
-        return lookup(rows, renamed, [*self.keys, *terms]).fillna(0, [name])
+        on = [*self.keys, *(terms or self.terms)]
+        return lookup(rows, self.table.renamed(*on, name), on).fillna(0, [name])
 
     def attach_totals(self, rows: DataFrame, distinct: str, total: str) -> DataFrame:
         """Add the number of distinct terms and of their occurrences under the two names."""
         if not self.keys:
-            values = {distinct: self._summary.n_terms, total: self._summary.n_occurrences or 0}
+            values = {distinct: self._summary.n_terms, total: self._summary.n_occurrences}
             return rows.withColumns({name: F.lit(n).cast("bigint") for name, n in values.items()})
-        totals = self._totals_by_key
-        renamed = LookupTable(totals.rows.toDF(*self.keys, distinct, total), totals.size_bytes)
-        return lookup(rows, renamed, self.keys).fillna(0, [distinct, total])
+        totals = self._totals_by_key.renamed(*self.keys, distinct, total)
+        return lookup(rows, totals, self.keys).fillna(0, [distinct, total])
 
     @property
     def word_lengths(self) -> list[int]:
-        """The distinct lengths of the words, ascending. A million take half a terabyte of text."""
+        """The words' distinct lengths in bytes. They are few: n of them take n * n / 2 bytes."""
         return sorted(set(self._summary.word_lengths))
 
     def word_hash(self, word: str) -> Column:
-        """The hash under which `word_hashes` lists the word in the named column."""
+        """The hash under which `word_hashes` lists the string or UTF-8 bytes in a column."""
         return F.xxhash64(*(F.col(key).cast("string") for key in self.keys), word)
 
     @cached_property
@@ -85,14 +90,17 @@ class Counts:
         stored = materialize(hashes, self._folder)
         return LookupTable(stored, stored.count() * HASH_ROW_BYTES)
 
+    @cached_property
+    def _written(self) -> tuple[DataFrame, Row]:
+        aggregates = _summary_aggregates(self._source, self.terms)
+        return materialize_and_aggregate(self._source, aggregates, self._folder)
+
     @cached_property
     def _summary(self) -> Row:
-        return self.rows.agg(
-            F.count("*").alias("n_terms"),
-            F.sum("n").alias("n_occurrences"),
-            memory_size(self.rows).alias("size_bytes"),
-            F.concat(*(F.collect_set(F.length(term)) for term in self.terms)).alias("word_lengths"),
-        ).first()
+        if not self._is_stored:
+            return self._written[1]
+        rows = self._source
+        return self._known_summary or rows.agg(*_summary_aggregates(rows, self.terms)).first()
 
     @cached_property
     def _totals_by_key(self) -> LookupTable:
@@ -103,6 +111,21 @@ class Counts:
         return at_most if at_most.is_small else LookupTable.of(totals, self._folder)
 
 
+def _summary_aggregates(counts: DataFrame, terms: Sequence[str]) -> list[Column]:
+    """What `Counts` needs to know of a table. Links that are no phrase are left out."""
+
+    def if_whole(value: str) -> str:
+        return f"IF({terms[-1]} != '{BREAK}', {value}, NULL)"
+
+    lengths = (f"collect_set({if_whole(f'octet_length({term})')})" for term in terms)
+    return [
+        F.expr(f"count({if_whole('n')}) AS n_terms"),
+        F.expr(f"coalesce(sum({if_whole('n')}), 0) AS n_occurrences"),
+        F.expr(f"coalesce(sum({if_whole(row_bytes(counts))}), 0) AS size_bytes"),
+        F.expr(f"concat({', '.join(lengths)}) AS word_lengths"),
+    ]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Word counts, phrase counts and the stop list they were counted with.
@@ -118,16 +141,22 @@ class LanguageModel:
     def count(cls, texts: DataFrame, stop_list: StopList, phrase_size: int = 2) -> LanguageModel:
         """Count `text`. The other columns are the keys, and no phrase crosses rows."""
         links = link_counts(ngrams.word_arrays(spread(texts), stop_list), phrase_size)
-        return cls.from_links(materialize(links), ngrams.key_columns(texts), stop_list)
+        return cls.from_links(links, ngrams.key_columns(texts), stop_list)
 
     @classmethod
-    def from_links(cls, links: DataFrame, keys: Sequence[str], stop_list: StopList) -> LanguageModel:
-        """Build a model from a written table of `link_counts`."""
-        terms = links.drop(*keys, "n").columns
+    def from_links(
+        cls, links: DataFrame, keys: Sequence[str], stop_list: StopList, is_stored: bool = False
+    ) -> LanguageModel:
+        """Build a model from `link_counts`, which are written first unless they are stored."""
+        terms = [name for name in links.columns if name not in (*keys, "n")]
+        summary = None
+        if not is_stored:
+            links, summary = materialize_and_aggregate(links, _summary_aggregates(links, terms))
         words = links.groupBy(*keys, F.col("w1").alias("word")).agg(F.sum("n").alias("n"))
+        phrases = links.where(ngrams.is_phrase(terms))
         return cls(
             Counts(words, keys, ["word"]),
-            Counts(links.where(ngrams.is_phrase(terms)), keys, terms, is_stored=True),
+            Counts(phrases, keys, terms, is_stored=True, summary=summary),
             stop_list,
         )
 

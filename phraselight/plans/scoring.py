@@ -131,9 +131,9 @@ def score_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every phrase of the inbox folder or the folder of general texts."""
     inputs = Inputs(spark, data_dir)
-    inbox = inputs.text_folder(INBOX_FOLDER).lines(spark)
     stop_list = read_stop_list(spark, inputs.stop_file())
-    return run_phrase_scoring(_general(inputs), inbox, stop_list, inputs.output("phrases"))
+    output = inputs.output("phrases")
+    return run_phrase_scoring(spark, _general(inputs), _inbox(inputs), stop_list, output)
 
 
 def write_scores(spark: SparkSession, data_dir: str) -> DataFrame:

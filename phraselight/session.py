@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has more generated classes than the default cache holds, and streams repeat them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

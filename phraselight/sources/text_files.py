@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from phraselight.storage.filesystem import SharedPath
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)

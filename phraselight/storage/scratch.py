@@ -7,14 +7,14 @@ and the steps after it start from a short plan.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from phraselight.storage.filesystem import TemporaryFolder
 
@@ -69,6 +69,15 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_aggregate(
+    rows: DataFrame, aggregates: Sequence[Column], folder: str | None = None
+) -> tuple[DataFrame, Row]:
+    """`materialize` the rows, and compute aggregates over all of them while they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *aggregates), folder)
+    return stored, Row(**observation.get)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but keeping the partitions and the order of their rows."""
     shared_folder(rows.sparkSession)

@@ -163,7 +163,9 @@ class TrendingPhrases(StreamJob):
         links = materialize(self._links.read().where(week.isin(needed)))
         week_later = links.withColumn("week_start", F.date_add(week, _WEEK.days))
         foreground, background = (
-            LanguageModel.from_links(side.where(week.isin(renewed)), ["week_start"], self._stop_list)
+            LanguageModel.from_links(
+                side.where(week.isin(renewed)), ["week_start"], self._stop_list, is_stored=True
+            )
             for side in (links, week_later)
         )
         best = top_phrases(foreground, background, self._size)
