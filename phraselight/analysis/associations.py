@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phraselight.analysis.frequencies import concordance
-from phraselight.functions.measures import best_first
+from phraselight.functions.measures import best_first, most_first
 from phraselight.functions.stop_list import StopList
 from phraselight.functions.text import phrase, split_at_whitespace
 from phraselight.operators.counts import distinct_terms, phrase_arrays
@@ -17,15 +17,16 @@ from phraselight.storage.scratch import materialize
 
 
 def cooccurrence(documents: DataFrame, stop_list: StopList, k: int) -> DataFrame:
-    """How many documents hold each two of the k most widespread phrases, and the `lift` over chance.
+    """How many documents hold each two of the k most widespread phrases, compared with chance.
 
     Returns `phrase_a` < `phrase_b`, `n_both`, `n_a`, `n_b` and `lift`.
     """
     held = distinct_terms(phrase_arrays(spread(documents.select("id", "text")), stop_list))
-    leading = materialize(top_rows(held.groupBy("term").count(), [F.desc("count"), "term"], k))
+    leading = materialize(top_rows(held.groupBy("term").count(), most_first("count", "term"), k))
     numbered = F.broadcast(leading.withColumn("column", F.col("rank") - 1))
-    incidence = held.join(numbered, "term").groupBy("id").agg(F.collect_list("column").alias("columns"))
-    both = column_products(incidence.withColumn("values", F.array_repeat(F.lit(1.0), F.size("columns"))), k)
+    holders = held.join(numbered, "term").groupBy("id")
+    ones = F.array_repeat(F.lit(1.0), F.count("*").cast("int")).alias("values")
+    both = column_products(holders.agg(F.collect_list("column").alias("columns"), ones), k)
 
     for side in ("i", "j"):
         entry = F.struct("term", "count").alias(f"entry_{side}")
@@ -61,9 +62,9 @@ def nearest_phrases(
         .agg(F.count("*").alias("n"))
     )
     weights = materialize(_positive_pmi(contexts))
-    norms = weights.groupBy("column", "phrase").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    by_word = weights.groupBy("word").agg(F.collect_list(F.struct("column", "weight")).alias("cells"))
-    cells = by_word.select(F.col("cells.column").alias("columns"), F.col("cells.weight").alias("values"))
+    norms = weights.groupBy("column", "phrase").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
+    by_word = weights.groupBy("word").agg(F.collect_list(F.struct("column", "weight")).alias("row"))
+    cells = by_word.select("row.column", "row.weight").toDF("columns", "values")
 
     products = column_products(cells, k)
     pairs = (
@@ -83,4 +84,4 @@ def _positive_pmi(contexts: DataFrame) -> DataFrame:
     of_word = F.sum("n").over(Window.partitionBy("word"))
     of_all = contexts.agg(F.sum("n")).first()[0] or 0
     weight = F.log(F.col("n") / F.col("of_phrase") * of_all / of_word)
-    return contexts.join(of_phrase, "column").withColumn("weight", weight).where(F.col("weight") > 0)
+    return contexts.join(of_phrase, "column").withColumn("weight", weight).where("weight > 0")

@@ -55,8 +55,9 @@ def rank_shift(documents: DataFrame, folders: LanguageModel, general: str, topic
     `shift` is the number of places a document rises when the topic replaces the general model.
     """
     both = F.array_distinct(F.array(F.lit(general), F.lit(topic)))
-    scores = score_documents(documents.select("id", F.explode(both).alias("folder"), "text"), folders)
-    ranked = with_group_rank(scores.select("id", "folder", "score"), ["folder"], best_first("score", "id"))
+    texts = documents.select("id", F.explode(both).alias("folder"), "text")
+    scores = score_documents(texts, folders).select("id", "folder", "score")
+    ranked = with_group_rank(scores, ["folder"], best_first("score", "id"))
 
     def against(folder: str, column: str) -> Column:
         return F.max(F.when(F.col("folder") == folder, F.col(column)))
@@ -86,9 +87,8 @@ def closest_folders(documents: DataFrame, files: DataFrame, stop_list: StopList)
     smallest = ceilings.rows.agg(_least_folder("ceiling")).first()["folder"]
 
     # Each known word is also listed under the smallest folder, whose row thus counts n_known.
-    gains = counts.select("word", "folder", F.log1p("n").alias("gain"), F.lit(0).alias("known")).union(
-        vocabulary.select("word", F.lit(smallest), F.lit(0.0), F.lit(1))
-    )
+    gains = counts.selectExpr("word", "folder", "log1p(n) AS gain", "0 AS known")
+    gains = gains.union(vocabulary.select("word", F.lit(smallest), F.lit(0.0), F.lit(1)))
     words = word_counts(by_document(documents.select("id", "text"), ["id"]), stop_list)
     fits = (
         by_document(lookup(words, LookupTable.of(gains), ["word"], "inner"), ["id"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phraselight.functions.measures import significant
+from phraselight.functions.measures import best_first, first_by
 from phraselight.operators.document_scores import score_own_phrases
 from phraselight.operators.model import LanguageModel
 
@@ -33,7 +33,7 @@ def measure_hits(judged: DataFrame) -> DataFrame:
     """For each `measure`, in how many (`n_hits`) of `n_docs` its top judged phrase was accepted."""
 
     def top_is_good(column: str) -> Column:
-        return F.min_by(F.col("n_accepted") > 0, F.struct(-significant(column), "phrase"))
+        return first_by(F.col("n_accepted") > 0, best_first(column, "phrase"))
 
     picks = judged.groupBy("id").agg(*(top_is_good(c).alias(name) for name, c in _MEASURES.items()))
     hits = picks.agg(F.count("*").alias("n_docs"), *(F.count_if(m).alias(m) for m in _MEASURES))
@@ -44,7 +44,9 @@ def measure_hits(judged: DataFrame) -> DataFrame:
 def document_grades(ratings: DataFrame) -> DataFrame:
     """Each rated `id`'s `n_ratings` and `grade_sum`, without repeated rows and skipped grades."""
     graded = ratings.dropna(subset="grade").distinct()
-    return graded.groupBy("id").agg(F.count("*").alias("n_ratings"), F.sum("grade").alias("grade_sum"))
+    return graded.groupBy("id").agg(
+        F.count("*").alias("n_ratings"), F.sum("grade").alias("grade_sum")
+    )
 
 
 def grades_by_decile(ranking: DataFrame, ratings: DataFrame) -> DataFrame:

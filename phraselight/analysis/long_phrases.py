@@ -24,10 +24,10 @@ def maximal_phrases(
     length doubles from pass to pass, and only places where a frequent run begins are kept.
     """
     texts = by_document(documents.select("id", "text"), ["id"])
-    starts = ngrams.windows(ngrams.word_arrays(texts, stop_list), max_words).where(ngrams.is_phrase())
+    places = ngrams.windows(ngrams.word_arrays(texts, stop_list), max_words)
     # A BREAK is empty, so the words up to the first one are those before two spaces.
     ahead = F.rtrim(F.substring_index(phrase(*ngrams.word_columns(max_words)), "  ", 1))
-    starts = starts.select("id", ahead.alias("ahead"))
+    starts = places.where(ngrams.is_phrase()).select("id", ahead.alias("ahead"))
 
     length = 2
     passes = [_frequent_runs(starts, length, length, min_docs)]
@@ -39,8 +39,9 @@ def maximal_phrases(
         passes.append(_frequent_runs(starts, shortest, length, min_docs))
 
     frequent = reduce(DataFrame.unionByName, (found.rows for found in passes))
-    ends = F.expr(
-        "array(substring_index(phrase, ' ', n_words - 1), substring_index(phrase, ' ', 1 - n_words))"
+    ends = F.array(
+        F.expr("substring_index(phrase, ' ', n_words - 1)"),
+        F.expr("substring_index(phrase, ' ', 1 - n_words)"),
     )
     extended = frequent.where(F.col("n_words") > 2).select(F.explode(ends).alias("phrase"))
     return frequent.join(extended.distinct(), "phrase", "anti")

@@ -25,17 +25,19 @@ def own_word_weights(words: Counts, own_share: float = 0.2, iterations: int = 10
     members = overall.attach(words.rows, "overall")
     word_class = [*groups, "n", "overall"]
     classes = overall.attach_totals(members.groupBy(*word_class).count(), "n_words", "all_words")
-    start = LookupTable.of(classes.drop("n_words").withColumn("expected", F.col("n").cast("double")))
+    start = LookupTable.of(classes.withColumn("expected", F.col("n").cast("double")))
 
     def with_weights(state: DataFrame) -> DataFrame:
         sums = state.groupBy(*groups).agg(F.expr("sum(count * expected) AS total"))
         weight = F.col("expected") / F.col("total")
-        return lookup(state, LookupTable(sums, start.size_bytes), groups).withColumn("weight", weight)
+        with_sums = lookup(state, LookupTable(sums, start.size_bytes), groups)
+        return with_sums.withColumn("weight", weight)
 
     own = own_share * F.col("weight")
     expected = F.col("n") * own / (own + (1 - own_share) * F.col("overall") / F.col("all_words"))
     state = start.rows
     for _ in range(iterations):
-        state = materialize(with_weights(state).withColumn("expected", expected).select(state.columns))
+        estimated = with_weights(state).withColumn("expected", expected)
+        state = materialize(estimated.select(*state.columns))
     weights = LookupTable(with_weights(state).select(*word_class, "weight"), start.size_bytes)
     return lookup(members, weights, word_class).select(*groups, "word", "n", "weight")

@@ -38,10 +38,8 @@ def revision_scores(
     )
     texts = fetches.select("fetch_id", "text").distinct()
     versions = texts.select(F.lit(False), "*").union(documents.select(F.lit(True), "id", "text"))
-    both_texts = (
-        revisions.join(versions.toDF("is_stored", "version", "bg_text"), ["is_stored", "version"], "left")
-        .join(texts, "fetch_id")
-        .drop("is_stored", "version")
-    )
+    version = ["is_stored", "version"]
+    with_backgrounds = revisions.join(versions.toDF(*version, "bg_text"), version, "left")
+    both_texts = with_backgrounds.drop(*version).join(texts, "fetch_id")
     scores = score_against_own_backgrounds(both_texts, stop_list, options)
     return scores.select("fetch_id", "id", "previous_fetch_id", "n_phrases", "score")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phraselight.functions.literals import array_literal
+from phraselight.functions.measures import most_first
 from phraselight.functions.stop_list import StopList, StopMatch
 from phraselight.functions.text import BREAK, tokens
 from phraselight.operators.counts import document_frequencies, link_counts
@@ -26,7 +27,8 @@ def substring_losses(texts: DataFrame, stop_list: StopList) -> DataFrame:
     inside = replace(stop_list, match=StopMatch.SUBSTRING).drops("term")
     listed = replace(stop_list, match=StopMatch.EXACT).drops("term")
     lost = _token_frequencies(texts.select("text")).where(inside & ~listed)
-    holders = F.filter(array_literal(stop_list.entries, "string"), lambda e: e.contains(F.col("term")))
+    entries = array_literal(stop_list.entries, "string")
+    holders = F.filter(entries, lambda entry: entry.contains(F.col("term")))
     return lost.select(F.col("term").alias("token"), holders[0].alias("entry"), "n", "n_docs")
 
 
@@ -37,7 +39,7 @@ def widespread_tokens(texts: DataFrame, k: int) -> DataFrame:
     """
     texts = texts.select("lang", "text")
     frequencies = _token_frequencies(texts).withColumnRenamed("term", "token")
-    best = top_rows(frequencies, [F.desc("n_docs"), F.desc("n"), "token"], k, ["lang"])
+    best = top_rows(frequencies, most_first("n_docs", "n", "token"), k, ["lang"])
     share = F.col("n_docs") / F.col("count")
     with_sizes = best.join(texts.groupBy("lang").count(), "lang")
     return with_sizes.select("lang", "token", "n_docs", "n", share.alias("doc_share"), "rank")
@@ -53,7 +55,8 @@ def count_with_derived_stop_lists(texts: DataFrame, k: int) -> LanguageModel:
     """Like `LanguageModel.count`, with each `lang`'s k most widespread tokens as its stop words."""
     lists = widespread_tokens(texts, k).groupBy("lang").agg(F.collect_list("token").alias("stops"))
     words = F.transform(
-        tokens("text"), lambda token: F.when(F.array_contains("stops", token), BREAK).otherwise(token)
+        tokens("text"),
+        lambda token: F.when(F.array_contains("stops", token), BREAK).otherwise(token),
     )
     keys = key_columns(texts)
     arrays = with_group_values(spread(texts), lists, ["lang"]).select(*keys, words.alias("words"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phraselight.functions.literals import array_literal
-from phraselight.functions.measures import significant
+from phraselight.functions.measures import best_first, first_by
 from phraselight.operators.document_scores import score_document_phrases
 from phraselight.operators.model import LanguageModel
 from phraselight.operators.ordering import with_group_rank
@@ -29,7 +29,7 @@ def explain_scores(
         F.count_if(F.col("fg_count") == 0).alias("n_background_only"),
         F.avg("phraseness").alias("mean_phraseness"),
         F.avg("informativeness").alias("mean_informativeness"),
-        F.min_by("phrase", F.struct(-significant("score"), "phrase")).alias("best_phrase"),
+        first_by("phrase", best_first("score", "phrase")).alias("best_phrase"),
     )
     return documents.select("id").join(explained, "id", "left").fillna(0)
 
@@ -39,7 +39,8 @@ def summarize_scores(scores: DataFrame, group: str) -> DataFrame:
 
     The median is read off a distributed ranking; `percentile` would hold a group in memory.
     """
-    ranked = with_group_rank(scores.select(group, "id", "n_phrases", "score"), [group], ["score", "id"])
+    scores = scores.select(group, "id", "n_phrases", "score")
+    ranked = with_group_rank(scores, [group], ["score", "id"])
     is_middle = F.abs(2 * F.col("rank") - F.col("group_size") - 1) <= 1
     return ranked.groupBy(group).agg(
         F.count("*").alias("n_docs"),

@@ -31,7 +31,8 @@ def families(model: LanguageModel, min_count: int = 3, max_word_ratio: int = 20)
     is_cohesive = max_word_ratio * F.col("n") >= F.greatest("w1_count", "w2_count")
     cohesive = materialize(pairs.where(is_cohesive).select(*PAIR, "n"))
     components = connected_components(cohesive.toDF("a", "b", "n")).withColumnRenamed("node", "w1")
-    members = cohesive.join(components, "w1").select("component", phrase(*PAIR).alias("phrase"), "n")
+    named = cohesive.withColumn("phrase", phrase(*PAIR))
+    members = named.join(components, "w1").select("component", "phrase", "n")
     names = members.groupBy("component").agg(
         F.min("phrase").alias("family"), F.count("*").alias("family_size")
     )

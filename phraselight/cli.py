@@ -82,7 +82,9 @@ def _parser() -> ArgumentParser:
 
 def _add_score_arguments(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("background").add_mutually_exclusive_group(required=True)
-    group.add_argument("--background-keywords", type=int, nargs="?", const=KEYWORD_COUNT, metavar="K")
+    group.add_argument(
+        "--background-keywords", type=int, nargs="?", const=KEYWORD_COUNT, metavar="K"
+    )
     group.add_argument("--background-id", type=int, metavar="ID")
     group.add_argument("--background-folder", metavar="PATH")
     group.add_argument("--background-text", metavar="TEXT")

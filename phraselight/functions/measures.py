@@ -6,6 +6,8 @@ The two measures are the pointwise Kullback-Leibler divergences proposed by Tomo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,17 @@ def significant(column: str) -> Column:
     return F.rint(value * scale) / scale
 
 
-def best_first(score: str, *tie_breaks: str) -> list[Column]:
-    """The sort order of a ranking: descending score, then the tie-break columns ascending."""
-    return [significant(score).desc(), *(F.col(name).asc() for name in tie_breaks)]
+def best_first(score: str, tie_break: str) -> list[Column]:
+    """The sort keys of a ranking: descending score, then the tie-break column ascending."""
+    return [-significant(score), F.col(tie_break)]
+
+
+def most_first(*columns: str) -> list[Column]:
+    """The sort keys of a frequency list: descending counts, then the last column ascending."""
+    *counts, tie_break = map(F.col, columns)
+    return [*(-count for count in counts), tie_break]
+
+
+def first_by(value: Column | str, order: Sequence[Column]) -> Column:
+    """An aggregate: the value of the row that comes first by the sort keys."""
+    return F.min_by(value, F.struct(*order))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -41,6 +42,15 @@ class StopList:
         text = lines if isinstance(lines, str) else " ".join(lines)
         return cls(tuple(sorted(set(re.findall(r"\S+", text, re.ASCII)))), match)
 
+    def to_json(self) -> str:
+        """The list as text, to store beside whatever was counted with it."""
+        return json.dumps({"entries": self.entries, "match": self.match.value})
+
+    @classmethod
+    def from_json(cls, text: str) -> StopList:
+        stored = json.loads(text)
+        return cls.of(stored["entries"], StopMatch(stored["match"]))
+
     def drops(self, column: str) -> Column:
         """Whether the token in the named column is a stop word."""
         return F.expr(self._predicate(f"`{column}`"))

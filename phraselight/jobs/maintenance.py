@@ -124,7 +124,7 @@ class CorpusScores:
         self._options = options
 
     def refresh(self, store: DocumentStore) -> None:
-        """Score everything the first time; later rescore touched documents and drop removed ones."""
+        """Score everything the first time; later rescore or drop the touched documents."""
         scored, current = self.table.version(), store.version()
         with scratch_scope(self.table.spark):
             if scored < 0:

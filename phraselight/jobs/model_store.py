@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phraselight.functions.stop_list import StopList, StopMatch
+from phraselight.functions.stop_list import StopList
 from phraselight.operators.model import Counts, LanguageModel
 from phraselight.operators.ngrams import PAIR, line_rows
 from phraselight.storage.scratch import scratch_scope
@@ -45,11 +45,7 @@ class ModelStore:
                     F.count("*").alias(f"distinct_{part}"), F.sum("n").alias(f"total_{part}")
                 )
                 entries = entries.join(totals, "folder", "left")
-            origin = {
-                "edition": F.lit(edition),
-                "stop_words": F.lit(" ".join(stop_list.entries)),
-                "stop_match": F.lit(stop_list.match.value),
-            }
+            origin = {"edition": F.lit(edition), "stop_list": F.lit(stop_list.to_json())}
             self._catalogue.upsert(entries.fillna(0).withColumns(origin))
 
     def totals(self) -> DataFrame:
@@ -63,11 +59,11 @@ class ModelStore:
             raise KeyError(f"No model of the folder {folder!r} in {self._path}")
 
         def counts(part: str) -> Counts:
-            schema = ", ".join(f"{name} string" for name in ("folder", *_TERMS[part])) + ", n bigint"
+            terms = _TERMS[part]
+            schema = ", ".join(["folder string", *(f"{term} string" for term in terms), "n bigint"])
             rows = self._spark.read.schema(schema).parquet(f"{self._path}/{entry.edition}/{part}")
             # Spark stores an empty partition value as null.
             own = rows.where(F.col("folder").eqNullSafe(folder or None))
-            return Counts(own, [], _TERMS[part], is_stored=True)
+            return Counts(own, [], terms, is_stored=True)
 
-        stop_list = StopList.of(entry.stop_words, StopMatch(entry.stop_match))
-        return LanguageModel(counts("words"), counts("pairs"), stop_list)
+        return LanguageModel(counts("words"), counts("pairs"), StopList.from_json(entry.stop_list))

@@ -39,7 +39,8 @@ class PhraseIndex:
             )
             sizes = postings.groupBy("phrase").agg(F.count("*").alias("n_docs"))
             index = with_group_values(postings, sizes, ["phrase"])
-            ordered = index.withColumn("shard", _shard(F.col("phrase"))).orderBy("shard", "phrase", "id")
+            sharded = index.withColumn("shard", _shard(F.col("phrase")))
+            ordered = sharded.orderBy("shard", "phrase", "id")
             ordered.write.partitionBy("shard").parquet(self._path)
 
     def postings(self, of_phrase: str | None = None) -> DataFrame:

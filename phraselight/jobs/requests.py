@@ -107,12 +107,15 @@ def run_requests(
     with scratch_scope(spark):
         requests = requests.distinct()
         if results.exists():
-            requests = requests.join(results.read().where(F.col("status") == OK), "request_id", "anti")
+            finished = results.read().where(F.col("status") == OK)
+            requests = requests.join(finished, "request_id", "anti")
         checked = materialize(validate_requests(requests, sources))
         valid = checked.where(F.col("status") == OK)
         rejected = checked.where(F.col("status") != OK)
 
-        released = valid.join(quarantine.read(), "request_id", "semi") if quarantine.exists() else None
+        released = None
+        if quarantine.exists():
+            released = valid.join(quarantine.read(), "request_id", "semi")
         quarantine.upsert(rejected.withColumnRenamed("status", "reason"), deleted=released)
         scores = score_requests(valid, sources, stop_list, options=options)
         scored = scores.select("request_id", F.lit(OK).alias("status"), "n_phrases", "score")
@@ -151,7 +154,7 @@ def _named_backgrounds(
         return _named_documents(requests, sources).select(_background_name(kind, "id"), "text")
     if kind == FILES:
         folders = _of_kind(requests, kind).select(F.col("bg_folder").alias("folder")).distinct()
-        files = lookup(sources.files.select("folder", "text"), LookupTable.of(folders), ["folder"], "semi")
+        files = lookup(sources.files, LookupTable.of(folders), ["folder"], "semi")
         return line_rows(files).select(_background_name(kind, "folder"), "text")
     # Finding the keywords reads the whole corpus, which a batch without such requests is spared.
     corpus = sources.documents.limit(0) if _of_kind(requests, kind).isEmpty() else sources.documents

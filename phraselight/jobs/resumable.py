@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phraselight.functions.literals import local_table
-from phraselight.functions.stop_list import StopList, StopMatch
+from phraselight.functions.stop_list import StopList
 from phraselight.jobs.backgrounds import Background
 from phraselight.operators.counts import link_counts
 from phraselight.operators.document_scores import score_documents
@@ -17,7 +17,7 @@ from phraselight.options import DEFAULT_OPTIONS, ScoringOptions
 from phraselight.storage.scratch import scratch_scope
 from phraselight.storage.tables import BatchTable
 
-_PLAN_SCHEMA = "cuts array<bigint>, stop_words array<string>, stop_match string"
+_PLAN_SCHEMA = "cuts array<bigint>, stop_list string"
 
 
 class ResumableScoring:
@@ -44,13 +44,13 @@ class ResumableScoring:
     ) -> bool:
         """Score the unfinished parts, at most `stop_after` of them, and say if all are finished."""
         if not self._plan.exists():
-            plan = (quantile_cuts(documents, F.col("id"), parts), stop_list.entries, stop_list.match.value)
+            plan = (quantile_cuts(documents, F.col("id"), parts), stop_list.to_json())
             self._plan.replace(local_table(self._spark, [plan], _PLAN_SCHEMA))
         plan = self._plan.read().first()
         ranges = range_conditions(F.col("id"), plan.cuts)
         due = range(self._scores.version() + 1, len(ranges))[:stop_after]
         if due:
-            model = self._model(background, StopList.of(plan.stop_words, StopMatch(plan.stop_match)))
+            model = self._model(background, StopList.from_json(plan.stop_list))
             for part in due:
                 with scratch_scope(self._spark):
                     texts = documents.where(ranges[part]).select("id", "text")

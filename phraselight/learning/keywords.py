@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phraselight.functions.literals import local_table
-from phraselight.functions.stop_list import StopList, StopMatch
+from phraselight.functions.measures import first_by, most_first
+from phraselight.functions.stop_list import StopList
 from phraselight.functions.text import BREAK, pair_phrases
 from phraselight.learning.holdout import is_held_out
 from phraselight.operators.counts import distinct_terms
@@ -49,7 +50,7 @@ class KeywordClassifier:
     def fit(cls, examples: DataFrame, stop_list: StopList) -> KeywordClassifier:
         """Learn from rows of `label` and `text`."""
         sizes = LookupTable.of(examples.groupBy("label").agg(F.count("*").alias("of_label")))
-        largest = F.min_by("label", F.struct(-F.col("of_label"), "label"))
+        largest = first_by("label", most_first("of_label", "label"))
         commonest, n_examples = sizes.rows.agg(largest, F.sum("of_label")).first()
 
         terms = _terms(examples.select("label", "text"), stop_list)
@@ -72,22 +73,21 @@ class KeywordClassifier:
             .groupBy("id", "label")
             .agg(F.sum("vote").alias("votes"))
             .groupBy("id")
-            .agg(F.min_by("label", F.struct(-F.col("votes"), "label")).alias("predicted"))
+            .agg(first_by("label", most_first("votes", "label")).alias("predicted"))
         )
         everyone = documents.drop("text").join(winners, "id", "left")
         return everyone.withColumn("predicted", F.coalesce("predicted", F.lit(self.commonest)))
 
     def save(self, path: str) -> None:
         self.votes.write.parquet(f"{path}/votes")
-        settings = (self.commonest, self.stop_list.entries, self.stop_list.match.value)
-        schema = "commonest string, stop_words array<string>, stop_match string"
-        local_table(self.votes.sparkSession, [settings], schema).write.parquet(f"{path}/settings")
+        row = (self.commonest, self.stop_list.to_json())
+        settings = local_table(self.votes.sparkSession, [row], "commonest string, stop_list string")
+        settings.write.parquet(f"{path}/settings")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> KeywordClassifier:
-        commonest, stop_words, stop_match = spark.read.parquet(f"{path}/settings").first()
-        stop_list = StopList.of(stop_words, StopMatch(stop_match))
-        return cls(spark.read.parquet(f"{path}/votes"), commonest, stop_list)
+        commonest, stop_list = spark.read.parquet(f"{path}/settings").first()
+        return cls(spark.read.parquet(f"{path}/votes"), commonest, StopList.from_json(stop_list))
 
 
 def fill_in_keywords(documents: DataFrame, stop_list: StopList, path: str) -> DataFrame:
@@ -102,7 +102,8 @@ def fill_in_keywords(documents: DataFrame, stop_list: StopList, path: str) -> Da
     KeywordClassifier.fit(labelled.where(is_example), stop_list).save(f"{path}/model")
 
     classifier = KeywordClassifier.load(spark, f"{path}/model")
-    predictions = Output(f"{path}/predictions").write(classifier.predict(labelled.where(~is_example)))
+    predicted = classifier.predict(labelled.where(~is_example))
+    predictions = Output(f"{path}/predictions").write(predicted)
     label = F.col("label")
     report = predictions.agg(
         F.count(label).alias("n_held_out"),
@@ -116,4 +117,5 @@ def fill_in_keywords(documents: DataFrame, stop_list: StopList, path: str) -> Da
 def _terms(texts: DataFrame, stop_list: StopList) -> DataFrame:
     """One row for each distinct word or pair (`term`) of each text."""
     terms = F.concat(F.array_remove("words", BREAK), pair_phrases("words"))
-    return distinct_terms(word_arrays(spread(texts), stop_list).withColumn("terms", terms).drop("words"))
+    arrays = word_arrays(spread(texts), stop_list)
+    return distinct_terms(arrays.withColumn("terms", terms).drop("words"))

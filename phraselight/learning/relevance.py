@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from phraselight.analysis.evaluation import document_grades
 from phraselight.functions.literals import local_table
-from phraselight.functions.stop_list import StopList, StopMatch
+from phraselight.functions.stop_list import StopList
 from phraselight.functions.text import BREAK, pair_phrases
 from phraselight.learning.holdout import is_held_out
 from phraselight.operators.counts import document_frequencies
@@ -30,8 +30,7 @@ _UNIT = 1_000_000
 _WORD_STATISTICS = ("spread", "burstiness", "is_rare", "is_topical")
 _RIDGE = 0.005
 _SETTINGS_SCHEMA = (
-    "weights array<double>, intercept double, lowest double, highest double, "
-    "stop_words array<string>, stop_match string"
+    "stop_list string, weights array<double>, intercept double, lowest double, highest double"
 )
 
 
@@ -42,10 +41,8 @@ def word_statistics(texts: DataFrame, stop_list: StopList) -> DataFrame:
     n_docs = F.col("n_docs")
     share = n_docs / max(texts.count(), 1)
     values = (F.log(share), F.log(F.col("n") / n_docs), n_docs < 3, share.between(0.003, 0.1))
-    return counts.select(
-        F.col("term").alias("word"),
-        *(F.floor(v.cast("double") * _UNIT).alias(name) for name, v in zip(_WORD_STATISTICS, values)),
-    )
+    in_units = (F.floor(value.cast("double") * _UNIT) for value in values)
+    return counts.select("term", *in_units).toDF("word", *_WORD_STATISTICS)
 
 
 def text_features(documents: DataFrame, words: LookupTable, stop_list: StopList) -> DataFrame:
@@ -104,13 +101,15 @@ class RelevanceModel:
     def fit(cls, examples: DataFrame, corpus: DataFrame, stop_list: StopList) -> RelevanceModel:
         """Learn from rows of `id`, `mean_grade` and `text`, with word statistics of `corpus`."""
         words = LookupTable.of(word_statistics(corpus, stop_list))
-        rows = materialize(text_features(examples.select("id", "mean_grade", "text"), words, stop_list))
+        examples = examples.select("id", "mean_grade", "text")
+        rows = materialize(text_features(examples, words, stop_list))
         lowest, highest = rows.agg(F.min("mean_grade"), F.max("mean_grade")).first()
         if lowest == highest:
             return cls(words, stop_list, [], lowest, lowest, highest)
         regression = LinearRegression(labelCol="mean_grade", regParam=_RIDGE, solver="normal")
         fitted = regression.fit(rows.withColumn("features", array_to_vector("features")))
-        return cls(words, stop_list, fitted.coefficients.tolist(), fitted.intercept, lowest, highest)
+        weights = fitted.coefficients.tolist()
+        return cls(words, stop_list, weights, fitted.intercept, lowest, highest)
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Replace `text` by `predicted_grade`. The other columns must identify the row."""
@@ -122,16 +121,15 @@ class RelevanceModel:
 
     def save(self, path: str) -> None:
         self.words.rows.write.parquet(f"{path}/words")
-        numbers = (self.weights, self.intercept, self.lowest, self.highest)
-        settings = [(*numbers, self.stop_list.entries, self.stop_list.match.value)]
-        spark = self.words.rows.sparkSession
-        local_table(spark, settings, _SETTINGS_SCHEMA).write.parquet(f"{path}/settings")
+        row = (self.stop_list.to_json(), self.weights, self.intercept, self.lowest, self.highest)
+        settings = local_table(self.words.rows.sparkSession, [row], _SETTINGS_SCHEMA)
+        settings.write.parquet(f"{path}/settings")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RelevanceModel:
-        *numbers, stop_words, stop_match = spark.read.parquet(f"{path}/settings").first()
+        stop_list, *numbers = spark.read.parquet(f"{path}/settings").first()
         words = LookupTable.measure(spark.read.parquet(f"{path}/words"))
-        return cls(words, StopList.of(stop_words, StopMatch(stop_match)), *numbers)
+        return cls(words, StopList.from_json(stop_list), *numbers)
 
 
 def grade_corpus(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phraselight.functions.literals import array_literal
+from phraselight.functions.measures import most_first
 from phraselight.functions.stop_list import StopList
 from phraselight.operators.counts import distinct_terms, phrase_arrays
 from phraselight.operators.ngrams import key_columns
@@ -53,10 +54,11 @@ class PhraseTopics:
         arrays = phrase_arrays(spread(texts.select("text")), stop_list)
         spreads = distinct_terms(arrays).groupBy("term").count()
         telling = spreads.where(F.col("count").between(2, _MAX_DOCUMENT_SHARE * n_docs))
-        vocabulary = [row.term for row in telling.orderBy(F.desc("count"), "term").take(vocabulary_size)]
-        if not vocabulary:
+        leading = telling.orderBy(*most_first("count", "term")).take(vocabulary_size)
+        if not leading:
             return None
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
+        terms = [row.term for row in leading]
+        vectorizer = CountVectorizerModel.from_vocabulary(terms, "terms", "features", binary=True)
         learner = LDA(
             k=n_topics,
             maxIter=updates,

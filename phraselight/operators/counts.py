@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phraselight.functions.measures import most_first
 from phraselight.functions.stop_list import StopList
 from phraselight.functions.text import BREAK, pair_phrases
 from phraselight.operators import ngrams
@@ -79,7 +80,7 @@ def document_frequencies(arrays: DataFrame) -> DataFrame:
 def top_keywords(texts: DataFrame, stop_list: StopList, k: int = KEYWORD_COUNT) -> DataFrame:
     """The k most frequent words, ties in code-point order: `word`, `n` and `rank`."""
     counts = word_counts(spread(texts), stop_list)
-    return top_rows(counts, [F.desc("n"), "word"], k, key_columns(texts))
+    return top_rows(counts, most_first("n", "word"), k, key_columns(texts))
 
 
 def keyword_texts(keywords: DataFrame) -> DataFrame:

@@ -167,7 +167,8 @@ def _links(
     if with_openers:
         arrays = arrays.withColumn("words", F.concat(F.array(F.lit(BREAK)), "words"))
         wanted |= F.col("w2") != BREAK
-    return ngrams.windows(arrays).where(wanted).withColumn("matched", matched).drop("pos", "shelves")
+    links = ngrams.windows(arrays).where(wanted)
+    return links.withColumn("matched", matched).drop("pos", "shelves")
 
 
 def _counted_links(

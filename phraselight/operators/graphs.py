@@ -27,7 +27,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         per_unit = state.select("a", (F.col("weight") / F.col("strength")).alias("per_unit"))
         flows = outgoing.join(LookupTable(per_unit, nodes.size_bytes), "inner")
         weight = (1 - damping) / n_nodes + damping * F.sum(F.col("n") * F.col("per_unit"))
-        state = materialize(flows.groupBy(F.col("b").alias("a")).agg(strength, weight.alias("weight")))
+        arrived = flows.groupBy(F.col("b").alias("a")).agg(strength, weight.alias("weight"))
+        state = materialize(arrived)
     return lookup(state, nodes, ["a"]).select("node", "strength", "weight")
 
 

@@ -4,7 +4,7 @@ A window function puts each of its groups into a single task. Here the rows are
 into sorted slices instead. A row's place is its place in its slice plus the size of the slices
 before it, so a group of any size spreads over as many tasks as it needs.
 
-Every `order` must be total: no two rows of a group may tie.
+An `order` lists ascending sort keys. It must be total: no two rows of a group may tie.
 """
 
 from __future__ import annotations
@@ -62,7 +62,8 @@ def top_rows(rows: DataFrame, order: Order, k: int, groups: Sequence[str] = ())
         return ranked.where(F.col("rank") <= k).select(*rows.columns, "rank")
     if not groups:
         rows = rows.orderBy(*order).limit(k)
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    window = Window.partitionBy(*groups).orderBy(*order)
+    ranked = rows.withColumn("rank", F.row_number().over(window))
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("bigint"))
 
 
@@ -82,13 +83,17 @@ def with_previous(rows: DataFrame, order: Order, value: Column, name: str) -> Da
 
 
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
+    # As columns, the keys are computed once per row instead of once per comparison.
+    keys = {f"_key_{i}": key for i, key in enumerate(order) if not isinstance(key, str)}
+    names = [key if isinstance(key, str) else f"_key_{i}" for i, key in enumerate(order)]
+    place = (
+        F.spark_partition_id().alias("_slice"),
+        F.monotonically_increasing_id().bitwiseAND(_ROW_MASK).alias("_row"),
+    )
     # A sort reads its input twice, once to sample the range bounds, hence the first checkpoint.
     # The second one fixes those bounds for all who read the slices.
-    place = {
-        "_slice": F.spark_partition_id(),
-        "_row": F.monotonically_increasing_id().bitwiseAND(_ROW_MASK),
-    }
-    return checkpoint(checkpoint(rows).orderBy(*order).withColumns(place))
+    in_order = checkpoint(rows).withColumns(keys).orderBy(*names)
+    return checkpoint(in_order.select(*rows.columns, *place))
 
 
 def _sum_before_slice(sliced: DataFrame, amount: Column) -> Column:

@@ -26,9 +26,8 @@ def align_counts(foreground: DataFrame, background: DataFrame) -> DataFrame:
     This is their full outer join, done as a hash aggregation so that neither side is sorted.
     """
     terms = foreground.drop("n").columns
-    both = foreground.select(*terms, F.col("n").alias("fg_count"), F.lit(0).alias("bg_count")).union(
-        background.select(*terms, F.lit(0), "n")
-    )
+    fg_rows = foreground.select(*terms, F.col("n").alias("fg_count"), F.lit(0).alias("bg_count"))
+    both = fg_rows.union(background.select(*terms, F.lit(0), "n"))
     return both.groupBy(*terms).agg(*(F.sum(n).alias(n) for n in ("fg_count", "bg_count")))
 
 
@@ -131,7 +130,10 @@ def _scored(
 
 
 def _totals(
-    phrases: DataFrame, foreground: LanguageModel, background: LanguageModel, options: ScoringOptions
+    phrases: DataFrame,
+    foreground: LanguageModel,
+    background: LanguageModel,
+    options: ScoringOptions,
 ) -> DataFrame:
     keys = foreground.keys
     is_novel = (F.col("bg_count") == 0).cast("bigint")

@@ -77,7 +77,10 @@ def with_measures(
     probabilities = {
         "p_fg": add_one_probability("fg_count", "pair_vocabulary", "fg_pairs"),
         "p_bg": add_one_probability("bg_count", "pair_vocabulary", "bg_pairs"),
-        **{f"p_{w}": add_one_probability(f"{w}_count", "word_vocabulary", "fg_words") for w in words},
+        **{
+            f"p_{word}": add_one_probability(f"{word}_count", "word_vocabulary", "fg_words")
+            for word in words
+        },
     }
     if_independent = reduce(mul, (F.col(f"p_{w}") for w in words))
     measures = {

@@ -19,7 +19,9 @@ UNIGRAMS = rf"""
         SELECT file_path, line_no, {sql.tokens("text")} AS t
         FROM (
             SELECT file_path, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS text
-            FROM (SELECT file_path, string_split_regex(body, '\r\n|\r|\n') AS lines FROM text_files)))"""
+            FROM (
+                SELECT file_path, string_split_regex(body, '\r\n|\r|\n') AS lines
+                FROM text_files)))"""
 
 BIGRAMS = f"""
     WITH places AS ({UNIGRAMS})
@@ -27,10 +29,12 @@ BIGRAMS = f"""
     FROM places a
     JOIN places b ON b.file_path = a.file_path AND b.line_no = a.line_no AND b.pos = a.pos + 1"""
 
-FILTER_STOP_UNIGRAMS = _DOCUMENTS + "SELECT k AS id, pos, w1 AS word FROM doc_places WHERE w1 IS NOT NULL"
+FILTER_STOP_UNIGRAMS = f"""{_DOCUMENTS}
+    SELECT k AS id, pos, w1 AS word FROM doc_places WHERE w1 IS NOT NULL"""
 
 FILTER_STOP_BIGRAMS = f"""{_DOCUMENTS}
-    SELECT k AS id, pos, w1, w2, w1 || ' ' || w2 AS phrase FROM doc_places WHERE phrase IS NOT NULL"""
+    SELECT k AS id, pos, w1, w2, w1 || ' ' || w2 AS phrase
+    FROM doc_places WHERE phrase IS NOT NULL"""
 
 UNIGRAM_COUNTS = _DOCUMENTS + "SELECT k AS id, word, n FROM doc_words"
 BIGRAM_COUNTS = _DOCUMENTS + "SELECT k AS id, w1, w2, n FROM doc_pairs"

@@ -64,7 +64,7 @@ class Inputs:
         return self.documents.withColumn("keyword", or_empty("keyword")).select(*keys, "text")
 
     def files(self, *folders: str) -> DataFrame:
-        """`file_path`, `folder` and `text` of the archived files in the given folders, or in all."""
+        """`file_path`, `folder` and `text` of the archived files in these folders, or in all."""
         files = self.table("text_files").withColumnRenamed("body", "text")
         return files.where(F.col("folder").isin(*folders)) if folders else files
 

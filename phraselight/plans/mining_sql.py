@@ -27,7 +27,7 @@ def _feedback_pass(number: int) -> str:
     members_{number} AS MATERIALIZED (
         SELECT DISTINCT text_name, k AS id FROM winners_{number - 1} JOIN doc_pairs USING (phrase)),
     winners_{number} AS MATERIALIZED (
-        {sql.scoring(sql.WHOLE_CRAWL, pooled, "SELECT text_name, 0, '' FROM saved_texts", choose="is_own")}
+        {sql.scoring(sql.WHOLE_CRAWL, pooled, sql.EACH_SAVED_TEXT, choose="is_own")}
         SELECT k AS text_name, {number}::BIGINT AS round_no, phrase, score,
             {sql.rank("score", "phrase", "k")} AS rank,
             (SELECT count(*) FROM members_{number} m WHERE m.text_name = k) AS n_docs
@@ -45,14 +45,16 @@ def _page_rank_step(number: int) -> str:
     return f"""
     weights_{number} AS MATERIALIZED (
         SELECT b AS word, sum(c)::BIGINT AS strength,
-            0.15 / (SELECT count(*) FROM weights_0) + 0.85 * sum(w.weight * c / w.strength) AS weight
+            0.15 / (SELECT count(*) FROM weights_0)
+                + 0.85 * sum(w.weight * c / w.strength) AS weight
         FROM edges JOIN weights_{number - 1} w ON w.word = a GROUP BY b)"""
 
 
 WORD_GRAPH_RANK = f"""
     WITH {sql.counted("crawl", sql.WHOLE_CRAWL)},
     edges AS MATERIALIZED (
-        SELECT unnest([w1, w2]) AS a, unnest([w2, w1]) AS b, n AS c FROM crawl_pairs WHERE w1 <> w2),
+        SELECT unnest([w1, w2]) AS a, unnest([w2, w1]) AS b, n AS c
+        FROM crawl_pairs WHERE w1 <> w2),
     weights_0 AS MATERIALIZED (
         SELECT a AS word, sum(c) AS strength, 1 / count(*) OVER () AS weight FROM edges GROUP BY a),
     {", ".join(map(_page_rank_step, range(1, 11)))}
@@ -90,4 +92,6 @@ PHRASE_FAMILIES = f"""
         FROM reached r JOIN members a ON a.phrase = r.phrase JOIN members b ON b.word = a.word
         WHERE origin < b.phrase)
     SELECT *, count(*) OVER (PARTITION BY family) AS family_size
-    FROM (SELECT phrase, n, min(origin) AS family FROM cohesive JOIN reached USING (phrase) GROUP BY ALL)"""
+    FROM (
+        SELECT phrase, n, min(origin) AS family
+        FROM cohesive JOIN reached USING (phrase) GROUP BY ALL)"""

@@ -67,10 +67,7 @@ PHRASE_INDEX = f"""{_DOCUMENTS}
         FROM doc_places WHERE phrase IS NOT NULL GROUP BY ALL)"""
 
 _SAVED_TEXT_SCORING = sql.scoring(
-    sql.WHOLE_CRAWL,
-    "SELECT text_name, text FROM saved_texts",
-    "SELECT text_name, 0, '' FROM saved_texts",
-    choose="is_own",
+    sql.WHOLE_CRAWL, "SELECT text_name, text FROM saved_texts", sql.EACH_SAVED_TEXT, choose="is_own"
 )
 SEARCH_BY_PHRASES = f"""{_SAVED_TEXT_SCORING}, {sql.counted("doc", sql.EACH_DOCUMENT)}
     SELECT *, {sql.rank("relevance", "id", "text_name")} AS rank
@@ -94,7 +91,8 @@ PHRASE_SPELLINGS = f"""{_DOCUMENTS},
     spelled AS (
         SELECT w1 || ' ' || w2 AS phrase, a.token || ' ' || b.token AS written, count(*) AS uses
         FROM doc_places p
-        JOIN cased a ON a.id = p.k AND a.pos = p.pos JOIN cased b ON b.id = p.k AND b.pos = p.pos + 1
+        JOIN cased a ON a.id = p.k AND a.pos = p.pos
+        JOIN cased b ON b.id = p.k AND b.pos = p.pos + 1
         WHERE phrase IS NOT NULL GROUP BY ALL)
     SELECT phrase, first(written ORDER BY uses DESC, written) AS spelling, sum(uses)::BIGINT AS n,
         count(*) AS n_spellings, coalesce(sum(uses) FILTER (written = phrase), 0)::BIGINT AS n_lower

@@ -45,7 +45,8 @@ def rank_corpus_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_within_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each search keyword's documents against those documents' own 20 top words."""
     inputs = Inputs(spark, data_dir)
-    backgrounds = inputs.model(keyword_texts(top_keywords(inputs.texts("keyword"), inputs.stop_list)))
+    top_words = top_keywords(inputs.texts("keyword"), inputs.stop_list)
+    backgrounds = inputs.model(keyword_texts(top_words))
     scores = score_documents(inputs.texts("id", "keyword"), backgrounds)
     scores = scores.select("id", "keyword", "n_phrases", "score")
     return with_group_rank(scores, ["keyword"], best_first("score", "id")).drop("group_size")
@@ -56,7 +57,8 @@ def rank_files_vs_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     files = inputs.files().select("file_path", "text")
     scores = score_documents(files, inputs.model(inputs.texts()), as_files=True)
-    return with_rank(scores.select("file_path", "n_phrases", "score"), best_first("score", "file_path"))
+    scores = scores.select("file_path", "n_phrases", "score")
+    return with_rank(scores, best_first("score", "file_path"))
 
 
 def weighted_score_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,8 @@ def background_rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each document moves when a specialist background replaces the general one."""
     inputs = Inputs(spark, data_dir)
     lines = line_rows(inputs.files(GENERAL_FOLDER, SPECIALIST_FOLDER)).select("folder", "text")
-    return comparisons.rank_shift(inputs.documents, inputs.model(lines), GENERAL_FOLDER, SPECIALIST_FOLDER)
+    folders = inputs.model(lines)
+    return comparisons.rank_shift(inputs.documents, folders, GENERAL_FOLDER, SPECIALIST_FOLDER)
 
 
 def closest_background(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +94,8 @@ def keyword_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare search keywords by the scores of the documents they bring in."""
     inputs = Inputs(spark, data_dir)
     background = inputs.model_of(inputs.background_document())
-    return summaries.summarize_scores(score_documents(inputs.texts("id", "keyword"), background), "keyword")
+    scores = score_documents(inputs.texts("id", "keyword"), background)
+    return summaries.summarize_scores(scores, "keyword")
 
 
 def explain_document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

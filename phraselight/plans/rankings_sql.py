@@ -3,7 +3,8 @@
 from phraselight.plans import sql_parts as sql
 from phraselight.plans.scoring_sql import RANK_CORPUS_VS_FILES, RANK_CORPUS_VS_TEXT, RANKING
 
-RANK_CORPUS_EXACT_STOPS = sql.scoring(sql.GENERAL, is_stop=f"token IN ({sql.STOP_ENTRIES})") + RANKING
+_IS_LISTED = f"token IN ({sql.STOP_ENTRIES})"
+RANK_CORPUS_EXACT_STOPS = sql.scoring(sql.GENERAL, is_stop=_IS_LISTED) + RANKING
 RANK_CORPUS_WORD_VOCABULARY = sql.scoring(sql.GENERAL, word_vocabulary="words_of_both") + RANKING
 RANK_CORPUS_VS_REST = sql.scoring(sql.WHOLE_CRAWL, leave_out=True) + RANKING
 
@@ -13,7 +14,8 @@ RANK_WITHIN_KEYWORD = f"""{sql.scoring(sql.keyword_text(sql.EACH_KEYWORD), subje
     FROM scores JOIN subjects USING (k)"""
 
 _EACH_FILE = f"SELECT file_path, 0, {sql.glued_tokens('body')} FROM text_files"
-RANK_FILES_VS_CORPUS = f"""{sql.scoring(sql.WHOLE_CRAWL, sql.file_lines(key="file_path"), _EACH_FILE)}
+RANK_FILES_VS_CORPUS = f"""
+    {sql.scoring(sql.WHOLE_CRAWL, sql.file_lines(key="file_path"), _EACH_FILE)}
     SELECT k AS file_path, n_phrases, score, {sql.rank("score", "k")} AS rank FROM scores"""
 
 WEIGHTED_SCORE_SWEEP = f"""{sql.scoring(sql.GENERAL)}

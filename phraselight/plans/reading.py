@@ -75,8 +75,9 @@ def foreground_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreground_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's tokens, and the raw `match_text` that phrases are searched in."""
-    typed = Inputs(spark, data_dir).table("score_requests").select("request_id", "fg_text").distinct()
-    return segments(typed.toDF("request_id", "text").withColumn("match_text", or_empty("text")))
+    batch = Inputs(spark, data_dir).table("score_requests")
+    typed = batch.select("request_id", F.col("fg_text").alias("text")).distinct()
+    return segments(typed.withColumn("match_text", or_empty("text")))
 
 
 def foreground_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,12 @@ from phraselight.jobs.backgrounds import (
     KeywordBackground,
     RowsBackground,
 )
-from phraselight.jobs.foregrounds import FolderForeground, Foreground, TableForeground, TextForeground
+from phraselight.jobs.foregrounds import (
+    FolderForeground,
+    Foreground,
+    TableForeground,
+    TextForeground,
+)
 from phraselight.jobs.requests import BackgroundSources
 from phraselight.jobs.scoring import run_phrase_scoring, run_scoring
 from phraselight.plans.inputs import GENERAL_FOLDER, INBOX_FOLDER, Inputs
@@ -141,7 +146,8 @@ def write_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     export = Output(inputs.new_path("ranking"), format="csv", options={"header": "true"})
     background = RowsBackground(inputs.lines(INBOX_FOLDER))
-    return run_scoring(spark, background, TableForeground(inputs.documents), inputs.stop_list, export)
+    foreground = TableForeground(inputs.documents)
+    return run_scoring(spark, background, foreground, inputs.stop_list, export)
 
 
 def _run(inputs: Inputs, background: Background, foreground: Foreground) -> DataFrame:
@@ -151,7 +157,8 @@ def _run(inputs: Inputs, background: Background, foreground: Foreground) -> Data
 
 def _score_requests(inputs: Inputs, kind: str, sources: BackgroundSources) -> DataFrame:
     batch = inputs.table("score_requests")
-    return requests.score_requests(batch, sources, inputs.stop_list, [kind], inputs.output("scores"))
+    output = inputs.output("scores")
+    return requests.score_requests(batch, sources, inputs.stop_list, [kind], output)
 
 
 def _keywords(inputs: Inputs) -> Background:

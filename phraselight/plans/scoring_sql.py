@@ -13,7 +13,8 @@ RANK_CORPUS_VS_TEXT = sql.scoring(sql.BASELINE) + RANKING
 WRITE_SCORES = sql.scoring(sql.INBOX) + RANKING
 
 _ALL_BODIES = "string_agg(body, '' ORDER BY file_path)"
-_GLUED_INBOX = f"SELECT 0, 0, {sql.glued_tokens(_ALL_BODIES)} FROM text_files WHERE folder = 'inbox'"
+_GLUED_INBOX = f"""
+    SELECT 0, 0, {sql.glued_tokens(_ALL_BODIES)} FROM text_files WHERE folder = 'inbox'"""
 
 SCORE_FILES_VS_KEYWORDS = sql.scoring(sql.keyword_text(), sql.INBOX, _GLUED_INBOX) + SCORES
 SCORE_FILES_VS_DOCUMENT = sql.scoring(sql.FIRST_DOCUMENT, sql.INBOX, _GLUED_INBOX) + SCORES
@@ -28,7 +29,8 @@ def _request_scores(kind: str, background_key: str, background: str) -> str:
     of_kind = f"FROM score_requests WHERE bg_kind = '{kind}'"
     texts = f"SELECT DISTINCT request_id, fg_text {of_kind}"
     subjects = f"SELECT DISTINCT request_id, {background_key}, fg_text {of_kind}"
-    return sql.scoring(background, texts, subjects) + "SELECT k AS request_id, n_phrases, score FROM scores"
+    result = "SELECT k AS request_id, n_phrases, score FROM scores"
+    return sql.scoring(background, texts, subjects) + result
 
 
 SCORE_TEXTS_VS_KEYWORDS = _request_scores("keywords", "0", sql.keyword_text())

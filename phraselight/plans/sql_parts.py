@@ -13,6 +13,7 @@ EACH_KEYWORD = "SELECT coalesce(keyword, ''), text FROM crawl_docs"
 FIRST_DOCUMENT = "SELECT 0, text FROM crawl_docs WHERE id = 1"
 BASELINE = "SELECT 0, text FROM saved_texts WHERE text_name = 'baseline'"
 RAW_DOCUMENTS = "SELECT id, 0, text FROM crawl_docs"
+EACH_SAVED_TEXT = "SELECT text_name, 0, '' FROM saved_texts"
 ONE_SUBJECT = "SELECT 0, 0, ''"
 
 
@@ -41,12 +42,14 @@ def significant(value: str) -> str:
 
 
 def rank(score: str, tie_break: str, group: str = "NULL") -> str:
-    return f"row_number() OVER (PARTITION BY {group} ORDER BY {significant(score)} DESC, {tie_break})"
+    order = f"{significant(score)} DESC, {tie_break}"
+    return f"row_number() OVER (PARTITION BY {group} ORDER BY {order})"
 
 
 def file_lines(folder: str | None = None, key: str = "0") -> str:
     condition = f"folder = '{folder}'" if folder else "true"
-    return rf"SELECT {key}, unnest(string_split_regex(body, '[\r\n]')) FROM text_files WHERE {condition}"
+    line = r"unnest(string_split_regex(body, '[\r\n]'))"
+    return f"SELECT {key}, {line} FROM text_files WHERE {condition}"
 
 
 STOP_ENTRIES = f"SELECT DISTINCT unnest({pieces('line')}) AS word FROM stop_lines"
@@ -57,7 +60,7 @@ INBOX = file_lines("inbox")
 def counted(name: str, source: str, is_stop: str = INSIDE_STOP_LINE) -> str:
     """Tables of the tokens, words and pairs in a source of (key `k`, text) rows.
 
-    `<name>_places` has every token, with itself and the next two as w1, w2 and w3 if they are words.
+    `<name>_places` lists every token. It and the next two are w1, w2 and w3 if they are words.
     """
     return f"""
     {name}_places AS MATERIALIZED (
@@ -74,7 +77,8 @@ def counted(name: str, source: str, is_stop: str = INSIDE_STOP_LINE) -> str:
         SELECT k, w1 AS word, count(*) AS n, count(DISTINCT segment) AS n_docs
         FROM {name}_places WHERE w1 IS NOT NULL GROUP BY ALL),
     {name}_pairs AS (
-        SELECT k, w1, w2, w1 || ' ' || w2 AS phrase, count(*) AS n, count(DISTINCT segment) AS n_docs
+        SELECT k, w1, w2, w1 || ' ' || w2 AS phrase,
+            count(*) AS n, count(DISTINCT segment) AS n_docs
         FROM {name}_places WHERE w1 IS NOT NULL AND w2 IS NOT NULL GROUP BY ALL)"""
 
 
@@ -130,7 +134,8 @@ def scoring(
         FROM subjects s
         LEFT JOIN pair_sums p ON p.k = s.k
         LEFT JOIN word_sums w ON w.k = s.k
-        LEFT JOIN (SELECT k, sum(n) AS n, count(*) AS kinds FROM bg_pairs GROUP BY k) bp ON bp.k = s.bk
+        LEFT JOIN (SELECT k, sum(n) AS n, count(*) AS kinds FROM bg_pairs GROUP BY k) bp
+            ON bp.k = s.bk
         LEFT JOIN (SELECT k, count(*) AS kinds FROM bg_words GROUP BY k) bw ON bw.k = s.bk),
     chosen AS (
         SELECT DISTINCT k, bk, w1, w2, phrase

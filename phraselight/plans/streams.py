@@ -14,7 +14,12 @@ from phraselight.plans.inputs import INBOX_FOLDER, Inputs
 from phraselight.sources.feed import deliveries, watch_feed
 from phraselight.sources.text_files import unpack_files
 from phraselight.streaming.base import StreamJob
-from phraselight.streaming.counts import DailyKeywords, NewPhrases, RunningPairCounts, TrendingPhrases
+from phraselight.streaming.counts import (
+    DailyKeywords,
+    NewPhrases,
+    RunningPairCounts,
+    TrendingPhrases,
+)
 from phraselight.streaming.scores import FetchScores, FileScores, LiveRanking
 
 _DELIVERIES = 2
@@ -23,7 +28,8 @@ _DELIVERIES = 2
 def stream_score_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every fetch as it arrives, against the general texts."""
     inputs = Inputs(spark, data_dir)
-    return _replay_feed(inputs, FetchScores(spark, inputs.new_path("stream"), inputs.general_model()))
+    job = FetchScores(spark, inputs.new_path("stream"), inputs.general_model())
+    return _replay_feed(inputs, job)
 
 
 def stream_live_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +42,8 @@ def stream_live_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder and score each file dropped into it against a crawled document."""
     inputs = Inputs(spark, data_dir)
-    job = FileScores(spark, inputs.new_path("stream"), inputs.model_of(inputs.background_document()))
+    background = inputs.model_of(inputs.background_document())
+    job = FileScores(spark, inputs.new_path("stream"), background)
     files, inbox = inputs.files(INBOX_FOLDER), inputs.new_path("inbox")
     arrival = F.hash("file_path")
     for condition in range_conditions(arrival, quantile_cuts(files, arrival, _DELIVERIES)):
@@ -47,7 +54,8 @@ def stream_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running pair counts of everything fetched."""
     inputs = Inputs(spark, data_dir)
-    return _replay_feed(inputs, RunningPairCounts(spark, inputs.new_path("stream"), inputs.stop_list))
+    job = RunningPairCounts(spark, inputs.new_path("stream"), inputs.stop_list)
+    return _replay_feed(inputs, job)
 
 
 def stream_daily_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +67,8 @@ def stream_daily_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag phrases that the stored crawl lacks once two fetched documents hold them."""
     inputs = Inputs(spark, data_dir)
-    return _replay_feed(inputs, NewPhrases(spark, inputs.new_path("stream"), inputs.model(inputs.texts())))
+    job = NewPhrases(spark, inputs.new_path("stream"), inputs.model(inputs.texts()))
+    return _replay_feed(inputs, job)
 
 
 def stream_trending_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

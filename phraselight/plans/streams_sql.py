@@ -7,9 +7,8 @@ _FETCHES = "(SELECT DISTINCT * FROM crawl_feed WHERE NOT gone)"
 
 
 def _fetch_scoring(background: str, fetches: str) -> str:
-    return sql.scoring(
-        background, f"SELECT fetch_id, text FROM {fetches}", f"SELECT fetch_id, 0, text FROM {fetches}"
-    )
+    texts = f"SELECT fetch_id, text FROM {fetches}"
+    return sql.scoring(background, texts, f"SELECT fetch_id, 0, text FROM {fetches}")
 
 
 STREAM_SCORE_FETCHES = f"""{_fetch_scoring(sql.GENERAL, _FETCHES)}

@@ -37,7 +37,7 @@ class SharedPath:
 
 
 class TemporaryFolder(SharedPath):
-    """A folder that this object creates, and that goes at the latest when the session's JVM does."""
+    """A folder that this object creates, and that goes at the latest when the JVM exits."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)

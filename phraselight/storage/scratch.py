@@ -65,7 +65,8 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows now, into a scratch Parquet table, and return that table."""
     spark = rows.sparkSession
     path = f"{folder or scratch_folder(spark)}/table-{uuid4().hex}"
-    rows.write.parquet(path)
+    # Most terms are rare, so a dictionary of them costs more time than it saves space.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

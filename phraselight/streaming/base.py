@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from phraselight.storage.scratch import scratch_path, scratch_scope
+from phraselight.storage.scratch import materialize, scratch_scope
 from phraselight.storage.tables import BatchTable
 
 
@@ -29,7 +30,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or restart on a stream. `trigger` goes to `DataStreamWriter.trigger`."""
-        writer = self.prepare(stream).writeStream.foreachBatch(self._handle)
+        writer = stream.writeStream.foreachBatch(self._handle)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
@@ -44,26 +45,33 @@ class StreamJob(ABC):
             return self.result_table.read()
         return self.spark.createDataFrame([], self.result_schema)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps that run on the stream itself, before it is cut into batches."""
-        return stream
-
     @abstractmethod
     def process(self, batch: DataFrame, version: int) -> None:
         """Bring the tables to `version` with one micro-batch."""
 
+    def first_arrivals(self, batch: DataFrame, version: int) -> DataFrame:
+        """The fetches in a batch of the crawler's feed that bring a text and are no copies.
+
+        A copy can come at any time, so no watermark could bound the state of `dropDuplicates`. The
+        ids seen so far are kept in a table instead. A copy repeats its original's `received_at`,
+        so the scan of that table skips all other times.
+        """
+        seen = BatchTable(self.spark, f"{self.path}/seen")
+        fetches = batch.where(~F.col("gone")).distinct()
+        if version > 0:
+            times = batch.agg(F.min("received_at"), F.max("received_at")).first()
+            at_those_times = F.col("received_at").between(*map(_naive, times))
+            earlier = seen.read(version - 1).where(at_those_times)
+            fetches = fetches.join(earlier, "fetch_id", "anti")
+        fetches = materialize(fetches)
+        seen.append(fetches.select("fetch_id", "received_at"), version)
+        return fetches
+
     def _handle(self, batch: DataFrame, version: int) -> None:
-        # Writing the batch runs its stateful steps exactly once. Reading it back through the
-        # job's own session gives the batch work adaptive execution, which streams switch off.
         with scratch_scope(self.spark):
-            path = scratch_path(self.spark, "batch")
-            batch.write.parquet(path)
-            self.process(self.spark.read.schema(batch.schema).parquet(path), version)
+            self.process(batch, version)
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each fetch that brought a text, the first time it arrives.
-
-    A copy can come at any time, so the state store keeps every fetch id and no watermark applies.
-    """
-    return feed.where(~F.col("gone")).dropDuplicates(["fetch_id"])
+def _naive(moment: datetime | None) -> Column:
+    """A constant without a time zone. `lit` alone would read the moment in the local zone."""
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")

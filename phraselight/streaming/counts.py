@@ -11,6 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phraselight.functions.measures import most_first
 from phraselight.functions.stop_list import StopList
 from phraselight.functions.text import phrase
 from phraselight.operators import counts, ngrams
@@ -23,7 +24,7 @@ from phraselight.operators.phrase_scores import top_phrases
 from phraselight.sources.feed import fetch_order, usable_fetches
 from phraselight.storage.scratch import materialize
 from phraselight.storage.tables import BatchTable, CountTable, KeyedTable
-from phraselight.streaming.base import StreamJob, first_deliveries
+from phraselight.streaming.base import StreamJob
 
 _WEEK = timedelta(days=7)
 
@@ -38,11 +39,9 @@ class RunningPairCounts(StreamJob):
         self.result_table = CountTable(spark, f"{path}/result", PAIR)
         self._stop_list = stop_list
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream).select("text")
-
     def process(self, batch: DataFrame, version: int) -> None:
-        found = counts.document_frequencies(counts.phrase_arrays(batch, self._stop_list))
+        texts = spread(self.first_arrivals(batch, version).select("text"))
+        found = counts.document_frequencies(counts.phrase_arrays(texts, self._stop_list))
         added = found.select(
             F.substring_index("term", " ", 1).alias("w1"),
             F.substring_index("term", " ", -1).alias("w2"),
@@ -77,25 +76,24 @@ class DailyKeywords(StreamJob):
         self._size = size
         self._max_delay = max_delay
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        deadline = F.col("fetched_at") + F.make_dt_interval(secs=F.lit(self._max_delay.total_seconds()))
-        reason = F.when(F.isnull("fetched_at"), "undated").when(F.col("received_at") > deadline, "late")
-        return first_deliveries(stream).withColumn("reason", reason)
-
     def process(self, batch: DataFrame, version: int) -> None:
-        self.set_aside.append(batch.where(F.isnotnull("reason")), version)
+        is_late = F.col("received_at") - F.col("fetched_at") > F.lit(self._max_delay)
+        reason = F.when(F.isnull("fetched_at"), "undated").when(is_late, "late")
+        fetches = self.first_arrivals(batch, version).withColumn("reason", reason)
+        self.set_aside.append(fetches.where(F.isnotnull("reason")), version)
+
         day = F.to_date("fetched_at").alias("fetch_day")
-        texts = batch.where(F.isnull("reason")).select(day, "text")
-        self._counts.append(counts.word_counts(texts, self._stop_list), version)
+        texts = fetches.where(F.isnull("reason")).select(day, "text")
+        self._counts.append(counts.word_counts(spread(texts), self._stop_list), version)
         touched = self._counts.read().where(F.col("fetch_day").isin(_dates(texts, "fetch_day")))
-        best = top_rows(touched, [F.desc("n"), "word"], self._size, ["fetch_day"])
+        best = top_rows(touched, most_first("n", "word"), self._size, ["fetch_day"])
         self.result_table.upsert(best, version)
 
 
 class NewPhrases(StreamJob):
     """Flags the phrases that a corpus lacks once `min_docs` different fetched documents hold them.
 
-    Seeing a fetch twice changes no result, so this stream needs no state for copies.
+    Seeing a fetch twice changes no result, so copies need not be recognised.
     """
 
     result_schema = "phrase string, n_docs bigint, first_fetch_id bigint, first_day date"
@@ -107,13 +105,11 @@ class NewPhrases(StreamJob):
         self._corpus = corpus
         self._min_docs = min_docs
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        fetches = usable_fetches(stream).where(~F.col("gone"))
-        return fetches.select("id", fetch_order().alias("earliest"), "text")
-
     def process(self, batch: DataFrame, version: int) -> None:
         earliest = F.min("earliest").alias("earliest")
-        pairs = ngrams.pair_rows(spread(batch), self._corpus.stop_list)
+        fetches = usable_fetches(batch).where(~F.col("gone"))
+        texts = fetches.select("id", fetch_order().alias("earliest"), "text")
+        pairs = ngrams.pair_rows(spread(texts), self._corpus.stop_list)
         unknown = lookup(pairs, self._corpus.phrases.table, PAIR, "anti")
         seen = materialize(unknown.groupBy(phrase(*PAIR).alias("phrase"), "id").agg(earliest))
         self._sightings.append(seen, version)
@@ -149,16 +145,16 @@ class TrendingPhrases(StreamJob):
         self._stop_list = stop_list
         self._size = size
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def process(self, batch: DataFrame, version: int) -> None:
         monday = F.trunc(F.to_date("fetched_at"), "week").alias("week_start")
-        return first_deliveries(stream.dropna(subset="fetched_at")).select(monday, "text")
+        texts = self.first_arrivals(batch, version).select(monday, "text").dropna()
+        arrays = ngrams.word_arrays(spread(texts), self._stop_list)
+        self._links.append(counts.link_counts(arrays), version)
+        self._renew(set(_dates(texts, "week_start")), version)
 
-    def process(self, batch: DataFrame, version: int) -> None:
-        self._links.append(counts.link_counts(ngrams.word_arrays(batch, self._stop_list)), version)
-        touched = set(_dates(batch, "week_start"))
+    def _renew(self, touched: set[date], version: int) -> None:
         renewed = touched | {monday + _WEEK for monday in touched}
         needed = renewed | {monday - _WEEK for monday in renewed}
-
         week = F.col("week_start")
         links = materialize(self._links.read().where(week.isin(needed)))
         week_later = links.withColumn("week_start", F.date_add(week, _WEEK.days))

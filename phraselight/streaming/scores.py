@@ -12,7 +12,7 @@ from phraselight.operators.model import LanguageModel
 from phraselight.operators.ordering import top_rows
 from phraselight.options import DEFAULT_OPTIONS, ScoringOptions
 from phraselight.storage.tables import BatchTable, KeyedTable
-from phraselight.streaming.base import StreamJob, first_deliveries
+from phraselight.streaming.base import StreamJob
 
 
 class _ScoringJob(StreamJob):
@@ -38,11 +38,9 @@ class FetchScores(_ScoringJob):
 
     result_schema = "fetch_id bigint, id bigint, n_phrases bigint, score double"
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream).select("fetch_id", "id", "text")
-
     def process(self, batch: DataFrame, version: int) -> None:
-        self.result_table.append(self._score(batch), version)
+        texts = self.first_arrivals(batch, version).select("fetch_id", "id", "text")
+        self.result_table.append(self._score(texts), version)
 
 
 class FileScores(_ScoringJob):
@@ -50,11 +48,9 @@ class FileScores(_ScoringJob):
 
     result_schema = "file_path string, n_phrases bigint, score double"
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("file_path", "text")
-
     def process(self, batch: DataFrame, version: int) -> None:
-        self.result_table.append(self._score(batch, as_files=True), version)
+        texts = batch.select("file_path", "text")
+        self.result_table.append(self._score(texts, as_files=True), version)
 
 
 class LiveRanking(_ScoringJob):
@@ -78,10 +74,8 @@ class LiveRanking(_ScoringJob):
         self._documents = KeyedTable(spark, f"{path}/documents", ["id"])
         self._size = size
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("id", "fetch_id", "fetched_at", "gone", "text")
-
     def process(self, batch: DataFrame, version: int) -> None:
-        self._documents.upsert(self._score(newer_fetches(batch, self._documents)), version)
+        fetches = batch.select("id", "fetch_id", "fetched_at", "gone", "text")
+        self._documents.upsert(self._score(newer_fetches(fetches, self._documents)), version)
         present = self._documents.read().where(~F.col("gone")).select("id", "fetch_id", "score")
         self.result_table.replace(top_rows(present, best_first("score", "id"), self._size), version)

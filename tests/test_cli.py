@@ -20,7 +20,7 @@ def test_ranking_a_table_against_one_of_its_documents(spark, tmp_path):
         f"--output {tmp_path}/out --format json".split()
     )
     stop_list, options = StopList.of("und"), ScoringOptions(info_weight=2, match=Match.NORMALIZED)
-    found = {key: brute_force.matches([texts[key]], [texts[4]], stop_list, options) for key in texts}
+    found = {k: brute_force.matches([t], [texts[4]], stop_list, options) for k, t in texts.items()}
     assert_same_rows(
         spark.read.json(f"{tmp_path}/out").select("id", "n_phrases", "score"),
         [(key, *brute_force.document_score(phrases)) for key, phrases in found.items()],

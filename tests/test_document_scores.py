@@ -17,7 +17,8 @@ from tests.comparing import assert_same_rows
 
 STOPS = StopList.of("cc bcb")
 RNG = random.Random(7)
-TEXTS = [None, "", " ", "?!", "cc c", "ab", *(random_text(RNG, RNG.randint(2, 50)) for _ in range(80))]
+TEXTS = [None, "", " ", "?!", "cc c", "ab"]
+TEXTS += [random_text(RNG, RNG.randint(2, 50)) for _ in range(80)]
 TEXTS += [random_text(RNG, n_words) for n_words in (400, 900, 5000)]
 BACKGROUND = [random_text(RNG, 60) for _ in range(10)]
 OPTIONS = {
@@ -80,14 +81,16 @@ def test_exact_stop_words_leave_their_affixes_to_match(spark):
 def test_files_pair_within_lines_and_match_across_them(spark):
     scores = score_documents(documents(spark, TEXTS), model(spark, BACKGROUND), as_files=True)
     options = ScoringOptions(match=Match.NORMALIZED)
-    assert_scores(scores, (matches(brute_force.lines(t), BACKGROUND, STOPS, options) for t in TEXTS))
+    files = map(brute_force.lines, TEXTS)
+    assert_scores(scores, (matches(lines, BACKGROUND, STOPS, options) for lines in files))
 
 
 @pytest.mark.parametrize("vocabulary", Vocabulary)
 def test_leaving_each_document_out_of_the_corpus(spark, vocabulary):
     texts = [*TEXTS[:30], TEXTS[29]]
     options = ScoringOptions(vocabulary=vocabulary)
-    scores = score_documents(documents(spark, texts), model(spark, texts), replace(options, leave_out=True))
+    corpus = model(spark, texts)
+    scores = score_documents(documents(spark, texts), corpus, replace(options, leave_out=True))
     rests = (texts[:i] + texts[i + 1 :] for i in range(len(texts)))
     assert_scores(scores, (matches([t], rest, STOPS, options) for t, rest in zip(texts, rests)))
 
@@ -107,7 +110,7 @@ def test_keyed_backgrounds_too_large_to_broadcast(spark, at_scale):
     keys = ["hot", "hot", "hot", "cold", "unknown", None]
     rows = [(i, keys[i % len(keys)], text) for i, text in enumerate(TEXTS)]
     scores = score_documents(spark.createDataFrame(rows, ["id", "key", "text"]), models)
-    assert_scores(scores, (matches([text], backgrounds.get(key, []), STOPS) for _, key, text in rows))
+    assert_scores(scores, (matches([t], backgrounds.get(key, []), STOPS) for _, key, t in rows))
 
 
 def test_a_huge_text_and_huge_tokens_are_matched_whole(spark):

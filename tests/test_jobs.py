@@ -103,7 +103,7 @@ def test_a_crashed_run_resumes_without_redoing_finished_documents(spark, tmp_pat
 
     def unreadable(ids):
         failure = F.raise_error("unreadable").cast("string")
-        return table.withColumn("text", F.when(F.col("id").isin(ids), failure).otherwise(table.text))
+        return table.withColumn("text", F.when(table.id.isin(ids), failure).otherwise(table.text))
 
     with pytest.raises(Exception, match="unreadable"):
         run(unreadable([9]), "not the stored background")
@@ -146,9 +146,8 @@ def test_documents_counts_and_scores_follow_the_feed(spark, tmp_path):
 
     texts = {2: "new cat", 3: "old dog runs", 4: "new cat new cat"}
     assert_same_rows(store.documents().select("id", "text"), texts.items())
-    assert_same_rows(
-        store.rejected().select("fetch_id", "reason"), [(13, "missing_id"), (22, "missing_fetched_at")]
-    )
+    reasons = store.rejected().select("fetch_id", "reason")
+    assert_same_rows(reasons, [(13, "missing_id"), (22, "missing_fetched_at")])
     recount = brute_force.count(texts.values(), STOPS)[1]
     assert_same_rows(counts.table.read(), [(*pair.split(), n) for pair, n in recount.items()])
     assert_same_rows(scores.table.read(), [(key, *score(text)) for key, text in texts.items()])
@@ -160,7 +159,8 @@ def test_documents_counts_and_scores_follow_the_feed(spark, tmp_path):
 
 def test_saving_a_model_again_replaces_only_that_folder(spark, tmp_path):
     def save(rows, stop_list):
-        ModelStore(spark, str(tmp_path)).save(spark.createDataFrame(rows, ["folder", "text"]), stop_list)
+        files = spark.createDataFrame(rows, ["folder", "text"])
+        ModelStore(spark, str(tmp_path)).save(files, stop_list)
 
     save([("a/b", "red fox\nold dog"), ("", "old dog"), ("007", "red fox red fox")], STOPS)
     exact = StopList.of("fox", StopMatch.EXACT)

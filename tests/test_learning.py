@@ -61,7 +61,9 @@ def test_a_constant_measure_gets_no_weight(spark):
     assert ScoreWeights(*weights.to_table(spark).first()) == weights
 
 
-@pytest.mark.parametrize(("rows", "n_examples"), [([], 0), ([(0.1, 1.0, 2, 2), (0.3, 0.0, 1, 1)], 3)])
+@pytest.mark.parametrize(
+    ("rows", "n_examples"), [([], 0), ([(0.1, 1.0, 2, 2), (0.3, 0.0, 1, 1)], 3)]
+)
 def test_no_weights_without_both_verdicts(spark, rows, n_examples):
     weights = fit_score_weights(spark.createDataFrame(rows, JUDGED_SCHEMA))
     assert weights.to_table(spark).first()[:4] == (n_examples, None, None, None)
@@ -87,7 +89,7 @@ def test_held_out_labels_are_not_learned(spark, tmp_path):
     rows += [(5, "red fox", "secret"), (10, "red fox", "secret"), (15, "red fox", "secret")]
     documents = spark.createDataFrame([*rows, (4, None, " ")], SCHEMAS["crawl_docs"])
     predictions = fill_in_keywords(documents, STOPS, f"{tmp_path}/some")
-    assert_same_rows(predictions.select("id", "predicted"), [(key, "fox") for key in (4, 5, 10, 15)])
+    assert_same_rows(predictions.drop("label"), [(key, "fox") for key in (4, 5, 10, 15)])
     untrained = fill_in_keywords(documents.where("id = 5"), STOPS, f"{tmp_path}/none")
     assert_same_rows(untrained, [(5, "secret", None)])
 
@@ -106,11 +108,14 @@ def test_grades_are_predicted_better_than_by_the_training_mean(spark, data_root,
     assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), [(len(test), error, baseline)])
 
 
-@pytest.mark.parametrize(("training", "predicted"), [([], None), ([(1, "r1", 2), (2, "r1", 2)], 2.0)])
+@pytest.mark.parametrize(
+    ("training", "predicted"), [([], None), ([(1, "r1", 2), (2, "r1", 2)], 2.0)]
+)
 def test_test_grades_are_not_learned(spark, two_topics, tmp_path, training, predicted):
     rows = [*training, (5, "r1", 0), (7, "r1", None), (999, "r1", 3)]
     ratings = spark.createDataFrame(rows, SCHEMAS["doc_ratings"])
-    grades = {row.id: row for row in grade_corpus(two_topics, ratings, STOPS, str(tmp_path)).collect()}
+    graded = grade_corpus(two_topics, ratings, STOPS, str(tmp_path))
+    grades = {row.id: row for row in graded.collect()}
     assert (grades[5].role, grades[7].role, len(grades)) == ("test", "unrated", 202)
     assert {row.predicted_grade for row in grades.values()} == {predicted}
 

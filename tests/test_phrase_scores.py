@@ -73,11 +73,12 @@ def test_top_phrases_are_the_head_of_the_full_ranking(spark, weights):
     rng = random.Random(5)
     texts = {"large": random_text(rng, 6000), "small": random_text(rng, 60), "tiny": "ab ba"}
     options = ScoringOptions(*weights)
-    groups = LanguageModel.count(spark.createDataFrame(list(texts.items()), ["group", "text"]), STOPS)
+    rows = spark.createDataFrame(list(texts.items()), ["group", "text"])
+    groups = LanguageModel.count(rows, STOPS)
     expected = []
     for group, text in texts.items():
         scores = brute_force.phrase_scores([text], BACKGROUND, STOPS, options)
-        order = sorted((-float(f"{s.score:.8e}"), phrase) for phrase, s in scores.items() if s.fg_count)
+        order = sorted((-float(f"{s.score:.8e}"), pair) for pair, s in scores.items() if s.fg_count)
         expected += [(group, phrase, rank) for rank, (_, phrase) in enumerate(order[:7], 1)]
     best = top_phrases(groups, model(spark, BACKGROUND), 7, options)
     assert_same_rows(best.select("group", "phrase", "rank"), expected)

@@ -62,7 +62,11 @@ AWKWARD_ROWS = {
         (BIG + 10, "eins zwei", "r1", None),
     ],
     "doc_ratings": [*[(BIG, "r1", 3)] * 2, (BIG, "r1", 0), (-5, "r1", None), (-6, "r1", 1)],
-    "documents": [(BIG, None, None, None), (BIG + 1, "ha ha", None, "src0"), (-1, BANNER, "de", None)],
+    "documents": [
+        (BIG, None, None, None),
+        (BIG + 1, "ha ha", None, "src0"),
+        (-1, BANNER, "de", None),
+    ],
 }
 
 

@@ -49,7 +49,7 @@ def test_a_table_is_broadcast_only_within_the_limit(spark, configure):
 
 
 def test_ranks_come_in_order_from_many_partitions(spark, at_scale):
-    ranked = ordering.with_rank(spark.range(5000), [(F.col("id") % 7).desc(), "id"])
+    ranked = ordering.with_rank(spark.range(5000), [-(F.col("id") % 7), "id"])
     order = sorted(range(5000), key=lambda number: (-(number % 7), number))
     assert ranked.collect() == [(number, rank) for rank, number in enumerate(order, 1)]
     assert largest_partition_share(ranked) < 0.25
@@ -60,7 +60,7 @@ def test_group_ranks_span_partitions(spark, at_scale):
     expected = rows.selectExpr(
         "*", "row_number() OVER (PARTITION BY g ORDER BY id DESC)", "count(*) OVER (PARTITION BY g)"
     )
-    assert_same_rows(ordering.with_group_rank(rows, ["g"], [F.desc("id")]), expected.collect())
+    assert_same_rows(ordering.with_group_rank(rows, ["g"], [-F.col("id")]), expected.collect())
 
 
 @pytest.mark.parametrize("k", [3, 1200])

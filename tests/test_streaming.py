@@ -28,7 +28,7 @@ def background(spark):
 
 
 def crash_and_restart(job, stream):
-    """Die after the tables are written but before Spark records the batch, so that it is replayed."""
+    """Die once the tables are written but before Spark records the batch, so it is replayed."""
     process = job.process
 
     def process_then_die(batch, version):
@@ -103,10 +103,12 @@ def test_daily_keywords_set_late_and_undated_fetches_aside(spark, tmp_path):
     job = DailyKeywords(spark, str(tmp_path), STOPS, size=1)
     too_late = fetch(3, 1, "owl " * 9, delay=timedelta(hours=48, seconds=1))
     first = [fetch(1, 1, "fox fox dog"), fetch(2, 1, "cat", day=9), too_late]
-    second = [too_late, fetch(4, 1, "dog dog", delay=timedelta(hours=48)), fetch(5, 1, "x", day=None)]
+    just_in_time = fetch(4, 1, "dog dog", delay=timedelta(hours=48))
+    second = [too_late, just_in_time, fetch(5, 1, "x", day=None)]
     expected = [(date(2024, 3, 4), "dog", 3, 1), (date(2024, 3, 13), "cat", 1, 1)]
     assert_same_rows(run(job, first, second), expected)
-    assert_same_rows(job.set_aside.read().select("fetch_id", "reason"), [(3, "late"), (5, "undated")])
+    reasons = job.set_aside.read().select("fetch_id", "reason")
+    assert_same_rows(reasons, [(3, "late"), (5, "undated")])
 
 
 def test_a_new_phrase_needs_two_documents(spark, background, tmp_path):

@@ -67,7 +67,8 @@ def test_stop_rules(spark, match, dropped):
 
 
 def test_a_stop_word_does_not_bring_its_neighbours_together(spark):
-    texts = spark.createDataFrame([(1, "Knie und Gelenk.\nGelenk gelenk"), (2, None)], ["id", "text"])
+    rows = [(1, "Knie und Gelenk.\nGelenk gelenk"), (2, None)]
+    texts = spark.createDataFrame(rows, ["id", "text"])
     pairs = ngrams.pair_rows(texts, StopList.of("und"))
     assert_same_rows(pairs, [(1, 3, "gelenk", "gelenk"), (1, 4, "gelenk", "gelenk")])
 
