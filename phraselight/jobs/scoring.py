@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from phraselight.functions.stop_list import StopList
@@ -11,6 +13,7 @@ from phraselight.operators.model import LanguageModel
 from phraselight.operators.phrase_scores import score_all_phrases
 from phraselight.options import DEFAULT_OPTIONS, ScoringOptions
 from phraselight.storage.output import Output
+from phraselight.storage.scratch import scratch_scope
 
 PHRASE_COLUMNS = ("phrase", "fg_count", "bg_count", "phraseness", "informativeness", "score")
 
@@ -30,8 +33,9 @@ def run_scoring(
 
     A background that is already counted brings its own stop list.
     """
-    scores = foreground.score(spark, _model(spark, background, stop_list), options)
-    return output.write(scores) if output else scores
+    with _scratch_until_written(spark, output):
+        scores = foreground.score(spark, _model(spark, background, stop_list), options)
+        return output.write(scores) if output else scores
 
 
 def run_phrase_scoring(
@@ -43,10 +47,16 @@ def run_phrase_scoring(
     options: ScoringOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Like `run_scoring`, but score each phrase of the pooled foreground or of the background."""
-    model = _model(spark, background, stop_list)
-    pooled = LanguageModel.count(foreground.segments(spark), model.stop_list)
-    phrases = score_all_phrases(pooled, model, options).select(*PHRASE_COLUMNS)
-    return output.write(phrases) if output else phrases
+    with _scratch_until_written(spark, output):
+        model = _model(spark, background, stop_list)
+        pooled = LanguageModel.count(foreground.segments(spark), model.stop_list)
+        phrases = score_all_phrases(pooled, model, options).select(*PHRASE_COLUMNS)
+        return output.write(phrases) if output else phrases
+
+
+def _scratch_until_written(spark: SparkSession, output: Output | None) -> AbstractContextManager:
+    """A written result no longer needs its intermediate tables. An unwritten one still does."""
+    return scratch_scope(spark) if output else nullcontext()
 
 
 def _model(

@@ -24,7 +24,8 @@ from phraselight.operators.ngrams import PAIR
 _NOT_IN_WORDS = r"[\p{P}A-Z\t-\r]"
 _EVERY_GAP = r"(?<![^ ])(?=([^ ]++ [^ ]++))"
 
-_SHORT_TEXT_BYTES = 1500
+# Up to about this size, searching a whole text is quicker than filing its gaps first.
+_SHORT_TEXT_BYTES = 3000
 _GAPS_PER_SHELF = 4
 _NARROW_SEAM, _WIDE_SEAM = 1, 3
 

@@ -29,12 +29,17 @@ def by_document(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small to be scanned by every core. Large ones stay put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if _WORTH_SPREADING_BYTES < size < cores * _SCAN_SPLIT_BYTES:
+    if _WORTH_SPREADING_BYTES < _estimated_bytes(rows) < cores * _SCAN_SPLIT_BYTES:
         return rows.repartition(cores)
     return rows
 
 
+def packed(files: DataFrame) -> DataFrame:
+    """Fill the tasks of a scan by real size. Spark itself puts at most 32 small files in each."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.coalesce(max(cores, _estimated_bytes(files) // _SCAN_SPLIT_BYTES))
+
+
 def quantile_cuts(rows: DataFrame, value: Column, parts: int) -> list[int]:
     """Ascending integers that cut the rows into at most `parts` ranges of similar size."""
     if parts < 2:
@@ -48,3 +53,8 @@ def range_conditions(value: Column, cuts: Sequence[int]) -> list[Column]:
     above = [F.lit(True), *(value > cut for cut in cuts)]
     up_to = [*(value <= cut for cut in cuts), F.lit(True)]
     return [low & high for low, high in zip(above, up_to)]
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate, which for a scan follows the size of the files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -12,6 +12,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phraselight.operators.partitioning import packed
 from phraselight.storage.filesystem import SharedPath
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -36,11 +37,12 @@ class TextFolder:
     def lines(self, spark: SparkSession) -> DataFrame:
         """One row per line, in no order. Large files are split over tasks."""
         lines = spark.read.text(self.path, recursiveFileLookup=True)
-        return lines.select(*self._names(spark), F.col("value").alias("text"))
+        return packed(lines.select(*self._names(spark), F.col("value").alias("text")))
 
     def files(self, spark: SparkSession) -> DataFrame:
         """One row per file."""
-        return self._whole(spark.read.text(self.path, wholetext=True, recursiveFileLookup=True))
+        files = spark.read.text(self.path, wholetext=True, recursiveFileLookup=True)
+        return packed(self._whole(files))
 
     def watch(self, spark: SparkSession, **options: str) -> DataFrame:
         """A stream with one row per file, as files appear."""
