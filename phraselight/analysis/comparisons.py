@@ -1,10 +1,8 @@
-"""How document scores depend on the weights, the matching rule and the background."""
+"""How document scores depend on the weights and on the background."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +16,6 @@ from phraselight.operators.joins import LookupTable, lookup
 from phraselight.operators.model import LanguageModel
 from phraselight.operators.ordering import with_group_rank
 from phraselight.operators.partitioning import by_document, spread
-from phraselight.options import DEFAULT_OPTIONS, Match, ScoringOptions
 from phraselight.storage.scratch import materialize
 
 
@@ -37,18 +34,6 @@ def sweep_weights(scores: DataFrame, weightings: Sequence[tuple[float, float]])
     return with_group_rank(swept, names, best_first("score", "id")).drop("group_size")
 
 
-def scores_by_match_mode(
-    documents: DataFrame, background: LanguageModel, options: ScoringOptions = DEFAULT_OPTIONS
-) -> DataFrame:
-    """`score_documents` under every `Match`, which is named in `match_mode`."""
-
-    def scores(mode: Match) -> DataFrame:
-        scored = score_documents(documents, background, replace(options, match=mode))
-        return scored.withColumn("match_mode", F.lit(mode.value))
-
-    return reduce(DataFrame.unionByName, map(scores, Match))
-
-
 def rank_shift(documents: DataFrame, folders: LanguageModel, general: str, topic: str) -> DataFrame:
     """Each `id`'s score and rank against two of the models keyed by `folder`.
 

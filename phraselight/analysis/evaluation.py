@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phraselight.functions.measures import best_first, first_by
-from phraselight.operators.document_scores import score_own_phrases
+from phraselight.operators.document_phrases import score_own_phrases
 from phraselight.operators.model import LanguageModel
 
 _MEASURES = {"phraseness": "phraseness", "informativeness": "informativeness", "sum": "score"}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from phraselight.functions.literals import array_literal
 from phraselight.functions.measures import best_first, first_by
-from phraselight.operators.document_scores import score_document_phrases
+from phraselight.operators.document_phrases import score_document_phrases
 from phraselight.operators.model import LanguageModel
 from phraselight.operators.ordering import with_group_rank
 from phraselight.options import DEFAULT_OPTIONS, ScoringOptions

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from phraselight.functions.literals import local_table
 from phraselight.functions.measures import first_by, most_first
 from phraselight.functions.stop_list import StopList
-from phraselight.functions.text import BREAK, pair_phrases
 from phraselight.learning.holdout import is_held_out
-from phraselight.operators.counts import distinct_terms
+from phraselight.operators.counts import distinct_terms, word_and_phrase_arrays
 from phraselight.operators.joins import LookupTable, lookup, with_group_values
-from phraselight.operators.ngrams import word_arrays
 from phraselight.operators.partitioning import spread
 from phraselight.storage.output import Output
 from phraselight.storage.scratch import materialize
@@ -116,6 +114,4 @@ def fill_in_keywords(documents: DataFrame, stop_list: StopList, path: str) -> Da
 
 def _terms(texts: DataFrame, stop_list: StopList) -> DataFrame:
     """One row for each distinct word or pair (`term`) of each text."""
-    terms = F.concat(F.array_remove("words", BREAK), pair_phrases("words"))
-    arrays = word_arrays(spread(texts), stop_list)
-    return distinct_terms(arrays.withColumn("terms", terms).drop("words"))
+    return distinct_terms(word_and_phrase_arrays(spread(texts), stop_list))

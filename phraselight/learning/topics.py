@@ -1,9 +1,10 @@
-"""Discovering a corpus's topics from its phrases, without labels."""
+"""Discovering a corpus's topics from its words and phrases, without labels."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -11,26 +12,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phraselight.functions.literals import array_literal
-from phraselight.functions.measures import most_first
+from phraselight.functions.measures import best_first
 from phraselight.functions.stop_list import StopList
-from phraselight.operators.counts import distinct_terms, phrase_arrays
+from phraselight.operators.counts import document_frequencies, word_and_phrase_arrays
 from phraselight.operators.ngrams import key_columns
+from phraselight.operators.ordering import top_rows
 from phraselight.operators.partitioning import spread
 from phraselight.storage.scratch import materialize
 
-# A phrase in more than this share of the documents is boilerplate, not a topic's.
-_MAX_DOCUMENT_SHARE = 0.5
+_MIN_DOCUMENTS = 3
 _DOCUMENTS_PER_UPDATE = 2000
 _PHRASES_PER_TOPIC = 10
 
 
+def topical_terms(arrays: DataFrame, n_texts: int, k: int) -> list[str]:
+    """The k words and the k phrases in the `terms` arrays that are most likely to mark a topic.
+
+    A topical term comes in bursts: fewer documents hold it than if its occurrences fell at random
+    (residual IDF; Church and Gale, 1995). Site banners and general language do not, though they are
+    the most frequent terms of a crawl.
+    """
+    frequencies = document_frequencies(arrays).where(F.col("n_docs") >= _MIN_DOCUMENTS)
+    if_random = n_texts * -F.expm1(-F.col("n") / n_texts)
+    scored = frequencies.select(
+        "term",
+        F.col("term").contains(" ").alias("is_phrase"),
+        (F.log(if_random / F.col("n_docs")) * F.log("n_docs")).alias("score"),
+    )
+    best = top_rows(scored, best_first("score", "term"), k, ["is_phrase"])
+    return sorted(row.term for row in best.collect())
+
+
 @dataclass(frozen=True)
 class PhraseTopics:
-    """Latent Dirichlet allocation over the phrases that documents hold.
+    """Latent Dirichlet allocation over `topical_terms`, with each topic described by its phrases.
 
-    A phrase counts once per document, so that one stuffed with a keyword does not become a topic.
+    A term counts once per document, so that one stuffed with a keyword does not become a topic.
     """
 
+    vocabulary: list[str]
     vectorizer: CountVectorizerModel
     allocation: LDAModel
     stop_list: StopList
@@ -40,53 +60,56 @@ class PhraseTopics:
         cls,
         texts: DataFrame,
         stop_list: StopList,
-        n_topics: int = 12,
-        vocabulary_size: int = 3000,
+        n_topics: int,
+        terms_per_kind: int = 2000,
         updates: int = 20,
         seed: int = 1,
     ) -> PhraseTopics | None:
-        """Learn by online variational Bayes. None if no phrase tells documents apart.
+        """Learn by online variational Bayes. None if no term recurs across documents.
 
-        The vocabulary is the most widespread phrases, which fixes the size of the model. The
-        mini-batches are large enough for the updates to add up to at least one pass.
+        The vocabulary fixes the size of the model. The mini-batches are large enough for the
+        updates to add up to at least the size of the corpus.
         """
-        n_docs = texts.count()
-        arrays = phrase_arrays(spread(texts.select("text")), stop_list)
-        spreads = distinct_terms(arrays).groupBy("term").count()
-        telling = spreads.where(F.col("count").between(2, _MAX_DOCUMENT_SHARE * n_docs))
-        leading = telling.orderBy(*most_first("count", "term")).take(vocabulary_size)
-        if not leading:
+        n_texts = max(texts.count(), 1)
+        arrays = word_and_phrase_arrays(spread(texts.select("text")), stop_list)
+        terms = topical_terms(arrays, n_texts, terms_per_kind)
+        if not terms:
             return None
-        terms = [row.term for row in leading]
         vectorizer = CountVectorizerModel.from_vocabulary(terms, "terms", "features", binary=True)
         learner = LDA(
             k=n_topics,
             maxIter=updates,
-            subsamplingRate=min(1.0, max(_DOCUMENTS_PER_UPDATE / n_docs, 1 / updates)),
+            subsamplingRate=min(1.0, max(_DOCUMENTS_PER_UPDATE / n_texts, 1 / updates)),
             learningOffset=1.0,
             optimizeDocConcentration=False,
             seed=seed,
         )
         allocation = learner.fit(materialize(vectorizer.transform(arrays).select("features")))
-        return cls(vectorizer, allocation, stop_list)
+        return cls(terms, vectorizer, allocation, stop_list)
 
     def descriptions(self) -> list[str]:
-        """Each topic's leading phrases, separated by commas."""
-        vocabulary = self.vectorizer.vocabulary
-        topics = sorted(self.allocation.describeTopics(_PHRASES_PER_TOPIC).collect())
-        return [", ".join(vocabulary[index] for index in topic.termIndices) for topic in topics]
+        """Each topic's most informative phrases against the average topic, separated by commas."""
+        weights = self.allocation.topicsMatrix().toArray().T
+        p = weights / weights.sum(axis=1, keepdims=True)
+
+        def describe(informativeness: np.ndarray) -> str:
+            terms = (self.vocabulary[index] for index in np.argsort(-informativeness))
+            return ", ".join([term for term in terms if " " in term][:_PHRASES_PER_TOPIC])
+
+        return [describe(row) for row in p * np.log(p / p.mean(axis=0))]
 
     def shares(self, documents: DataFrame) -> DataFrame:
         """Replace `text` by one row per `topic`: the document's `share` and the `topic_phrases`.
 
-        A document's shares sum to 1. They are equal if it holds none of the model's phrases.
+        A document's shares sum to 1. They are equal if it holds none of the model's terms.
         """
-        descriptions = self.descriptions()
-        vectors = self.vectorizer.transform(phrase_arrays(spread(documents), self.stop_list))
+        keys, descriptions = key_columns(documents), self.descriptions()
+        arrays = word_and_phrase_arrays(spread(documents), self.stop_list)
+        inferred = self.allocation.transform(self.vectorizer.transform(arrays))
         each = F.posexplode_outer(vector_to_array("topicDistribution")).alias("index", "share")
         index, share = F.col("index"), F.col("share")
-        return self.allocation.transform(vectors).select(*key_columns(documents), each).select(
-            *key_columns(documents),
+        return inferred.select(*keys, each).select(
+            *keys,
             (index + 1).cast("bigint").alias("topic"),
             F.when(share > 0, share).otherwise(1 / len(descriptions)).alias("share"),
             F.get(array_literal(descriptions, "string"), index).alias("topic_phrases"),

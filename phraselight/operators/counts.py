@@ -52,6 +52,12 @@ def phrase_arrays(texts: DataFrame, stop_list: StopList) -> DataFrame:
     return arrays.withColumn("terms", pair_phrases("words")).drop("words")
 
 
+def word_and_phrase_arrays(texts: DataFrame, stop_list: StopList) -> DataFrame:
+    """Like `phrase_arrays`, with the text's words among the `terms` too."""
+    terms = F.concat(F.array_remove("words", BREAK), pair_phrases("words"))
+    return ngrams.word_arrays(texts, stop_list).withColumn("terms", terms).drop("words")
+
+
 def distinct_terms(arrays: DataFrame) -> DataFrame:
     """Replace each `terms` array by one row for each distinct `term` in it."""
     rows = arrays.withColumn("term", F.explode_outer(F.array_distinct("terms")))

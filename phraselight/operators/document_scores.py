@@ -1,10 +1,7 @@
 """Scoring every document under a language model of its own, all in one plan.
 
-The operators take rows with a `text`. The other columns must identify the row, and are carried
-through to the result. If the background has keys, they are among those columns.
-
-The raw texts are shuffled once, by document. While the background can be broadcast, everything
-after that happens inside the partitions.
+See `document_links` for the input. The means are found without scoring phrase by phrase, which
+would need the windows of `document_phrases`.
 """
 
 from __future__ import annotations
@@ -12,16 +9,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phraselight.functions.measures import weighted_score
 from phraselight.functions.stop_list import StopList
-from phraselight.functions.text import BREAK, glue_lines, normalize
-from phraselight.operators import matching, ngrams, smoothing
+from phraselight.functions.text import BREAK
+from phraselight.operators import smoothing
+from phraselight.operators.document_links import (
+    counted_links,
+    links_under_every_match,
+    links_with_own_backgrounds,
+)
 from phraselight.operators.model import LanguageModel
-from phraselight.operators.ngrams import PAIR, is_phrase, key_columns
-from phraselight.operators.partitioning import by_document
+from phraselight.operators.ngrams import is_phrase, key_columns
 from phraselight.options import DEFAULT_OPTIONS, Match, ScoringOptions, Vocabulary
 
 SCORE_COLUMNS = ("n_phrases", "phraseness", "informativeness", "score")
@@ -50,34 +51,24 @@ def score_documents(
     `phraseness`, `informativeness` and `score` are 0 where nothing matches. With `as_files` a text
     is read as a file is: its pairs end with the line, and it is matched with its lines glued.
     """
-    sums = _document_sums(documents, background, options, as_files)
-    return _with_means(sums, options).select(*key_columns(documents), *SCORE_COLUMNS)
+    links = counted_links(documents, background, options, as_files)
+    return _scores(links, key_columns(documents), background, options)
+
+
+def score_under_every_match(
+    documents: DataFrame, background: LanguageModel, options: ScoringOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """`score_documents` under each `Match`, named in `match_mode`, from one count of the texts."""
+    links = links_under_every_match(documents, background, options)
+    return _scores(links, [*key_columns(documents), "match_mode"], background, options)
 
 
 def score_against_own_backgrounds(
     documents: DataFrame, stop_list: StopList, options: ScoringOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Like `score_documents`, for rows that bring their background along as `bg_text`.
-
-    Nothing is shared between such rows, so nothing is joined.
-    """
+    """Like `score_documents`, for rows that bring their background along as `bg_text`."""
     keys = key_columns(documents.drop("bg_text"))
-    documents = _with_match_text(by_document(documents, keys), options, as_files=False)
-    foregrounds = documents.drop("bg_text")
-    backgrounds = documents.drop("text").withColumnRenamed("bg_text", "text")
-    own = _links(foregrounds, stop_list).withColumn("in_foreground", F.lit(True))
-    other = _links(backgrounds, stop_list).withColumn("in_foreground", F.lit(False))
-    if options.match is Match.TOKENS:
-        other = other.withColumn("matched", F.lit(False))
-    links = (
-        by_document(own.unionByName(other), keys)
-        .groupBy(*keys, *PAIR)
-        .agg(
-            F.count_if("in_foreground").alias("fg_count"),
-            F.count_if(~F.col("in_foreground")).alias("bg_count"),
-            F.max("matched").alias("matched"),
-        )
-    )
+    links = links_with_own_backgrounds(documents, stop_list, options)
     sums = smoothing.with_vocabularies(_sum_by_document(_sum_by_word(links, keys), keys), options)
     return _with_means(sums, options).select(*keys, *SCORE_COLUMNS)
 
@@ -86,121 +77,25 @@ def document_totals(
     documents: DataFrame, background: LanguageModel, options: ScoringOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """One row per document, with the five totals of its model; see `smoothing`."""
-    sums = _document_sums(documents, background, replace(options, match=Match.TOKENS))
-    return sums.select(*key_columns(documents), *smoothing.TOTALS)
-
-
-def matched_pairs(
-    documents: DataFrame, background: LanguageModel, options: ScoringOptions = DEFAULT_OPTIONS
-) -> DataFrame:
-    """The pairs that enter each document's score, with their `fg_count` and `bg_count`."""
-    return _counted_links(documents, background, options).where("matched").drop("matched")
-
-
-def score_document_phrases(
-    documents: DataFrame, background: LanguageModel, options: ScoringOptions = DEFAULT_OPTIONS
-) -> DataFrame:
-    """The pairs that enter each document's score, with all that `smoothing.with_measures` adds."""
     keys = key_columns(documents)
-    links = _counted_links(documents, background, options, with_openers=True)
-    if options.vocabulary is Vocabulary.WORDS:
-        links = by_document(background.words.attach(links, "bg_word_count", ["w1"]), keys)
-
-    # Each occurrence of a word is in one link as w1 and in one as w2. A window is never larger
-    # than one document.
-    document = Window.partitionBy(*keys)
-    same_w1 = Window.partitionBy(*keys, "w1")
-    links = links.withColumn("w2_count", F.sum("fg_count").over(Window.partitionBy("w2", *keys)))
-    links = links.withColumns(
-        {"w1_count": F.sum("fg_count").over(same_w1), "first_w2": F.min("w2").over(same_w1)}
-    )
-    is_own_word = (F.col("w1") != BREAK) & (F.col("w1_count") > 0)
-    roles = {
-        "is_pair": is_phrase(),
-        "is_own_word": is_own_word,
-        "stands_for_word": is_own_word & (F.col("w2") == F.col("first_w2")),
-    }
-    sums = {
-        "fg_pairs": f"sum({_LINK_TERMS['fg_pairs']})",
-        "novel_pairs": f"sum({_LINK_TERMS['novel_pairs']})",
-        "fg_words": "sum(IF(is_own_word, fg_count, 0))",
-        "fg_distinct_words": "count_if(stands_for_word)",
-    }
-    if options.vocabulary is Vocabulary.WORDS:
-        sums["novel_words"] = "count_if(stands_for_word AND bg_word_count = 0)"
-    links = links.withColumns(roles)
-    links = links.withColumns({name: F.expr(total).over(document) for name, total in sums.items()})
-    pairs = links.where("matched").drop("matched", "first_w2", *roles)
-    return smoothing.with_measures(smoothing.with_totals(pairs, background, options), options)
-
-
-def score_own_phrases(
-    documents: DataFrame, background: LanguageModel, options: ScoringOptions = DEFAULT_OPTIONS
-) -> DataFrame:
-    """`score_document_phrases` for each document's own pairs, however its text spells them."""
-    return score_document_phrases(documents, background, replace(options, match=Match.TOKENS))
-
-
-def _with_match_text(documents: DataFrame, options: ScoringOptions, as_files: bool) -> DataFrame:
-    """Add the `match_text` that phrases are searched in, unless tokens alone decide."""
-    match = options.match or (Match.NORMALIZED if as_files else Match.RAW)
-    if match is Match.TOKENS:
-        return documents
-    text = glue_lines("text") if as_files else F.col("text")
-    return documents.withColumn("match_text", text if match is Match.RAW else normalize(text))
-
+    links = counted_links(documents, background, replace(options, match=Match.TOKENS))
+    return _document_sums(links, keys, background, options).select(*keys, *smoothing.TOTALS)
 
-def _links(
-    documents: DataFrame, stop_list: StopList, by_line: bool = False, with_openers: bool = False
-) -> DataFrame:
-    """One row per word `w1` with its follower `w2`, and whether the two are a `matched` pair.
 
-    A document's first row is always kept, so that no document is lost. `with_openers` adds a row
-    (BREAK, word) for each word that follows no other word.
-    """
-    matched = is_phrase()
-    if "match_text" in documents.columns:
-        documents = matching.with_shelves(documents, "match_text")
-        matched &= matching.on_shelves()
-    arrays = ngrams.word_arrays(documents, stop_list, by_line)
-    wanted = (F.col("w1") != BREAK) | (F.coalesce("pos", F.lit(1)) == 1)
-    if with_openers:
-        arrays = arrays.withColumn("words", F.concat(F.array(F.lit(BREAK)), "words"))
-        wanted |= F.col("w2") != BREAK
-    links = ngrams.windows(arrays).where(wanted)
-    return links.withColumn("matched", matched).drop("pos", "shelves")
-
-
-def _counted_links(
-    documents: DataFrame,
-    background: LanguageModel,
-    options: ScoringOptions,
-    as_files: bool = False,
-    with_openers: bool = False,
+def _scores(
+    links: DataFrame, keys: Sequence[str], background: LanguageModel, options: ScoringOptions
 ) -> DataFrame:
-    """Each document's distinct links and matching background pairs, with both sides' counts."""
-    keys = key_columns(documents)
-    stop_list = background.stop_list
-    documents = _with_match_text(by_document(documents, keys), options, as_files)
-    links = _links(documents, stop_list, as_files, with_openers).withColumn("fg_count", F.lit(1))
-    if "match_text" in documents.columns:
-        texts = documents.select(*keys, F.col("match_text").alias("text"))
-        found = matching.candidate_pairs(texts, background.phrases, stop_list)
-        links = links.unionByName(found.withColumns({"matched": F.lit(True), "fg_count": F.lit(0)}))
-    links = links.groupBy(*keys, *PAIR).agg(
-        F.sum("fg_count").alias("fg_count"), F.max("matched").alias("matched")
-    )
-    links = smoothing.with_background_counts(links, background, options)
-    return by_document(links.where("fg_count > 0 OR bg_count > 0"), keys)
+    sums = _document_sums(links, keys, background, options)
+    return _with_means(sums, options).select(*keys, *SCORE_COLUMNS)
 
 
 def _document_sums(
-    documents: DataFrame, background: LanguageModel, options: ScoringOptions, as_files: bool = False
+    links: DataFrame, keys: Sequence[str], background: LanguageModel, options: ScoringOptions
 ) -> DataFrame:
-    keys = key_columns(documents)
-    words = _sum_by_word(_counted_links(documents, background, options, as_files), keys)
+    words = _sum_by_word(links, keys)
     if options.vocabulary is Vocabulary.WORDS:
         words = background.words.attach(words.drop("bg_word_count"), "bg_word_count")
+    # The links hold only part of a shared background, so its totals come from its model.
     sums = _sum_by_document(words, keys).drop("bg_distinct_words", "bg_distinct_pairs", "bg_pairs")
     return smoothing.with_totals(sums, background, options)
 

@@ -1,7 +1,7 @@
 """Algorithms on undirected graphs, given as DataFrames of edges between the nodes `a` and `b`.
 
-Every iteration is a join and an aggregation whose result is written to scratch space, so plans stay
-short and a lost executor costs part of one iteration.
+Every iteration is a join and an aggregation. The state is written to scratch space as it goes, so
+plans stay short and a lost executor costs part of a few iterations at most.
 """
 
 from __future__ import annotations
@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phraselight.operators.joins import LookupTable, Probe, lookup
+from phraselight.operators.joins import HASH_ROW_BYTES, LookupTable, Probe, lookup
 from phraselight.storage.scratch import materialize, materialize_and_aggregate
 
+_ITERATIONS_PER_WRITE = 5
+_NODE_BYTES = HASH_ROW_BYTES + 8
+
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Each `node`'s `strength`, the sum of its edges' `n`, and its PageRank `weight`.
@@ -22,13 +25,14 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     n_nodes = max(nodes.rows.count(), 1)
     outgoing = Probe(arcs, ["a"])
     strength = F.sum("n").alias("strength")
-    state = materialize(arcs.groupBy("a").agg(strength, F.lit(1 / n_nodes).alias("weight")))
-    for _ in range(iterations):
+    state = arcs.groupBy("a").agg(strength, F.lit(1 / n_nodes).alias("weight"))
+    for iteration in range(1, iterations + 1):
         per_unit = state.select("a", (F.col("weight") / F.col("strength")).alias("per_unit"))
-        flows = outgoing.join(LookupTable(per_unit, nodes.size_bytes), "inner")
+        flows = outgoing.join(LookupTable(per_unit, n_nodes * _NODE_BYTES), "inner")
         weight = (1 - damping) / n_nodes + damping * F.sum(F.col("n") * F.col("per_unit"))
-        arrived = flows.groupBy(F.col("b").alias("a")).agg(strength, weight.alias("weight"))
-        state = materialize(arrived)
+        state = flows.groupBy(F.col("b").alias("a")).agg(strength, weight.alias("weight"))
+        if iteration % _ITERATIONS_PER_WRITE == 0:
+            state = materialize(state)
     return lookup(state, nodes, ["a"]).select("node", "strength", "weight")
 
 
@@ -71,5 +75,5 @@ def _numbered_graph(edges: DataFrame) -> tuple[LookupTable, DataFrame]:
     for end in ("a", "b"):
         numbers = nodes.renamed("node", end)
         edges = lookup(edges.withColumnRenamed(end, "node"), numbers, ["node"]).drop("node")
-    reverse = edges.withColumns({"a": F.col("b"), "b": F.col("a")})
-    return nodes, materialize(edges.unionByName(reverse))
+    both_ways = F.expr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+    return nodes, materialize(edges.select(both_ways, *edges.drop("a", "b").columns))

@@ -10,6 +10,8 @@ of some gap ends with w1 and its right side begins with w2. That gives two ways
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,8 +100,9 @@ def _gaps(texts: DataFrame, stop_list: StopList) -> DataFrame:
     sides = texts.select(*keys, F.split(_blanked(or_empty("text")), " ").alias("words"))
     is_gap = ngrams.is_phrase()
     if stop_list.match is StopMatch.SUBSTRING:
-        # Under this rule every affix of a stop word is a stop word too.
-        is_gap &= ~stop_list.drops("w1") & ~stop_list.drops("w2")
+        # Under this rule every affix of an entry is a stop word, so no phrase touches one.
+        entries = replace(stop_list, match=StopMatch.EXACT)
+        is_gap &= ~entries.drops("w1") & ~entries.drops("w2")
     as_bytes = (F.expr("binary(w1) AS left"), F.expr("binary(w2) AS right"))
     return ngrams.windows(sides).where(is_gap).select(*keys, *as_bytes)
 

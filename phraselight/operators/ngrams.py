@@ -51,14 +51,15 @@ def windows(arrays: DataFrame, size: int = 2) -> DataFrame:
 
     Places beyond the end hold a BREAK. An empty array gives one row of BREAKs with a null `pos`.
     """
+    columns = word_columns(size)
+    shifted = ["words", *(f"slice(words, {start}, size(words))" for start in range(2, size + 1))]
+    fields = ", ".join(f"{name}: string" for name in columns)
+    zipped = f"CAST(arrays_zip({', '.join(shifted)}) AS array<struct<{fields}>>)"
     # For an inner explode Spark adds a test for empty arrays, which tokenises the text again.
-    rows = arrays.select("*", F.posexplode_outer("words").alias("_index", "_word"))
-    index = F.col("_index")
-    words = [F.col("_word"), *(F.get("words", index + step) for step in range(1, size))]
-    return rows.select(
+    return arrays.selectExpr("*", f"posexplode_outer({zipped}) AS (_index, _window)").select(
         *(name for name in arrays.columns if name != "words"),
-        (index + 1).cast("bigint").alias("pos"),
-        *(F.coalesce(w, F.lit(BREAK)).alias(name) for w, name in zip(words, word_columns(size))),
+        F.expr("_index + 1L AS pos"),
+        *(F.expr(f"coalesce(_window.{name}, '{BREAK}') AS {name}") for name in columns),
     )
 
 

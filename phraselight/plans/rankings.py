@@ -12,7 +12,7 @@ from phraselight.functions.measures import best_first
 from phraselight.functions.stop_list import StopMatch
 from phraselight.jobs.foregrounds import TableForeground
 from phraselight.operators.counts import keyword_texts, top_keywords
-from phraselight.operators.document_scores import score_documents
+from phraselight.operators.document_scores import score_documents, score_under_every_match
 from phraselight.operators.model import LanguageModel
 from phraselight.operators.ngrams import line_rows
 from phraselight.operators.ordering import with_group_rank, with_rank
@@ -72,7 +72,7 @@ def weighted_score_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_match_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under raw, normalised and token matching."""
     inputs = Inputs(spark, data_dir)
-    scores = comparisons.scores_by_match_mode(inputs.texts("id"), inputs.general_model())
+    scores = score_under_every_match(inputs.texts("id"), inputs.general_model())
     return scores.select("id", "match_mode", "n_phrases", "score")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from phraselight.operators.joins import BROADCAST_LIMIT_SETTING
 from phraselight.session import build_session
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,14 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(data_root: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The smallest sample tables with awkward rows added."""
+    folder = tmp_path_factory.mktemp("tables")
+    write_awkward_tables(f"{data_root}/sf0.001", folder)
+    return str(folder)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""

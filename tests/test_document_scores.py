@@ -6,10 +6,11 @@ from dataclasses import replace
 import pytest
 
 from phraselight import LanguageModel, Match, ScoringOptions, StopList, StopMatch, Vocabulary
+from phraselight.operators.document_phrases import score_document_phrases
 from phraselight.operators.document_scores import (
     score_against_own_backgrounds,
-    score_document_phrases,
     score_documents,
+    score_under_every_match,
 )
 from tests import brute_force
 from tests.brute_force import document_score, matches, random_text
@@ -72,6 +73,16 @@ def test_documents_and_their_phrases_follow_the_definition(spark, options):
     )
 
 
+def test_every_match_at_once(spark):
+    scores = score_under_every_match(documents(spark, TEXTS), model(spark, BACKGROUND))
+    expected = [
+        (i, match.value, *document_score(matches([text], BACKGROUND, STOPS, options)))
+        for match, options in ((match, ScoringOptions(match=match)) for match in Match)
+        for i, text in enumerate(TEXTS)
+    ]
+    assert_same_rows(scores.select("id", "match_mode", "n_phrases", "score"), expected)
+
+
 def test_exact_stop_words_leave_their_affixes_to_match(spark):
     stop_list = StopList.of("aab ba", StopMatch.EXACT)
     scores = score_documents(documents(spark, TEXTS), model(spark, BACKGROUND, stop_list))

@@ -34,8 +34,8 @@ def two_topics(spark):
     return spark.createDataFrame([*rows, (200, None), (201, "und")], "id bigint, text string")
 
 
-def test_score_weights_are_the_minimum_of_the_penalised_loss(spark, data_root):
-    inputs = Inputs(spark, f"{data_root}/sf0.001")
+def test_score_weights_are_the_minimum_of_the_penalised_loss(spark, awkward_dir):
+    inputs = Inputs(spark, awkward_dir)
     texts = dict(inputs.texts("id").collect())
     general = [row.text for row in inputs.lines("general").collect()]
     examples = []
@@ -47,7 +47,7 @@ def test_score_weights_are_the_minimum_of_the_penalised_loss(spark, data_root):
     measures, accepted = np.array(examples)[:, :2], np.array(examples)[:, 2]
     features = np.c_[np.ones(len(examples)), (measures - measures.mean(0)) / measures.std(0)]
 
-    n_examples, *weights = mining.learn_score_weights(spark, f"{data_root}/sf0.001").first()
+    n_examples, *weights = mining.learn_score_weights(spark, awkward_dir).first()
     residuals = 1 / (1 + np.exp(-features @ weights)) - accepted
     gradient = features.T @ residuals / len(examples) + np.multiply([0, 0.01, 0.01], weights)
     assert n_examples == len(examples) and np.abs(gradient).max() < 1e-10
@@ -130,6 +130,15 @@ def test_topics_recover_the_planted_ones(two_topics):
         assert share > 0.8 and ("sea" if key % 2 else "sky") not in phrases
 
 
+def test_documents_of_one_search_keyword_mostly_share_a_topic(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    shares = mining.discover_phrase_topics(spark, data_dir)
+    main = shares.groupBy("id").agg(F.max_by("topic", "share").alias("topic"))
+    table = main.join(Inputs(spark, data_dir).documents.drop("text").dropna(), "id").toPandas()
+    agreeing = table.groupby("keyword").topic.agg(lambda topics: topics.value_counts().max()).sum()
+    assert agreeing > 0.6 * len(table) and table.topic.value_counts().max() < 0.3 * len(table)
+
+
 def test_a_corpus_without_phrases_has_one_topic(two_topics):
     shares = topic_shares(two_topics.where(F.col("id") >= 200), STOPS)
     assert_same_rows(shares, [(200, 1, 1.0, ""), (201, 1, 1.0, "")])
