@@ -12,7 +12,7 @@ from phraselight.functions.measures import best_first
 from phraselight.operators.document_scores import score_documents
 from phraselight.operators.model import LanguageModel
 from phraselight.operators.ordering import with_rank
-from phraselight.operators.phrase_scores import score_glued_files
+from phraselight.operators.phrase_scores import score_glued_text
 from phraselight.options import ScoringOptions
 from phraselight.sources.text_files import TextFolder
 
@@ -62,7 +62,7 @@ class FolderForeground:
         self, spark: SparkSession, background: LanguageModel, options: ScoringOptions
     ) -> DataFrame:
         model = LanguageModel.count(self.segments(spark), background.stop_list)
-        score = score_glued_files(self.folder.files(spark), model, background, options)
+        score = score_glued_text(self.folder.blocks(spark), model, background, options)
         return score.select(_single_id(), "n_phrases", "score")
 
 

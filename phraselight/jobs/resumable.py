@@ -24,7 +24,8 @@ class ResumableScoring:
     """Scores documents range of ids by range of ids, committing each range when it is whole.
 
     The first run stores the ranges, the stop list and the background's counts under `path`. A
-    restart reads those back and goes on with the first range that is not committed.
+    restart reads those back and goes on with the first range that is not committed. The ranges
+    are pushed into the scan, so a table that is clustered by id is read only once in all.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -1,8 +1,8 @@
-"""The text of many files glued end to end, without ever putting it into one row.
+"""A text that lies in many rows, searched as one without ever putting it into one row.
 
-Files are glued in path order with their line ends deleted, so a word or a phrase can begin in one
-file and end several files later. The inside of each file is searched where it lies. Only the
-edges are sorted and brought together.
+The rows are *blocks*: files, or runs of a file's lines. They are glued end to end with their line
+ends deleted, so a word or a phrase can begin in one block and end several blocks later. The inside
+of each block is searched where it lies. Only the edges are sorted and brought together.
 """
 
 from __future__ import annotations
@@ -15,30 +15,30 @@ from phraselight.operators.ordering import with_previous, with_running_count
 from phraselight.storage.scratch import materialize
 
 
-def glued_passages(files: DataFrame, normalized: bool = True) -> DataFrame:
-    """Rows of `text` that together hold exactly the two-word substrings of the glued files.
+def glued_passages(blocks: DataFrame, normalized: bool = True) -> DataFrame:
+    """Rows of `text` that together hold exactly the two-word substrings of the glued blocks.
 
-    `files` has `file_path` and `text`. With `normalized` the glued text is read as its tokens
-    separated by single spaces; otherwise it is taken as it is.
+    `blocks` has a unique, sortable `place` and `text`. With `normalized` the glued text is read as
+    its tokens separated by single spaces; otherwise it is taken as it is.
     """
-    parts = materialize(_cut_edges(files, normalized))
+    parts = materialize(_cut_edges(blocks, normalized))
     insides = parts.select(F.array_join("inside", " ").alias("text"))
     stretches = _stretches(parts, normalized).where(F.size("pieces") > 0)
     linked = with_previous(stretches, ["stretch"], F.element_at("pieces", -1), "previous")
     return insides.unionByName(linked.select(F.concat_ws(" ", "previous", "pieces").alias("text")))
 
 
-def _cut_edges(files: DataFrame, normalized: bool) -> DataFrame:
-    """Cut a file at its first and last space into `head`, the pieces `inside`, and `tail`.
+def _cut_edges(blocks: DataFrame, normalized: bool) -> DataFrame:
+    """Cut a block at its first and last space into `head`, the pieces `inside`, and `tail`.
 
-    A file without a space is all head. Heads and tails stay raw until they are glued, because how
+    A block without a space is all head. Heads and tails stay raw until they are glued, because how
     a letter is lower-cased can depend on its neighbours.
     """
     chunks = F.col("chunks")
     inside = F.slice(chunks, 2, F.greatest(F.size(chunks) - 2, F.lit(0)))
     separator = WHITESPACE if normalized else " "
-    return files.select("file_path", F.split(glue_lines("text"), separator).alias("chunks")).select(
-        "file_path",
+    return blocks.select("place", F.split(glue_lines("text"), separator).alias("chunks")).select(
+        "place",
         chunks[0].alias("head"),
         (tokens(F.array_join(inside, " ")) if normalized else inside).alias("inside"),
         F.when(F.size(chunks) > 1, F.element_at(chunks, -1)).alias("tail"),
@@ -46,22 +46,22 @@ def _cut_edges(files: DataFrame, normalized: bool) -> DataFrame:
 
 
 def _stretches(parts: DataFrame, normalized: bool) -> DataFrame:
-    """One row per file with a space: the outline of its inside, then the chunk its tail begins.
+    """One row per block with a space: the outline of its inside, then the chunk its tail begins.
 
     A group holds the fragments of that one chunk, so it is never larger than a single token.
     """
     has_space = F.col("tail").isNotNull()
     edges = parts.where(has_space | (F.col("head") != "")).withColumn("inside", _outline("inside"))
-    numbered = with_running_count(edges, ["file_path"], has_space, "stretch")
+    numbered = with_running_count(edges, ["place"], has_space, "stretch")
     heads = numbered.select(
         (F.col("stretch") - has_space.cast("int")).alias("stretch"),
-        "file_path",
+        "place",
         F.col("head").alias("fragment"),
     )
     tails = numbered.where(has_space).select(
-        "stretch", "file_path", F.col("tail").alias("fragment"), "inside"
+        "stretch", "place", F.col("tail").alias("fragment"), "inside"
     )
-    in_order = F.array_sort(F.collect_list(F.struct("file_path", "fragment")))["fragment"]
+    in_order = F.array_sort(F.collect_list(F.struct("place", "fragment")))["fragment"]
     chunk = F.array_join(in_order, "")
     last = tokens(chunk) if normalized else F.array(chunk)
     return (

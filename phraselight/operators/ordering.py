@@ -61,7 +61,9 @@ def top_rows(rows: DataFrame, order: Order, k: int, groups: Sequence[str] = ())
         ranked = with_group_rank(rows, groups, order) if groups else with_rank(rows, order)
         return ranked.where(F.col("rank") <= k).select(*rows.columns, "rank")
     if not groups:
-        rows = rows.orderBy(*order).limit(k)
+        entries = F.collect_list(F.struct(*order, F.struct(*rows.columns).alias("_row")))
+        head = rows.orderBy(*order).limit(k).agg(F.sort_array(entries).alias("entries"))
+        return head.select(F.posexplode("entries._row")).selectExpr("col.*", "pos + 1L AS rank")
     window = Window.partitionBy(*groups).orderBy(*order)
     ranked = rows.withColumn("rank", F.row_number().over(window))
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("bigint"))

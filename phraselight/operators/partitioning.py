@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_WORTH_SPREADING_BYTES = 256 << 10
+_LEAST_TASK_BYTES = 64 << 10
 _SCAN_SPLIT_BYTES = 4 << 20
 
 
@@ -29,9 +29,9 @@ def by_document(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small to be scanned by every core. Large ones stay put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < _estimated_bytes(rows) < cores * _SCAN_SPLIT_BYTES:
-        return rows.repartition(cores)
-    return rows
+    size = _estimated_bytes(rows)
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SCAN_SPLIT_BYTES else rows
 
 
 def packed(files: DataFrame) -> DataFrame:

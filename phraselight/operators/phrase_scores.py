@@ -78,15 +78,15 @@ def pooled_totals(
     return _totals(phrases, foreground, background, options)
 
 
-def score_glued_files(
-    files: DataFrame,
+def score_glued_text(
+    blocks: DataFrame,
     foreground: LanguageModel,
     background: LanguageModel,
     options: ScoringOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """One row of `n_phrases` and mean `score` for all the files that `foreground` was counted from.
+    """One row of `n_phrases` and mean `score` for all the text that `foreground` was counted from.
 
-    `files` has `file_path` and `text`. Phrases are searched in the files glued end to end.
+    Phrases are searched in that text's `blocks`, glued end to end; see `gluing`.
     """
     phrases = _all_phrases(foreground, background, options)
     if options.match is Match.TOKENS:
@@ -94,7 +94,7 @@ def score_glued_files(
     else:
         occurrences = phrases.withColumn("n", F.col("fg_count") + F.col("bg_count"))
         known = Counts(occurrences, [], PAIR, is_stored=True)
-        passages = glued_passages(files, normalized=options.match is not Match.RAW)
+        passages = glued_passages(blocks, normalized=options.match is not Match.RAW)
         found = matching.candidate_pairs(passages, known, background.stop_list).distinct()
         # Adaptive execution still broadcasts `found` once it has seen that it is small.
         matched = phrases.join(found, list(PAIR), "semi")

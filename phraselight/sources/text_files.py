@@ -16,15 +16,16 @@ from phraselight.operators.partitioning import packed
 from phraselight.storage.filesystem import SharedPath
 
 _BYTE_ORDER_MARK = "\ufeff"
+_LINES_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
 class TextFolder:
     """A file, or a folder of files at any depth.
 
-    Every reader returns `file_path` (relative to the folder), `folder` (the part of it before the
-    file's name) and `text`. An empty file gives no row, and neither does a hidden one, whose name
-    begins with '.' or '_'. A byte order mark is not part of the text.
+    Lines and files come as `file_path` (relative to the folder), `folder` (the part of it before
+    the file's name) and `text`. An empty file gives no row, and neither does a hidden one, whose
+    name begins with '.' or '_'. A byte order mark is not part of the text.
 
     Attributes:
         path: where the files are, on any file system that Spark can read.
@@ -39,6 +40,27 @@ class TextFolder:
         lines = spark.read.text(self.path, recursiveFileLookup=True)
         return packed(lines.select(*self._names(spark), F.col("value").alias("text")))
 
+    def blocks(self, spark: SparkSession) -> DataFrame:
+        """Runs of consecutive lines as `text`, with a `place` that sorts them by path and position.
+
+        This keeps the order of the text without holding a large file in one row.
+        """
+        # A task numbers the lines of its part of a file in the order in which it reads them.
+        lines = spark.read.text(self.path, recursiveFileLookup=True).select(
+            *self._names(spark),
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("number"),
+            "value",
+        )
+        place = ("file_path", "file_block_start", "block")
+        in_order = F.sort_array(F.collect_list(F.struct("number", "value")))["value"]
+        return (
+            packed(lines.withColumn("block", F.expr(f"number DIV {_LINES_PER_BLOCK}")))
+            .groupBy(*place)
+            .agg(F.array_join(in_order, "\n").alias("text"))
+            .select(F.struct(*place).alias("place"), "text")
+        )
+
     def files(self, spark: SparkSession) -> DataFrame:
         """One row per file."""
         files = spark.read.text(self.path, wholetext=True, recursiveFileLookup=True)

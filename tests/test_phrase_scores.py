@@ -12,7 +12,7 @@ from phraselight.operators.ngrams import line_rows
 from phraselight.operators.phrase_scores import (
     score_all_phrases,
     score_foreground_phrases,
-    score_glued_files,
+    score_glued_text,
     top_phrases,
 )
 from tests import brute_force
@@ -29,9 +29,9 @@ def model(spark, texts):
     return LanguageModel.count(spark.createDataFrame([(t,) for t in texts], "text string"), STOPS)
 
 
-def as_files(spark, bodies):
+def as_blocks(spark, bodies):
     rows = [(f"{number:04}.txt", body) for number, body in enumerate(bodies)]
-    return spark.createDataFrame(rows[::-1], "file_path string, text string")
+    return spark.createDataFrame(rows[::-1], "place string, text string")
 
 
 def cut_up(text, n_cuts, seed):
@@ -96,16 +96,16 @@ def test_passages_hold_exactly_the_neighbours_of_the_glued_text(spark, at_scale,
 
     glued = text.replace("\n", "")
     expected = neighbours(brute_force.tokens(glued) if normalized else glued.split(" "))
-    passages = glued_passages(as_files(spark, bodies), normalized).collect()
+    passages = glued_passages(as_blocks(spark, bodies), normalized).collect()
     assert set().union(*(neighbours(row.text.split(" ")) for row in passages)) == expected
 
 
 @pytest.mark.parametrize("match", Match)
 def test_a_folder_scores_as_its_glued_text(spark, match):
     bodies = cut_up(random_text(random.Random(4), 600), 150, seed=5)
-    files, options = as_files(spark, bodies), ScoringOptions(match=match)
+    files, options = as_blocks(spark, bodies), ScoringOptions(match=match)
     foreground = LanguageModel.count(line_rows(files).select("text"), STOPS)
-    score = score_glued_files(files, foreground, model(spark, BACKGROUND), options)
+    score = score_glued_text(files, foreground, model(spark, BACKGROUND), options)
     lines = [line for body in bodies for line in brute_force.lines(body)]
     found = brute_force.matches(lines, BACKGROUND, STOPS, options)
     assert_same_rows(score, [brute_force.document_score(found)])
@@ -113,4 +113,4 @@ def test_a_folder_scores_as_its_glued_text(spark, match):
 
 def test_a_folder_without_files_scores_zero(spark):
     empty = model(spark, [])
-    assert_same_rows(score_glued_files(as_files(spark, []), empty, empty), [(0, 0.0)])
+    assert_same_rows(score_glued_text(as_blocks(spark, []), empty, empty), [(0, 0.0)])

@@ -27,6 +27,16 @@ def test_reading_a_folder_by_file_and_by_line(spark, tmp_path):
     assert {row.text for row in folder.lines(spark).collect()} == {"eins", "zwei", "drei", "vier"}
 
 
+def test_blocks_keep_the_order_of_files_that_are_split_over_tasks(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 5000)
+    lines = {name: [f"{name}{number}" for number in range(3000)] for name in ("B", "a")}
+    for name, content in lines.items():
+        (tmp_path / f"{name}.txt").write_bytes("\r\n".join(content).encode())
+    blocks = sorted(TextFolder(str(tmp_path)).blocks(spark).collect())
+    assert max(len(block.text) for block in blocks) < 2000
+    assert "\n".join(block.text for block in blocks).split("\n") == lines["B"] + lines["a"]
+
+
 def test_unpacked_files_read_back_whatever_their_names(spark, tmp_path):
     files = [
         ("inbox/A b+c.txt", "inbox", "eins"),
