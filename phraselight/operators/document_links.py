@@ -79,20 +79,16 @@ def links_with_own_backgrounds(
     """
     keys = key_columns(documents.drop("bg_text"))
     documents = _with_match_text(by_document(documents, keys), options, as_files=False)
-    foregrounds = documents.drop("bg_text")
-    backgrounds = documents.drop("text").withColumnRenamed("bg_text", "text")
-    own = _links(foregrounds, stop_list).withColumn("in_foreground", F.lit(True))
-    other = _links(backgrounds, stop_list).withColumn("in_foreground", F.lit(False))
+    sides = "stack(2, true, text, false, bg_text) AS (in_foreground, side)"
+    texts = _with_shelves(documents).selectExpr("*", sides).drop("text", "bg_text")
+    links = _links(texts.withColumnRenamed("side", "text"), stop_list)
+    in_foreground, matched = F.col("in_foreground"), F.col("matched")
     if options.match is Match.TOKENS:
-        other = other.withColumn("matched", F.lit(False))
-    return (
-        by_document(own.unionByName(other), keys)
-        .groupBy(*keys, *PAIR)
-        .agg(
-            F.count_if("in_foreground").alias("fg_count"),
-            F.count_if(~F.col("in_foreground")).alias("bg_count"),
-            F.max("matched").alias("matched"),
-        )
+        matched &= in_foreground
+    return links.groupBy(*keys, *PAIR).agg(
+        F.count_if(in_foreground).alias("fg_count"),
+        F.count_if(~in_foreground).alias("bg_count"),
+        F.max(matched).alias("matched"),
     )
 
 
@@ -112,6 +108,13 @@ def _with_match_text(documents: DataFrame, options: ScoringOptions, as_files: bo
     return documents.withColumn("match_text", text if match is Match.RAW else normalize(text))
 
 
+def _with_shelves(documents: DataFrame) -> DataFrame:
+    """Make the `match_text`, if there is one, ready to be searched."""
+    if "match_text" in documents.columns:
+        return matching.with_shelves(documents, "match_text")
+    return documents
+
+
 def _links(
     documents: DataFrame, stop_list: StopList, by_line: bool = False, with_openers: bool = False
 ) -> DataFrame:
@@ -120,8 +123,7 @@ def _links(
     A document's first row is always kept, so that no document is lost.
     """
     matched = is_phrase()
-    if "match_text" in documents.columns:
-        documents = matching.with_shelves(documents, "match_text")
+    if "shelves" in documents.columns:
         matched &= matching.on_shelves()
     arrays = ngrams.word_arrays(documents, stop_list, by_line)
     wanted = (F.col("w1") != BREAK) | (F.coalesce("pos", F.lit(1)) == 1)
@@ -140,11 +142,15 @@ def _occurrences(
 ) -> DataFrame:
     """The documents' links with an `fg_count` of 1, and background candidates with one of 0."""
     stop_list = background.stop_list
-    own = _links(documents, stop_list, by_line, with_openers).withColumn("fg_count", F.lit(1))
+    own = _links(_with_shelves(documents), stop_list, by_line, with_openers)
+    own = own.withColumn("fg_count", F.lit(1))
     if "match_text" not in documents.columns:
         return own
     texts = documents.drop("text").withColumnRenamed("match_text", "text")
     found = matching.candidate_pairs(texts, background.phrases, stop_list)
+    # Both branches read one shuffle only if their plans below it are identical. Spark keeps the
+    # aliases that name a union's columns in its first branch alone, so new ones are put on top.
+    own = own.toDF(*own.columns)
     return own.unionByName(found.selectExpr("*", "true AS matched", "0 AS fg_count"))
 
 

@@ -24,6 +24,7 @@ HASH_ROW_BYTES = 40
 """What a row of one 64-bit hash takes in a broadcast table."""
 
 _ROW_OVERHEAD_BYTES = 48
+_MUCH_LARGER = 10
 
 # In sampled rows: a task's fair share, what makes a key hot, and the slices it is then cut into.
 # Slices land in tasks at random, so they even out only if they are much smaller than a task.
@@ -87,7 +88,7 @@ class Probe:
         """Join with the table. `how` is 'left', 'inner', 'semi' or 'anti'."""
         if table.is_small:
             return self._rows.join(F.broadcast(table.rows), self._on, how)
-        return self._salted.join(table.rows, how)
+        return self._salted.join(table, how)
 
     @cached_property
     def _salted(self) -> _SaltedRows:
@@ -117,11 +118,13 @@ class _SaltedRows:
             .select("_key", F.ceil(F.col("count") / _SLICE_ROWS).alias("_slices"))
         )
 
-    def join(self, table: DataFrame, how: str) -> DataFrame:
+    def join(self, table: LookupTable, how: str) -> DataFrame:
         same_key = F.xxhash64(*self._on) == F.col("_key")
-        if fits_broadcast(table.sparkSession, self._n_rows * HASH_ROW_BYTES):
+        needed = table.rows
+        keys = LookupTable(self._keys, self._n_rows * HASH_ROW_BYTES)
+        if keys.is_small and keys.size_bytes * _MUCH_LARGER < table.size_bytes:
             # Few rows need few of the table's, and the rest of it need not be shuffled.
-            table = table.join(F.broadcast(self._keys), same_key, "semi")
+            needed = needed.join(F.broadcast(keys.rows), same_key, "semi")
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
             side = side.join(F.broadcast(self._hot_keys), same_key, "left")
@@ -129,7 +132,7 @@ class _SaltedRows:
 
         slices = F.coalesce("_slices", F.lit(1))
         dealt = salted(self._rows, F.pmod(F.xxhash64("_row"), slices))
-        copied = salted(table, F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)))
+        copied = salted(needed, F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)))
         return dealt.join(copied.hint("merge"), [*self._on, "_salt"], how).drop("_salt")
 
 

@@ -118,7 +118,7 @@ def _known_affixes(gaps: DataFrame, known: Counts) -> DataFrame:
             gaps.selectExpr("*", f"explode(slice({lengths}, 1, length({side}))) AS _length")
             .where(f"_length <= length({side})")
             .selectExpr("*", f"substring({side}, {start}, _length) AS _affix")
-            .withColumn("word_hash", known.word_hash("_affix"))
+            .withColumn("word_hash", F.xxhash64("_affix"))
         )
         words = lookup(affixes, known.word_hashes, ["word_hash"], "semi")
         gaps = words.select(*gaps.columns, F.expr(f"string(_affix) AS {word}"))

@@ -75,14 +75,13 @@ class Counts:
         """The words' distinct lengths in bytes. They are few: n of them take n * n / 2 bytes."""
         return sorted(set(self._summary.word_lengths))
 
-    def word_hash(self, word: str) -> Column:
-        """The hash under which `word_hashes` lists the string or UTF-8 bytes in a column."""
-        return F.xxhash64(*(F.col(key).cast("string") for key in self.keys), word)
-
     @cached_property
     def word_hashes(self) -> LookupTable:
-        """A compact filter for the words in the terms: one column of distinct `word_hash`es."""
-        each = F.explode(F.array(*map(self.word_hash, self.terms)))
+        """A compact filter for the words in the terms: their distinct `xxhash64` as `word_hash`.
+
+        All keys share it, so it grows with the vocabulary and not with the number of models.
+        """
+        each = F.explode(F.array(*map(F.xxhash64, self.terms)))
         hashes = self.rows.select(each.alias("word_hash")).distinct()
         at_most = LookupTable(hashes, self._summary.n_terms * len(self.terms) * HASH_ROW_BYTES)
         if at_most.is_small:

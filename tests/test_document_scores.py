@@ -12,6 +12,7 @@ from phraselight.operators.document_scores import (
     score_documents,
     score_under_every_match,
 )
+from phraselight.plans.inputs import Inputs
 from tests import brute_force
 from tests.brute_force import document_score, matches, random_text
 from tests.comparing import assert_same_rows
@@ -124,6 +125,19 @@ def test_keyed_backgrounds_too_large_to_broadcast(spark, at_scale):
     assert_scores(scores, (matches([t], backgrounds.get(key, []), STOPS) for _, key, t in rows))
 
 
+@pytest.mark.parametrize("as_files", [False, True])
+def test_control_characters_and_unusual_letters(spark, as_files):
+    # Deliberately garbled text, made up for the test.
+    alphabet = "aaabbb     \t\n\r\x00\x01\x0b\x1c\x85\u2028\ufeff\u0301ΣσςİiẞǅÄ𝐀$|\\'.*"
+    rng = random.Random(9)
+    texts = ["".join(rng.choices(alphabet, k=size)) for size in (*range(0, 300, 10), 4000, 9000)]
+    background = ["".join(rng.choices(alphabet, k=6000))]
+    scores = score_documents(documents(spark, texts), model(spark, background), as_files=as_files)
+    options = ScoringOptions(match=Match.NORMALIZED if as_files else Match.RAW)
+    segments = (brute_force.lines(text) if as_files else [text] for text in texts)
+    assert_scores(scores, (matches(each, background, STOPS, options) for each in segments))
+
+
 def test_a_huge_text_and_huge_tokens_are_matched_whole(spark):
     giant = "x" * 30_000
     text = " ".join(f"w{number}z" for number in range(120_000)) + f" y{giant} {giant}y"
@@ -138,8 +152,11 @@ def test_informativeness_that_cancels_is_exactly_zero(spark):
     assert {row.informativeness for row in scores.collect()} == {0.0}
 
 
-def test_only_raw_text_is_shuffled_while_the_background_is_small(spark):
-    scores = score_documents(documents(spark, TEXTS), model(spark, BACKGROUND))
+@pytest.mark.parametrize("keys", [(), ("keyword",)])
+@pytest.mark.parametrize("score", [score_documents, score_under_every_match])
+def test_only_raw_text_is_shuffled_while_the_background_is_small(spark, awkward_dir, score, keys):
+    inputs = Inputs(spark, awkward_dir)
+    scores = score(inputs.texts("id", *keys), inputs.model(inputs.texts(*keys)))
     scores.collect()
     plan = scores._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     steps = [line.lstrip(" :+-") for line in plan.splitlines()]
