@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from phraselight.functions.measures import best_first, first_by
 from phraselight.operators.document_phrases import score_own_phrases
+from phraselight.operators.joins import restrict
 from phraselight.operators.model import LanguageModel
 
 _MEASURES = {"phraseness": "phraseness", "informativeness": "informativeness", "sum": "score"}
@@ -24,7 +25,7 @@ def judged_phrases(documents: DataFrame, labels: DataFrame, background: Language
         .groupBy("id", "phrase")
         .agg(F.count("*").alias("n_verdicts"), F.count_if("accepted").alias("n_accepted"))
     )
-    judged = documents.select("id", "text").join(labels.select("id").distinct(), "id", "semi")
+    judged = restrict(documents.select("id", "text"), labels.select("id"))
     phrases = score_own_phrases(judged, background).select("id", "phrase", *_MEASURES.values())
     return phrases.join(verdicts, ["id", "phrase"])
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from phraselight.functions.stop_list import StopList
 from phraselight.operators.document_scores import score_against_own_backgrounds
+from phraselight.operators.joins import restrict
 from phraselight.operators.ordering import with_previous
 from phraselight.options import DEFAULT_OPTIONS, ScoringOptions
 from phraselight.sources.feed import usable_fetches
@@ -37,7 +38,8 @@ def revision_scores(
         F.coalesce(previous, "id").alias("version"),
     )
     texts = fetches.select("fetch_id", "text").distinct()
-    versions = texts.select(F.lit(False), "*").union(documents.select(F.lit(True), "id", "text"))
+    stored = restrict(documents, linked.select("id"))
+    versions = texts.select(F.lit(False), "*").union(stored.select(F.lit(True), "id", "text"))
     version = ["is_stored", "version"]
     with_backgrounds = revisions.join(versions.toDF(*version, "bg_text"), version, "left")
     both_texts = with_backgrounds.drop(*version).join(texts, "fetch_id")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from phraselight.functions.stop_list import StopList
 from phraselight.operators.counts import pair_counts
 from phraselight.operators.document_scores import score_documents
+from phraselight.operators.joins import restrict
 from phraselight.operators.model import LanguageModel
 from phraselight.operators.ngrams import PAIR, pair_rows
 from phraselight.operators.partitioning import spread
@@ -81,12 +82,9 @@ class DocumentStore:
 
     def changes(self, after: int, until: int) -> tuple[DataFrame, DataFrame]:
         """`id` and `text` of the documents touched between two versions, as of each version."""
-        touched = self._states.changed_keys(after, until)
-        old, new = (
-            self.documents(version).join(touched, "id", "semi").select("id", "text")
-            for version in (after, until)
-        )
-        return old, new
+        touched = self._states.upserted(after, until)
+        old = restrict(self.documents(after), touched.select("id"))
+        return old.select("id", "text"), touched.where(~F.col("gone")).select("id", "text")
 
 
 class CorpusPairCounts:

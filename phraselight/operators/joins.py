@@ -141,6 +141,16 @@ def lookup(rows: DataFrame, table: LookupTable, on: Sequence[str], how: str = "l
     return Probe(rows, on).join(table, how)
 
 
+def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose unique key is among `keys`. While those are few, no row is shuffled.
+
+    Left to itself, Spark starts shuffling the rows before it learns how few the keys are.
+    """
+    wanted = LookupTable.of(keys.distinct())
+    right_side = F.broadcast(wanted.rows) if wanted.is_small else wanted.rows
+    return rows.join(right_side, keys.columns, "semi")
+
+
 def with_group_values(rows: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of `values`, an aggregate by `keys`, to each row of their group.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 from uuid import uuid4
 
@@ -18,7 +19,9 @@ from phraselight.sources.feed import FEED_SCHEMA
 from phraselight.sources.stop_lists import stop_list_from_lines
 from phraselight.sources.text_files import TextFolder, unpack_files
 from phraselight.storage.output import Output
-from phraselight.storage.scratch import scratch_folder
+from phraselight.storage.scratch import scratch_path, shared_folder
+
+logger = logging.getLogger(__name__)
 
 SCHEMAS = {
     "crawl_docs": "id bigint, text string, keyword string",
@@ -41,7 +44,7 @@ BASELINE_TEXT = "baseline"
 BACKGROUND_DOCUMENT = 1
 
 OUTPUT_DIR_SETTING = "spark.phraselight.outputDir"
-"""Where plans keep the tables they write. If unset, those last only as long as the session."""
+"""Where plans keep the tables they write. By default that is under `spark.checkpoint.dir`."""
 
 
 class Inputs:
@@ -74,7 +77,7 @@ class Inputs:
 
     def text_folder(self, *folders: str) -> TextFolder:
         """Those files, unpacked from their archive table into a real folder."""
-        return unpack_files(self.files(*folders), self.new_path("files"))
+        return unpack_files(self.files(*folders), scratch_path(self.spark, "files"))
 
     @cached_property
     def stop_list(self) -> StopList:
@@ -82,7 +85,7 @@ class Inputs:
 
     def stop_file(self) -> str:
         """The path of the stop list, unpacked from its archive table into a real text file."""
-        path = self.new_path("stop-list")
+        path = scratch_path(self.spark, "stop-list")
         self.table("stop_lines").select("line").write.text(path)
         return path
 
@@ -106,9 +109,11 @@ class Inputs:
         return self.model(self.lines(GENERAL_FOLDER))
 
     def new_path(self, label: str) -> str:
-        """An unused path for something that a plan writes."""
-        folder = self.spark.conf.get(OUTPUT_DIR_SETTING, None) or scratch_folder(self.spark)
-        return f"{folder}/{label}-{uuid4().hex}"
+        """An unused path for something that a plan stores. It outlasts the session."""
+        default = f"{shared_folder(self.spark)}/phraselight-output"
+        path = f"{self.spark.conf.get(OUTPUT_DIR_SETTING, default)}/{label}-{uuid4().hex}"
+        logger.info("Storing %s in %s", label, path)
+        return path
 
     def output(self, label: str) -> Output:
         return Output(self.new_path(label))

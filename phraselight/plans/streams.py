@@ -13,6 +13,7 @@ from phraselight.operators.partitioning import quantile_cuts, range_conditions
 from phraselight.plans.inputs import INBOX_FOLDER, Inputs
 from phraselight.sources.feed import deliveries, watch_feed
 from phraselight.sources.text_files import unpack_files
+from phraselight.storage.scratch import scratch_path
 from phraselight.streaming.base import StreamJob
 from phraselight.streaming.counts import (
     DailyKeywords,
@@ -44,7 +45,7 @@ def stream_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     background = inputs.model_of(inputs.background_document())
     job = FileScores(spark, inputs.new_path("stream"), background)
-    files, inbox = inputs.files(INBOX_FOLDER), inputs.new_path("inbox")
+    files, inbox = inputs.files(INBOX_FOLDER), scratch_path(spark, "inbox")
     arrival = F.hash("file_path")
     for condition in range_conditions(arrival, quantile_cuts(files, arrival, _DELIVERIES)):
         job.catch_up(unpack_files(files.where(condition), inbox).watch(spark))
@@ -78,7 +79,7 @@ def stream_trending_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_feed(inputs: Inputs, job: StreamJob) -> DataFrame:
-    landing = inputs.new_path("feed")
+    landing = scratch_path(inputs.spark, "feed")
     for delivery in deliveries(inputs.table("crawl_feed"), _DELIVERIES):
         delivery.write.mode("append").parquet(landing)
         job.catch_up(watch_feed(inputs.spark, landing))

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job has more generated classes than the default cache holds, and streams repeat them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A watched folder's new files are otherwise looked up with one task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "100",
     # Recording a Python call site for every column makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

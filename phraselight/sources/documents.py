@@ -7,6 +7,8 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phraselight.operators.joins import restrict
+
 
 @dataclass(frozen=True)
 class DocumentColumns:
@@ -41,5 +43,5 @@ def project_documents(table: DataFrame, columns: DocumentColumns = DEFAULT_COLUM
 def filter_by_id(documents: DataFrame, ids: int | DataFrame) -> DataFrame:
     """The documents with one id, which is pushed into the scan, or with any of a column of ids."""
     if isinstance(ids, DataFrame):
-        return documents.join(ids.toDF("id").distinct(), "id", "semi")
+        return restrict(documents, ids.toDF("id"))
     return documents.where(F.col("id") == ids)

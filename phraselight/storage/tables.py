@@ -166,20 +166,19 @@ class KeyedTable(BatchTable):
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         self.upsert(rows, version)
 
-    def changed_keys(self, after: int, until: int) -> DataFrame:
-        """The distinct keys that were written after one version, up to and including another."""
-        batches = [
+    def upserted(self, after: int, until: int) -> DataFrame:
+        """The rows, as of `until`, that were written after a version. No other rows are read.
+
+        Raises ValueError unless each version in between is an upsert that is still stored.
+        """
+        deltas = [
             batch
             for batch in self._newest_first()
-            if after < batch.version <= until and self._committed(batch)
+            if after < batch.version <= until and not batch.is_snapshot and self._committed(batch)
         ]
-        deltas = [batch for batch in batches if not batch.is_snapshot]
-        was_replaced = {batch.version for batch in batches} != {batch.version for batch in deltas}
-        if was_replaced:
-            rows = self.read(after).unionByName(self.read(until))
-        else:
-            rows = self._scan(deltas) if deltas else self.read(until).limit(0)
-        return rows.select(*self.keys).distinct()
+        if not deltas or len(deltas) != until - after:
+            raise ValueError(f"{self.path} lacks the changes from version {after} to {until}.")
+        return self._combine(None, self._scan(deltas))
 
     def _combine(self, snapshot: DataFrame | None, deltas: DataFrame) -> DataFrame:
         row = F.struct(*deltas.drop("_version").columns)

@@ -12,8 +12,9 @@ from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
+        OUTPUT_DIR_SETTING: str(tmp_path_factory.mktemp("output")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # On tables this small, the JVM's optimising compiler costs more time than it saves.

@@ -46,7 +46,7 @@ def test_counts_add_up_vanish_at_zero_and_survive_compaction(spark, tmp_path):
     assert (table.version(), len(table.superseded_paths())) == (2, 3)
 
 
-def test_upserts_deletions_and_changed_keys(spark, tmp_path):
+def test_upserts_deletions_and_recent_changes(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(rows(spark, a=1, b=2, c=3, d=4))
     table.upsert(rows(spark, a=10, e=5), deleted=rows(spark, b=0, c=0))
@@ -55,10 +55,13 @@ def test_upserts_deletions_and_changed_keys(spark, tmp_path):
     assert_same_rows(table.read(), expected)
     table.compact()
     assert_same_rows(table.read(), expected)
-    assert_same_rows(table.changed_keys(after=1, until=2), [("a",), ("c",)])
+    assert_same_rows(table.upserted(after=1, until=2), [("a", None), ("c", 30)])
+    assert_same_rows(table.upserted(after=0, until=1), [("a", 10), ("e", 5)])
 
     table.replace(rows(spark, z=1))
-    assert_same_rows(table.changed_keys(after=2, until=3), [(key,) for key in "acdez"])
+    assert_same_rows(table.read(), [("z", 1)])
+    with pytest.raises(ValueError, match="lacks the changes"):
+        table.upserted(after=1, until=3)
 
 
 def test_an_output_keeps_existing_data_unless_told_otherwise(spark, tmp_path):
