@@ -10,8 +10,8 @@ from phraselight.operators.model import Counts
 from phraselight.storage.scratch import materialize
 
 
-def own_word_weights(words: Counts, own_share: float = 0.2, iterations: int = 10) -> DataFrame:
-    """Add to each group's word counts the word's `weight` in the group's own distribution.
+def own_word_weights(counts: DataFrame, own_share: float = 0.2, iterations: int = 10) -> DataFrame:
+    """Add to each group's `word_counts` the word's `weight` in the group's own distribution.
 
     A group's words are taken to come from its own distribution with probability `own_share`, and
     otherwise from that of all groups together. Expectation maximisation then moves weight to the
@@ -20,9 +20,10 @@ def own_word_weights(words: Counts, own_share: float = 0.2, iterations: int = 10
     Words of a group with the same two counts get the same weight. So the iterations run on the far
     fewer classes of such words, and the words themselves are read only at the start and the end.
     """
-    groups = words.keys
-    overall = Counts(words.rows, groups, words.terms, is_stored=True).pooled()
-    members = overall.attach(words.rows, "overall")
+    groups = counts.drop("word", "n").columns
+    counts = materialize(counts)
+    overall = Counts(counts, groups, ["word"], is_stored=True).pooled()
+    members = overall.attach(counts, "overall")
     word_class = [*groups, "n", "overall"]
     classes = overall.attach_totals(members.groupBy(*word_class).count(), "n_words", "all_words")
     start = LookupTable.of(classes.withColumn("expected", F.col("n").cast("double")))

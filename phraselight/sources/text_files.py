@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from posixpath import dirname
 from uuid import uuid4
 
 import pyarrow as pa
@@ -18,6 +19,10 @@ from phraselight.storage.filesystem import SharedPath
 _BYTE_ORDER_MARK = "\ufeff"
 _LINES_PER_BLOCK = 256
 
+# File systems limit the length of a name, so a longer one continues in a subfolder.
+_MAX_NAME_LENGTH = 200
+_NAME_CONTINUES = "~/~"
+
 
 @dataclass(frozen=True)
 class TextFolder:
@@ -46,19 +51,19 @@ class TextFolder:
         This keeps the order of the text without holding a large file in one row.
         """
         # A task numbers the lines of its part of a file in the order in which it reads them.
-        lines = spark.read.text(self.path, recursiveFileLookup=True).select(
-            *self._names(spark),
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("number"),
+        lines = spark.read.text(self.path, recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS uri",
+            "_metadata.file_block_start AS part",
+            "monotonically_increasing_id() AS number",
             "value",
         )
-        place = ("file_path", "file_block_start", "block")
         in_order = F.sort_array(F.collect_list(F.struct("number", "value")))["value"]
+        file_path, _ = self._names(spark, "uri")
         return (
-            packed(lines.withColumn("block", F.expr(f"number DIV {_LINES_PER_BLOCK}")))
-            .groupBy(*place)
+            packed(lines)
+            .groupBy("uri", "part", F.expr(f"number DIV {_LINES_PER_BLOCK} AS block"))
             .agg(F.array_join(in_order, "\n").alias("text"))
-            .select(F.struct(*place).alias("place"), "text")
+            .select(F.struct(file_path, "part", "block").alias("place"), "text")
         )
 
     def files(self, spark: SparkSession) -> DataFrame:
@@ -77,14 +82,15 @@ class TextFolder:
         text = F.when(value.startswith(_BYTE_ORDER_MARK), unmarked).otherwise(value)
         return files.select(*self._names(files.sparkSession), text.alias("text"))
 
-    def _names(self, spark: SparkSession) -> list[Column]:
-        uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-        absolute = F.regexp_replace(F.url_decode(uri), r"^[^/]*(//[^/]*)?", "")
+    def _names(self, spark: SparkSession, uri: str = "_metadata.file_path") -> list[Column]:
+        """`file_path` and `folder`, from the named column with a file's URI."""
+        decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+        absolute = F.regexp_replace(decoded, r"^[^/]*(//[^/]*)?", "")
         root = re.escape(SharedPath(spark, self.path).absolute().rstrip("/"))
         relative = F.regexp_replace(absolute, f"^{root}/", "")
         if self.unpacked:
-            file_path = _unescaped(F.substring_index(relative, "/", -1))
-            folder = _unescaped(F.substring_index(relative, "/", 1))
+            names = F.replace(relative, F.lit(_NAME_CONTINUES))
+            file_path, folder = (_unescaped(F.substring_index(names, "/", n)) for n in (-1, 1))
         else:
             file_path, folder = relative, F.regexp_extract(relative, r"(?s)^(.*)/", 1)
         return [file_path.alias("file_path"), folder.alias("folder")]
@@ -97,39 +103,39 @@ def unpack_files(files: DataFrame, path: str) -> TextFolder:
     not at all, so the folder may be watched meanwhile, and a repeated task changes nothing. Names
     are escaped, so that none can leave the folder or be hidden.
     """
-    target = SharedPath(files.sparkSession, path)
-    target.make_folder()
-    uri = re.sub(r"^s3[an]:", "s3:", target.uri())
+    destination = SharedPath(files.sparkSession, path)
+    destination.make_folder()
+    uri = re.sub(r"^s3[an]:", "s3:", destination.uri())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)
         for batch in batches:
-            for folder in batch["folder"].unique().to_pylist():
-                filesystem.create_dir(f"{root}/{folder}")
-            for folder, name, content in zip(*(column.to_pylist() for column in batch.columns)):
-                unfinished = f"{root}/{folder}/.{uuid4().hex}"
+            targets = [f"{root}/{name}" for name in batch["name"].to_pylist()]
+            for folder in set(map(dirname, targets)):
+                filesystem.create_dir(folder)
+            for target, content in zip(targets, batch["content"]):
+                unfinished = f"{dirname(target)}/.{uuid4().hex}"
                 with filesystem.open_output_stream(unfinished) as stream:
-                    stream.write(content)
-                filesystem.move(unfinished, f"{root}/{folder}/{name}")
+                    stream.write(content.as_py())
+                filesystem.move(unfinished, target)
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     # A text that itself begins with the mark gets one more, for the reader to take off.
     text = F.col("text")
     marked = F.concat(F.lit(_BYTE_ORDER_MARK), text)
-    rows = files.select(
-        _escaped("folder").alias("folder"),
-        _escaped("file_path").alias("name"),
-        F.when(text.startswith(_BYTE_ORDER_MARK), marked).otherwise(text).cast("binary"),
-    )
+    content = F.when(text.startswith(_BYTE_ORDER_MARK), marked).otherwise(text).cast("binary")
+    name = F.concat_ws("/", _escaped("folder"), _escaped("file_path"))
+    rows = files.select(name.alias("name"), content.alias("content"))
     rows.mapInArrow(write, "n_files bigint").write.format("noop").mode("append").save()
     return TextFolder(path, unpacked=True)
 
 
 def _escaped(name: str) -> Column:
-    """Percent-encode a name. Only '.txt' stays an extension, since Spark reads '.gz' as packed."""
+    """Percent-encode a name. Only '.txt' stays an extension, since Spark would unzip a '.gz'."""
     encoded = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
     encoded = F.regexp_replace(encoded, r"\.(?!txt$)", "%2E")
-    return F.regexp_replace(encoded, r"^(?=[._]|$)", "@")
+    visible = F.regexp_replace(encoded, r"^(?=[._]|$)", "@")
+    return F.regexp_replace(visible, f".{{{_MAX_NAME_LENGTH}}}", f"$0{_NAME_CONTINUES}")
 
 
 def _unescaped(name: Column) -> Column:

@@ -44,6 +44,7 @@ def test_unpacked_files_read_back_whatever_their_names(spark, tmp_path):
         ("_hidden.txt", "_private", "﻿drei"),
         (".txt", "", "vier"),
         ("a=b/c:d*[1]%41.gz", "a=b", "fünf 😀"),
+        ("lang/" + "ü" * 150, "x" * 200, "sechs"),
     ]
     table = spark.createDataFrame(files, ["file_path", "folder", "text"])
     unpack_files(table, str(tmp_path / "un packed"))
