@@ -12,9 +12,9 @@ from phraselight.functions.measures import most_first
 from phraselight.functions.stop_list import StopList, StopMatch
 from phraselight.functions.text import BREAK, tokens
 from phraselight.operators.counts import document_frequencies, link_counts
-from phraselight.operators.joins import with_group_values
+from phraselight.operators.joins import LookupTable, lookup
 from phraselight.operators.model import LanguageModel
-from phraselight.operators.ngrams import key_columns
+from phraselight.operators.ngrams import key_columns, word_arrays
 from phraselight.operators.ordering import top_rows
 from phraselight.operators.partitioning import spread
 
@@ -53,14 +53,13 @@ def write_stop_lists(proposals: DataFrame, path: str) -> None:
 
 def count_with_derived_stop_lists(texts: DataFrame, k: int) -> LanguageModel:
     """Like `LanguageModel.count`, with each `lang`'s k most widespread tokens as its stop words."""
-    lists = widespread_tokens(texts, k).groupBy("lang").agg(F.collect_list("token").alias("stops"))
-    words = F.transform(
-        tokens("text"),
-        lambda token: F.when(F.array_contains("stops", token), BREAK).otherwise(token),
-    )
-    keys = key_columns(texts)
-    arrays = with_group_values(spread(texts), lists, ["lang"]).select(*keys, words.alias("words"))
-    return LanguageModel.from_links(link_counts(arrays), keys, StopList())
+    stops = LookupTable.of(widespread_tokens(texts, k).select("lang", "token", "rank"))
+    links = link_counts(word_arrays(spread(texts), StopList()))
+    # No link begins with a stop word, and one that leads to a stop word is no phrase.
+    kept = lookup(links, stops.renamed("lang", "w1", "stop"), ["lang", "w1"], "anti")
+    kept = lookup(kept, stops.renamed("lang", "w2", "stop"), ["lang", "w2"])
+    kept = kept.withColumn("w2", F.when(F.isnull("stop"), F.col("w2")).otherwise(BREAK))
+    return LanguageModel.from_links(kept.select(*links.columns), key_columns(texts), StopList())
 
 
 def _token_frequencies(texts: DataFrame) -> DataFrame:

@@ -82,19 +82,22 @@ def _newton(examples: DataFrame, features: list[Column], penalty: float) -> np.n
     Each pass is one aggregation that returns the loss, the gradient and the Hessian.
     """
     size = len(features)
+    names = [f"x{index}" for index in range(size)]
+    examples = examples.withColumns(dict(zip(names, features)))
+    p, accepted = "(1 / (1 + exp(-logit)))", "(n_accepted / n_verdicts)"
+    terms = [
+        f"greatest(logit, 0) + log1p(exp(-abs(logit))) - {accepted} * logit",
+        *(f"({p} - {accepted}) * {x}" for x in names),
+        *(f"{p} * (1 - {p}) * {x} * {y}" for x in names for y in names),
+    ]
+    aggregates = [_mean(F.expr(term)) for term in terms]
+
     ridge = np.diag([0.0] + [2 * penalty] * (size - 1))
-    accepted = F.col("n_accepted") / F.col("n_verdicts")
     best, best_loss, step = np.zeros(size), np.inf, np.zeros(size)
     for _ in range(_MAX_PASSES):
         trial = best - step
-        logit = sum(feature * float(weight) for feature, weight in zip(features, trial))
-        p = 1 / (1 + F.exp(-logit))
-        log_loss = F.greatest(logit, F.lit(0.0)) + F.log1p(F.exp(-F.abs(logit))) - accepted * logit
-        loss, *moments = examples.agg(
-            _mean(log_loss),
-            *(_mean((p - accepted) * x) for x in features),
-            *(_mean(p * (1 - p) * x * y) for x in features for y in features),
-        ).first()
+        logit = sum(F.col(name) * weight for name, weight in zip(names, trial.tolist()))
+        loss, *moments = examples.withColumn("logit", logit).agg(*aggregates).first()
         loss += trial @ ridge @ trial / 2
         if loss > best_loss + 1e-12:
             step /= 2

@@ -57,6 +57,10 @@ class Counts:
         summed = self._source.groupBy(*keys, *self.terms).agg(F.sum("n").alias("n"))
         return Counts(summed, keys, self.terms)
 
+    def recurring(self) -> Counts:
+        """Only the terms that occur more than once, which are a small part of all terms."""
+        return Counts(self.rows.where(F.col("n") > 1), self.keys, self.terms, is_stored=True)
+
     def attach(self, rows: DataFrame, name: str, terms: Sequence[str] | None = None) -> DataFrame:
         """Add each row's count as `name`, 0 if absent. `terms` names the rows' term columns."""
         on = [*self.keys, *(terms or self.terms)]

@@ -6,6 +6,8 @@ Counts are shuffled by term, and totals are joined back as small tables.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,8 +47,7 @@ def score_foreground_phrases(
 
     The background's keys, if it has any, must be among the foreground's.
     """
-    own = foreground.phrases.rows.withColumnRenamed("n", "fg_count")
-    phrases = materialize(smoothing.with_background_counts(own, background, options))
+    phrases = materialize(_own_phrases(foreground, background, options))
     return _scored(phrases, foreground, background, options)
 
 
@@ -73,9 +74,7 @@ def pooled_totals(
     foreground: LanguageModel, background: LanguageModel, options: ScoringOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """The five totals of each foreground's model; see `smoothing`."""
-    own = foreground.phrases.rows.withColumnRenamed("n", "fg_count")
-    phrases = smoothing.with_background_counts(own, background, options)
-    return _totals(phrases, foreground, background, options)
+    return _totals(_own_phrases(foreground, background, options), foreground, background, options)
 
 
 def score_glued_text(
@@ -104,6 +103,16 @@ def score_glued_text(
     )
 
 
+def _own_phrases(
+    foreground: LanguageModel, background: LanguageModel, options: ScoringOptions
+) -> DataFrame:
+    if options.leave_out:
+        # The rest of the corpus lacks a phrase that occurs only once, so it need not be looked up.
+        background = replace(background, phrases=background.phrases.recurring())
+    own = foreground.phrases.rows.withColumnRenamed("n", "fg_count")
+    return smoothing.with_background_counts(own, background, options)
+
+
 def _all_phrases(
     foreground: LanguageModel, background: LanguageModel, options: ScoringOptions
 ) -> DataFrame:

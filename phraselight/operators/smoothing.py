@@ -32,7 +32,7 @@ def with_background_counts(
     """Add `bg_count` to phrases that have an `fg_count`."""
     phrases = background.phrases.attach(phrases, "bg_count")
     if options.leave_out:
-        phrases = phrases.withColumn("bg_count", F.col("bg_count") - F.col("fg_count"))
+        phrases = phrases.withColumn("bg_count", F.expr("greatest(bg_count - fg_count, 0)"))
     return phrases
 
 
