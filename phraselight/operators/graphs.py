@@ -6,7 +6,7 @@ plans stay short and a lost executor costs part of a few iterations at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phraselight.operators.joins import HASH_ROW_BYTES, LookupTable, Probe, lookup
@@ -37,19 +37,31 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` with a number, `component`, that it shares with all the nodes it can reach.
+    """Each `node` with a number, `component`, that it shares with all the nodes it can reach."""
+    nodes, arcs = _numbered_graph(edges.select("a", "b"))
+    return lookup(_roots(arcs), nodes, ["a"]).select("node", F.col("parent").alias("component"))
+
+
+def least_reachable(edges: DataFrame) -> DataFrame:
+    """For integer nodes: each `node` with the least node that it can reach, as `component`."""
+    return _roots(materialize(edges.select(_both_ways()))).toDF("node", "component")
+
+
+def _roots(arcs: DataFrame) -> DataFrame:
+    """Each node `a` with the least node of its component as `parent`.
 
     This is FastSV (Zhang, Azad and Hu, 2020). Each node points to a parent. Nodes and their
     parents adopt the least grandparent among the neighbours, and paths halve as they do, so even a
     long chain takes only a logarithmic number of iterations.
     """
-    nodes, arcs = _numbered_graph(edges.select("a", "b"))
     outgoing = Probe(arcs, ["a"])
+    parents, (n_nodes,) = materialize_and_aggregate(
+        arcs.groupBy("a").agg(F.min(F.least("a", "b")).alias("parent")), [F.count("*").alias("n")]
+    )
 
     def per_node(rows: DataFrame, *columns: str) -> LookupTable:
-        return LookupTable(rows.toDF(*columns), nodes.size_bytes)
+        return LookupTable(rows.toDF(*columns), n_nodes * _NODE_BYTES)
 
-    parents = nodes.rows.select("a", F.col("a").alias("parent"))
     while True:
         lineage = lookup(parents, per_node(parents, "parent", "grandparent"), ["parent"], "inner")
         offers = outgoing.join(per_node(lineage.select("a", "grandparent"), "a", "offer"), "inner")
@@ -64,7 +76,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         parents = step.drop("former")
         if not n_moved:
-            return lookup(parents, nodes, ["a"]).select("node", F.col("parent").alias("component"))
+            return parents
 
 
 def _numbered_graph(edges: DataFrame) -> tuple[LookupTable, DataFrame]:
@@ -75,5 +87,8 @@ def _numbered_graph(edges: DataFrame) -> tuple[LookupTable, DataFrame]:
     for end in ("a", "b"):
         numbers = nodes.renamed("node", end)
         edges = lookup(edges.withColumnRenamed(end, "node"), numbers, ["node"]).drop("node")
-    both_ways = F.expr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-    return nodes, materialize(edges.select(both_ways, *edges.drop("a", "b").columns))
+    return nodes, materialize(edges.select(_both_ways(), *edges.drop("a", "b").columns))
+
+
+def _both_ways() -> Column:
+    return F.expr("inline(array(struct(a, b), struct(b AS a, a AS b)))")

@@ -12,9 +12,19 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
-
-from phraselight.operators.partitioning import task_count
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    DateType,
+    DecimalType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructType,
+)
+
+from phraselight.operators.partitioning import SAMPLE_WEIGHT, task_count, weighted_sample
 from phraselight.storage.scratch import materialize, materialize_and_aggregate
 
 BROADCAST_LIMIT_SETTING = "spark.phraselight.broadcastBytes"
@@ -26,9 +36,10 @@ HASH_ROW_BYTES = 40
 _ROW_OVERHEAD_BYTES = 48
 _MUCH_LARGER = 10
 
-# In sampled rows: a task's fair share, what makes a key hot, and the slices it is then cut into.
+# As parts of a task's fair share: what makes a key hot, and the slices it is then cut into.
 # Slices land in tasks at random, so they even out only if they are much smaller than a task.
-_TASK_ROWS, _HOT_ROWS, _SLICE_ROWS = 400, 100, 10
+_HOT_SHARE, _SLICE_SHARE = 1 / 4, 1 / 40
+_SAMPLED_ROWS_PER_TASK = 1000
 
 
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
@@ -42,7 +53,7 @@ def row_bytes(rows: DataFrame) -> str:
     variable = (
         f"coalesce(octet_length(string(`{field.name}`)), 0)"
         for field in rows.schema
-        if isinstance(field.dataType, (StringType, ArrayType))
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
     )
     return " + ".join([f"{fixed}L", *variable])
 
@@ -76,69 +87,98 @@ class LookupTable:
     def is_small(self) -> bool:
         return fits_broadcast(self.rows.sparkSession, self.size_bytes)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows as the right side of a plain join, for keys that cannot be hot."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
 
 class Probe:
-    """Rows to look up by the columns `on`. Keep one to join the same rows with several tables."""
+    """Rows to look up by the columns `on`. Keep one to join the same rows with several tables.
+
+    Against a table too large to broadcast, the rows of each hot key are dealt out to several tasks
+    by a hash of their other columns. So they need not be stored: a task that is run again deals
+    them the same way. Hot keys are found in a `weighted_sample`, which only steers where rows go.
+    Where the rows are costly to make, pass as `sample` what a sample of their source turns into.
+    """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
+    def __init__(self, rows: DataFrame, on: Sequence[str], sample: DataFrame | None = None):
         self._rows = rows
         self._on = list(on)
+        self._sample = sample
 
     def join(self, table: LookupTable, how: str = "left") -> DataFrame:
         """Join with the table. `how` is 'left', 'inner', 'semi' or 'anti'."""
         if table.is_small:
             return self._rows.join(F.broadcast(table.rows), self._on, how)
-        return self._salted.join(table, how)
-
-    @cached_property
-    def _salted(self) -> _SaltedRows:
-        return _SaltedRows(self._rows, self._on)
-
-
-class _SaltedRows:
-    """The left side of a shuffle join, with the rows of each hot key dealt out to several tasks.
 
-    A key is hot if it fills a quarter of a task. So there are at most four hot keys per task,
-    whatever the size of the data. The sample that finds them only steers where rows go.
-    """
-
-    def __init__(self, rows: DataFrame, on: list[str]):
-        self._on = on
-        # The numbers are stored, so a task that is run again salts its rows the same way.
-        numbered = rows.withColumn("_row", F.monotonically_increasing_id())
-        self._rows, (self._n_rows,) = materialize_and_aggregate(numbered, [F.count("*").alias("n")])
-        self._keys = self._rows.select(F.xxhash64(*on).alias("_key"))
-
-        sample_size = task_count(rows.sparkSession) * _TASK_ROWS
-        self._hot_keys = materialize(
-            self._keys.sample(min(1.0, sample_size / max(self._n_rows, 1)), seed=0)
-            .groupBy("_key")
-            .count()
-            .where(F.col("count") >= _HOT_ROWS)
-            .select("_key", F.ceil(F.col("count") / _SLICE_ROWS).alias("_slices"))
-        )
-
-    def join(self, table: LookupTable, how: str) -> DataFrame:
-        same_key = F.xxhash64(*self._on) == F.col("_key")
-        needed = table.rows
-        keys = LookupTable(self._keys, self._n_rows * HASH_ROW_BYTES)
-        if keys.is_small and keys.size_bytes * _MUCH_LARGER < table.size_bytes:
-            # Few rows need few of the table's, and the rest of it need not be shuffled.
-            needed = needed.join(F.broadcast(keys.rows), same_key, "semi")
+        # Equal values hash alike only if their types are equal too.
+        common = self._rows.select(self._on).union(table.rows.select(self._on)).schema
+        key = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
+        hot_keys = F.broadcast(self._hot_keys(key))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
-            side = side.join(F.broadcast(self._hot_keys), same_key, "left")
+            side = side.join(hot_keys, key == F.col("_key"), "left")
             return side.withColumn("_salt", salt).drop("_key", "_slices", "_row")
 
         slices = F.coalesce("_slices", F.lit(1))
-        dealt = salted(self._rows, F.pmod(F.xxhash64("_row"), slices))
-        copied = salted(needed, F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)))
+        dealt = salted(self._numbered, F.pmod(F.xxhash64("_row"), slices))
+        every_slice = F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1))
+        copied = salted(self._needed(table, key), every_slice)
         return dealt.join(copied.hint("merge"), [*self._on, "_salt"], how).drop("_salt")
 
+    def _hot_keys(self, key: Column) -> DataFrame:
+        """The `_slices` of each hot `_key`. There are at most four per task, whatever the data."""
+        weights, total = self._key_weights
+        share = F.col("_weight") * task_count(weights.sparkSession) / max(total, 1)
+        slices = F.max(F.ceil(share / _SLICE_SHARE)).alias("_slices")
+        return weights.where(share >= _HOT_SHARE).groupBy(key.alias("_key")).agg(slices)
+
+    def _needed(self, table: LookupTable, key: Column) -> DataFrame:
+        """Few rows need few of the table's, and the rest of it need not be shuffled."""
+        expected = int(self._key_weights[1]) * HASH_ROW_BYTES
+        if expected * _MUCH_LARGER < table.size_bytes:
+            if fits_broadcast(table.rows.sparkSession, expected):
+                keys = LookupTable.of(self._rows.select(key.alias("_key")).distinct())
+                if keys.is_small:
+                    return table.rows.join(keys.hinted, key == F.col("_key"), "semi")
+        return table.rows
+
+    @cached_property
+    def _key_weights(self) -> tuple[DataFrame, float]:
+        """The estimated number of rows of each sampled key, and of all keys."""
+        sample = self._sample
+        if sample is None:
+            sample = weighted_sample(self._numbered.select(self._on), _SAMPLED_ROWS_PER_TASK)
+        weights = sample.groupBy(self._on).agg(F.sum(SAMPLE_WEIGHT).alias("_weight"))
+        stored, (total,) = materialize_and_aggregate(weights, [F.sum("_weight").alias("total")])
+        return stored, total or 0
+
+    @cached_property
+    def _numbered(self) -> DataFrame:
+        """The rows with a repeatable number `_row`. It is stored if no column can yield one."""
+        fields = (field for field in self._rows.schema if field.name not in self._on)
+        if own := [field.name for field in fields if _identifies(field.dataType)]:
+            return self._rows.withColumn("_row", F.xxhash64(*own))
+        return materialize(self._rows.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def _identifies(kind: DataType) -> bool:
+    """Whether such values come out the same in a repeated task. Float sums and lists may not."""
+    if isinstance(kind, StructType):
+        return all(_identifies(field.dataType) for field in kind)
+    return isinstance(kind, (IntegralType, DecimalType, StringType, BinaryType, DateType))
+
 
-def lookup(rows: DataFrame, table: LookupTable, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join the rows with the table; see `Probe.join`."""
-    return Probe(rows, on).join(table, how)
+def lookup(
+    rows: DataFrame,
+    table: LookupTable,
+    on: Sequence[str],
+    how: str = "left",
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """Join the rows with the table; see `Probe`."""
+    return Probe(rows, on, sample).join(table, how)
 
 
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -146,9 +186,7 @@ def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     Left to itself, Spark starts shuffling the rows before it learns how few the keys are.
     """
-    wanted = LookupTable.of(keys.distinct())
-    right_side = F.broadcast(wanted.rows) if wanted.is_small else wanted.rows
-    return rows.join(right_side, keys.columns, "semi")
+    return rows.join(LookupTable.of(keys.distinct()).hinted, keys.columns, "semi")
 
 
 def with_group_values(rows: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:

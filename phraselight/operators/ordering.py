@@ -16,13 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phraselight.functions.literals import array_literal
+from phraselight.operators.joins import LookupTable
+from phraselight.operators.partitioning import row_in_partition
 from phraselight.storage.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
-# monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
-_ROW_MASK = (1 << 33) - 1
-
 
 def with_rank(rows: DataFrame, order: Order, name: str = "rank") -> DataFrame:
     """Number all rows from 1. The result comes in that order."""
@@ -47,7 +46,7 @@ def with_group_rank(rows: DataFrame, groups: Sequence[str], order: Order) -> Dat
         )
     )
     rank = F.col("_offset") + F.col("_row") + 1
-    joined = sliced.join(parts, ["_slice", "_group"])
+    joined = sliced.join(LookupTable.of(parts).hinted, ["_slice", "_group"])
     return joined.select(*rows.columns, rank.alias("rank"), "group_size")
 
 
@@ -88,10 +87,7 @@ def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     # As columns, the keys are computed once per row instead of once per comparison.
     keys = {f"_key_{i}": key for i, key in enumerate(order) if not isinstance(key, str)}
     names = [key if isinstance(key, str) else f"_key_{i}" for i, key in enumerate(order)]
-    place = (
-        F.spark_partition_id().alias("_slice"),
-        F.monotonically_increasing_id().bitwiseAND(_ROW_MASK).alias("_row"),
-    )
+    place = (F.spark_partition_id().alias("_slice"), row_in_partition().alias("_row"))
     # A sort reads its input twice, once to sample the range bounds, hence the first checkpoint.
     # The second one fixes those bounds for all who read the slices.
     in_order = checkpoint(rows).withColumns(keys).orderBy(*names)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 _LEAST_TASK_BYTES = 64 << 10
 _SCAN_SPLIT_BYTES = 4 << 20
 
+SAMPLE_WEIGHT = "_sample_weight"
+
 
 def task_count(spark: SparkSession) -> int:
     """The session's shuffle partitions, but at least one task per core."""
@@ -40,6 +42,21 @@ def packed(files: DataFrame) -> DataFrame:
     return files.coalesce(max(cores, _estimated_bytes(files) // _SCAN_SPLIT_BYTES))
 
 
+def row_in_partition() -> Column:
+    """A row's place in its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+
+
+def weighted_sample(rows: DataFrame, per_task: int) -> DataFrame:
+    """A small sample drawn in one pass. `SAMPLE_WEIGHT` says how many rows each one stands for.
+
+    A task keeps its first `per_task` rows and ever fewer of the later ones, so the sample stays
+    small although the number of rows is not known beforehand.
+    """
+    weight = F.floor(row_in_partition() / per_task) + 1
+    return rows.withColumn(SAMPLE_WEIGHT, weight).where(F.rand(0) * F.col(SAMPLE_WEIGHT) < 1)
+
+
 def quantile_cuts(rows: DataFrame, value: Column, parts: int) -> list[int]:
     """Ascending integers that cut the rows into at most `parts` ranges of similar size."""
     if parts < 2:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -37,16 +39,27 @@ class SharedPath:
 
 
 class TemporaryFolder(SharedPath):
-    """A folder that this object creates, and that goes at the latest when the JVM exits."""
+    """A folder that this run has made, and that goes at the latest when the JVM exits."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        if self.exists():
-            raise FileExistsError(path)
         self.path = path
-        self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    @classmethod
+    def create(cls, spark: SparkSession, parent: str, label: str) -> TemporaryFolder:
+        """Make a new folder with a unique name inside `parent`."""
+        path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        SharedPath(spark, path).make_folder()
+        return cls(spark, path)
+
+    @classmethod
+    def checkpoint(cls, rows: DataFrame) -> tuple[DataFrame, TemporaryFolder]:
+        """Checkpoint the rows, and return them with the new folder that holds them."""
+        stored = rows.checkpoint()
+        path = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        return stored, cls(rows.sparkSession, path)
+
     def remove(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)

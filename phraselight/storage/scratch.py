@@ -18,8 +18,11 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from phraselight.storage.filesystem import TemporaryFolder
 
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _run_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
-_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+# The innermost scope's own folder, followed by those of its checkpoints.
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,13 +38,19 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """The folder of the innermost `scratch_scope`, or else the one of this whole run."""
+def run_folder(spark: SparkSession) -> str:
+    """The scratch folder that lasts as long as the application."""
     context = spark.sparkContext
     if context not in _run_folders:
-        path = f"{shared_folder(spark).rstrip('/')}/phraselight-{uuid4().hex}"
-        _run_folders[context] = TemporaryFolder(spark, path).path
-    return _scope_folder.get() or _run_folders[context]
+        parent = shared_folder(spark)
+        _run_folders[context] = TemporaryFolder.create(spark, parent, "phraselight").path
+    return _run_folders[context]
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """The folder of the innermost `scratch_scope`, or else the one of this whole run."""
+    folders = _scope.get()
+    return folders[0].path if folders else run_folder(spark)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -52,21 +61,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give back the scratch space of a block when it ends. Its DataFrames must not outlive it."""
-    folder = TemporaryFolder(spark, scratch_path(spark, "scope"))
-    token = _scope_folder.set(folder.path)
+    folders = [TemporaryFolder.create(spark, scratch_folder(spark), "scope")]
+    token = _scope.set(folders)
     try:
         yield
     finally:
-        _scope_folder.reset(token)
-        folder.remove()
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows now, into a scratch Parquet table, and return that table."""
     spark = rows.sparkSession
     path = f"{folder or scratch_folder(spark)}/table-{uuid4().hex}"
-    # Most terms are rare, so a dictionary of them costs more time than it saves space.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    with _shuffles_released(spark):
+        # Most terms are rare, so a dictionary of them costs more time than it saves space.
+        rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -82,4 +93,18 @@ def materialize_and_aggregate(
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but keeping the partitions and the order of their rows."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored, folder = TemporaryFolder.checkpoint(rows)
+    if folders := _scope.get():
+        folders.append(folder)
+    return stored
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files at its end, not at some later garbage collection."""
+    before = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
+    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
