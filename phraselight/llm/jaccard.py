@@ -178,7 +178,8 @@ def _open_members(sets: DataFrame, components: LookupTable, percent: int) -> Dat
     with the same home are merged. An entry is skipped if its size and its `reach`, as `SetIndex`
     defines it, rule out all the entries that it would have to meet.
     """
-    prefix = f"slice(shingles, 1, size(shingles) - ({percent} * n_shingles + 99) DIV 100 + 1)"
+    least_overlap = f"({percent} * n_shingles + 99) DIV 100"
+    prefix = f"slice(shingles, 1, greatest(size(shingles) - {least_overlap} + 1, 0))"
     prefixes = sets.selectExpr(
         "doc_id", "n_shingles", "weight", "bigint(size(shingles)) AS n_shared", f"{prefix} AS prefix"
     )
