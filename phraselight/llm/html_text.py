@@ -45,8 +45,8 @@ def extract_text(
 
     Pages of any length are rendered whole, and broken markup is mended much as a browser would.
     A null or empty page has the text ''. Hidden are scripts, styles, templates, comments, fallback
-    content, closed dialogs, and what a `hidden` attribute or an inline style hides. Style sheets are
-    not applied.
+    content, closed dialogs, and what a `hidden` attribute or an inline style hides. Style sheets
+    are not applied.
     """
 
     def render_all(sources: pa.Array) -> pa.Array:
@@ -217,7 +217,7 @@ def _indented(lines: list[str], first: str, others: str) -> list[str]:
 
 
 def _integer(element: Element, attribute: str, default: int) -> int:
-    found = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute) or "")
+    found = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute, ""))
     return int(found[1]) if found else default
 
 

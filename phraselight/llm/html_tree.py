@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Container
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 
 def _tags(names: str) -> frozenset[str]:
@@ -53,6 +53,19 @@ _IMPLIED_ENDS = {
 MAX_DEPTH = 128
 """Elements that lie deeper are flattened into their parent, as in browsers. Their text stays."""
 
+# Every alternative also ends at the end of the page, so no text is scanned twice.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)
+      (?P<attributes>(?:[^=>]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+    | <[!?/][^>]*+>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.IGNORECASE)
+    for tag in _tags("iframe noembed noframes noscript script style textarea title xmp")
+}
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -62,7 +75,7 @@ class Element:
     """An element with its children, which are elements and strings."""
 
     tag: str
-    attributes: dict[str, str | None] = field(default_factory=dict)
+    attributes: dict[str, str] = field(default_factory=dict)
     is_block: bool = False
     shows_text: bool = True
     depth: int = 0
@@ -71,24 +84,41 @@ class Element:
 
 def parse(html: str) -> tuple[Element, str | None]:
     """The root of what a browser would show, and the raw text of the page's title."""
-    builder = _TreeBuilder()
     source = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    builder.feed(_OVERLONG_REFERENCE.sub("�", source))
-    builder.close()
+    source = _OVERLONG_REFERENCE.sub("�", source)
+    builder, position = _TreeBuilder(), 0
+    while markup := _MARKUP.search(source, position):
+        builder.text(source[position : markup.start()])
+        position, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["slash"]:
+            builder.end(tag)
+        elif tag:
+            found = _ATTRIBUTE.findall(markup["attributes"])
+            builder.start(tag, {name.lower(): "".join(value) for name, *value in reversed(found)})
+            if tag not in _VOID and _is_self_closing(markup["attributes"]):
+                builder.end(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                start, position = position, _RAW_TEXT_ENDS[tag].search(source, position).start()
+                builder.text(source[start:position])
+    builder.text(source[position:])
     title = builder.title and "".join(c for c in builder.title.children if isinstance(c, str))
     return builder.root, title
 
 
-class _TreeBuilder(HTMLParser):
+def _is_self_closing(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not part of an unquoted value."""
+    return attributes.endswith("/") and attributes[-2:-1] in " \t\n\"'"
+
+
+class _TreeBuilder:
     """An element that is not rendered is opened like any other, but not attached to its parent."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.root = Element("body")
         self.title: Element | None = None
         self._open = [self.root]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _FRAME or (tag in _TABLE_PARTS and not self._find({"table"}, _TABLE_SCOPE)):
             return
         if tag in _ENDS_PARAGRAPH:
@@ -96,17 +126,12 @@ class _TreeBuilder(HTMLParser):
         while tag in _IMPLIED_ENDS and self._close(*_IMPLIED_ENDS[tag]):
             pass
         if tag in CELLS and not self._find({"tr"}, _TABLE_SCOPE):
-            self.handle_starttag("tr", [])
+            self.start("tr", {})
         if tag in _TABLE_PARTS:
             del self._open[self._find({"table", "tr", *ROW_GROUPS}, ()) + 1 :]
-        self._insert(tag, dict(reversed(attrs)))
-
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-        if tag not in _VOID:
-            self.handle_endtag(tag)
+        self._insert(tag, attributes)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag in _FRAME:
             return
         if tag == "table" or tag in _TABLE_PARTS:
@@ -114,19 +139,20 @@ class _TreeBuilder(HTMLParser):
         elif tag in _UNRENDERED:
             self._close({tag}, ())
         elif tag in BLOCKS or tag in ("br", "button", "object", "select"):
-            if not self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPE) and tag in ("br", "p"):
+            was_open = self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPE)
+            if not was_open and tag in ("br", "p"):
                 self._open[-1].children.append(Element(tag, is_block=tag == "p"))
         elif not self._close({tag}, _INLINE_SCOPE) and (depth := self._find({tag}, _SCOPE)):
             # A misnested inline element ends, but the blocks that began inside it go on.
             del self._open[depth]
 
-    def handle_data(self, data: str) -> None:
-        if self._open[-1].shows_text:
-            self._open[-1].children.append(data)
+    def text(self, source: str) -> None:
+        if source and self._open[-1].shows_text:
+            self._open[-1].children.append(unescape(source))
 
-    def _insert(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _insert(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._open[-1]
-        style = dict(_DECLARATION.findall((attributes.get("style") or "").lower()))
+        style = dict(_DECLARATION.findall(attributes.get("style", "").lower()))
         display, visibility = style.get("display"), style.get("visibility")
         element = Element(
             tag,
