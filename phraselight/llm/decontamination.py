@@ -67,10 +67,10 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """One row for each place where a document overlaps a row of `benchmark` (`item_id`, `text`).
 
-    The columns are `doc_id`, `item_id`, the document's tokens from `start` (from 0) to before `end`,
-    and how many of them agree as `n_matched`. Texts of any length are read whole. Null and empty
-    texts overlap nothing. Repeated rows count once, and so do items with the same tokens, under
-    their smallest id.
+    The columns are `doc_id`, `item_id`, the document's tokens from `start` (from 0) to before
+    `end`, and how many of them agree as `n_matched`. Texts of any length are read whole. Null and
+    empty texts overlap nothing. Repeated rows count once, and so do items with the same tokens,
+    under their smallest id.
     """
     overlaps = _overlaps(keyed_texts(documents, id_column, text_column), benchmark, rule)
     return overlaps.select("document.doc_id", "item_id", "start", "end", "n_matched")
@@ -134,7 +134,9 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, rule: OverlapRule | None)
         .where(F.size("tokens") >= rule.shortest_item)
         .select(F.monotonically_increasing_id().alias("item"), "item_id", "tokens")
     )
-    seeds = LookupTable.of(_seeds(items.rows, rule).selectExpr("seed", "item", "place AS item_place"))
+    seeds = LookupTable.of(
+        _seeds(items.rows, rule).selectExpr("seed", "item", "place AS item_place")
+    )
     known = HashFilter.of(seeds.rows.select("seed"), seeds.size_bytes // HASH_ROW_BYTES)
 
     # A hit keeps only the tokens that can share a window with it. Its text goes no further.
@@ -146,7 +148,7 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, rule: OverlapRule | None)
     )
     if not (seeds.is_small and items.is_small):
         hits = materialize(hits)
-    aligned = lookup(hits, seeds, ["seed"], "inner").withColumn("shift", F.expr("place - item_place"))
+    aligned = lookup(hits, seeds, ["seed"], "inner").selectExpr("*", "place - item_place AS shift")
     aligned = lookup(aligned, items.renamed("item", "item_id", "item_tokens"), ["item"], "inner")
     return (
         aligned.select("document", "item", "item_id", "shift", *_agreement(rule))
@@ -176,7 +178,9 @@ def _seeds(tokenized: DataFrame, rule: OverlapRule) -> DataFrame:
     seeds = (
         F.when(
             F.col("place") + len(mask) <= F.size("tokens"),
-            F.xxhash64(F.lit(mask), *(F.get("tokens", F.col("place") + i) for i in _read_places(mask))),
+            F.xxhash64(
+                F.lit(mask), *(F.get("tokens", F.col("place") + i) for i in _read_places(mask))
+            ),
         )
         for mask in rule.masks
     )
@@ -196,5 +200,6 @@ def _agreement(rule: OverlapRule) -> list[Column]:
 def _verified_places(rule: OverlapRule) -> Column:
     """A row for each agreeing `place` that lies in a window with enough of them."""
     is_dense = f"get(agreeing, i + needed - 1) - place < {rule.window}"
-    windows = f"transform(agreeing, (place, i) -> slice(agreeing, i + 1, IF({is_dense}, needed, 0)))"
+    window = f"slice(agreeing, i + 1, IF({is_dense}, needed, 0))"
+    windows = f"transform(agreeing, (place, i) -> {window})"
     return F.expr(f"explode_outer(array_distinct(flatten({windows}))) AS place")

@@ -1,10 +1,10 @@
 """Groups of near-duplicate documents, from an exact Jaccard join of their word shingles.
 
-The join runs in *tiles* of bounded size, each of which one task joins with `set_join`. There are two
-passes, so that a group of n copies costs about n and not n * n:
+The join runs in *tiles* of bounded size, each of which one task joins with `set_join`. There are
+two passes, so that a group of n copies costs about n and not n * n:
 
-1. Every set goes to a tile that is picked by one of its rare shingles. Copies mostly meet there, and
-   their links give provisional components.
+1. Every set goes to a tile that is picked by one of its rare shingles. Copies mostly meet there,
+   and their links give provisional components.
 2. Two similar sets share a shingle of their prefixes, so a missing link can only lie in an inverted
    list that still spans several components. Those lists alone are joined in full.
 
@@ -34,7 +34,7 @@ _LINKS = "a bigint, b bigint, similarity double"
 
 # A set weighs as much as its shingles and so many more, which also bounds the sets of a tile.
 _SET_WEIGHT = 50
-# One set in so many visits a second tile in the first pass. That ties a large group's tiles together.
+# In the first pass one set in so many visits a second tile, to tie a large group's tiles together.
 _SETS_PER_ENVOY = 8
 
 
@@ -64,7 +64,7 @@ class NearDuplicates:
     Attributes:
         groups: for every row, `doc_id`, `n_shingles` and the smallest id that its links reach as
             `component_id`.
-        links: pairs of ids `a` and `b` with their `similarity`; enough of them to connect each group.
+        links: pairs of ids `a` and `b` with their `similarity`, enough to connect each group.
     """
 
     groups: DataFrame
@@ -180,9 +180,7 @@ def _open_members(sets: DataFrame, components: LookupTable, percent: int) -> Dat
     """
     least_overlap = f"({percent} * n_shingles + 99) DIV 100"
     prefix = f"slice(shingles, 1, greatest(size(shingles) - {least_overlap} + 1, 0))"
-    prefixes = sets.selectExpr(
-        "doc_id", "n_shingles", "weight", "bigint(size(shingles)) AS n_shared", f"{prefix} AS prefix"
-    )
+    prefixes = sets.selectExpr("*", "bigint(size(shingles)) AS n_shared", f"{prefix} AS prefix")
     reach = f"(n_shared - position) * {100 + percent} DIV {percent} - n_shingles AS reach"
     entries = (
         _with_component(prefixes, components)

@@ -62,7 +62,7 @@ class NgramHasher:
         return counts
 
     def multiply(self, texts: pa.Array, matrix: np.ndarray) -> np.ndarray:
-        """The sparse matrix of each text's bucket counts, times a dense one with a row per bucket."""
+        """The sparse matrix of the texts' bucket counts times a dense one, a row per bucket."""
         product = np.zeros((len(texts), matrix.shape[1]))
         for rows in text_slices(texts, _SLICE_BYTES):
             characters, starts = self._characters(texts[rows])

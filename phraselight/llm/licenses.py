@@ -45,9 +45,9 @@ def scan_licenses(
     'All rights reserved' counts only if no licence is named beside it.
 
     Other files, null and empty ones too, are `inherited` from the best licence file of the nearest
-    directory that has one; `license_path` names it. An unrecognised one passes on `UNKNOWN`. With no
-    such directory, or a null path, the licence is null. Repeated rows, ids and paths are each judged
-    by their own text.
+    directory that has one; `license_path` names it. An unrecognised one passes on `UNKNOWN`. With
+    no such directory, or a null path, the licence is null. Repeated rows, ids and paths are each
+    judged by their own text.
 
     `templates` has `license` and `text`, and defaults to the library's own.
     """
@@ -67,7 +67,7 @@ def scan_licenses(
 
 
 def _with_own_license(files: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """Replace `text` by what the file itself states. Of two such `own` structs the less is better."""
+    """Replace `text` by the struct `own`: what the file states. The lesser struct is better."""
     is_license_file = F.col("path").rlike(_LICENSE_FILE)
     scanned = materialize(
         files.select(
@@ -90,7 +90,8 @@ def _with_own_license(files: DataFrame, templates: DataFrame, min_similarity: fl
     stated = lookup(passages.drop("text"), by_passage, ["passage"], "inner")
     by_file = LookupTable.of(stated.groupBy("file").agg(F.min("best").alias("best")))
 
-    unknown = F.expr(f"struct(true, 1D, '{UNKNOWN}', 0D)").cast(by_file.rows.schema["best"].dataType)
+    like_best = by_file.rows.schema["best"].dataType
+    unknown = F.expr(f"struct(true, 1D, '{UNKNOWN}', 0D)").cast(like_best)
     own = F.coalesce("best", F.when(is_license_file, unknown)).withField("path", F.col("path"))
     names = F.expr("filter(split(path, '/'), name -> name NOT IN ('', '.'))")
     directory = F.array_join(F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0))), "/")
@@ -146,7 +147,7 @@ def _template_index(templates: DataFrame) -> LookupTable:
 
 
 def _term_frequencies(rows: DataFrame) -> DataFrame:
-    """Replace `text` by its words and pairs of words, each `term` with its damped frequency `tf`."""
+    """Replace `text` by a row for each word or pair of words: `term` and damped frequency `tf`."""
     keys = rows.drop("text").columns
     words = rows.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
     terms = words.select(*keys, F.explode(F.concat("words", pair_phrases("words"))).alias("term"))
@@ -172,4 +173,6 @@ def _directory_licenses(files: DataFrame) -> LookupTable:
         .withColumn("ancestor", F.expr("substring_index(directory, '/', depth)"))
     )
     reached = lookup(ancestors, LookupTable.of(declared), ["ancestor"], "inner")
-    return LookupTable.of(reached.groupBy("directory").agg(F.expr("max_by(declared, depth) AS above")))
+    return LookupTable.of(
+        reached.groupBy("directory").agg(F.expr("max_by(declared, depth) AS above"))
+    )

@@ -130,8 +130,8 @@ def _places(points: DataFrame, options: SearchOptions) -> DataFrame:
             lifted = np.where(is_query[:, None], lift_queries(matrix), lift(matrix, max_norm))
             for curve in range(options.n_curves):
                 keys = pa.array(curves.keys(lifted, curve), pa.binary())
-                numbers = pa.array(np.full(len(keys), curve))
-                yield batch.select(_POINT).append_column("curve", numbers).append_column("key", keys)
+                columns = [batch["id"], batch["is_query"], np.full(len(keys), curve), keys]
+                yield pa.record_batch(columns, names=[*_POINT, "curve", "key"])
 
     keyed = points.select(*_POINT, "vector").mapInArrow(
         with_keys, "id bigint, is_query boolean, curve bigint, key binary"

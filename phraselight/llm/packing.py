@@ -55,7 +55,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: `n_tokens`, its `ids`, and the `doc_ids` and `offsets` of its pieces."""
+    """One row per sequence: `n_tokens`, its `ids`, and its pieces' `doc_ids` and `offsets`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
     return (
@@ -102,7 +102,9 @@ def _ranked_by_length(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
     """
     spark = pieces.sparkSession
     slice_size = histogram.sum() // (task_count(spark) * _SLICES_PER_TASK) + 1
-    sliced = pieces.select(F.struct("*").alias("row"), "length", _slice(histogram // slice_size + 1))
+    sliced = pieces.select(
+        F.struct("*").alias("row"), "length", _slice(histogram // slice_size + 1)
+    )
     before, starts = Counter(), []
     for length, number, size in sorted(sliced.groupBy("length", "slice").count().collect()):
         starts.append((length, number, before[length]))

@@ -44,7 +44,7 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens, and list each piece's place and checksum."""
+    """Pack all documents into sequences of 2048 tokens; list each piece's place and checksum."""
     pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_file())
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 

@@ -113,8 +113,8 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows and columns, with a placeholder for each run of text that `find_secrets` reports.
 
-    A redacted text's new length goes into `length_column`, if one is named. Rows without a span stay
-    as they are, null texts included.
+    A redacted text's new length goes into `length_column`, if one is named. Rows without a span
+    stay as they are, null texts included.
     """
     scanned = _with_spans(documents, kinds, max_distance, id_column, text_column)
     redacted = _redacted(text_of(f"row.{text_column}"), F.col("covered"), placeholder)
@@ -228,7 +228,9 @@ def _linked(
         F.struct("kind", "start", "end", is_weak.alias("is_weak")).alias("other"),
     )
     names = [kind.name for kind in kinds]
-    needs = array_literal(([names.index(name) for name in kind.needs] for kind in kinds), "array<int>")
+    needs = array_literal(
+        ([names.index(name) for name in kind.needs] for kind in kinds), "array<int>"
+    )
     is_near = F.expr(f"greatest(start - other.end, other.start - end) <= {max_distance}")
     completes = is_near & F.array_contains(needs[F.col("kind")], F.col("other.kind"))
     encloses = F.expr("NOT other.is_weak AND other.start <= start AND end <= other.end")

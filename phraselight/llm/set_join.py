@@ -57,7 +57,7 @@ class SetIndex:
         return self._tokens[self._offsets[number] : self._offsets[number + 1]]
 
     def candidates(self, number: int) -> np.ndarray:
-        """The sets, no larger than this one, that pass the size and position filters. May repeat."""
+        """The sets up to this one's size that pass the size and position filters, with repeats."""
         size = self.sizes[number]
         least = -(-self.percent * size // 100)
         prefix = slice(self._offsets[number], self._offsets[number + 1] - least + 1)

@@ -34,8 +34,8 @@ def ordered_sets(texts: DataFrame, n_words: int, percent: int) -> DataFrame:
     """For each row of `doc_id` and `text`: `n_shingles`, and the `shingles` that it shares.
 
     These come rarest first, in one order for all rows. Shingles that no other row has would come
-    before them, and are left out since they are in no intersection. The list is empty for a row that
-    has no id or shares less than `percent` of its shingles.
+    before them, and are left out since they are in no intersection. The list is empty for a row
+    that has no id or shares less than `percent` of its shingles.
     """
     size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     n_buckets = size // _BLOCK_BYTES + 1

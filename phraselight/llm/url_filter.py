@@ -51,7 +51,8 @@ class UrlFilter:
         A URL that is null or has no '://' has an empty host and path, and fits no rule.
         """
         url = text_of(url_column)
-        parts = pages.select(id_column, url_host(url), url_path(url)).toDF("page_id", "host", "path")
+        parts = pages.select(id_column, url_host(url), url_path(url))
+        parts = parts.toDF("page_id", "host", "path")
         judged = parts.withColumn("judgement", self._judgement(F.col("host"), F.col("path")))
         return judged.select(*parts.columns, "judgement.*")
 
