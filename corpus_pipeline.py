@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Every stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns of `documents`, extra ones included. No documents give no rows.
+Every stage takes the session, the documents that the stage before it kept, and the folder of
+tables. All but the last return the columns of `documents`, extra ones included. No documents give
+no rows.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
@@ -50,7 +51,7 @@ def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder. All rows stay, and only changed ones get a new `n_chars`."""
+    """Replace secrets by a placeholder. All rows stay; only changed ones get a new `n_chars`."""
     return redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
