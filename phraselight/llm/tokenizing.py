@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from phraselight.llm.batches import per_worker, split_words, text_slices
+from phraselight.llm.batches import Words, per_worker, split_words, text_slices
 from phraselight.llm.documents import id_and_text
 from phraselight.operators.partitioning import spread
 
@@ -19,10 +20,13 @@ TOKEN = np.dtype("<u4")
 """How an id is stored: `numpy.frombuffer(ids, TOKEN)` reads an `ids` value."""
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+_ID_LIST = pa.list_(pa.uint32())
 _SLICE_BYTES = 4 << 20
 _CACHE_BYTES = 64 << 20
-_WORDS_PER_CALL = 1000
-_PROBE = " It's  a\ttest,\n\nüber 12 34 (Wörter) . .\r\n\x0b\x0cend "
+_PROBE = " It's  A\ttest,\n\nüber 12 34 (Wörter) . . Größe. WHY? so! a: b;\r\n\x0b\x0cend "
+_LATIN_LETTERS = "".join(char for char in map(chr, range(0x250)) if char.lower().isalpha())
+_LATIN_WORD = re.compile(f"[{_LATIN_LETTERS}]+")
+_CLOSING_MARKS = ".,:;!?"
 
 
 def token_pieces(
@@ -59,28 +63,43 @@ class Encoder:
     """Encodes texts without special tokens, padding or truncation.
 
     If the tokenizer splits at white space and drops it, a word has the same ids wherever it stands.
-    Each distinct word is then encoded once and remembered, which is several times quicker.
+    Each distinct word is then encoded once and remembered, which is several times quicker. If it
+    also ignores case and sets punctuation apart, 'Word,' is looked up as 'word' and ',', and a run
+    of letters goes straight to the tokenizer's model. A probe text shows which of these hold.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_padding()
         tokenizer.no_truncation()
         self._tokenizer = tokenizer
-        self._by_word = self._whole(_PROBE) == b"".join(map(self._whole, _PROBE.split()))
+        self._model = tokenizer.model
+        self._spellings = {ord(letter): _spelling(tokenizer, letter) for letter in _LATIN_LETTERS}
         self._forget()
 
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, _LATIN_LETTERS, *added])
+        words, expected = probe.split(), self._ids(probe)
+        parts = " ".join(_simplified(pa.array(words)).to_pylist()).split()
+        self._by_word = expected == [n for word in words for n in self._ids(word)]
+        self._by_part = expected == [n for part in parts for n in self._part_ids(part)]
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text."""
         if not self._by_word:
-            return [self._whole(text) for text in texts.to_pylist()]
+            return [np.array(self._ids(text), TOKEN).tobytes() for text in texts.to_pylist()]
         words = split_words(texts)
-        in_order = self._word_ids(words.distinct).take(words.codes)
-        ids = in_order.values.to_numpy().astype(TOKEN, copy=False)
-        ends = in_order.offsets.to_numpy()[words.offsets].tolist()
-        return [ids[start:stop].tobytes() for start, stop in pairwise(ends)]
+        parts = split_words(_simplified(words.distinct) if self._by_part else words.distinct)
+        encoded = _concatenated(words, _concatenated(parts, self._word_ids(parts.distinct)))
+        ids = encoded.values.to_numpy().astype(TOKEN, copy=False)
+        return [ids[start:stop].tobytes() for start, stop in pairwise(encoded.offsets.to_pylist())]
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
+    def _part_ids(self, part: str) -> list[int]:
+        if _LATIN_WORD.fullmatch(part):
+            return [token.id for token in self._model.tokenize(part.translate(self._spellings))]
+        return self._ids(part)
 
     def _word_ids(self, words: pa.Array) -> pa.ListArray:
         if self._known.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
@@ -93,22 +112,36 @@ class Encoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
 
-        calls = range(0, len(new), _WORDS_PER_CALL)
-        new_ids = [self._encode_words(new.slice(start, _WORDS_PER_CALL)) for start in calls]
+        new_ids = map(self._part_ids if self._by_part else self._ids, new.to_pylist())
         self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        self._known_ids = pa.concat_arrays([self._known_ids, pa.array(new_ids, _ID_LIST)])
         return self._known_ids.take(places)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoding = self._tokenizer.encode(
-            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
-        )
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))
-
     def _forget(self) -> None:
         self._known = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._known_ids = pa.array([], _ID_LIST)
+
+
+def _spelling(tokenizer: Tokenizer, letter: str) -> str:
+    """What a letter has become by the time it reaches the tokenizer's model."""
+    normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+    if tokenizer.pre_tokenizer is None:
+        return normal
+    return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Write 'Word,' as 'word ,'. Only words of Latin letters and at most one mark change."""
+    rest = pc.utf8_ltrim(words, _LATIN_LETTERS)
+    stems = pc.ascii_lower(pc.ascii_rtrim(words, _CLOSING_MARKS))
+    apart = pc.binary_join_element_wise(stems, rest, pa.scalar(" ", words.type))
+    return pc.if_else(pc.is_in(rest, pa.array(["", *_CLOSING_MARKS])), apart, words)
+
+
+def _concatenated(words: Words, ids: pa.ListArray) -> pa.ListArray:
+    """The ids of each text, from the `ids` of its distinct words."""
+    in_order = ids.take(words.codes)
+    return pa.ListArray.from_arrays(in_order.offsets.take(words.offsets), in_order.values)
 
 
 def _pieces(doc_ids: pa.Array, encoded: list[bytes], capacity: int) -> pa.RecordBatch:
