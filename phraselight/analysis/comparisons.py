@@ -11,7 +11,7 @@ from phraselight.functions.literals import array_literal
 from phraselight.functions.measures import best_first, significant, weighted_score
 from phraselight.functions.stop_list import StopList
 from phraselight.operators.counts import word_counts
-from phraselight.operators.document_scores import score_documents
+from phraselight.operators.document_scores import score_against_each
 from phraselight.operators.joins import LookupTable, lookup
 from phraselight.operators.model import LanguageModel
 from phraselight.operators.ordering import with_group_rank
@@ -39,9 +39,8 @@ def rank_shift(documents: DataFrame, folders: LanguageModel, general: str, topic
 
     `shift` is the number of places a document rises when the topic replaces the general model.
     """
-    both = F.array_distinct(F.array(F.lit(general), F.lit(topic)))
-    texts = documents.select("id", F.explode(both).alias("folder"), "text")
-    scores = score_documents(texts, folders).select("id", "folder", "score")
+    scores = score_against_each(documents.select("id", "text"), folders, [general, topic])
+    scores = scores.select("id", "folder", "score")
     ranked = with_group_rank(scores, ["folder"], best_first("score", "id"))
 
     def against(folder: str, column: str) -> Column:

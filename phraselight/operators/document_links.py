@@ -8,12 +8,14 @@ comes with its `fg_count` in the document, its `bg_count`, and whether it is a `
 Every document has at least one row.
 
 The raw texts are shuffled once, by document. While the background can be broadcast, everything
-after that happens inside the partitions.
+after that happens inside the partitions. A larger one is joined by a salted shuffle, whose hot keys
+come from a small sample of the texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from phraselight.functions.text import BREAK, glue_lines, normalize
 from phraselight.operators import matching, ngrams, smoothing
 from phraselight.operators.model import LanguageModel
 from phraselight.operators.ngrams import PAIR, is_phrase, key_columns
-from phraselight.operators.partitioning import by_document
+from phraselight.operators.partitioning import by_document, spread
 from phraselight.options import DEFAULT_OPTIONS, Match, ScoringOptions
 
 
@@ -40,9 +42,25 @@ def counted_links(
     its lines glued. `with_openers` adds a link (BREAK, word) for each word that follows no word.
     """
     keys = key_columns(documents)
-    documents = _with_match_text(by_document(documents, keys), options, as_files)
-    occurrences = _occurrences(documents, background, as_files, with_openers)
-    return _counted(occurrences, keys, background, options)
+    documents, sample = _prepared(documents, background, options, as_files)
+    links = _merged(_occurrences(documents, sample, background, as_files, with_openers), keys)
+    sampled = _sampled_links(sample, background, as_files, with_openers)
+    return _counted(links, sampled, keys, background, options)
+
+
+def links_against_each(
+    documents: DataFrame,
+    backgrounds: LanguageModel,
+    names: Sequence[str],
+    options: ScoringOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """`counted_links` against each named model of a family with one key, from one count."""
+    keys, (key,), pooled = key_columns(documents), backgrounds.keys, backgrounds.pooled()
+    each = F.explode(F.array(*map(F.lit, dict.fromkeys(names))))
+    documents, sample = _prepared(documents, pooled, options)
+    links = _merged(_occurrences(documents, sample, pooled), keys).withColumn(key, each)
+    sampled = sample and _sampled_links(sample, pooled).withColumn(key, each)
+    return _counted(links, sampled, keys, backgrounds, options)
 
 
 def links_under_every_match(
@@ -50,9 +68,9 @@ def links_under_every_match(
 ) -> DataFrame:
     """`counted_links` under each `Match`, named in `match_mode`, from one count of the texts."""
     keys, stop_list = key_columns(documents), background.stop_list
-    documents = by_document(documents, keys)
-    raw = _occurrences(documents.withColumn("match_text", F.col("text")), background)
-    normalized = documents.withColumn("text", normalize("text"))
+    documents, sample = _prepared(documents, background, replace(options, match=Match.RAW))
+    raw = _occurrences(documents, sample, background)
+    normalized = documents.select(*keys, normalize("text").alias("text"))
     found = matching.candidate_pairs(normalized, background.phrases, stop_list)
     found = found.selectExpr("*", "false AS matched", "0 AS fg_count", "true AS in_normalized")
     occurrences = raw.withColumn("in_normalized", F.lit(False)).unionByName(found)
@@ -65,7 +83,8 @@ def links_under_every_match(
         Match.TOKENS.value: is_own,
     }
     each = F.stack(F.lit(3), *(part for mode, v in verdicts.items() for part in (F.lit(mode), v)))
-    return _counted(occurrences, keys, background, options).select(
+    links, sampled = _merged(occurrences, keys), _sampled_links(sample, background)
+    return _counted(links, sampled, keys, background, options).select(
         *keys, *PAIR, "fg_count", "bg_count", each.alias("match_mode", "matched")
     )
 
@@ -99,6 +118,18 @@ def matched_pairs(
     return counted_links(documents, background, options).where("matched").drop("matched")
 
 
+def _prepared(
+    documents: DataFrame, background: LanguageModel, options: ScoringOptions, as_files: bool = False
+) -> tuple[DataFrame, DataFrame | None]:
+    """The documents ready to be counted, and a sample of them if the background is shuffled."""
+    phrases = background.phrases
+    sample = None if phrases.table.is_small else matching.text_sample(documents)
+    # Where even the gaps must be shuffled, partitioning the texts first would save nothing.
+    stays_put = phrases.word_filter.is_exact
+    placed = by_document(documents, key_columns(documents)) if stays_put else spread(documents)
+    return tuple(rows and _with_match_text(rows, options, as_files) for rows in (placed, sample))
+
+
 def _with_match_text(documents: DataFrame, options: ScoringOptions, as_files: bool) -> DataFrame:
     """Add the `match_text` that phrases are searched in, unless tokens alone decide."""
     match = options.match or (Match.NORMALIZED if as_files else Match.RAW)
@@ -111,7 +142,8 @@ def _with_match_text(documents: DataFrame, options: ScoringOptions, as_files: bo
 def _with_shelves(documents: DataFrame) -> DataFrame:
     """Make the `match_text`, if there is one, ready to be searched."""
     if "match_text" in documents.columns:
-        return matching.with_shelves(documents, "match_text")
+        sources = [name for name in ("text", "bg_text") if name in documents.columns]
+        return matching.with_shelves(documents, "match_text", sources)
     return documents
 
 
@@ -136,6 +168,7 @@ def _links(
 
 def _occurrences(
     documents: DataFrame,
+    sample: DataFrame | None,
     background: LanguageModel,
     by_line: bool = False,
     with_openers: bool = False,
@@ -146,21 +179,50 @@ def _occurrences(
     own = own.withColumn("fg_count", F.lit(1))
     if "match_text" not in documents.columns:
         return own
-    texts = documents.drop("text").withColumnRenamed("match_text", "text")
-    found = matching.candidate_pairs(texts, background.phrases, stop_list)
+    texts, sample = _match_texts(documents), sample and _match_texts(sample)
+    found = matching.candidate_pairs(texts, background.phrases, stop_list, sample)
     # Both branches read one shuffle only if their plans below it are identical. Spark keeps the
     # aliases that name a union's columns in its first branch alone, so new ones are put on top.
     own = own.toDF(*own.columns)
     return own.unionByName(found.selectExpr("*", "true AS matched", "0 AS fg_count"))
 
 
-def _counted(
-    occurrences: DataFrame, keys: Sequence[str], background: LanguageModel, options: ScoringOptions
-) -> DataFrame:
-    """Merge each document's occurrences, add `bg_count`, and drop pairs that neither side has."""
+def _match_texts(documents: DataFrame) -> DataFrame:
+    return documents.drop("text").withColumnRenamed("match_text", "text")
+
+
+def _sampled_links(
+    sample: DataFrame | None,
+    background: LanguageModel,
+    by_line: bool = False,
+    with_openers: bool = False,
+) -> DataFrame | None:
+    """About the links and candidates that the sampled documents will have."""
+    if sample is None:
+        return None
+    stop_list = background.stop_list
+    links = _links(sample.drop("match_text"), stop_list, by_line, with_openers).drop("matched")
+    if "match_text" in sample.columns:
+        found = matching.likely_pairs(_match_texts(sample), background.phrases, stop_list)
+        links = links.unionByName(found)
+    return links.distinct()
+
+
+def _merged(occurrences: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for all of a document's occurrences of a link."""
     flags = (name for name in occurrences.columns if name not in (*keys, *PAIR, "fg_count"))
-    links = occurrences.groupBy(*keys, *PAIR).agg(
+    return occurrences.groupBy(*keys, *PAIR).agg(
         F.sum("fg_count").alias("fg_count"), *(F.max(name).alias(name) for name in flags)
     )
-    links = smoothing.with_background_counts(links, background, options)
+
+
+def _counted(
+    links: DataFrame,
+    sampled: DataFrame | None,
+    keys: Sequence[str],
+    background: LanguageModel,
+    options: ScoringOptions,
+) -> DataFrame:
+    """Add `bg_count`, and drop pairs that neither side has."""
+    links = smoothing.with_background_counts(links, background, options, sampled)
     return by_document(links.where("fg_count > 0 OR bg_count > 0"), keys)

@@ -18,6 +18,7 @@ from phraselight.functions.text import BREAK
 from phraselight.operators import smoothing
 from phraselight.operators.document_links import (
     counted_links,
+    links_against_each,
     links_under_every_match,
     links_with_own_backgrounds,
 )
@@ -63,6 +64,17 @@ def score_under_every_match(
     return _scores(links, [*key_columns(documents), "match_mode"], background, options)
 
 
+def score_against_each(
+    documents: DataFrame,
+    backgrounds: LanguageModel,
+    names: Sequence[str],
+    options: ScoringOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """`score_documents` against each named model of a family with one key, from one count."""
+    links = links_against_each(documents, backgrounds, names, options)
+    return _scores(links, [*key_columns(documents), *backgrounds.keys], backgrounds, options)
+
+
 def score_against_own_backgrounds(
     documents: DataFrame, stop_list: StopList, options: ScoringOptions = DEFAULT_OPTIONS
 ) -> DataFrame:

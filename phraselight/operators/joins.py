@@ -147,9 +147,7 @@ class Probe:
     @cached_property
     def _key_weights(self) -> tuple[DataFrame, float]:
         """The estimated number of rows of each sampled key, and of all keys."""
-        sample = self._sample
-        if sample is None:
-            sample = weighted_sample(self._numbered.select(self._on), _SAMPLED_ROWS_PER_TASK)
+        sample = self._sample or row_sample(self._numbered.select(self._on))
         weights = sample.groupBy(self._on).agg(F.sum(SAMPLE_WEIGHT).alias("_weight"))
         stored, (total,) = materialize_and_aggregate(weights, [F.sum("_weight").alias("total")])
         return stored, total or 0
@@ -163,6 +161,11 @@ class Probe:
         return materialize(self._rows.withColumn("_row", F.monotonically_increasing_id()))
 
 
+def row_sample(rows: DataFrame) -> DataFrame:
+    """A `sample` for a chain of lookups, so that none has to run those before it twice."""
+    return weighted_sample(rows, _SAMPLED_ROWS_PER_TASK)
+
+
 def _identifies(kind: DataType) -> bool:
     """Whether such values come out the same in a repeated task. Float sums and lists may not."""
     if isinstance(kind, StructType):

@@ -10,17 +10,20 @@ of some gap ends with w1 and its right side begins with w2. That gives two ways
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phraselight.functions.stop_list import StopList, StopMatch
-from phraselight.functions.text import or_empty
+from phraselight.functions.text import or_empty, tokens
 from phraselight.operators import ngrams
 from phraselight.operators.joins import LookupTable, lookup
 from phraselight.operators.model import Counts
 from phraselight.operators.ngrams import PAIR
+from phraselight.operators.partitioning import SAMPLE_WEIGHT, weighted_sample
+from phraselight.storage.scratch import materialize
 
 # Characters that no word contains, apart from the space itself.
 _NOT_IN_WORDS = r"[\p{P}A-Z\t-\r]"
@@ -28,33 +31,60 @@ _EVERY_GAP = r"(?<![^ ])(?=([^ ]++ [^ ]++))"
 
 # Up to about this size, searching a whole text is quicker than filing its gaps first.
 _SHORT_TEXT_BYTES = 3000
-_GAPS_PER_SHELF = 4
+_ITEMS_PER_SHELF = 8
 _NARROW_SEAM, _WIDE_SEAM = 1, 3
+# A seam with so many gaps is crowded. A gap is replaced by its phrases only if they are so few.
+_CROWD, _FEW_PHRASES = 200, 64
 
+_SAMPLED_TEXTS_PER_TASK = 20
 
-def with_shelves(rows: DataFrame, text: str) -> DataFrame:
-    """Replace the column `text` by `shelves`, the strings in which `on_shelves` searches.
+
+def with_shelves(rows: DataFrame, text: str, sources: Sequence[str]) -> DataFrame:
+    """Replace the column `text` by `shelves`, in which `on_shelves` finds the pairs of `sources`.
 
     A short text is its own single shelf. Searching a long one for each of its pairs would take
     quadratic time, so its gaps are filed on shelves by the hash of their *seam*, the characters
     next to the space. A phrase can only lie in a gap with its own seam. Each gap is filed twice:
     under a wide seam, and under a narrow one for phrases with a very short word.
+
+    Words that begin and end alike crowd one seam. In such a text, gaps are replaced by the phrases
+    that the row's own words form in them, and these are filed by their whole hash.
     """
     whole = or_empty(text)
     all_gaps = F.array_distinct(F.regexp_extract_all(_blanked(whole), F.lit(_EVERY_GAP)))
-    rows = rows.withColumn("_gaps", F.when(F.octet_length(whole) > _SHORT_TEXT_BYTES, all_gaps))
-
-    # An entry has a shelf in its upper half and a gap's number in its lower half, so one sort of
-    # integers files them all. Number 0 stands for the tab that opens the shelf.
-    n_shelves = f"(size(_gaps) DIV {_GAPS_PER_SHELF} + 2)"
-    narrow, wide = (_shelf("gap", width, n_shelves) for width in (_NARROW_SEAM, _WIDE_SEAM))
-    entries = f"""sort_array(concat(
-        transform(sequence(1L, {n_shelves} - 1), shelf -> shiftleft(shelf, 32)),
-        transform(_gaps, (gap, i) -> shiftleft({narrow}, 32) + i + 1),
-        transform(_gaps, (gap, i) -> shiftleft({wide}, 32) + i + 1)))"""
-    filed = rf"transform({entries}, e -> coalesce(get(_gaps, int(e & {2**32 - 1}) - 1), '\t'))"
-    shelves = rf"IF(_gaps IS NULL, array(`{text}`), split(array_join({filed}, '\n'), '\t'))"
-    others = (name for name in rows.columns if name not in (text, "_gaps"))
+    repeats = f"zip_with(_sorted, slice(_sorted, {_CROWD}, size(_sorted)), (a, b) -> a = b)"
+    own_words = F.array_distinct(tokens(F.concat_ws(" ", *sources)))
+
+    def affixes(side: str, half: int) -> str:
+        cut = f"n -> {side}(substring_index(gap, ' ', {half}), n)"
+        tried = f"transform(slice(_lengths, 1, length(gap)), {cut})"
+        return f"filter(array_distinct({tried}), x -> {_holds('_known', 'hash(x)', 'x')})"
+
+    split = f"gap -> struct(gap AS gap, {affixes('right', 1)} AS w1, {affixes('left', -1)} AS w2)"
+    has_few = f"size(gap.w1) * size(gap.w2) <= {_FEW_PHRASES}"
+    phrases = "gap -> flatten(transform(gap.w1, a -> transform(gap.w2, b -> concat(a, ' ', b))))"
+    steps = (
+        {"_gaps": F.when(F.octet_length(whole) > _SHORT_TEXT_BYTES, all_gaps)},
+        {"_seams": F.expr(_seam_hashes("_gaps"))},
+        {"_sorted": F.when(F.size("_gaps") >= _CROWD, F.sort_array("_seams"))},
+        {"_words": F.when(F.array_contains(F.expr(repeats), True), own_words)},
+        {
+            "_known": F.expr(_filed("_words", "transform(_words, x -> hash(x))")),
+            "_lengths": F.expr("sort_array(array_distinct(transform(_words, x -> length(x))))"),
+        },
+        {"_split": F.expr(f"transform(IF(_words IS NULL, NULL, _gaps), {split})")},
+        {
+            "_found": F.expr(f"flatten(transform(filter(_split, gap -> {has_few}), {phrases}))"),
+            "_rest": F.expr(f"filter(_split, gap -> NOT {has_few}).gap"),
+        },
+        {"_found": F.array_distinct("_found")},
+        {"_items": F.expr("coalesce(concat(_rest, _rest, _found), concat(_gaps, _gaps))")},
+    )
+    others = [name for name in rows.columns if name != text]
+    for columns in steps:
+        rows = rows.withColumns(columns)
+    hashes = f"coalesce(concat({_seam_hashes('_rest')}, transform(_found, x -> hash(x))), _seams)"
+    shelves = f"IF(_items IS NULL, array(`{text}`), {_filed('_items', hashes)})"
     return rows.select(*others, F.expr(f"{shelves} AS shelves"))
 
 
@@ -62,26 +92,42 @@ def on_shelves() -> Column:
     """Whether 'w1 w2' is a substring of the text that `shelves` was made from."""
     wanted = "concat(w1, ' ', w2)"
     width = f"IF(least(length(w1), length(w2)) < {_WIDE_SEAM}, {_NARROW_SEAM}, {_WIDE_SEAM})"
-    shelf = f"IF(size(shelves) = 1, 0, {_shelf(wanted, width, 'size(shelves)')})"
-    return F.expr(f"coalesce(contains(shelves[{shelf}], {wanted}), false)")
+    in_gap = _holds("shelves", _seam_hash(wanted, width), wanted)
+    as_phrase = _holds("shelves", f"hash({wanted})", wanted)
+    found = f"IF(size(shelves) = 1, contains(shelves[0], {wanted}), {in_gap} OR {as_phrase})"
+    return F.expr(f"coalesce({found}, false)")
+
+
+def text_sample(texts: DataFrame) -> DataFrame:
+    """A few of the texts, from which the hot keys of shuffled lookups are estimated."""
+    return materialize(weighted_sample(texts, _SAMPLED_TEXTS_PER_TASK))
 
 
-def candidate_pairs(texts: DataFrame, known: Counts, stop_list: StopList) -> DataFrame:
+def candidate_pairs(
+    texts: DataFrame, known: Counts, stop_list: StopList, sample: DataFrame | None = None
+) -> DataFrame:
     """Replace `text` by rows of pairs (`w1`, `w2`) that are substrings of it.
 
     Every `known` pair in the text is among them, perhaps repeatedly. So are some other pairs,
-    which the caller's join with the counts sorts out.
+    which the caller's join with the counts sorts out. Pass the `text_sample` if there is one.
     """
-    keys = ngrams.key_columns(texts)
-    gaps = _gaps(texts, stop_list)
-    if known.word_hashes.is_small:
-        return _known_affixes(gaps, known).select(*keys, *PAIR)
+    if known.word_filter.is_exact:
+        return likely_pairs(texts, known, stop_list)
 
-    # Affixes have to be shuffled, so they are cut from each distinct gap only once.
+    # Most short affixes are words of so large a vocabulary, so each distinct gap is cut only once.
     gap = [*known.keys, "left", "right"]
+    gaps, sampled = (_gaps(rows, stop_list) for rows in (texts, sample or text_sample(texts)))
     affixes = _known_affixes(gaps.select(*gap).distinct(), known)
-    found = lookup(affixes, known.table, [*known.keys, *PAIR], "semi")
-    return lookup(gaps, LookupTable.of(found), gap, "inner").select(*keys, *PAIR)
+    sampled_once = sampled.groupBy(gap).agg(F.max(SAMPLE_WEIGHT).alias(SAMPLE_WEIGHT))
+    pair = [*known.keys, *PAIR]
+    found = lookup(affixes, known.table, pair, "semi", _known_affixes(sampled_once, known))
+    matched = lookup(gaps, LookupTable.of(found), gap, "inner", sampled)
+    return matched.select(*ngrams.key_columns(texts), *PAIR)
+
+
+def likely_pairs(texts: DataFrame, known: Counts, stop_list: StopList) -> DataFrame:
+    """`candidate_pairs` by the filter of known words alone, which takes no shuffle."""
+    return _known_affixes(_gaps(texts, stop_list), known).select(*ngrams.key_columns(texts), *PAIR)
 
 
 def _blanked(text: Column) -> Column:
@@ -89,9 +135,29 @@ def _blanked(text: Column) -> Column:
     return F.regexp_replace(text, _NOT_IN_WORDS, "  ")
 
 
-def _shelf(gap: str, width: int | str, n_shelves: str) -> str:
-    seam = f"substring({gap}, instr({gap}, ' ') - {width}, 2 * {width} + 1)"
-    return f"pmod(hash({seam}), {n_shelves})"
+def _filed(items: str, hashes: str) -> str:
+    """SQL for shelves that hold the strings of the column `items`, each where its hash says."""
+    # An entry has a shelf in its upper half and an item's number in its lower half, so one sort of
+    # integers files them all. Number 0 stands for the tab that opens the shelf.
+    n_shelves = f"(size({items}) DIV {_ITEMS_PER_SHELF} + 2)"
+    entries = f"""sort_array(concat(
+        transform(sequence(1L, {n_shelves} - 1), shelf -> shiftleft(shelf, 32)),
+        transform({hashes}, (code, i) -> shiftleft(pmod(code, {n_shelves}), 32) + i + 1)))"""
+    filed = rf"transform({entries}, e -> coalesce(get({items}, int(e & {2**32 - 1}) - 1), '\t'))"
+    return rf"split(array_join({filed}, '\n'), '\t')"
+
+
+def _holds(shelves: str, code: str, wanted: str) -> str:
+    return f"contains({shelves}[pmod({code}, size({shelves}))], {wanted})"
+
+
+def _seam_hashes(gaps: str) -> str:
+    narrow, wide = (_seam_hash("gap", width) for width in (_NARROW_SEAM, _WIDE_SEAM))
+    return f"concat(transform({gaps}, gap -> {narrow}), transform({gaps}, gap -> {wide}))"
+
+
+def _seam_hash(gap: str, width: int | str) -> str:
+    return f"hash(substring({gap}, instr({gap}, ' ') - {width}, 2 * {width} + 1))"
 
 
 def _gaps(texts: DataFrame, stop_list: StopList) -> DataFrame:
@@ -118,8 +184,7 @@ def _known_affixes(gaps: DataFrame, known: Counts) -> DataFrame:
             gaps.selectExpr("*", f"explode(slice({lengths}, 1, length({side}))) AS _length")
             .where(f"_length <= length({side})")
             .selectExpr("*", f"substring({side}, {start}, _length) AS _affix")
-            .withColumn("word_hash", F.xxhash64("_affix"))
         )
-        words = lookup(affixes, known.word_hashes, ["word_hash"], "semi")
+        words = known.word_filter.keep(affixes, F.xxhash64("_affix"))
         gaps = words.select(*gaps.columns, F.expr(f"string(_affix) AS {word}"))
     return gaps

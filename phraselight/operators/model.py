@@ -17,9 +17,11 @@ from phraselight.functions.stop_list import StopList
 from phraselight.functions.text import BREAK
 from phraselight.operators import ngrams
 from phraselight.operators.counts import link_counts
-from phraselight.operators.joins import HASH_ROW_BYTES, LookupTable, lookup, row_bytes
+from phraselight.operators.hash_filter import HashFilter
+from phraselight.operators.joins import LookupTable, lookup, row_bytes
 from phraselight.operators.partitioning import spread
-from phraselight.storage.scratch import materialize, materialize_and_aggregate, scratch_folder
+from phraselight.options import DEFAULT_OPTIONS, ScoringOptions, Vocabulary
+from phraselight.storage.scratch import materialize_and_aggregate, scratch_folder
 
 
 class Counts:
@@ -61,10 +63,19 @@ class Counts:
         """Only the terms that occur more than once, which are a small part of all terms."""
         return Counts(self.rows.where(F.col("n") > 1), self.keys, self.terms, is_stored=True)
 
-    def attach(self, rows: DataFrame, name: str, terms: Sequence[str] | None = None) -> DataFrame:
-        """Add each row's count as `name`, 0 if absent. `terms` names the rows' term columns."""
+    def attach(
+        self,
+        rows: DataFrame,
+        name: str,
+        terms: Sequence[str] | None = None,
+        sample: DataFrame | None = None,
+    ) -> DataFrame:
+        """Add each row's count as `name`, 0 if absent.
+
+        `terms` names the rows' term columns, and `sample` goes to `lookup`.
+        """
         on = [*self.keys, *(terms or self.terms)]
-        return lookup(rows, self.table.renamed(*on, name), on).fillna(0, [name])
+        return lookup(rows, self.table.renamed(*on, name), on, sample=sample).fillna(0, [name])
 
     def attach_totals(self, rows: DataFrame, distinct: str, total: str) -> DataFrame:
         """Add the number of distinct terms and of their occurrences under the two names."""
@@ -79,19 +90,19 @@ class Counts:
         """The words' distinct lengths in bytes. They are few: n of them take n * n / 2 bytes."""
         return sorted(set(self._summary.word_lengths))
 
+    @property
+    def digest(self) -> int:
+        """A number that changes with any term or count."""
+        return self._summary.digest
+
     @cached_property
-    def word_hashes(self) -> LookupTable:
-        """A compact filter for the words in the terms: their distinct `xxhash64` as `word_hash`.
+    def word_filter(self) -> HashFilter:
+        """A filter for the `xxhash64` of the words in the terms.
 
         All keys share it, so it grows with the vocabulary and not with the number of models.
         """
-        each = F.explode(F.array(*map(F.xxhash64, self.terms)))
-        hashes = self.rows.select(each.alias("word_hash")).distinct()
-        at_most = LookupTable(hashes, self._summary.n_terms * len(self.terms) * HASH_ROW_BYTES)
-        if at_most.is_small:
-            return at_most
-        stored = materialize(hashes, self._folder)
-        return LookupTable(stored, stored.count() * HASH_ROW_BYTES)
+        hashes = self.rows.select(F.explode(F.array(*map(F.xxhash64, self.terms))))
+        return HashFilter.of(hashes, self._summary.n_terms * len(self.terms), self._folder)
 
     @cached_property
     def _written(self) -> tuple[DataFrame, Row]:
@@ -120,12 +131,14 @@ def _summary_aggregates(counts: DataFrame, terms: Sequence[str]) -> list[Column]
     def if_whole(value: str) -> str:
         return f"IF({terms[-1]} != '{BREAK}', {value}, NULL)"
 
+    row_hash = f"xxhash64({', '.join(f'`{name}`' for name in counts.columns)})"
     lengths = (f"collect_set({if_whole(f'octet_length({term})')})" for term in terms)
     return [
         F.expr(f"count({if_whole('n')}) AS n_terms"),
         F.expr(f"coalesce(sum({if_whole('n')}), 0) AS n_occurrences"),
         F.expr(f"coalesce(sum({if_whole(row_bytes(counts))}), 0) AS size_bytes"),
         F.expr(f"concat({', '.join(lengths)}) AS word_lengths"),
+        F.expr(f"coalesce(bit_xor({if_whole(row_hash)}), 0) AS digest"),
     ]
 
 
@@ -167,6 +180,15 @@ class LanguageModel:
     def keys(self) -> list[str]:
         return self.phrases.keys
 
+    def settings(self, options: ScoringOptions = DEFAULT_OPTIONS) -> dict[str, object]:
+        """All that decides a score against this model, for `pin_settings`."""
+        uses_words = options.vocabulary is Vocabulary.WORDS
+        return {
+            "stop_list": self.stop_list.to_json(),
+            "background": [self.phrases.digest, uses_words and self.words.digest],
+            "options": options.to_json(),
+        }
+
     def pooled(self, keys: Sequence[str] = ()) -> LanguageModel:
         """The model summed over all keys but the given ones, without reading the texts again."""
         return LanguageModel(self.words.pooled(keys), self.phrases.pooled(keys), self.stop_list)

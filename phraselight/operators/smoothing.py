@@ -27,10 +27,13 @@ TOTALS = ("pair_vocabulary", "fg_pairs", "bg_pairs", "word_vocabulary", "fg_word
 
 
 def with_background_counts(
-    phrases: DataFrame, background: LanguageModel, options: ScoringOptions
+    phrases: DataFrame,
+    background: LanguageModel,
+    options: ScoringOptions,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `bg_count` to phrases that have an `fg_count`."""
-    phrases = background.phrases.attach(phrases, "bg_count")
+    """Add `bg_count` to phrases that have an `fg_count`. `sample` goes to `lookup`."""
+    phrases = background.phrases.attach(phrases, "bg_count", sample=sample)
     if options.leave_out:
         phrases = phrases.withColumn("bg_count", F.expr("greatest(bg_count - fg_count, 0)"))
     return phrases

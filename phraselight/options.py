@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from enum import Enum
 
 
@@ -49,5 +50,16 @@ class ScoringOptions:
     match: Match | None = None
     leave_out: bool = False
 
+    def to_json(self) -> str:
+        """The options as text, to store beside whatever was scored with them."""
+        weights = {name: float(getattr(self, name)) for name in ("phrase_weight", "info_weight")}
+        return json.dumps(asdict(self) | weights, default=lambda choice: choice.value)
+
+    @classmethod
+    def from_json(cls, text: str) -> ScoringOptions:
+        stored = json.loads(text)
+        match = stored["match"] and Match(stored["match"])
+        return cls(**stored | {"vocabulary": Vocabulary(stored["vocabulary"]), "match": match})
+
 
 DEFAULT_OPTIONS = ScoringOptions()

@@ -12,6 +12,7 @@ from phraselight.operators.document_scores import (
     score_documents,
     score_under_every_match,
 )
+from phraselight.operators.matching import with_shelves
 from phraselight.plans.inputs import Inputs
 from tests import brute_force
 from tests.brute_force import document_score, matches, random_text
@@ -146,6 +147,24 @@ def test_a_huge_text_and_huge_tokens_are_matched_whole(spark):
     assert row.n_phrases == 120_001 + 2
 
 
+def test_words_that_begin_and_end_alike_are_matched_in_linear_time(spark):
+    text = " ".join(f"art{number}neu" for number in range(200_000))
+    rows = documents(spark, [text])
+    shelved = with_shelves(rows.selectExpr("text", "text AS searched"), "searched", ["text"])
+    assert shelved.selectExpr("array_max(transform(shelves, s -> length(s)))").first()[0] < 2000
+    assert score_documents(rows, model(spark, [])).first().n_phrases == 199_999
+
+
+def test_crowded_seams_follow_the_definition(spark):
+    rng = random.Random(12)
+    forms = ["art{}neu"] * 4 + ["Aart{}neu", "xart{}neu", "art{}neu,", "art{}neue"]
+    alike = (rng.choice(forms).format(rng.randrange(40)) for _ in range(3000))
+    nested = ", ".join("a" * size for size in range(1, 13)) + " " + "a" * 12
+    text = f"{' '.join(alike)} {nested} {TEXTS[-2]}"
+    scores = score_documents(documents(spark, [text]), model(spark, BACKGROUND))
+    assert_scores(scores, [matches([text], BACKGROUND, STOPS)])
+
+
 def test_informativeness_that_cancels_is_exactly_zero(spark):
     texts = [" ".join(f"w{number}" for number in range(size)) for size in range(2, 60)]
     scores = score_documents(documents(spark, texts), model(spark, []))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from phraselight.operators import ordering
 from phraselight.operators.gram import column_products
 from phraselight.operators.graphs import connected_components, page_rank
+from phraselight.operators.hash_filter import HashFilter
 from phraselight.operators.joins import BROADCAST_LIMIT_SETTING, LookupTable, lookup
 from tests.comparing import assert_same_rows
 
@@ -33,6 +34,30 @@ def test_a_salted_lookup_equals_a_plain_join(spark, at_scale, uneven, how):
     assert_same_rows(joined, uneven.join(table, "key", how).collect())
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+@pytest.mark.parametrize("n_rows", [3000, 30], ids=["salted", "prefiltered"])
+def test_a_lookup_matches_keys_of_different_types(spark, configure, how, n_rows):
+    configure(BROADCAST_LIMIT_SETTING, 10_000)
+    rows = spark.range(n_rows).selectExpr("int(IF(id % 3 = 0, 0, id)) AS key", "id")
+    table = spark.range(4000).selectExpr("id DIV 2 * 2 AS key", "id AS value")
+    joined = lookup(rows, LookupTable.of(table), ["key"], how)
+    assert_same_rows(joined, rows.join(table, "key", how).collect())
+
+
+def test_rows_with_columns_of_their_own_are_spread_without_being_stored(spark, at_scale):
+    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    joined = lookup(rows, LookupTable.of(spark.range(4000).toDF("key")), ["key"])
+    assert "Range (0, 300000" in joined._jdf.queryExecution().executedPlan().toString()
+    assert largest_partition_share(joined) < 0.2
+
+
+def test_a_filter_too_large_to_be_exact_loses_nothing_and_passes_little(spark, at_scale):
+    known = HashFilter.of(spark.range(20_000).select(F.xxhash64("id")), at_most=20_000)
+    kept = known.keep(spark.range(200_000), F.xxhash64("id"))
+    members, others = kept.agg(F.count_if(kept.id < 20_000), F.count_if(kept.id >= 20_000)).first()
+    assert not known.is_exact and members == 20_000 and others < 2000
+
+
 def test_a_salted_lookup_spreads_hot_keys(spark, at_scale, uneven):
     table = spark.range(4000).selectExpr("id AS key", "id AS value")
     assert largest_partition_share(uneven.join(table, "key", "left")) > 0.33
