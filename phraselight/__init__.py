@@ -1,5 +1,9 @@
 """Find the characteristic phrases of texts, and score and rank documents by them, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from phraselight.functions.stop_list import StopList, StopMatch
 from phraselight.jobs.backgrounds import (
     DocumentBackground,
@@ -8,7 +12,12 @@ from phraselight.jobs.backgrounds import (
     RowsBackground,
     TextBackground,
 )
-from phraselight.jobs.foregrounds import FolderForeground, TableForeground, TextForeground
+from phraselight.jobs.foregrounds import (
+    EachFolderForeground,
+    FolderForeground,
+    TableForeground,
+    TextForeground,
+)
 from phraselight.jobs.scoring import run_phrase_scoring, run_scoring
 from phraselight.operators.document_scores import score_documents
 from phraselight.operators.model import LanguageModel
@@ -18,9 +27,13 @@ from phraselight.sources.stop_lists import bundled_stop_list, read_stop_list
 from phraselight.sources.text_files import TextFolder
 from phraselight.storage.output import Output
 
+# Task code travels with its tasks, so executors need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "DatabaseTable",
     "DocumentBackground",
+    "EachFolderForeground",
     "FolderBackground",
     "FolderForeground",
     "KeywordBackground",

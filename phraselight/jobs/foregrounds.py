@@ -9,12 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phraselight.functions.measures import best_first
+from phraselight.functions.text import phrase, tokens
 from phraselight.operators.document_scores import score_documents
+from phraselight.operators.gluing import glued_passages
 from phraselight.operators.model import LanguageModel
+from phraselight.operators.ngrams import is_phrase, line_rows, windows
 from phraselight.operators.ordering import with_rank
 from phraselight.operators.phrase_scores import score_glued_text
 from phraselight.options import ScoringOptions
 from phraselight.sources.text_files import TextFolder
+from phraselight.storage.scratch import materialize
 
 SINGLE_ID = 0
 """The id of a foreground that does not come from a table."""
@@ -51,7 +55,7 @@ class TableForeground:
 
 @dataclass(frozen=True)
 class FolderForeground:
-    """All the files of a folder as one text."""
+    """All the files of a folder, or of a list of paths, as one text."""
 
     folder: TextFolder
 
@@ -61,10 +65,51 @@ class FolderForeground:
     def score(
         self, spark: SparkSession, background: LanguageModel, options: ScoringOptions
     ) -> DataFrame:
-        model = LanguageModel.count(self.segments(spark), background.stop_list)
-        score = score_glued_text(self.folder.blocks(spark), model, background, options)
+        score = _score_blocks(materialize(self.folder.blocks(spark)), background, options)
         return score.select(_single_id(), "n_phrases", "score")
 
+    def describe(self, spark: SparkSession) -> DataFrame:
+        """What is scored, as rows of the `id`, a `part` and its `tokens` separated by spaces.
+
+        Each line is one 'segment', in which pairs are counted. Each distinct 'gap' is two
+        neighbouring tokens of the glued files, in which phrases are searched. Its sides are cut to
+        the length of the longest token of any line.
+        """
+        lines = materialize(self.segments(spark).select(tokens("text").alias("tokens")))
+        longest = lines.agg(F.max(F.array_max(F.transform("tokens", F.length)))).first()[0] or 0
+        passages = glued_passages(materialize(self.folder.blocks(spark)), longest=longest)
+        pieces = passages.select(F.split("text", " ").alias("words"))
+        neighbours = windows(pieces).where(is_phrase())
+        gap = phrase(F.right("w1", F.lit(longest)), F.left("w2", F.lit(longest)))
+        segments = lines.select(_single_id(), F.lit("segment"), F.array_join("tokens", " "))
+        gaps = neighbours.select(_single_id(), F.lit("gap"), gap).distinct()
+        return segments.union(gaps).toDF("id", "part", "tokens")
+
+
+@dataclass(frozen=True)
+class EachFolderForeground:
+    """Every folder under a root as a text of its own. The result has a `folder` instead of an id.
+
+    A folder without any line cannot be seen by reading. It is listed if the one-column table
+    `expected` names it.
+    """
+
+    root: TextFolder
+    expected: DataFrame | None = None
+
+    def segments(self, spark: SparkSession) -> DataFrame:
+        return self.root.lines(spark).select("text")
+
+    def score(
+        self, spark: SparkSession, background: LanguageModel, options: ScoringOptions
+    ) -> DataFrame:
+        blocks = materialize(self.root.blocks(spark, by_folder=True))
+        folders = blocks.select("folder")
+        if self.expected is not None:
+            folders = folders.union(self.expected)
+        scores = _score_blocks(blocks, background, options)
+        return folders.distinct().join(scores, "folder", "left").fillna(0)
+
 
 @dataclass(frozen=True)
 class TextForeground:
@@ -82,5 +127,14 @@ class TextForeground:
         return score_documents(text, background, options).select("id", "n_phrases", "score")
 
 
+def _score_blocks(
+    blocks: DataFrame, background: LanguageModel, options: ScoringOptions
+) -> DataFrame:
+    """Count and match from the same stored blocks, so that the files are read only once."""
+    lines = line_rows(blocks.drop("place")).drop("line_no")
+    model = LanguageModel.count(lines, background.stop_list)
+    return score_glued_text(blocks, model, background, options)
+
+
 def _single_id() -> Column:
     return F.lit(SINGLE_ID).cast("bigint").alias("id")

@@ -7,28 +7,36 @@ of each block is searched where it lies. Only the edges are sorted and brought t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phraselight.functions.text import BREAK, WHITESPACE, glue_lines, tokens
-from phraselight.operators.ordering import with_previous, with_running_count
-from phraselight.storage.scratch import materialize
+from phraselight.functions.text import BREAK, PUNCTUATION, WHITESPACE, glue_lines, tokens
+from phraselight.operators.joins import LookupTable, lookup
+from phraselight.operators.ordering import with_previous, with_running_sums
 
 
-def glued_passages(blocks: DataFrame, normalized: bool = True) -> DataFrame:
+def glued_passages(blocks: DataFrame, normalized: bool = True, longest: int = 1000) -> DataFrame:
     """Rows of `text` that together hold exactly the two-word substrings of the glued blocks.
 
-    `blocks` has a unique, sortable `place` and `text`. With `normalized` the glued text is read as
-    its tokens separated by single spaces; otherwise it is taken as it is.
+    `blocks` has a unique, sortable `place` and `text`. Blocks that differ in any other column
+    belong to different texts. With `normalized` a glued text is read as its tokens separated by
+    single spaces; otherwise it is taken as it is. Only words of up to `longest` characters are
+    looked for, so no row grows with the number of blocks.
     """
-    parts = materialize(_cut_edges(blocks, normalized))
-    insides = parts.select(F.array_join("inside", " ").alias("text"))
-    stretches = _stretches(parts, normalized).where(F.size("pieces") > 0)
-    linked = with_previous(stretches, ["stretch"], F.element_at("pieces", -1), "previous")
-    return insides.unionByName(linked.select(F.concat_ws(" ", "previous", "pieces").alias("text")))
+    keys = blocks.drop("place", "text").columns
+    parts = _cut_edges(blocks, keys, normalized)
+    insides = parts.select(*keys, F.array_join("inside", " ").alias("text"))
+    stretches = _stretches(parts, keys, normalized, longest).where(F.size("pieces") > 0)
+    owner = F.struct(F.lit(0), *keys)
+    last = F.struct(owner.alias("owner"), F.element_at("pieces", -1).alias("piece"))
+    linked = with_previous(stretches, [*keys, "stretch"], last, "previous")
+    previous = F.when(F.col("previous.owner") == owner, F.col("previous.piece"))
+    return insides.union(linked.select(*keys, F.concat_ws(" ", previous, "pieces")))
 
 
-def _cut_edges(blocks: DataFrame, normalized: bool) -> DataFrame:
+def _cut_edges(blocks: DataFrame, keys: Sequence[str], normalized: bool) -> DataFrame:
     """Cut a block at its first and last space into `head`, the pieces `inside`, and `tail`.
 
     A block without a space is all head. Heads and tails stay raw until they are glued, because how
@@ -37,7 +45,8 @@ def _cut_edges(blocks: DataFrame, normalized: bool) -> DataFrame:
     chunks = F.col("chunks")
     inside = F.slice(chunks, 2, F.greatest(F.size(chunks) - 2, F.lit(0)))
     separator = WHITESPACE if normalized else " "
-    return blocks.select("place", F.split(glue_lines("text"), separator).alias("chunks")).select(
+    return blocks.withColumn("chunks", F.split(glue_lines("text"), separator)).select(
+        *keys,
         "place",
         chunks[0].alias("head"),
         (tokens(F.array_join(inside, " ")) if normalized else inside).alias("inside"),
@@ -45,32 +54,48 @@ def _cut_edges(blocks: DataFrame, normalized: bool) -> DataFrame:
     )
 
 
-def _stretches(parts: DataFrame, normalized: bool) -> DataFrame:
-    """One row per block with a space: the outline of its inside, then the chunk its tail begins.
+def _stretches(parts: DataFrame, keys: Sequence[str], normalized: bool, longest: int) -> DataFrame:
+    """One row per block with a space: the outline of its inside, then the chunk its tail begins."""
+
+    def size(fragment: str) -> Column:
+        kept = F.regexp_replace(fragment, PUNCTUATION, "") if normalized else fragment
+        return F.coalesce(F.length(kept), F.lit(0))
 
-    A group holds the fragments of that one chunk, so it is never larger than a single token.
-    """
     has_space = F.col("tail").isNotNull()
-    edges = parts.where(has_space | (F.col("head") != "")).withColumn("inside", _outline("inside"))
-    numbered = with_running_count(edges, ["place"], has_space, "stretch")
-    heads = numbered.select(
-        (F.col("stretch") - has_space.cast("int")).alias("stretch"),
-        "place",
-        F.col("head").alias("fragment"),
+    edges = parts.withColumn("inside", _outline("inside"))
+    amounts = {"stretch": has_space.cast("int"), "end": size("head") + size("tail")}
+    numbered = with_running_sums(edges, [*keys, "place"], amounts)
+    head = (F.col("stretch") - amounts["stretch"], F.col("end") - size("tail"), "head", F.lit(None))
+    both = F.stack(F.lit(2), *head, "stretch", "end", "tail", "inside")
+    fragments = (
+        numbered.select(*keys, both.alias("stretch", "end", "fragment", "inside"))
+        .where("fragment IS NOT NULL")
+        .withColumn("start", F.col("end") - size("fragment"))
     )
-    tails = numbered.where(has_space).select(
-        "stretch", "place", F.col("tail").alias("fragment"), "inside"
-    )
-    in_order = F.array_sort(F.collect_list(F.struct("place", "fragment")))["fragment"]
-    chunk = F.array_join(in_order, "")
+    # Deleted punctuation only decides whether a sigma before it is final. One mark can stand for
+    # it.
+    mark = F.expr("IF(contains(lower(concat('aΣ', fragment, 'a')), 'ς'), '-', '')")
+    fragment = F.when(F.col("start") < F.col("end"), F.col("fragment")).otherwise(mark)
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end", fragment.alias("fragment"))))
+    chunk = F.array_join(in_order["fragment"], "")
     last = tokens(chunk) if normalized else F.array(chunk)
     return (
-        tails.unionByName(heads, allowMissingColumns=True)
-        .groupBy("stretch")
+        _near_the_ends(fragments, [*keys, "stretch"], longest)
+        .groupBy(*keys, "stretch")
         .agg(F.concat(F.flatten(F.collect_list("inside")), last).alias("pieces"))
     )
 
 
+def _near_the_ends(fragments: DataFrame, chunk: Sequence[str], longest: int) -> DataFrame:
+    """Leave out the middle of long chunks. A phrase reaches only one word's length into a chunk."""
+    middles = LookupTable.of(
+        fragments.groupBy(*chunk)
+        .agg((F.min("start") + longest).alias("low"), (F.max("end") - longest).alias("high"))
+        .where("low < high")
+    )
+    return lookup(fragments, middles, chunk).where("low IS NULL OR start <= low OR end >= high")
+
+
 def _outline(pieces: str) -> Column:
     """The first and the last piece, with a BREAK for all that lies between them."""
     ends = F.array(F.element_at(pieces, 1), F.lit(BREAK), F.element_at(pieces, -1))

@@ -9,7 +9,7 @@ An `order` lists ascending sort keys. It must be total: no two rows of a group m
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -70,10 +70,18 @@ def top_rows(rows: DataFrame, order: Order, k: int, groups: Sequence[str] = ())
 
 def with_running_count(rows: DataFrame, order: Order, condition: Column, name: str) -> DataFrame:
     """Count the rows that meet the condition, up to and including each row."""
+    return with_running_sums(rows, order, {name: F.when(condition, 1).otherwise(0)})
+
+
+def with_running_sums(rows: DataFrame, order: Order, amounts: Mapping[str, Column]) -> DataFrame:
+    """Sum each of the named integers up to and including each row."""
     sliced = _sorted_slices(rows, order)
-    in_slice = F.count_if(condition).over(Window.partitionBy("_slice").orderBy("_row"))
-    count = _sum_before_slice(sliced, F.count_if(condition)) + in_slice
-    return sliced.withColumn(name, count).drop("_slice", "_row")
+    in_slice = Window.partitionBy("_slice").orderBy("_row")
+    sums = {
+        name: _sum_before_slice(sliced, F.sum(amount)) + F.sum(amount).over(in_slice)
+        for name, amount in amounts.items()
+    }
+    return sliced.withColumns(sums).drop("_slice", "_row")
 
 
 def with_previous(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from phraselight.functions.measures import best_first
 from phraselight.operators import matching, smoothing
 from phraselight.operators.gluing import glued_passages
-from phraselight.operators.joins import with_group_values
+from phraselight.operators.joins import row_sample, with_group_values
 from phraselight.operators.model import Counts, LanguageModel
 from phraselight.operators.ngrams import PAIR
 from phraselight.operators.ordering import top_rows
@@ -35,8 +35,9 @@ def align_counts(foreground: DataFrame, background: DataFrame) -> DataFrame:
 
 def with_word_counts(phrases: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the model's count of each word of the phrase as `w1_count`, `w2_count`, ..."""
+    sample = row_sample(phrases)
     for word in model.phrases.terms:
-        phrases = model.words.attach(phrases, f"{word}_count", [word])
+        phrases = model.words.attach(phrases, f"{word}_count", [word], sample)
     return phrases
 
 
@@ -83,22 +84,25 @@ def score_glued_text(
     background: LanguageModel,
     options: ScoringOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """One row of `n_phrases` and mean `score` for all the text that `foreground` was counted from.
+    """`n_phrases` and mean `score` for all the text that `foreground` was counted from.
 
-    Phrases are searched in that text's `blocks`, glued end to end; see `gluing`.
+    Phrases are searched in that text's `blocks`, glued end to end; see `gluing`. A single
+    foreground gives one row. A family of them gives one for each member that matches anything.
     """
-    phrases = _all_phrases(foreground, background, options)
-    if options.match is Match.TOKENS:
-        matched = phrases.where(F.col("fg_count") > 0)
-    else:
-        occurrences = phrases.withColumn("n", F.col("fg_count") + F.col("bg_count"))
-        known = Counts(occurrences, [], PAIR, is_stored=True)
-        passages = glued_passages(blocks, normalized=options.match is not Match.RAW)
+    matched = phrases = _own_phrases(foreground, background, options)
+    if options.match is not Match.TOKENS:
+        either = foreground.phrases.rows.select(*PAIR, "n").union(background.phrases.rows)
+        known = Counts(either, [], PAIR).pooled()
+        longest = max(known.word_lengths, default=0)
+        passages = glued_passages(blocks, options.match is not Match.RAW, longest)
         found = matching.candidate_pairs(passages, known, background.stop_list).distinct()
-        # Adaptive execution still broadcasts `found` once it has seen that it is small.
-        matched = phrases.join(found, list(PAIR), "semi")
+        if not known.table.is_small:
+            found = materialize(found)
+        counted = foreground.phrases.attach(found, "fg_count")
+        counted = smoothing.with_background_counts(counted, background, options, row_sample(found))
+        matched = counted.where("fg_count > 0 OR bg_count > 0")
     scored = _scored(phrases, foreground, background, options, only=matched)
-    return scored.agg(
+    return scored.groupBy(*foreground.keys).agg(
         F.count("*").alias("n_phrases"), F.coalesce(F.avg("score"), F.lit(0.0)).alias("score")
     )
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phraselight.functions.text import glue_lines, or_empty, tokens
+from phraselight.functions.text import or_empty
 from phraselight.jobs import requests
 from phraselight.jobs.backgrounds import FolderBackground, KeywordBackground
+from phraselight.jobs.foregrounds import FolderForeground
 from phraselight.operators.counts import pair_counts
 from phraselight.operators.ngrams import line_rows, segments
 from phraselight.operators.partitioning import spread
@@ -81,10 +82,8 @@ def foreground_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def foreground_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each inbox file's tokens, and its `match_text`: the tokens once its lines are glued."""
-    files = Inputs(spark, data_dir).text_folder(INBOX_FOLDER).files(spark)
-    match_text = F.array_join(tokens(glue_lines("text")), " ").alias("match_text")
-    return segments(files.select("file_path", match_text, "text"))
+    """The inbox as one foreground: the tokens of each line, and the gaps of its glued files."""
+    return FolderForeground(Inputs(spark, data_dir).text_folder(INBOX_FOLDER)).describe(spark)
 
 
 def _requests(inputs: Inputs, kind: str) -> DataFrame:

@@ -40,5 +40,13 @@ FOREGROUND_FROM_TEXT = f"""
     FROM (SELECT DISTINCT request_id, fg_text AS text FROM score_requests)"""
 
 FOREGROUND_FROM_FILES = f"""
-    SELECT file_path, {sql.glued_tokens("text")} AS match_text, {_SEGMENT}
-    FROM (SELECT file_path, body AS text FROM text_files WHERE folder = 'inbox' AND body <> '')"""
+    WITH inbox AS (SELECT * FROM text_files WHERE folder = 'inbox'),
+    lines AS (SELECT segment FROM ({READ_FILE_SEGMENTS}) SEMI JOIN inbox USING (file_path)),
+    longest AS (SELECT max(length(t)) AS n FROM lines, unnest(string_split(segment, ' ')) u(t)),
+    glued AS (
+        SELECT string_split({sql.glued_tokens("string_agg(body, '' ORDER BY file_path)")}, ' ') AS t
+        FROM inbox)
+    SELECT 0::BIGINT AS id, 'segment' AS part, segment AS tokens FROM lines
+    UNION ALL
+    SELECT DISTINCT 0, 'gap', right(a, n) || ' ' || left(b, n)
+    FROM (SELECT unnest(t) AS a, unnest(t[2:]) AS b FROM glued), longest WHERE b IS NOT NULL"""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phraselight.operators.partitioning import quantile_cuts, range_conditions
+from phraselight.sources.watching import file_stream
 
 FEED_SCHEMA = (
     "fetch_id bigint, id bigint, text string, keyword string, gone boolean, "
@@ -20,7 +21,7 @@ FEED_SCHEMA = (
 
 def watch_feed(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """A stream of the fetches in the Parquet files that the crawler drops into a folder."""
-    return spark.readStream.schema(FEED_SCHEMA).options(**options).parquet(path)
+    return file_stream(spark, options).schema(FEED_SCHEMA).parquet(path)
 
 
 def deliveries(feed: DataFrame, count: int) -> Iterator[DataFrame]:

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from posixpath import dirname
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from phraselight.operators.partitioning import packed
+from phraselight.sources.watching import file_stream
 from phraselight.storage.filesystem import SharedPath
 
 _BYTE_ORDER_MARK = "\ufeff"
 _LINES_PER_BLOCK = 256
+_COMMA_OUTSIDE_BRACES = r",(?![^{}]*})"
 
 # File systems limit the length of a name, so a longer one continues in a subfolder.
 _MAX_NAME_LENGTH = 200
@@ -26,14 +30,15 @@ _NAME_CONTINUES = "~/~"
 
 @dataclass(frozen=True)
 class TextFolder:
-    """A file, or a folder of files at any depth.
+    """A file, a folder of files at any depth, or a comma-separated list of those.
 
     Lines and files come as `file_path` (relative to the folder), `folder` (the part of it before
     the file's name) and `text`. An empty file gives no row, and neither does a hidden one, whose
     name begins with '.' or '_'. A byte order mark is not part of the text.
 
     Attributes:
-        path: where the files are, on any file system that Spark can read.
+        path: where the files are, on any file system that Spark can read. An entry that is listed
+            twice counts twice. A comma is part of the name if such a file or folder exists.
         unpacked: the folder was filled by `unpack_files`, which escapes the names.
     """
 
@@ -42,51 +47,70 @@ class TextFolder:
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """One row per line, in no order. Large files are split over tasks."""
-        lines = spark.read.text(self.path, recursiveFileLookup=True)
-        return packed(lines.select(*self._names(spark), F.col("value").alias("text")))
 
-    def blocks(self, spark: SparkSession) -> DataFrame:
-        """Runs of consecutive lines as `text`, with a `place` that sorts them by path and position.
+        def read(_: int, path: str) -> DataFrame:
+            lines = spark.read.text(path, recursiveFileLookup=True)
+            return packed(lines.select(*self._names(spark, path), F.col("value").alias("text")))
 
-        This keeps the order of the text without holding a large file in one row.
+        return self._union(spark, read)
+
+    def blocks(self, spark: SparkSession, by_folder: bool = False) -> DataFrame:
+        """Runs of consecutive lines as `text`, with a `place` that sorts them as the text runs.
+
+        That is by list entry, path and position. This keeps the order of the text without holding
+        a large file in one row. `by_folder` adds each block's `folder`.
         """
-        # A task numbers the lines of its part of a file in the order in which it reads them.
-        lines = spark.read.text(self.path, recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS part",
-            "monotonically_increasing_id() AS number",
-            "value",
-        )
-        in_order = F.sort_array(F.collect_list(F.struct("number", "value")))["value"]
-        file_path, _ = self._names(spark, "uri")
-        return (
-            packed(lines)
-            .groupBy("uri", "part", F.expr(f"number DIV {_LINES_PER_BLOCK} AS block"))
-            .agg(F.array_join(in_order, "\n").alias("text"))
-            .select(F.struct(file_path, "part", "block").alias("place"), "text")
-        )
+
+        def read(entry: int, path: str) -> DataFrame:
+            # A task numbers the lines of its part of a file in the order in which it reads them.
+            lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+                "_metadata.file_path AS uri",
+                "_metadata.file_block_start AS part",
+                "monotonically_increasing_id() AS number",
+                "value",
+            )
+            in_order = F.sort_array(F.collect_list(F.struct("number", "value")))["value"]
+            file_path, folder = self._names(spark, path, "uri")
+            place = F.struct(F.lit(entry).alias("entry"), file_path, "part", "block")
+            return (
+                packed(lines)
+                .groupBy("uri", "part", F.expr(f"number DIV {_LINES_PER_BLOCK} AS block"))
+                .agg(F.array_join(in_order, "\n").alias("text"))
+                .select(place.alias("place"), "text", folder)
+            )
+
+        blocks = self._union(spark, read)
+        return blocks if by_folder else blocks.drop("folder")
 
     def files(self, spark: SparkSession) -> DataFrame:
         """One row per file."""
-        files = spark.read.text(self.path, wholetext=True, recursiveFileLookup=True)
-        return packed(self._whole(files))
+        return self._union(spark, lambda _, path: packed(self._whole(spark.read, path)))
 
     def watch(self, spark: SparkSession, **options: str) -> DataFrame:
         """A stream with one row per file, as files appear."""
-        reader = spark.readStream.options(**options)
-        return self._whole(reader.text(self.path, wholetext=True, recursiveFileLookup=True))
+        return self._union(spark, lambda _, path: self._whole(file_stream(spark, options), path))
+
+    def _union(self, spark: SparkSession, read: Callable[[int, str], DataFrame]) -> DataFrame:
+        paths = re.split(_COMMA_OUTSIDE_BRACES, self.path)
+        may_be_one = len(paths) > 1 and not any(":" in path for path in paths[1:])
+        if may_be_one and SharedPath(spark, self.path).exists():
+            paths = [self.path]
+        return reduce(lambda a, b: a.union(b), (read(*entry) for entry in enumerate(paths)))
 
-    def _whole(self, files: DataFrame) -> DataFrame:
+    def _whole(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        files = reader.text(path, wholetext=True, recursiveFileLookup=True)
         value = F.col("value")
         unmarked = F.substr(value, F.lit(2))
         text = F.when(value.startswith(_BYTE_ORDER_MARK), unmarked).otherwise(value)
-        return files.select(*self._names(files.sparkSession), text.alias("text"))
+        return files.select(*self._names(files.sparkSession, path), text.alias("text"))
 
-    def _names(self, spark: SparkSession, uri: str = "_metadata.file_path") -> list[Column]:
+    def _names(
+        self, spark: SparkSession, path: str, uri: str = "_metadata.file_path"
+    ) -> list[Column]:
         """`file_path` and `folder`, from the named column with a file's URI."""
         decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
         absolute = F.regexp_replace(decoded, r"^[^/]*(//[^/]*)?", "")
-        root = re.escape(SharedPath(spark, self.path).absolute().rstrip("/"))
+        root = re.escape(SharedPath(spark, path).absolute().rstrip("/"))
         relative = F.regexp_replace(absolute, f"^{root}/", "")
         if self.unpacked:
             names = F.replace(relative, F.lit(_NAME_CONTINUES))

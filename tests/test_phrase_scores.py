@@ -6,7 +6,18 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from phraselight import LanguageModel, Match, ScoringOptions, StopList, Vocabulary
+from phraselight import (
+    EachFolderForeground,
+    FolderBackground,
+    FolderForeground,
+    LanguageModel,
+    Match,
+    ScoringOptions,
+    StopList,
+    TextFolder,
+    Vocabulary,
+    run_scoring,
+)
 from phraselight.operators.gluing import glued_passages
 from phraselight.operators.ngrams import line_rows
 from phraselight.operators.phrase_scores import (
@@ -114,3 +125,61 @@ def test_a_folder_scores_as_its_glued_text(spark, match):
 def test_a_folder_without_files_scores_zero(spark):
     empty = model(spark, [])
     assert_same_rows(score_glued_text(as_blocks(spark, []), empty, empty), [(0, 0.0)])
+
+
+def folder_score(bodies, background):
+    lines = [line for body in bodies for line in brute_force.lines(body)]
+    options = ScoringOptions(match=Match.NORMALIZED)
+    return brute_force.document_score(brute_force.matches(lines, background, STOPS, options))
+
+
+def write_files(root, bodies):
+    for name, body in bodies.items():
+        (root / name).parent.mkdir(exist_ok=True)
+        (root / name).write_bytes(body.encode())
+
+
+def test_one_word_per_line_is_scored_from_one_read(spark, tmp_path, monkeypatch):
+    bodies = ["first ", *("\n".join(f"w{i}x{j}" for j in range(300)) for i in range(10)), " last"]
+    write_files(tmp_path, {f"{number:02}.txt": body for number, body in enumerate(bodies)})
+    background = ["first w0x0w0x1", "x298w9x299 last", "w5x5 last"]
+    reads, read = [], type(spark.read).text
+    monkeypatch.setattr(type(spark.read), "text", lambda *a, **k: reads.append(a) or read(*a, **k))
+    foreground = FolderForeground(TextFolder(str(tmp_path)))
+    score = run_scoring(spark, model(spark, background), foreground, STOPS)
+    assert_same_rows(score, [(0, 2, folder_score(bodies, background)[1])])
+    assert len(reads) == 1 and not any(name.endswith(".txt") for name in score.inputFiles())
+
+
+def test_the_largest_passage_does_not_grow_with_the_folder(spark):
+    def largest(n_blocks):
+        blocks = spark.range(n_blocks).selectExpr(
+            "id AS place", "IF(id < 50, 'abc', '-.-') AS text"
+        )
+        blocks = blocks.union(spark.range(-n_blocks, 0).selectExpr("id", "'word'"))
+        return glued_passages(blocks, longest=20).agg(F.max(F.length("text"))).first()[0]
+
+    assert largest(100) == largest(20_000) < 60
+
+
+def test_lists_of_folders_and_files(spark, tmp_path):
+    bodies = {"a/1.txt": "ne fraktur", "a/2.txt": "en halb", "b.txt": "offe"}
+    write_files(tmp_path, bodies | {"c,d/e.txt": "offene fraktur"})
+    foreground = FolderForeground(TextFolder(f"{tmp_path}/b.txt,{tmp_path}/a,{tmp_path}/a/1.txt"))
+    score = run_scoring(spark, FolderBackground(TextFolder(f"{tmp_path}/c,d")), foreground, STOPS)
+    expected = folder_score(["offe", "ne fraktur", "en halb", "ne fraktur"], ["offene fraktur"])
+    assert_same_rows(score, [(0, *expected)])
+    assert_same_rows(
+        foreground.describe(spark),
+        [(0, "segment", line) for line in ("offe", "ne fraktur", "en halb", "ne fraktur")]
+        + [(0, "gap", gap) for gap in ("offene fraktur", "akturen halbne", "halbne fraktur")],
+    )
+
+
+def test_each_folder_is_glued_by_itself(spark, tmp_path):
+    bodies = cut_up(random_text(random.Random(6), 200), 29, seed=7)
+    write_files(tmp_path, {f"f{n // 10}/{n % 10}.txt": body for n, body in enumerate(bodies)})
+    foreground = EachFolderForeground(TextFolder(str(tmp_path)))
+    scores = run_scoring(spark, model(spark, BACKGROUND), foreground, STOPS)
+    expected = [(f"f{n}", *folder_score(bodies[10 * n :][:10], BACKGROUND)) for n in range(3)]
+    assert_same_rows(scores, expected)
