@@ -2,7 +2,8 @@
 
 The feed is merged into a `DocumentStore`. Derived tables remember which version of the store they
 reflect, and catch up from the documents that changed since. So every step can be repeated or
-resumed after a crash, and untouched documents are never read as text again.
+resumed after a crash, and untouched documents are never read as text again. A derived table
+refuses to go on with another stop list, background or options than it began with.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from phraselight.operators.partitioning import spread
 from phraselight.options import DEFAULT_OPTIONS, ScoringOptions
 from phraselight.sources.feed import fetch_order, latest_fetches, rejection_reason
 from phraselight.storage.scratch import materialize, scratch_scope
+from phraselight.storage.settings import pin_settings
 from phraselight.storage.tables import CountTable, KeyedTable
 
 
@@ -28,7 +30,7 @@ def newer_fetches(feed: DataFrame, stored: KeyedTable) -> DataFrame:
     latest = latest_fetches(feed)
     if not stored.exists():
         return latest
-    known = stored.read().where(F.col("fetch_id").isNotNull())
+    known = stored.get(feed).where(F.col("fetch_id").isNotNull())
     known = known.select(F.col("id").alias("known_id"), fetch_order().alias("known_order"))
     is_outdated = (F.col("id") == F.col("known_id")) & (fetch_order() <= F.col("known_order"))
     return latest.join(known, is_outdated, "anti")
@@ -91,6 +93,7 @@ class CorpusPairCounts:
     """The occurrences `n` of every pair (`w1`, `w2`) in a `DocumentStore`."""
 
     def __init__(self, spark: SparkSession, path: str, stop_list: StopList):
+        pin_settings(spark, path, {"stop_list": stop_list.to_json()})
         self.table = CountTable(spark, path, PAIR)
         self._stop_list = stop_list
 
@@ -117,6 +120,7 @@ class CorpusScores:
         background: LanguageModel,
         options: ScoringOptions = DEFAULT_OPTIONS,
     ):
+        pin_settings(spark, path, background.settings(options))
         self.table = KeyedTable(spark, path, ["id"])
         self._background = background
         self._options = options

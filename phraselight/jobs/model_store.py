@@ -11,6 +11,7 @@ from phraselight.functions.stop_list import StopList
 from phraselight.operators.model import Counts, LanguageModel
 from phraselight.operators.ngrams import PAIR, line_rows
 from phraselight.storage.scratch import scratch_scope
+from phraselight.storage.settings import SettingsMismatch
 from phraselight.storage.tables import KeyedTable
 
 _TERMS = {"words": ("word",), "pairs": PAIR}
@@ -52,11 +53,17 @@ class ModelStore:
         """One row per stored `folder`: its files, and its distinct and total words and pairs."""
         return self._catalogue.read().select("folder", *_TOTALS)
 
-    def load(self, folder: str) -> LanguageModel:
-        """One folder's model, read from that folder's files alone. Raises KeyError if unknown."""
+    def load(self, folder: str, stop_list: StopList | None = None) -> LanguageModel:
+        """One folder's model, read from that folder's counts alone. Raises KeyError if unknown.
+
+        Given a `stop_list`, it raises SettingsMismatch for a model that was counted with another.
+        """
         entry = self._catalogue.read().where(F.col("folder") == folder).first()
         if entry is None:
             raise KeyError(f"No model of the folder {folder!r} in {self._path}")
+        counted_with = StopList.from_json(entry.stop_list)
+        if stop_list not in (None, counted_with):
+            raise SettingsMismatch(f"The model of {folder!r} was counted with another stop list.")
 
         def counts(part: str) -> Counts:
             terms = _TERMS[part]
@@ -66,4 +73,4 @@ class ModelStore:
             own = rows.where(F.col("folder").eqNullSafe(folder or None))
             return Counts(own, [], terms, is_stored=True)
 
-        return LanguageModel(counts("words"), counts("pairs"), StopList.from_json(entry.stop_list))
+        return LanguageModel(counts("words"), counts("pairs"), counted_with)

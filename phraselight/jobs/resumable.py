@@ -17,15 +17,16 @@ from phraselight.options import DEFAULT_OPTIONS, ScoringOptions
 from phraselight.storage.scratch import scratch_scope
 from phraselight.storage.tables import BatchTable
 
-_PLAN_SCHEMA = "cuts array<bigint>, stop_list string"
+_PLAN_SCHEMA = "cuts array<bigint>, stop_list string, options string"
 
 
 class ResumableScoring:
     """Scores documents range of ids by range of ids, committing each range when it is whole.
 
-    The first run stores the ranges, the stop list and the background's counts under `path`. A
-    restart reads those back and goes on with the first range that is not committed. The ranges
-    are pushed into the scan, so a table that is clustered by id is read only once in all.
+    The first run stores the ranges, the stop list, the options and the background's counts under
+    `path`. A restart uses those, whatever it is given, and goes on with the first range that is not
+    committed. The ranges are pushed into the scan, so a table that is clustered by id is read only
+    once in all.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -45,7 +46,8 @@ class ResumableScoring:
     ) -> bool:
         """Score the unfinished parts, at most `stop_after` of them, and say if all are finished."""
         if not self._plan.exists():
-            plan = (quantile_cuts(documents, F.col("id"), parts), stop_list.to_json())
+            cuts = quantile_cuts(documents, F.col("id"), parts)
+            plan = (cuts, stop_list.to_json(), options.to_json())
             self._plan.replace(local_table(self._spark, [plan], _PLAN_SCHEMA))
         plan = self._plan.read().first()
         ranges = range_conditions(F.col("id"), plan.cuts)
@@ -55,7 +57,7 @@ class ResumableScoring:
             for part in due:
                 with scratch_scope(self._spark):
                     texts = documents.where(ranges[part]).select("id", "text")
-                    scores = score_documents(texts, model, options)
+                    scores = score_documents(texts, model, ScoringOptions.from_json(plan.options))
                     self._scores.append(scores.select("id", "n_phrases", "score"), version=part)
         return self._scores.version() + 1 == len(ranges)
 

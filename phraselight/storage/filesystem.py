@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +35,21 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_empty_file(self) -> None:
-        self._fs.create(self._path, False).close()
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Write a new, small file. It appears whole or not at all."""
+        unfinished = self._path.suffix(f".{uuid4().hex}")
+        with closing(self._fs.create(unfinished, False)) as stream:
+            stream.write(text.encode())
+        if not self._fs.rename(unfinished, self._path):
+            raise OSError(f"Could not write {self._path}")
 
 
 class TemporaryFolder(SharedPath):

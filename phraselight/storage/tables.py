@@ -9,8 +9,10 @@ A table has one writer at a time. Nothing here deletes data; see `BatchTable.sup
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -18,29 +20,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from phraselight.operators.joins import LookupTable
 from phraselight.storage.filesystem import SharedPath
 
 _MARKER = "_COMMITTED"
-_BATCH_NAME = re.compile(r"(\d+)-(delta|snapshot)-[0-9a-f]+")
+_BATCH_NAME = re.compile(r"(\d+)-(delta|snapshot|since(\d+))-[0-9a-f]+")
+_MERGE_AFTER = 8
 
 
 class _Batch(NamedTuple):
+    """The changes of the versions from `first` to `version`. A snapshot begins before all."""
+
     version: int
-    is_snapshot: bool
+    first: int
     path: str
 
+    @property
+    def is_snapshot(self) -> bool:
+        return self.first < 0
+
 
 class BatchTable:
     """A table whose rows are its latest snapshot plus everything appended since.
 
-    After `compact_after` appends a new snapshot is written, which keeps reads cheap.
+    When there are more than `compact_after` recent batches of similar size, they are merged into
+    one. So reads open few batches, and a row is rewritten only a logarithmic number of times.
+    With `by_date`, a column of non-null dates, every date lies in files of its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int | None = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        compact_after: int | None = _MERGE_AFTER,
+        by_date: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self._compact_after = compact_after
-        self._schemas: dict[bool, StructType] = {}
+        self._by_date = by_date
 
     def version(self) -> int:
         """The number of the latest committed batch, or -1 if there is none."""
@@ -49,20 +67,16 @@ class BatchTable:
     def exists(self) -> bool:
         return self.version() >= 0
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is, or as it was at the given version."""
-        live = self._live(version)
-        if not live:
-            raise FileNotFoundError(f"No committed data in {self.path}")
-        snapshot = self._scan([batch for batch in live if batch.is_snapshot])
-        deltas = self._scan([batch for batch in live if not batch.is_snapshot])
-        return snapshot if deltas is None else self._combine(snapshot, deltas)
+    def read(self, version: int | None = None, dates: Collection[date] | None = None) -> DataFrame:
+        """The table now, or at a version. With `dates`, the files of others are not opened."""
+        return self._content(self._required(version), dates)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows as the next version, or as `version` unless the table has reached it."""
         self._commit_once(rows, "delta", version)
-        if self._compact_after and len(self._live()) > self._compact_after:
-            self.compact()
+        if self._compact_after and len(live := self._live()) > self._compact_after:
+            if len(recent := self._similar_in_size(live)) > self._compact_after:
+                self._rewrite(recent)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the table's whole content. `version` works as in `append`."""
@@ -82,7 +96,34 @@ class BatchTable:
         ]
 
     def _combine(self, snapshot: DataFrame | None, deltas: DataFrame) -> DataFrame:
-        return deltas if snapshot is None else snapshot.unionByName(deltas)
+        """The rows that result from applying the deltas."""
+        return self._merge(deltas if snapshot is None else snapshot.unionByName(deltas))
+
+    def _merge(self, deltas: DataFrame) -> DataFrame:
+        """One delta with the effect of several."""
+        return deltas
+
+    def _content(self, live: Sequence[_Batch], dates: Collection[date] | None = None) -> DataFrame:
+        snapshot, deltas = self._sides(live, dates)
+        return snapshot if deltas is None else self._combine(snapshot, deltas)
+
+    def _similar_in_size(self, live: Sequence[_Batch]) -> list[_Batch]:
+        """The newest batches, while each is at most twice as large as all the newer ones."""
+        recent, total = [], 0
+        for batch in live:
+            size = SharedPath(self.spark, batch.path).size()
+            if recent and size > 2 * total:
+                break
+            recent.append(batch)
+            total += size
+        return recent
+
+    def _rewrite(self, recent: Sequence[_Batch]) -> None:
+        newest, oldest = recent[0], recent[-1]
+        if oldest.is_snapshot:
+            self._commit(self._content(recent), "snapshot", newest.version)
+        else:
+            self._commit(self._merge(self._scan(recent)), f"since{oldest.first}", newest.version)
 
     def _commit_once(self, rows: DataFrame, kind: str, version: int | None) -> None:
         current = self.version()
@@ -91,18 +132,23 @@ class BatchTable:
 
     def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
         path = f"{self.path}/{version:08d}-{kind}-{uuid4().hex}"
-        rows.write.parquet(path)
-        SharedPath(self.spark, f"{path}/{_MARKER}").make_empty_file()
-        self._schemas[kind == "snapshot"] = rows.schema
+        if self._by_date:
+            dated = rows.withColumn("date", F.col(self._by_date)).hint("rebalance", "date")
+            dated.write.partitionBy("date").parquet(path)
+        else:
+            rows.write.parquet(path)
+        SharedPath(self.spark, f"{path}/{_MARKER}").write_text(rows.schema.json())
 
     def _newest_first(self) -> list[_Batch]:
-        names = map(_BATCH_NAME.fullmatch, SharedPath(self.spark, self.path).children())
-        batches = (
-            _Batch(int(name[1]), name[2] == "snapshot", f"{self.path}/{name[0]}")
-            for name in names
-            if name
-        )
-        return sorted(batches, reverse=True)
+        """Of two batches that end with the same version, the one that covers more comes first."""
+        batches = []
+        for name in filter(None, map(_BATCH_NAME.fullmatch, self._names(self.path))):
+            first = -1 if name[2] == "snapshot" else int(name[3] or name[1])
+            batches.append(_Batch(int(name[1]), first, f"{self.path}/{name[0]}"))
+        return sorted(batches, key=lambda batch: (-batch.version, batch.first))
+
+    def _names(self, folder: str) -> list[str]:
+        return SharedPath(self.spark, folder).children()
 
     def _committed(self, batch: _Batch) -> bool:
         return SharedPath(self.spark, f"{batch.path}/{_MARKER}").exists()
@@ -112,32 +158,55 @@ class BatchTable:
         for batch in self._newest_first():
             if (version is None or batch.version <= version) and self._committed(batch):
                 live.append(batch)
-                if batch.is_snapshot:
-                    break
+                version = batch.first - 1
         return live
 
-    def _scan(self, batches: Sequence[_Batch]) -> DataFrame | None:
+    def _required(self, version: int | None) -> list[_Batch]:
+        if live := self._live(version):
+            return live
+        raise FileNotFoundError(f"No committed data in {self.path}")
+
+    def _sides(
+        self, live: Sequence[_Batch], dates: Collection[date] | None = None
+    ) -> tuple[DataFrame | None, DataFrame | None]:
+        """The rows of the snapshot and of the deltas, or None where there is none."""
+        return (
+            self._scan([batch for batch in live if batch.is_snapshot], dates),
+            self._scan([batch for batch in live if not batch.is_snapshot], dates),
+        )
+
+    def _scan(
+        self, batches: Sequence[_Batch], dates: Collection[date] | None = None
+    ) -> DataFrame | None:
         if not batches:
             return None
-        schema = self._schemas.get(batches[0].is_snapshot)
-        return self.spark.read.load([batch.path for batch in batches], "parquet", schema)
+        paths = [batch.path for batch in batches]
+        described = SharedPath(self.spark, f"{paths[0]}/{_MARKER}").read_text()
+        schema = StructType.fromJson(json.loads(described)) if described else None
+        if dates is not None:
+            wanted = {f"date={day}" for day in dates}
+            paths = [f"{p}/{name}" for p in paths for name in wanted.intersection(self._names(p))]
+        return self.spark.read.load(paths, "parquet", schema, recursiveFileLookup=True)
 
 
 class CountTable(BatchTable):
     """Counts per key. Appended rows add to them, and a key whose counts reach 0 is gone."""
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        compact_after: int = _MERGE_AFTER,
+        by_date: str | None = None,
     ):
-        super().__init__(spark, path, compact_after)
+        super().__init__(spark, path, compact_after, by_date)
         self.keys = list(keys)
 
-    def _combine(self, snapshot: DataFrame | None, deltas: DataFrame) -> DataFrame:
+    def _merge(self, deltas: DataFrame) -> DataFrame:
         counts = [name for name in deltas.columns if name not in self.keys]
         return (
-            super()
-            ._combine(snapshot, deltas)
-            .groupBy(*self.keys)
+            deltas.groupBy(*self.keys)
             .agg(*(F.sum(name).alias(name) for name in counts))
             .where(" OR ".join(f"`{name}` != 0" for name in counts))
         )
@@ -147,7 +216,7 @@ class KeyedTable(BatchTable):
     """One row per non-null key. A later row replaces or deletes the earlier one."""
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 32
+        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = _MERGE_AFTER
     ):
         super().__init__(spark, path, compact_after)
         self.keys = list(keys)
@@ -166,6 +235,13 @@ class KeyedTable(BatchTable):
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         self.upsert(rows, version)
 
+    def get(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows with the keys in `wanted`. While those are few, no other row is shuffled."""
+        keys = LookupTable.of(wanted.select(self.keys).distinct()).hinted
+        sides = self._sides(self._required(version))
+        snapshot, deltas = (side and side.join(keys, self.keys, "semi") for side in sides)
+        return snapshot if deltas is None else self._combine(snapshot, deltas)
+
     def upserted(self, after: int, until: int) -> DataFrame:
         """The rows, as of `until`, that were written after a version. No other rows are read.
 
@@ -174,17 +250,20 @@ class KeyedTable(BatchTable):
         deltas = [
             batch
             for batch in self._newest_first()
-            if after < batch.version <= until and not batch.is_snapshot and self._committed(batch)
+            if after < batch.first == batch.version <= until and self._committed(batch)
         ]
         if not deltas or len(deltas) != until - after:
             raise ValueError(f"{self.path} lacks the changes from version {after} to {until}.")
         return self._combine(None, self._scan(deltas))
 
+    def _merge(self, deltas: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*deltas.columns), "_version").alias("_row")
+        return deltas.groupBy(*self.keys).agg(latest).select("_row.*")
+
     def _combine(self, snapshot: DataFrame | None, deltas: DataFrame) -> DataFrame:
-        row = F.struct(*deltas.drop("_version").columns)
-        latest = deltas.groupBy(*self.keys).agg(F.max_by(row, "_version").alias("_row"))
-        current = latest.select("_row.*").where(~F.col("_deleted")).drop("_deleted")
+        current = self._merge(deltas).where(~F.col("_deleted")).drop("_deleted", "_version")
         if snapshot is None:
             return current
-        untouched = snapshot.join(deltas.select(*self.keys), self.keys, "anti")
+        changed = LookupTable.measure(deltas.select(*self.keys))
+        untouched = snapshot.join(changed.hinted, self.keys, "anti")
         return untouched.select(*snapshot.columns).unionByName(current)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from datetime import datetime
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from phraselight.storage.scratch import materialize, scratch_scope
+from phraselight.storage.settings import pin_settings
 from phraselight.storage.tables import BatchTable
 
 
@@ -18,13 +19,14 @@ class StreamJob(ABC):
 
     After a stop, Spark replays the unfinished micro-batch under the same number. Every table takes
     that number as its version and ignores a version that it already has, so nothing is lost or
-    counted twice, wherever the job stopped.
+    counted twice, wherever the job stopped. A restart with other `settings` is refused.
     """
 
     result_schema: str
     result_table: BatchTable
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, **settings: object):
+        pin_settings(spark, path, settings)
         self.spark = spark
         self.path = path
 
@@ -54,17 +56,16 @@ class StreamJob(ABC):
 
         A copy can come at any time, so no watermark could bound the state of `dropDuplicates`. The
         ids seen so far are kept in a table instead. A copy repeats its original's `received_at`,
-        so the scan of that table skips all other times.
+        so only the days on which the batch's fetches were first received are read.
         """
-        seen = BatchTable(self.spark, f"{self.path}/seen")
+        seen = BatchTable(self.spark, f"{self.path}/seen", by_date="received_on")
+        received_on = F.to_date("received_at").alias("received_on")
         fetches = batch.where(~F.col("gone")).distinct()
         if version > 0:
-            times = batch.agg(F.min("received_at"), F.max("received_at")).first()
-            at_those_times = F.col("received_at").between(*map(_naive, times))
-            earlier = seen.read(version - 1).where(at_those_times)
+            earlier = seen.read(version - 1, distinct_dates(batch.select(received_on)))
             fetches = fetches.join(earlier, "fetch_id", "anti")
         fetches = materialize(fetches)
-        seen.append(fetches.select("fetch_id", "received_at"), version)
+        seen.append(fetches.select("fetch_id", received_on), version)
         return fetches
 
     def _handle(self, batch: DataFrame, version: int) -> None:
@@ -72,6 +73,6 @@ class StreamJob(ABC):
             self.process(batch, version)
 
 
-def _naive(moment: datetime | None) -> Column:
-    """A constant without a time zone. `lit` alone would read the moment in the local zone."""
-    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+def distinct_dates(column: DataFrame) -> set[date]:
+    """The dates in a table of one column. A batch touches few."""
+    return {day for (day,) in column.distinct().collect()}

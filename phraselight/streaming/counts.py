@@ -15,7 +15,7 @@ from phraselight.functions.measures import most_first
 from phraselight.functions.stop_list import StopList
 from phraselight.functions.text import phrase
 from phraselight.operators import counts, ngrams
-from phraselight.operators.joins import LookupTable, lookup
+from phraselight.operators.joins import lookup, restrict
 from phraselight.operators.model import LanguageModel
 from phraselight.operators.ngrams import PAIR
 from phraselight.operators.ordering import top_rows
@@ -24,7 +24,7 @@ from phraselight.operators.phrase_scores import top_phrases
 from phraselight.sources.feed import fetch_order, usable_fetches
 from phraselight.storage.scratch import materialize
 from phraselight.storage.tables import BatchTable, CountTable, KeyedTable
-from phraselight.streaming.base import StreamJob
+from phraselight.streaming.base import StreamJob, distinct_dates
 
 _WEEK = timedelta(days=7)
 
@@ -35,7 +35,7 @@ class RunningPairCounts(StreamJob):
     result_schema = "w1 string, w2 string, n bigint, n_fetches bigint"
 
     def __init__(self, spark: SparkSession, path: str, stop_list: StopList):
-        super().__init__(spark, path)
+        super().__init__(spark, path, stop_list=stop_list.to_json())
         self.result_table = CountTable(spark, f"{path}/result", PAIR)
         self._stop_list = stop_list
 
@@ -68,10 +68,14 @@ class DailyKeywords(StreamJob):
         size: int = counts.KEYWORD_COUNT,
         max_delay: timedelta = timedelta(hours=48),
     ):
-        super().__init__(spark, path)
+        super().__init__(
+            spark, path, stop_list=stop_list.to_json(), size=size, max_delay=str(max_delay)
+        )
         self.result_table = KeyedTable(spark, f"{path}/result", ["fetch_day", "rank"])
         self.set_aside = BatchTable(spark, f"{path}/set_aside")
-        self._counts = CountTable(spark, f"{path}/counts", ["fetch_day", "word"])
+        self._counts = CountTable(
+            spark, f"{path}/counts", ["fetch_day", "word"], by_date="fetch_day"
+        )
         self._stop_list = stop_list
         self._size = size
         self._max_delay = max_delay
@@ -85,7 +89,7 @@ class DailyKeywords(StreamJob):
         day = F.to_date("fetched_at").alias("fetch_day")
         texts = fetches.where(F.isnull("reason")).select(day, "text")
         self._counts.append(counts.word_counts(spread(texts), self._stop_list), version)
-        touched = self._counts.read().where(F.col("fetch_day").isin(_dates(texts, "fetch_day")))
+        touched = self._counts.read(dates=distinct_dates(texts.select("fetch_day")))
         best = top_rows(touched, most_first("n", "word"), self._size, ["fetch_day"])
         self.result_table.upsert(best, version)
 
@@ -93,14 +97,16 @@ class DailyKeywords(StreamJob):
 class NewPhrases(StreamJob):
     """Flags the phrases that a corpus lacks once `min_docs` different fetched documents hold them.
 
-    Seeing a fetch twice changes no result, so copies need not be recognised.
+    Seeing a fetch twice changes no result, so copies need not be recognised. Each phrase keeps
+    running totals, to which a batch adds the documents that it is first sighted in.
     """
 
     result_schema = "phrase string, n_docs bigint, first_fetch_id bigint, first_day date"
 
     def __init__(self, spark: SparkSession, path: str, corpus: LanguageModel, min_docs: int = 2):
-        super().__init__(spark, path)
+        super().__init__(spark, path, **corpus.settings(), min_docs=min_docs)
         self.result_table = KeyedTable(spark, f"{path}/result", ["phrase"])
+        self._totals = KeyedTable(spark, f"{path}/totals", ["phrase"])
         self._sightings = BatchTable(spark, f"{path}/sightings")
         self._corpus = corpus
         self._min_docs = min_docs
@@ -112,13 +118,19 @@ class NewPhrases(StreamJob):
         pairs = ngrams.pair_rows(spread(texts), self._corpus.stop_list)
         unknown = lookup(pairs, self._corpus.phrases.table, PAIR, "anti")
         seen = materialize(unknown.groupBy(phrase(*PAIR).alias("phrase"), "id").agg(earliest))
-        self._sightings.append(seen, version)
+        news = seen.select("phrase", "id")
+        known = seen.select("phrase", F.lit(0).alias("n_docs"), "earliest")
+        if version > 0:
+            before = restrict(self._sightings.read(version - 1), seen.select("id"))
+            news = materialize(news.join(before, news.columns, "anti"))
+            known = known.unionByName(self._totals.get(seen, version - 1))
+        self._sightings.append(news, version)
+        counted = known.union(news.select("phrase", F.lit(1), F.lit(None)))
+        totals = counted.groupBy("phrase").agg(F.sum("n_docs").alias("n_docs"), earliest)
+        self._totals.upsert(totals, version)
 
-        touched = LookupTable.of(seen.select("phrase").distinct())
-        history = lookup(self._sightings.read(), touched, ["phrase"], "semi")
         flagged = (
-            history.groupBy("phrase")
-            .agg(F.count_distinct("id").alias("n_docs"), earliest)
+            self._totals.upserted(version - 1, version)
             .where(F.col("n_docs") >= self._min_docs)
             .select(
                 "phrase",
@@ -139,9 +151,11 @@ class TrendingPhrases(StreamJob):
     result_schema = "week_start date, phrase string, score double, rank bigint"
 
     def __init__(self, spark: SparkSession, path: str, stop_list: StopList, size: int = 20):
-        super().__init__(spark, path)
+        super().__init__(spark, path, stop_list=stop_list.to_json(), size=size)
         self.result_table = KeyedTable(spark, f"{path}/result", ["week_start", "rank"])
-        self._links = CountTable(spark, f"{path}/counts", ["week_start", *PAIR])
+        self._links = CountTable(
+            spark, f"{path}/counts", ["week_start", *PAIR], by_date="week_start"
+        )
         self._stop_list = stop_list
         self._size = size
 
@@ -150,13 +164,13 @@ class TrendingPhrases(StreamJob):
         texts = self.first_arrivals(batch, version).select(monday, "text").dropna()
         arrays = ngrams.word_arrays(spread(texts), self._stop_list)
         self._links.append(counts.link_counts(arrays), version)
-        self._renew(set(_dates(texts, "week_start")), version)
+        self._renew(distinct_dates(texts.select("week_start")), version)
 
     def _renew(self, touched: set[date], version: int) -> None:
         renewed = touched | {monday + _WEEK for monday in touched}
         needed = renewed | {monday - _WEEK for monday in renewed}
         week = F.col("week_start")
-        links = materialize(self._links.read().where(week.isin(needed)))
+        links = materialize(self._links.read(dates=needed))
         week_later = links.withColumn("week_start", F.date_add(week, _WEEK.days))
         foreground, background = (
             LanguageModel.from_links(
@@ -166,8 +180,3 @@ class TrendingPhrases(StreamJob):
         )
         best = top_phrases(foreground, background, self._size)
         self.result_table.upsert(best.select("week_start", "phrase", "score", "rank"), version)
-
-
-def _dates(batch: DataFrame, column: str) -> list[date]:
-    """A batch's distinct dates. As constants they let the scan skip the counts of other dates."""
-    return [row[0] for row in batch.select(column).distinct().collect()]

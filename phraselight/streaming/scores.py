@@ -22,8 +22,9 @@ class _ScoringJob(StreamJob):
         path: str,
         background: LanguageModel,
         options: ScoringOptions = DEFAULT_OPTIONS,
+        **settings: object,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, **background.settings(options), **settings)
         self.result_table = BatchTable(spark, f"{path}/result")
         self._background = background
         self._options = options
@@ -57,7 +58,9 @@ class LiveRanking(_ScoringJob):
     """Keeps the `size` best documents of the crawler's feed, each by its latest fetch.
 
     The scores of all documents are stored, since any of them can move up when another is changed
-    or removed. Only fetches that beat the stored one are scored.
+    or removed. Only fetches that beat the stored one are scored, and the list is renewed from the
+    old list and those. All scores are ranked only when a member that fell or went is not made up
+    for.
     """
 
     result_schema = "id bigint, fetch_id bigint, score double, rank bigint"
@@ -70,12 +73,31 @@ class LiveRanking(_ScoringJob):
         size: int = 100,
         options: ScoringOptions = DEFAULT_OPTIONS,
     ):
-        super().__init__(spark, path, background, options)
+        super().__init__(spark, path, background, options, size=size)
         self._documents = KeyedTable(spark, f"{path}/documents", ["id"])
         self._size = size
 
     def process(self, batch: DataFrame, version: int) -> None:
         fetches = batch.select("id", "fetch_id", "fetched_at", "gone", "text")
         self._documents.upsert(self._score(newer_fetches(fetches, self._documents)), version)
-        present = self._documents.read().where(~F.col("gone")).select("id", "fetch_id", "score")
-        self.result_table.replace(top_rows(present, best_first("score", "id"), self._size), version)
+        best = top_rows(self._contenders(version), best_first("score", "id"), self._size)
+        self.result_table.replace(best, version)
+
+    def _contenders(self, version: int) -> DataFrame:
+        """Present documents among which are the best ones."""
+        changed = self._documents.upserted(version - 1, version)
+        if version == 0:
+            return _present(changed)
+        listed = self.result_table.read(version - 1)
+        contenders = listed.drop("rank").join(changed, "id", "anti").union(_present(changed))
+        # No unchanged document outside a full list comes before its last member.
+        score, key = best_first("score", "id")
+        last = listed.where(F.col("rank") == self._size).select(score, key).first()
+        if last is None:
+            return contenders
+        as_good = contenders.where((score < last[0]) | (score == last[0]) & (key <= last[1]))
+        return contenders if as_good.count() >= self._size else _present(self._documents.read())
+
+
+def _present(documents: DataFrame) -> DataFrame:
+    return documents.where(~F.col("gone")).select("id", "fetch_id", "score")

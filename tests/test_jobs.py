@@ -8,6 +8,7 @@ from phraselight import (
     KeywordBackground,
     LanguageModel,
     Output,
+    ScoringOptions,
     StopList,
     StopMatch,
     TableForeground,
@@ -21,6 +22,7 @@ from phraselight.jobs.phrase_index import PhraseIndex
 from phraselight.jobs.requests import BackgroundSources, run_requests
 from phraselight.jobs.resumable import ResumableScoring
 from phraselight.plans.inputs import SCHEMAS
+from phraselight.storage.settings import SettingsMismatch
 from phraselight.storage.tables import KeyedTable
 from tests import brute_force
 from tests.comparing import assert_same_rows
@@ -116,6 +118,14 @@ def test_a_crashed_run_resumes_without_redoing_finished_documents(spark, tmp_pat
     assert files_under(tmp_path) == before
 
 
+def test_a_restart_scores_with_the_options_of_the_first_run(spark, tmp_path):
+    job, options = ResumableScoring(spark, str(tmp_path)), ScoringOptions(info_weight=5)
+    work = (documents(spark, dict.fromkeys(range(4), "new cat")), TextBackground(BACKGROUND), STOPS)
+    assert not job.run(*work, parts=2, stop_after=1, options=options) and job.run(*work)
+    found = brute_force.matches(["new cat"], [BACKGROUND], STOPS, options)
+    assert_same_rows(job.scores().drop("id"), [brute_force.document_score(found)] * 4)
+
+
 def test_documents_counts_and_scores_follow_the_feed(spark, tmp_path):
     store = DocumentStore(spark, str(tmp_path / "store"))
     store.initialize(documents(spark, {1: "red fox", 2: "old dog", 3: "old dog runs"}))
@@ -156,6 +166,11 @@ def test_documents_counts_and_scores_follow_the_feed(spark, tmp_path):
     apply(late + early)
     assert files_under(tmp_path) == before
 
+    with pytest.raises(SettingsMismatch):
+        CorpusPairCounts(spark, counts.table.path, StopList())
+    with pytest.raises(SettingsMismatch):
+        CorpusScores(spark, scores.table.path, background, ScoringOptions(info_weight=5))
+
 
 def test_saving_a_model_again_replaces_only_that_folder(spark, tmp_path):
     def save(rows, stop_list):
@@ -177,6 +192,8 @@ def test_saving_a_model_again_replaces_only_that_folder(spark, tmp_path):
     assert_same_rows(scored, [(0, *score("bold dogs", "old dog"))])
     with pytest.raises(KeyError):
         store.load("unknown")
+    with pytest.raises(SettingsMismatch):
+        store.load("007", STOPS)
 
 
 def test_an_index_lookup_reads_one_shard(spark, tmp_path):

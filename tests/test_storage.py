@@ -90,3 +90,34 @@ def test_a_scope_frees_its_own_tables_but_not_those_of_an_older_model(spark):
         assert SharedPath(spark, inner).exists()
     assert not SharedPath(spark, inner).exists()
     assert_same_rows(words, [("a", 2), ("b", 1)])
+
+
+def test_a_scope_frees_its_checkpoints(spark):
+    scratch.shared_folder(spark)
+    checkpoints = SharedPath(spark, spark.sparkContext.getCheckpointDir())
+    before = set(checkpoints.children())
+    with scratch.scratch_scope(spark):
+        stored = scratch.checkpoint(rows(spark, a=1))
+        assert set(checkpoints.children()) - before
+    assert stored.columns and not set(checkpoints.children()) - before
+
+
+def test_merging_batches_writes_each_row_only_a_few_times(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), compact_after=3)
+    for number in range(24):
+        table.append(spark.range(5000, numPartitions=1).selectExpr(f"xxhash64(id, {number}) AS n"))
+    content = table.read()
+    written = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
+    assert content.count() == content.distinct().count() == 24 * 5000
+    assert len(content.inputFiles()) < 24 and written.count() <= 4 * 24 * 5000
+    assert table.read(version=9).count() == 10 * 5000
+
+
+def test_merged_changes_leave_a_large_snapshot_alone_and_keep_their_deletions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "id AS n"))
+    for number in range(3):
+        table.upsert(rows(spark, a=number), deleted=rows(spark, **{str(number): 0}))
+    assert len(list(tmp_path.glob("*-snapshot-*"))) == 1 and len(table.superseded_paths()) == 3
+    wanted = spark.createDataFrame([("a",), ("0",), ("2",), ("3",)], ["key"])
+    assert_same_rows(table.get(wanted), [("a", 2), ("3", 3)])

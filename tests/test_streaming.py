@@ -1,5 +1,7 @@
 """The streams, with late fetches, copies, and a crash at the worst moment."""
 
+import os
+import time
 from datetime import date, timedelta
 
 import pytest
@@ -7,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from phraselight import LanguageModel, Match, ScoringOptions, StopList, TextFolder
 from phraselight.sources.feed import watch_feed
+from phraselight.storage.settings import SettingsMismatch
 from phraselight.streaming.counts import (
     DailyKeywords,
     NewPhrases,
@@ -132,3 +135,57 @@ def test_a_late_fetch_corrects_its_week_and_the_next(spark, tmp_path):
             (date(2024, 3, 11), "red fox", best_two.score, 1),
         ],
     )
+
+
+def test_files_with_old_modification_times_are_taken_once(spark, background, tmp_path):
+    inbox, landing = tmp_path / "inbox", tmp_path / "landing"
+    inbox.mkdir()
+    files = FileScores(spark, f"{tmp_path}/files", background)
+    counts = RunningPairCounts(spark, f"{tmp_path}/counts", STOPS)
+    for number, age in enumerate([timedelta(0), timedelta(days=31), None]):
+        if age is not None:
+            earlier = set(landing.glob("part-*"))
+            (inbox / f"{number}.txt").write_text("red fox")
+            feed(spark, fetch(number, 1, "red fox")).write.mode("append").parquet(str(landing))
+            for path in {inbox / f"{number}.txt", *landing.glob("part-*")} - earlier:
+                os.utime(path, (0, time.time() - age.total_seconds()))
+        files.catch_up(TextFolder(str(inbox)).watch(spark))
+        counts.catch_up(watch_feed(spark, str(landing)))
+    assert_same_rows(files.result().select("file_path"), [("0.txt",), ("1.txt",)])
+    assert_same_rows(counts.result(), [("red", "fox", 2, 2)])
+
+
+@pytest.mark.parametrize("kind", [DailyKeywords, TrendingPhrases])
+def test_untouched_days_and_weeks_are_not_read(spark, tmp_path, kind):
+    job = kind(spark, str(tmp_path), STOPS, size=1)
+    job.process(feed(spark, *(fetch(day, 1, "old dog", day) for day in (0, 28, 56))), 0)
+    untouched = list(tmp_path.glob("*/*/date=2024-04-01/part-*"))
+    for path in untouched:
+        path.write_bytes(b"corrupted for the test")
+    job.process(feed(spark, fetch(0, 1, "old dog"), fetch(99, 1, "new cat", day=56)), 1)
+    assert len(untouched) == 2 and job.result().count() == 3
+
+
+def test_a_newcomer_is_ranked_without_a_full_scan(spark, background, tmp_path, monkeypatch):
+    job = LiveRanking(spark, str(tmp_path), background, size=1)
+    job.process(feed(spark, fetch(1, 1, "new cat"), fetch(2, 2, "Red Fox")), 0)
+    monkeypatch.setattr(job._documents, "read", None)
+    job.process(feed(spark, fetch(3, 3, "red fox")), 1)
+    assert score("red fox") > score("new cat")
+    assert_same_rows(job.result().select("id", "rank"), [(3, 1)])
+
+
+def test_a_restart_with_other_settings_is_refused(spark, background, tmp_path):
+    def model(text, stop_list=STOPS):
+        return LanguageModel.count(spark.createDataFrame([(text,)], ["text"]), stop_list)
+
+    FetchScores(spark, str(tmp_path), background)
+    FetchScores(spark, str(tmp_path), model(BACKGROUND), ScoringOptions(1, 1))
+    others = {
+        "options": (background, ScoringOptions(info_weight=5)),
+        "background": (model("red fox"),),
+        "stop_list": (model(BACKGROUND, StopList.of("und oder")),),
+    }
+    for name, arguments in others.items():
+        with pytest.raises(SettingsMismatch, match=f": {name}.$"):
+            FetchScores(spark, str(tmp_path), *arguments)
