@@ -2,55 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from phraselight.functions.stop_list import StopList
 from phraselight.functions.text import phrase
-from phraselight.operators.joins import with_group_values
 from phraselight.operators.ngrams import PAIR, pair_rows
-from phraselight.operators.partitioning import by_document
-from phraselight.storage.scratch import materialize, scratch_scope
+from phraselight.operators.partitioning import by_document, task_count
+from phraselight.storage.scratch import materialize, materialize_and_aggregate, scratch_scope
+from phraselight.storage.settings import pin_settings, stored_settings
 
-_SHARDS = 16
 _SCHEMA = "phrase string, id bigint, n bigint, first_pos bigint, n_docs bigint, shard int"
+_SLICES_PER_TASK = 4
 
 
 class PhraseIndex:
     """Postings of `phrase`, `id`, occurrences `n`, `first_pos`, and the phrase's `n_docs`.
 
-    They are partitioned by a hash of the phrase and sorted by phrase. A lookup opens one shard and
-    reads only the row groups whose range covers the phrase. The sort includes the id, so the
-    postings of a very common phrase spread over as many tasks and files as they need.
+    They are partitioned into shards by a hash of the phrase, and sorted by phrase within slices of
+    a shard. A lookup opens one shard and reads only the row groups whose range covers the phrase.
+    The postings of a very common phrase spread over as many slices as they need.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
 
-    def build(self, documents: DataFrame, stop_list: StopList) -> None:
-        """Index a table of `id` and `text`. The index's path must not exist yet."""
+    def build(self, documents: DataFrame, stop_list: StopList, shards: int = 16) -> None:
+        """Index a table of `id` and `text`. The index's path must not exist yet.
+
+        The postings are shuffled and sorted once. A phrase is counted in its slice, unless it is
+        too common for one; at most four per task are.
+        """
         pairs = pair_rows(by_document(documents.select("id", "text"), ["id"]), stop_list)
         with scratch_scope(self._spark):
-            postings = materialize(
+            postings, (total,) = materialize_and_aggregate(
                 pairs.groupBy(phrase(*PAIR).alias("phrase"), "id").agg(
                     F.count("*").alias("n"), F.min("pos").alias("first_pos")
-                )
+                ),
+                [F.count("*").alias("total")],
+            )
+            n_slices = task_count(self._spark) * _SLICES_PER_TASK
+            size = total // n_slices + 1
+            common = materialize(postings.groupBy("phrase").count().where(F.col("count") > size))
+            part = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / size))
+            place = {
+                "shard": _shard(F.col("phrase"), shards),
+                "slice": F.coalesce(-1 - part, F.pmod(F.hash("phrase"), n_slices // shards + 1)),
+            }
+            in_slice = F.count("*").over(Window.partitionBy(*place, "phrase"))
+            index = (
+                postings.join(F.broadcast(common), "phrase", "left")
+                .withColumns(place)
+                .repartition(*place)
+                .select(*postings.columns, F.coalesce("count", in_slice).alias("n_docs"), "shard")
             )
-            sizes = postings.groupBy("phrase").agg(F.count("*").alias("n_docs"))
-            index = with_group_values(postings, sizes, ["phrase"])
-            sharded = index.withColumn("shard", _shard(F.col("phrase")))
-            ordered = sharded.orderBy("shard", "phrase", "id")
-            ordered.write.partitionBy("shard").parquet(self._path)
+            index.write.partitionBy("shard").parquet(self._path)
+        pin_settings(self._spark, self._path, {"shards": shards})
 
     def postings(self, of_phrase: str | None = None) -> DataFrame:
         """All postings, or those of one phrase."""
         index = self._spark.read.schema(_SCHEMA).parquet(self._path)
         if of_phrase is not None:
-            wanted = F.lit(of_phrase)
-            index = index.where((F.col("shard") == _shard(wanted)) & (F.col("phrase") == wanted))
+            shard = _shard(F.lit(of_phrase), stored_settings(self._spark, self._path)["shards"])
+            index = index.where((F.col("shard") == shard) & (F.col("phrase") == of_phrase))
         return index.drop("shard")
 
 
-def _shard(text: Column) -> Column:
-    return F.pmod(F.xxhash64(text), F.lit(_SHARDS)).cast("int")
+def _shard(text: Column, shards: int) -> Column:
+    return F.pmod(F.xxhash64(text), F.lit(shards)).cast("int")
