@@ -19,6 +19,7 @@ from phraselight.jobs.backgrounds import (
     TextBackground,
 )
 from phraselight.jobs.foregrounds import (
+    EachFolderForeground,
     FolderForeground,
     Foreground,
     TableForeground,
@@ -36,6 +37,7 @@ from phraselight.sources.documents import DocumentColumns, project_documents
 from phraselight.sources.stop_lists import bundled_stop_list, read_stop_list
 from phraselight.sources.text_files import TextFolder
 from phraselight.storage.output import Output
+from phraselight.storage.scratch import materialize, scratch_scope
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -51,15 +53,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("phraselight").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    if args.command == "score":
-        result = _score(spark, args)
-    else:
-        result = all_plans()[args.name](spark, args.data_dir)
-    if args.output:
-        options = {"header": "true"} if args.format == "csv" else {}
-        Output(args.output, args.format, args.mode, options).write(result)
-    else:
-        result.show(args.show, truncate=False)
+    with scratch_scope(spark):
+        if args.command == "score":
+            result = _score(spark, args)
+        else:
+            result = all_plans()[args.name](spark, args.data_dir)
+        if args.output:
+            options = {"header": "true"} if args.format == "csv" else {}
+            Output(args.output, args.format, args.mode, options).write(result)
+        else:
+            result.show(args.show, truncate=False)
 
 
 def _parser() -> ArgumentParser:
@@ -86,19 +89,21 @@ def _add_score_arguments(parser: ArgumentParser) -> None:
         "--background-keywords", type=int, nargs="?", const=KEYWORD_COUNT, metavar="K"
     )
     group.add_argument("--background-id", type=int, metavar="ID")
-    group.add_argument("--background-folder", metavar="PATH")
+    group.add_argument("--background-folder", metavar="PATH[,PATH...]")
     group.add_argument("--background-text", metavar="TEXT")
     group.add_argument("--background-model", nargs=2, metavar=("STORE", "FOLDER"))
 
     group = parser.add_argument_group("foreground").add_mutually_exclusive_group(required=True)
     group.add_argument("--foreground-table", action="store_true")
-    group.add_argument("--foreground-folder", metavar="PATH")
+    group.add_argument("--foreground-folder", metavar="PATH[,PATH...]")
+    group.add_argument("--foreground-each-folder", metavar="ROOT")
     group.add_argument("--foreground-text", metavar="TEXT")
 
     group = parser.add_argument_group("document table")
     group.add_argument("--documents", metavar="PATH", help="a Parquet table")
     group.add_argument("--jdbc", nargs=2, metavar=("URL", "TABLE"), help="a database table")
     group.add_argument("--jdbc-properties", type=Path, metavar="FILE", help="JSON: user, password")
+    group.add_argument("--jdbc-partitions", type=int, default=8, metavar="N", help="id ranges")
     group.add_argument("--columns", nargs=3, default=[], metavar=("ID", "TEXT", "KEYWORD"))
 
     group = parser.add_argument_group("scoring")
@@ -134,7 +139,9 @@ def _documents(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.documents:
         return project_documents(spark.read.parquet(args.documents), columns)
     properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
-    return DatabaseTable(*args.jdbc, columns, properties).read(spark)
+    # One copy serves background and foreground, so both see the same state of a live table.
+    table = DatabaseTable(*args.jdbc, columns, properties, args.jdbc_partitions)
+    return materialize(table.read(spark))
 
 
 def _stop_list(spark: SparkSession, args: Namespace) -> StopList:
@@ -155,7 +162,8 @@ def _background(
         return FolderBackground(TextFolder(args.background_folder))
     if args.background_model is not None:
         store, folder = args.background_model
-        return ModelStore(spark, store).load(folder)
+        chosen = _stop_list(spark, args) if args.stop_list else None
+        return ModelStore(spark, store).load(folder, chosen)
     return TextBackground(args.background_text)
 
 
@@ -164,4 +172,6 @@ def _foreground(args: Namespace, documents: DataFrame | None) -> Foreground:
         return TableForeground(documents)
     if args.foreground_folder is not None:
         return FolderForeground(TextFolder(args.foreground_folder))
+    if args.foreground_each_folder is not None:
+        return EachFolderForeground(TextFolder(args.foreground_each_folder))
     return TextForeground(args.foreground_text)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phraselight import DatabaseTable, Output, TextFolder, bundled_stop_list, read_stop_list
+from phraselight.cli import main
 from phraselight.jobs.ingest import load_documents
 from phraselight.sources import stop_lists
 from phraselight.sources.documents import DocumentColumns, filter_by_id
@@ -99,3 +100,24 @@ def test_an_id_filter_reaches_the_database(spark, pages):
 def test_a_missing_column_is_named(spark, pages):
     with pytest.raises(ValueError, match=r"lacks \['keyword'\]"):
         DatabaseTable(pages.url, "pages", DocumentColumns("nr", "body")).read(spark)
+
+
+def test_the_command_line_reads_the_database_once(spark, pages, monkeypatch, capsys):
+    n_read, read = spark.sparkContext.accumulator(0), DatabaseTable.read
+
+    def tally(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    def counted_read(table, session):
+        assert table.partitions == 3
+        rows = read(table, session)
+        return rows.mapInArrow(tally, rows.schema)
+
+    monkeypatch.setattr(DatabaseTable, "read", counted_read)
+    main(
+        f"score --jdbc {pages.url} pages --jdbc-partitions 3 --columns nr body term "
+        "--background-keywords --foreground-table".split()
+    )
+    assert n_read.value == len(PAGES) and "rank" in capsys.readouterr().out
