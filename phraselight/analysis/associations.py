@@ -1,18 +1,19 @@
-"""Which of a corpus's leading phrases go together, and which are used alike."""
+"""Which of a corpus's leading phrases go together, and which of its groups share phrases."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phraselight.analysis.frequencies import concordance
-from phraselight.functions.measures import best_first, most_first
+from phraselight.functions.measures import most_first
 from phraselight.functions.stop_list import StopList
-from phraselight.functions.text import phrase, split_at_whitespace
 from phraselight.operators.counts import distinct_terms, phrase_arrays
 from phraselight.operators.gram import column_products
+from phraselight.operators.joins import LookupTable, lookup
+from phraselight.operators.model import LanguageModel
+from phraselight.operators.ngrams import PAIR
 from phraselight.operators.ordering import top_rows
-from phraselight.operators.partitioning import spread
+from phraselight.operators.partitioning import SAMPLE_WEIGHT, spread
 from phraselight.storage.scratch import materialize
 
 
@@ -43,45 +44,26 @@ def cooccurrence(documents: DataFrame, stop_list: StopList, k: int) -> DataFrame
     )
 
 
-def nearest_phrases(
-    texts: DataFrame, stop_list: StopList, k: int = 1000, neighbours: int = 10, width: int = 5
-) -> DataFrame:
-    """For each of the k most frequent phrases, those among them that are used most like it.
+def group_overlaps(groups: LanguageModel) -> DataFrame:
+    """For every two models of a family with one key, how much of their phrases they share.
 
-    A phrase is described by the words within `width` tokens of it, weighted by positive pointwise
-    mutual information, and `similarity` is the cosine of two such descriptions. A neighbour that
-    shares a word with the phrase suggests nothing new and is left out.
-    Returns `phrase`, `neighbour`, `similarity` and `rank`.
+    Returns the keys with the endings `_a` < `_b`, the `n_shared` distinct phrases, and `overlap`,
+    the sum of each one's smaller share. Groups that share nothing are left out. A phrase meets only
+    the groups that hold it, and those meetings are summed where they happen, never shuffled.
     """
-    around = split_at_whitespace(phrase("left_context", "right_context"))
-    contexts = materialize(
-        concordance(texts.select("text"), stop_list, k, width)
-        .select((F.col("rank") - 1).alias("column"), "phrase", F.explode(around).alias("word"))
-        .where(~stop_list.drops("word"))
-        .groupBy("column", "phrase", "word")
-        .agg(F.count("*").alias("n"))
+    (key,) = groups.keys
+    a, b = f"{key}_a", f"{key}_b"
+    counts = groups.phrases.attach_totals(groups.phrases.rows, "distinct", "total")
+    common = LookupTable.of(groups.phrases.rows.groupBy(*PAIR).count().where("count > 1"))
+    shares = LookupTable.of(
+        lookup(counts, common, PAIR, "semi").selectExpr(*PAIR, key, "n / total AS share")
     )
-    weights = materialize(_positive_pmi(contexts))
-    norms = weights.groupBy("column", "phrase").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
-    by_word = weights.groupBy("word").agg(F.collect_list(F.struct("column", "weight")).alias("row"))
-    cells = by_word.select("row.column", "row.weight").toDF("columns", "values")
-
-    products = column_products(cells, k)
-    pairs = (
-        products.union(products.select("j", "i", "product"))
-        .join(F.broadcast(norms.toDF("i", "phrase", "norm_i")), "i")
-        .join(F.broadcast(norms.toDF("j", "neighbour", "norm_j")), "j")
-        .where(~F.arrays_overlap(F.split("phrase", " "), F.split("neighbour", " ")))
+    # A phrase's work grows with the square of its groups, so that is what decides if it is hot.
+    work = common.rows.withColumn(SAMPLE_WEIGHT, F.col("count") ** 2)
+    left = spread(shares.rows.toDF(*PAIR, a, "share_a"))
+    return (
+        lookup(left, shares.renamed(*PAIR, b, "share_b"), PAIR, "inner", work)
+        .where(F.col(a) < F.col(b))
+        .groupBy(a, b)
+        .agg(F.count("*").alias("n_shared"), F.sum(F.least("share_a", "share_b")).alias("overlap"))
     )
-    cosine = F.least(F.col("product") / (F.col("norm_i") * F.col("norm_j")), F.lit(1.0))
-    similar = pairs.select("phrase", "neighbour", cosine.alias("similarity"))
-    return top_rows(similar, best_first("similarity", "neighbour"), neighbours, ["phrase"])
-
-
-def _positive_pmi(contexts: DataFrame) -> DataFrame:
-    """Weigh each phrase's context words. There are k phrases, so a word has at most k rows."""
-    of_phrase = F.broadcast(contexts.groupBy("column").agg(F.sum("n").alias("of_phrase")))
-    of_word = F.sum("n").over(Window.partitionBy("word"))
-    of_all = contexts.agg(F.sum("n")).first()[0] or 0
-    weight = F.log(F.col("n") / F.col("of_phrase") * of_all / of_word)
-    return contexts.join(of_phrase, "column").withColumn("weight", weight).where("weight > 0")

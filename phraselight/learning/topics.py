@@ -1,13 +1,17 @@
-"""Discovering a corpus's topics from its words and phrases, without labels."""
+"""Discovering a corpus's topics from its words and phrases, without labels.
+
+The model is probabilistic latent semantic analysis (Hofmann, 1999), fitted by a fixed number of
+passes over all documents. The table of terms stays distributed. Terms are hashed into the rows of a
+matrix of fixed size, which is all that is broadcast or collected, so no vocabulary is too large.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,111 +19,172 @@ from phraselight.functions.literals import array_literal
 from phraselight.functions.measures import best_first
 from phraselight.functions.stop_list import StopList
 from phraselight.operators.counts import document_frequencies, word_and_phrase_arrays
+from phraselight.operators.joins import LookupTable, lookup
 from phraselight.operators.ngrams import key_columns
 from phraselight.operators.ordering import top_rows
-from phraselight.operators.partitioning import spread
+from phraselight.operators.partitioning import by_document, spread
 from phraselight.storage.scratch import materialize
 
 _MIN_DOCUMENTS = 3
-_DOCUMENTS_PER_UPDATE = 2000
+_LEAST_WEIGHT = 0.01
+_SMOOTHING = 1e-3
+_STEPS_PER_DOCUMENT = 4
+_DOCUMENTS_AT_ONCE = 500
 _PHRASES_PER_TOPIC = 10
+_MOST_CELLS = 1 << 24
 
 
-def topical_terms(arrays: DataFrame, n_texts: int, k: int) -> list[str]:
-    """The k words and the k phrases in the `terms` arrays that are most likely to mark a topic.
+def weighted_terms(texts: DataFrame, stop_list: StopList) -> DataFrame:
+    """Every word and phrase that a few documents share: `term`, `n_docs` and `weight`.
 
     A topical term comes in bursts: fewer documents hold it than if its occurrences fell at random
-    (residual IDF; Church and Gale, 1995). Site banners and general language do not, though they are
-    the most frequent terms of a crawl.
+    (residual IDF; Church and Gale, 1995). Site banners and general language do not, so they weigh
+    little although they are the most frequent terms of a crawl.
     """
-    frequencies = document_frequencies(arrays).where(F.col("n_docs") >= _MIN_DOCUMENTS)
+    n_texts = max(texts.count(), 1)
+    arrays = word_and_phrase_arrays(spread(texts.select("text")), stop_list)
     if_random = n_texts * -F.expm1(-F.col("n") / n_texts)
-    scored = frequencies.select(
-        "term",
-        F.col("term").contains(" ").alias("is_phrase"),
-        (F.log(if_random / F.col("n_docs")) * F.log("n_docs")).alias("score"),
-    )
-    best = top_rows(scored, best_first("score", "term"), k, ["is_phrase"])
-    return sorted(row.term for row in best.collect())
+    burstiness = F.least(F.greatest(F.log(if_random / F.col("n_docs")), F.lit(0)), F.lit(1))
+    shared = document_frequencies(arrays).where(F.col("n_docs") >= _MIN_DOCUMENTS)
+    return shared.select("term", "n_docs", (burstiness + _LEAST_WEIGHT).alias("weight"))
 
 
 @dataclass(frozen=True)
 class PhraseTopics:
-    """Latent Dirichlet allocation over `topical_terms`, with each topic described by its phrases.
-
-    A term counts once per document, so that one stuffed with a keyword does not become a topic.
-    """
+    """A model of `weighted_terms`. `mass` has a row per bucket of terms and a column per topic."""
 
-    vocabulary: list[str]
-    vectorizer: CountVectorizerModel
-    allocation: LDAModel
-    stop_list: StopList
-
-    @classmethod
-    def fit(
-        cls,
-        texts: DataFrame,
-        stop_list: StopList,
-        n_topics: int,
-        terms_per_kind: int = 2000,
-        updates: int = 20,
-        seed: int = 1,
-    ) -> PhraseTopics | None:
-        """Learn by online variational Bayes. None if no term recurs across documents.
-
-        The vocabulary fixes the size of the model. The mini-batches are large enough for the
-        updates to add up to at least the size of the corpus.
-        """
-        n_texts = max(texts.count(), 1)
-        arrays = word_and_phrase_arrays(spread(texts.select("text")), stop_list)
-        terms = topical_terms(arrays, n_texts, terms_per_kind)
-        if not terms:
-            return None
-        vectorizer = CountVectorizerModel.from_vocabulary(terms, "terms", "features", binary=True)
-        learner = LDA(
-            k=n_topics,
-            maxIter=updates,
-            subsamplingRate=min(1.0, max(_DOCUMENTS_PER_UPDATE / n_texts, 1 / updates)),
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-            seed=seed,
-        )
-        allocation = learner.fit(materialize(vectorizer.transform(arrays).select("features")))
-        return cls(terms, vectorizer, allocation, stop_list)
+    mass: np.ndarray
 
-    def descriptions(self) -> list[str]:
-        """Each topic's most informative phrases against the average topic, separated by commas."""
-        weights = self.allocation.topicsMatrix().toArray().T
-        p = weights / weights.sum(axis=1, keepdims=True)
+    def shares(self, features: pa.ListArray) -> np.ndarray:
+        """Each document's shares of the topics. One without features gets those of the corpus."""
+        shares = np.tile(self.mass.sum(axis=0) / self.mass.sum(), (len(features), 1))
+        for rows, own_shares, _, _ in self._explained(features):
+            shares[rows] = own_shares
+        return shares
 
-        def describe(informativeness: np.ndarray) -> str:
-            terms = (self.vocabulary[index] for index in np.argsort(-informativeness))
-            return ", ".join([term for term in terms if " " in term][:_PHRASES_PER_TOPIC])
+    def expected_mass(self, features: pa.ListArray) -> np.ndarray:
+        """What these documents add to the `mass` of the next pass."""
+        mass = np.zeros_like(self.mass)
+        for _, _, buckets, portions in self._explained(features):
+            np.add.at(mass, buckets, portions)
+        return mass
 
-        return [describe(row) for row in p * np.log(p / p.mean(axis=0))]
+    def _explained(self, features: pa.ListArray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For runs of documents: their rows and shares, and each feature's bucket and portions.
 
-    def shares(self, documents: DataFrame) -> DataFrame:
-        """Replace `text` by one row per `topic`: the document's `share` and the `topic_phrases`.
-
-        A document's shares sum to 1. They are equal if it holds none of the model's terms.
+        A document weighs the square root of its features' weights, so long ones do not take over.
+        Squaring its shares between steps favours few topics per document.
         """
-        keys, descriptions = key_columns(documents), self.descriptions()
-        arrays = word_and_phrase_arrays(spread(documents), self.stop_list)
-        inferred = self.allocation.transform(self.vectorizer.transform(arrays))
-        each = F.posexplode_outer(vector_to_array("topicDistribution")).alias("index", "share")
-        index, share = F.col("index"), F.col("share")
-        return inferred.select(*keys, each).select(
-            *keys,
-            (index + 1).cast("bigint").alias("topic"),
-            F.when(share > 0, share).otherwise(1 / len(descriptions)).alias("share"),
-            F.get(array_literal(descriptions, "string"), index).alias("topic_phrases"),
+        sizes, lengths = self.mass.sum(axis=0), features.value_lengths().to_numpy()
+        for start in range(0, len(features), _DOCUMENTS_AT_ONCE):
+            rows = start + np.flatnonzero(lengths[start : start + _DOCUMENTS_AT_ONCE])
+            buckets, weights = (part.to_numpy() for part in features.take(rows).flatten().flatten())
+            starts = np.cumsum(lengths[rows]) - lengths[rows]
+            owners = np.repeat(np.arange(len(rows)), lengths[rows])
+            weights = weights / np.sqrt(np.add.reduceat(weights, starts))[owners]
+            mass = self.mass[buckets]
+            likelihood = (mass + _SMOOTHING * mass.sum(axis=1, keepdims=True)) / sizes
+            shares = np.ones((len(rows), len(sizes)))
+            for _ in range(_STEPS_PER_DOCUMENT):
+                portions = likelihood * (shares**2 + _SMOOTHING**2)[owners]
+                portions *= (weights / portions.sum(axis=1))[:, None]
+                shares = np.add.reduceat(portions, starts)
+                shares /= shares.sum(axis=1, keepdims=True)
+            yield rows, shares, buckets, portions
+
+
+def topic_shares(
+    documents: DataFrame,
+    stop_list: StopList,
+    n_topics: int = 12,
+    n_buckets: int = 1 << 18,
+    passes: int = 12,
+    seed: int = 1,
+) -> DataFrame:
+    """Replace `text` by one row per `topic`: the document's `share` and the `topic_phrases`.
+
+    The other columns identify a document. Its shares sum to 1, and a term counts once in it, so
+    that one stuffed with a keyword does not become a topic. A corpus in which no term recurs has
+    one nameless topic.
+    """
+    if n_topics * n_buckets > _MOST_CELLS:
+        raise ValueError(f"Topics times buckets can be at most {_MOST_CELLS}.")
+    terms = LookupTable.of(
+        weighted_terms(documents, stop_list).withColumn(
+            "bucket", F.pmod(F.xxhash64("term"), F.lit(n_buckets))
         )
+    )
+    if terms.rows.isEmpty():
+        only = {"topic": F.lit(1).cast("bigint"), "share": F.lit(1.0), "topic_phrases": F.lit("")}
+        return documents.drop("text").withColumns(only)
+
+    features = materialize(_features(documents, terms, stop_list))
+    # From nearly equal topics, the strongest differences in the data grow first.
+    topics = PhraseTopics(np.random.default_rng(seed).gamma(1000, size=(n_buckets, n_topics)))
+    for _ in range(passes):
+        topics = _refit(topics, features)
+
+    def infer(batch: pa.Array) -> pa.Array:
+        return pa.array(topics.shares(batch).tolist(), pa.list_(pa.float64()))
+
+    each = F.posexplode_outer(F.arrow_udf(infer, "array<double>")("features"))
+    keys, index = key_columns(documents), F.col("index")
+    return features.select(*keys, each.alias("index", "share")).select(
+        *keys,
+        (index + 1).cast("bigint").alias("topic"),
+        "share",
+        F.get(array_literal(_descriptions(topics, terms), "string"), index).alias("topic_phrases"),
+    )
 
 
-def topic_shares(documents: DataFrame, stop_list: StopList, n_topics: int = 12) -> DataFrame:
-    """Fit `PhraseTopics` and return its `shares`. A corpus without any has one nameless topic."""
-    topics = PhraseTopics.fit(documents, stop_list, n_topics)
-    if topics:
-        return topics.shares(documents)
-    only = {"topic": F.lit(1).cast("bigint"), "share": F.lit(1.0), "topic_phrases": F.lit("")}
-    return documents.drop("text").withColumns(only)
+def _features(documents: DataFrame, terms: LookupTable, stop_list: StopList) -> DataFrame:
+    """Replace `text` by `features`, the `bucket` and `weight` of each of its distinct terms."""
+    keys = key_columns(documents)
+    arrays = word_and_phrase_arrays(by_document(documents, keys), stop_list)
+    held = arrays.select(*keys, F.explode_outer(F.array_distinct("terms")).alias("term"))
+    feature = F.when(F.col("bucket").isNotNull(), F.struct("bucket", "weight"))
+    known = lookup(held, terms, ["term"])
+    return known.groupBy(*keys).agg(F.collect_list(feature).alias("features"))
+
+
+def _refit(topics: PhraseTopics, features: DataFrame) -> PhraseTopics:
+    """One step of expectation maximisation. A task sends each bucket at most once."""
+    names = [f"topic_{number}" for number in range(topics.mass.shape[1])]
+    current = features.sparkSession.sparkContext.broadcast(topics.mass)
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mass = np.zeros_like(current.value)
+        for batch in batches:
+            mass += PhraseTopics(current.value).expected_mass(batch["features"])
+        buckets = np.flatnonzero(mass[:, 0])
+        yield pa.record_batch([buckets, *mass[buckets].T], names=["bucket", *names])
+
+    schema = ", ".join(["bucket bigint", *(f"{name} double" for name in names)])
+    sums = features.select("features").mapInArrow(expect, schema).groupBy("bucket").sum(*names)
+    buckets, *columns = (column.to_numpy() for column in sums.toArrow().columns)
+    current.destroy()
+    mass = np.zeros_like(topics.mass)
+    mass[buckets] = np.column_stack(columns)
+    return PhraseTopics(mass)
+
+
+def _descriptions(topics: PhraseTopics, terms: LookupTable) -> list[str]:
+    """Each topic's most informative phrases against the average topic, separated by commas."""
+
+    def inform(buckets: pa.Array) -> pa.Array:
+        mass = topics.mass[buckets.to_numpy()]
+        p = mass / mass.sum(axis=1, keepdims=True)
+        informativeness = p * np.log(p * topics.mass.sum() / topics.mass.sum(axis=0))
+        columns = [informativeness.argmax(axis=1), informativeness.max(axis=1)]
+        return pa.StructArray.from_arrays(columns, ["topic", "informativeness"])
+
+    best = F.arrow_udf(inform, "topic bigint, informativeness double")("bucket")
+    scored = (
+        terms.rows.where(F.col("term").contains(" "))
+        .withColumn("best", best)
+        .selectExpr("best.topic", "term", "n_docs * weight * best.informativeness AS score")
+    )
+    leading = top_rows(scored, best_first("score", "term"), _PHRASES_PER_TOPIC, ["topic"])
+    rows = sorted(leading.collect(), key=lambda row: row["rank"])
+    numbers = range(topics.mass.shape[1])
+    return [", ".join(row.term for row in rows if row.topic == number) for number in numbers]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phraselight import StopList
-from phraselight.analysis.associations import nearest_phrases
+from phraselight.analysis.similarity import nearest_phrases
 from phraselight.learning.keywords import fill_in_keywords
 from phraselight.learning.relevance import grade_corpus
 from phraselight.learning.score_weights import ScoreWeights, fit_score_weights
@@ -163,4 +163,27 @@ def test_similar_phrases_are_the_nearest_by_their_context_words(two_topics):
         for rank, other in enumerate(np.argsort(-cosines)[1:4], 1)
     ]
     assert all(phrase[:3] == neighbour[:3] for phrase, neighbour, _, _ in expected)
-    assert_same_rows(nearest_phrases(two_topics, STOPS, k=50, neighbours=3), expected)
+    assert_same_rows(nearest_phrases(two_topics, STOPS, neighbours=3), expected)
+
+
+def test_every_frequent_phrase_gets_its_neighbour_however_many_there_are(spark):
+    """5,000 phrases in couples that share a context word, and all of them share another."""
+    text = "format_string('all und a%d b%d und c%d', id % 5000, id % 5000, id % 5000 DIV 2) AS text"
+    alone = spark.createDataFrame([("no context",)] * 5 + [("too rare",)] * 4, ["text"])
+    found = nearest_phrases(spark.range(25_000).selectExpr(text).union(alone), STOPS, neighbours=1)
+    expected = [(f"a{n} b{n}", f"a{n ^ 1} b{n ^ 1}") for n in range(5000)] + [("no context", None)]
+    assert_same_rows(found.select("phrase", "neighbour"), expected)
+
+
+def test_topics_are_learned_from_a_vocabulary_of_any_size(spark):
+    """Each topic has 4,000 rare words. Documents with nothing else must be placed by them."""
+    rng = random.Random(3)
+
+    def text(key):
+        topic = "sky" if key % 2 else "sea"
+        common = [f"{topic}a", f"{topic}b"] * 3 * (key >= 200)
+        return " und ".join(common + [f"{topic}{n}" for n in rng.sample(range(4000), 40)])
+
+    documents = spark.createDataFrame([(key, text(key)) for key in range(1500)], ["id", "text"])
+    first = topic_shares(documents, STOPS, n_topics=2).where("topic = 1 AND share > 0.8").collect()
+    assert len(first) == 750 and len({row.id % 2 for row in first}) == 1
