@@ -3,10 +3,3 @@
 Nothing else in the library depends on this package. Its operators take the names of the columns
 they need as arguments, and ignore all other columns unless they say that they keep them.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with its tasks, so executors need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
