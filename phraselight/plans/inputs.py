@@ -18,6 +18,7 @@ from phraselight.sources.documents import project_documents
 from phraselight.sources.feed import FEED_SCHEMA
 from phraselight.sources.stop_lists import stop_list_from_lines
 from phraselight.sources.text_files import TextFolder, unpack_files
+from phraselight.storage.filesystem import SharedPath
 from phraselight.storage.output import Output
 from phraselight.storage.scratch import scratch_path, shared_folder
 
@@ -79,6 +80,13 @@ class Inputs:
         """Those files, unpacked from their archive table into a real folder."""
         return unpack_files(self.files(*folders), scratch_path(self.spark, "files"))
 
+    def path_list(self, root: TextFolder, *folders: str) -> TextFolder:
+        """Plainly named folders of a `text_folder`, as a list of paths. An absent one is empty."""
+        paths = [f"{root.path}/{folder}" for folder in folders]
+        for path in paths:
+            SharedPath(self.spark, path).make_folder()
+        return TextFolder(",".join(paths), root.unpacked)
+
     @cached_property
     def stop_list(self) -> StopList:
         return stop_list_from_lines(self.table("stop_lines").select("line"))

@@ -124,3 +124,25 @@ EVALUATE_PHRASE_MEASURES = f"""{_OWN},
             SELECT id AS k, phrase, bool_or(accepted) AS good
             FROM phrase_labels WHERE accepted IS NOT NULL GROUP BY ALL) USING (k, phrase))
     {_HITS}"""
+
+KEYWORD_PHRASE_OVERLAP = f"""
+    WITH {sql.counted("own", sql.EACH_KEYWORD)},
+    shares AS (SELECT k, phrase, n / sum(n) OVER (PARTITION BY k) AS share FROM own_pairs)
+    SELECT a.k AS keyword_a, b.k AS keyword_b, count(*) AS n_shared,
+        sum(least(a.share, b.share)) AS overlap
+    FROM shares a JOIN shares b ON a.phrase = b.phrase AND a.k < b.k GROUP BY ALL"""
+
+_SENTENCES = r"""
+    SELECT id, generate_subscripts(pieces, 1) AS sentence_no, unnest(pieces) AS sentence
+    FROM (
+        SELECT id, regexp_extract_all(
+            regexp_replace(text, '([.!?])[ \t\x0B\f]', '\1' || chr(10), 'g'),
+            '[^ \t-\r](?:[^\r\n]*[^ \t-\r])?') AS pieces
+        FROM crawl_docs)"""
+SUMMARIZE_DOCUMENTS = f"""{_OWN}, sentences AS ({_SENTENCES}),
+    {sql.counted("cut", "SELECT [id, sentence_no], sentence FROM sentences")},
+    sums AS (
+        SELECT m.k AS id, c.k[2] AS sentence_no, sum(score) AS score
+        FROM cut_pairs c JOIN measured m ON m.k = c.k[1] AND m.phrase = c.phrase GROUP BY ALL)
+    SELECT id, sentence_no, sentence, score, {sql.rank("score", "sentence_no", "id")} AS rank
+    FROM sums JOIN sentences USING (id, sentence_no) QUALIFY rank <= 3"""

@@ -12,13 +12,16 @@ from phraselight.jobs.backgrounds import (
     FolderBackground,
     KeywordBackground,
     RowsBackground,
+    TextBackground,
 )
 from phraselight.jobs.foregrounds import (
+    EachFolderForeground,
     FolderForeground,
     Foreground,
     TableForeground,
     TextForeground,
 )
+from phraselight.jobs.model_store import ModelStore
 from phraselight.jobs.requests import BackgroundSources
 from phraselight.jobs.scoring import run_phrase_scoring, run_scoring
 from phraselight.plans.inputs import GENERAL_FOLDER, INBOX_FOLDER, Inputs
@@ -47,6 +50,19 @@ def rank_corpus_vs_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(inputs, _general(inputs), TableForeground(inputs.documents))
 
 
+def rank_corpus_vs_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a model of every folder, then rank the crawl against the one of the general texts."""
+    inputs = Inputs(spark, data_dir)
+    store = ModelStore(spark, inputs.new_path("models"))
+    store.save(inputs.files(), inputs.stop_list)
+    try:
+        background = store.load(GENERAL_FOLDER, inputs.stop_list)
+    except KeyError:
+        background = TextBackground("")
+    foreground = TableForeground(inputs.documents)
+    return run_scoring(spark, background, foreground, inputs.stop_list, inputs.output("scores"))
+
+
 def rank_corpus_vs_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every crawled document against a typed text."""
     inputs = Inputs(spark, data_dir)
@@ -77,6 +93,24 @@ def score_files_vs_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(inputs, inputs.baseline(), _inbox(inputs))
 
 
+def score_each_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every folder of text files a score of its own against the general texts."""
+    inputs = Inputs(spark, data_dir)
+    root = inputs.text_folder()
+    foreground = EachFolderForeground(root, expected=inputs.files().select("folder"))
+    return _run(inputs, FolderBackground(inputs.path_list(root, GENERAL_FOLDER)), foreground)
+
+
+def score_path_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score a list of folders as one text against another list, in which one counts twice."""
+    inputs = Inputs(spark, data_dir)
+    ours = ("topic_02", INBOX_FOLDER, "topic_01")
+    theirs = (GENERAL_FOLDER, "topic_03", "topic_04", "topic_03")
+    root = inputs.text_folder(*ours, *theirs)
+    background = FolderBackground(inputs.path_list(root, *theirs))
+    return _run(inputs, background, FolderForeground(inputs.path_list(root, *ours)))
+
+
 def score_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score one typed text against the whole crawl."""
     inputs = Inputs(spark, data_dir)

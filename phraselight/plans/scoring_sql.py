@@ -9,6 +9,7 @@ SCORES = "SELECT k::BIGINT AS id, n_phrases, score FROM scores"
 RANK_CORPUS_VS_KEYWORDS = sql.scoring(sql.keyword_text()) + RANKING
 RANK_CORPUS_VS_DOCUMENT = sql.scoring(sql.FIRST_DOCUMENT) + RANKING
 RANK_CORPUS_VS_FILES = sql.scoring(sql.GENERAL) + RANKING
+RANK_CORPUS_VS_STORED_MODEL = RANK_CORPUS_VS_FILES
 RANK_CORPUS_VS_TEXT = sql.scoring(sql.BASELINE) + RANKING
 WRITE_SCORES = sql.scoring(sql.INBOX) + RANKING
 
@@ -21,6 +22,19 @@ SCORE_FILES_VS_DOCUMENT = sql.scoring(sql.FIRST_DOCUMENT, sql.INBOX, _GLUED_INBO
 SCORE_FILES_VS_FILES = sql.scoring(sql.GENERAL, sql.INBOX, _GLUED_INBOX) + SCORES
 SCORE_FILES_VS_TEXT = sql.scoring(sql.BASELINE, sql.INBOX, _GLUED_INBOX) + SCORES
 
+_GLUED_FOLDERS = f"""
+    SELECT folder, 0, {sql.glued_tokens(_ALL_BODIES)} FROM text_files GROUP BY folder"""
+SCORE_EACH_FOLDER = f"""{sql.scoring(sql.GENERAL, sql.file_lines(key="folder"), _GLUED_FOLDERS)}
+    SELECT k AS folder, n_phrases, score FROM scores"""
+
+_OURS, _THEIRS = ["topic_02", "inbox", "topic_01"], ["general", "topic_03", "topic_04", "topic_03"]
+_LISTED_BODIES = f"string_agg(body, '' ORDER BY list_position({_OURS}, folder), file_path)"
+_LIST_SCORING = sql.scoring(
+    *(" UNION ALL ".join(map(sql.file_lines, folders)) for folders in (_THEIRS, _OURS)),
+    f"SELECT 0, 0, {sql.glued_tokens(_LISTED_BODIES)} FROM text_files WHERE folder IN {_OURS}",
+)
+SCORE_PATH_LISTS = _LIST_SCORING + SCORES
+
 _TYPED_BASELINE = "SELECT 0, 0, max(text) FROM saved_texts WHERE text_name = 'baseline'"
 SCORE_TEXT = sql.scoring(sql.WHOLE_CRAWL, sql.BASELINE, _TYPED_BASELINE) + SCORES
 
