@@ -10,6 +10,7 @@ from phraselight.operators.joins import BROADCAST_LIMIT_SETTING
 from phraselight.plans.inputs import OUTPUT_DIR_SETTING
 from phraselight.session import build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.tiny_corpus import write_tiny_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +41,14 @@ def awkward_dir(data_root: str, tmp_path_factory: pytest.TempPathFactory) -> str
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def tiny_dir(data_root: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The tables of `tiny_corpus`."""
+    folder = tmp_path_factory.mktemp("tiny")
+    write_tiny_tables(f"{data_root}/sf0.001", folder)
+    return str(folder)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""

@@ -1,12 +1,14 @@
-"""Every plan that SQL can state gives the result of its SQL, on tables with awkward rows added."""
+"""The plans against their SQL and against plain Python, with small tables and as if with large."""
 
 from importlib import import_module
 from importlib.util import find_spec
+from inspect import getmembers, isfunction
 
 import pytest
 
 from phraselight.plans.catalogue import all_plans
-from tests.comparing import assert_matches_sql
+from tests import expectations
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 def sql_of(plan):
@@ -15,8 +17,39 @@ def sql_of(plan):
 
 
 PLANS_WITH_SQL = {name: plan for name, plan in all_plans().items() if sql_of(plan)}
+WORKED_OUT = [
+    name
+    for name, function in getmembers(expectations, isfunction)
+    if function.__module__ == expectations.__name__ and not name.startswith("_")
+]
+
+# One plan for each further use of `lookup`.
+WITH_LOOKUPS = (
+    "rank_corpus_vs_rest",
+    "rank_corpus_word_vocabulary",
+    "rank_files_vs_corpus",
+    "compare_match_modes",
+    "run_score_requests",
+    "score_each_folder",
+    "score_phrases",
+    "phrase_index",
+    "stream_new_phrases",
+)
 
 
 @pytest.mark.parametrize("plan", PLANS_WITH_SQL.values(), ids=PLANS_WITH_SQL)
 def test_plan_equals_its_sql(spark, awkward_dir, plan):
     assert_matches_sql(plan(spark, awkward_dir), sql_of(plan), awkward_dir)
+
+
+@pytest.mark.parametrize("name", WORKED_OUT)
+def test_plan_at_scale_equals_plain_python(spark, at_scale, tiny_dir, name):
+    expected = list(getattr(expectations, name)())
+    assert expected
+    assert_same_rows(all_plans()[name](spark, tiny_dir), expected)
+
+
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
+def test_plan_at_scale_equals_its_sql(spark, at_scale, tiny_dir, name):
+    plan = PLANS_WITH_SQL[name]
+    assert_matches_sql(plan(spark, tiny_dir), sql_of(plan), tiny_dir)
