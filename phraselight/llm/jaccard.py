@@ -13,7 +13,7 @@ The components are the ones that all links together would give.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,7 @@ _LINKS = "a bigint, b bigint, similarity double"
 _SET_WEIGHT = 50
 # In the first pass one set in so many visits a second tile, to tie a large group's tiles together.
 _SETS_PER_ENVOY = 8
+_LEAST_CHUNK_SHINGLES = 10_000
 
 
 @dataclass(frozen=True)
@@ -131,7 +132,13 @@ def drop_near_duplicates(
 
 
 def _anchor_tiles(sets: DataFrame, total_weight: int | None, options: JoinOptions) -> DataFrame:
-    """Send each set to the `tile` of the least hash among its rarer half. Hot hashes are split."""
+    """Send each set to the `tile` of the least hash among its rarer half.
+
+    The sets of a hash are split as soon as they exceed a chunk or a task's fair share.
+    """
+    share = (total_weight or 0) // task_count(sets.sparkSession)
+    most = min(options.chunk_shingles, max(share, _LEAST_CHUNK_SHINGLES))
+    options = replace(options, chunk_shingles=most)
     n_anchors = f"IF(pmod(xxhash64(doc_id), {_SETS_PER_ENVOY}) = 0, 2, 1)"
     rarer_half = "slice(shingles, 1, size(shingles) DIV 2 + 1)"
     anchors = F.expr(f"explode(slice(sort_array({rarer_half}), 1, {n_anchors}))")

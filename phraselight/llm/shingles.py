@@ -9,18 +9,19 @@ costs one entry per block, and is no hot key.
 from __future__ import annotations
 
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from phraselight.llm.batches import offsets_of, ranges, split_words
-from phraselight.operators.partitioning import by_document, task_count
+from phraselight.operators.partitioning import task_count
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 5 << 20
 _ROW_BYTES = 64
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LEVELS_PER_DOUBLING = 6
@@ -39,9 +40,13 @@ def ordered_sets(texts: DataFrame, n_words: int, percent: int) -> DataFrame:
     """
     size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     n_buckets = size // _BLOCK_BYTES + 1
-    n_blocks = max(n_buckets, task_count(texts.sparkSession))
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
-    blocks = by_document(texts.withColumn("block", block), ["block"]).groupBy("block")
+    n_tasks = task_count(texts.sparkSession)
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ceil(n_buckets / n_tasks) * n_tasks))
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        """Every task gets the same number of blocks, which hashing so few would not give."""
+        dealt = rows.withColumn("task", (F.col("block") % n_tasks).cast("int"))
+        return dealt.repartitionById(n_tasks, "task").groupBy("task", "block")
 
     def ask(documents: pa.Table) -> pa.Table:
         return _questions(documents, n_words, n_buckets)
@@ -49,9 +54,10 @@ def ordered_sets(texts: DataFrame, n_words: int, percent: int) -> DataFrame:
     def assemble(documents: pa.Table, answers: pa.Table) -> pa.Table:
         return _sets(documents, answers, n_words, percent)
 
+    blocks = by_block(texts.withColumn("block", block))
     questions = blocks.applyInArrow(ask, _QUESTIONS)
     answers = questions.groupBy("bucket").applyInArrow(_answers, _ANSWERS)
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(assemble, _SETS)
+    return blocks.cogroup(by_block(answers)).applyInArrow(assemble, _SETS)
 
 
 def shingle_hashes(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
