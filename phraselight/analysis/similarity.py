@@ -37,7 +37,8 @@ def nearest_phrases(
 
     The context is `width` tokens to each side. A neighbour that shares a word with the phrase
     suggests nothing new and is left out. Returns `phrase`, `neighbour`, `similarity` and `rank`;
-    the last three are null for a phrase without any neighbour.
+    the last three are null for a phrase without any neighbour. An id beside `text` lets copies of
+    one text spread over tasks.
     """
     counts = pair_counts(spread(texts.select("text")), stop_list).where(F.col("n") >= min_count)
     frequent = LookupTable.of(counts.select(phrase(*PAIR).alias("phrase")))
@@ -77,7 +78,7 @@ def _descriptions(
     """
     around = split_at_whitespace(phrase("left_context", "right_context"))
     contexts, (total,) = materialize_and_aggregate(
-        occurrences_in_context(texts.select("text"), phrases, width)
+        occurrences_in_context(texts, phrases, width)
         .select("phrase", F.explode(around).alias("word"))
         .where(~stop_list.drops("word"))
         .groupBy("phrase", "word")
