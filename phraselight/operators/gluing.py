@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from phraselight.functions.text import BREAK, PUNCTUATION, WHITESPACE, glue_lines, tokens
 from phraselight.operators.joins import LookupTable, lookup
-from phraselight.operators.ordering import with_previous, with_running_sums
+from phraselight.operators.ordering import with_running_sums
 
 
 def glued_passages(blocks: DataFrame, normalized: bool = True, longest: int = 1000) -> DataFrame:
@@ -28,12 +28,16 @@ def glued_passages(blocks: DataFrame, normalized: bool = True, longest: int = 10
     keys = blocks.drop("place", "text").columns
     parts = _cut_edges(blocks, keys, normalized)
     insides = parts.select(*keys, F.array_join("inside", " ").alias("text"))
-    stretches = _stretches(parts, keys, normalized, longest).where(F.size("pieces") > 0)
-    owner = F.struct(F.lit(0), *keys)
-    last = F.struct(owner.alias("owner"), F.element_at("pieces", -1).alias("piece"))
-    linked = with_previous(stretches, [*keys, "stretch"], last, "previous")
-    previous = F.when(F.col("previous.owner") == owner, F.col("previous.piece"))
-    return insides.union(linked.select(*keys, F.concat_ws(" ", previous, "pieces")))
+
+    # Each stretch starts where the one before it ends, and there it meets that one's last piece.
+    ends = "stack(2, start, NULL, array_join(pieces, ' '), end, element_at(pieces, -1), NULL)"
+    joints = (
+        _stretches(parts, keys, normalized, longest)
+        .selectExpr(*keys, f"{ends} AS (position, before, after)")
+        .groupBy(*keys, "position")
+        .agg(F.concat_ws(" ", F.max("before"), F.max("after")))
+    )
+    return insides.union(joints.drop("position"))
 
 
 def _cut_edges(blocks: DataFrame, keys: Sequence[str], normalized: bool) -> DataFrame:
@@ -55,35 +59,54 @@ def _cut_edges(blocks: DataFrame, keys: Sequence[str], normalized: bool) -> Data
 
 
 def _stretches(parts: DataFrame, keys: Sequence[str], normalized: bool, longest: int) -> DataFrame:
-    """One row per block with a space: the outline of its inside, then the chunk its tail begins."""
+    """One row per block with a space: the outline of its inside, then the chunk its tail begins.
+
+    These `pieces` lie from `start` to `end`. Stretches without any are left out.
+    """
+    # Deleted punctuation only decides if a sigma before it is final, so one mark can stand for it.
+    mark = F.expr("IF(contains(lower(concat('aΣ', fragment, 'a')), 'ς'), '-', '')")
+    fragment = F.when(F.col("start") < F.col("end"), F.col("fragment")).otherwise(mark)
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end", fragment.alias("fragment"))))
+    chunk = F.array_join(in_order["fragment"], "")
+    last = tokens(chunk) if normalized else F.array(chunk)
+    inside = F.flatten(F.collect_list("inside"))
+    return (
+        _near_the_ends(_fragments(parts, keys, normalized), [*keys, "stretch"], longest)
+        .groupBy(*keys, "stretch")
+        .agg(
+            F.concat(inside, last).alias("pieces"),
+            (F.min("start") - F.size(inside) - int(not normalized)).alias("start"),
+            F.max("end").alias("end"),
+        )
+        .where("start < end")
+    )
+
+
+def _fragments(parts: DataFrame, keys: Sequence[str], normalized: bool) -> DataFrame:
+    """Every head and tail as a `fragment` of a `stretch`, and with a tail the `inside` before it.
+
+    `start` and `end` count the characters of all fragments so far, and the pieces of the outlines.
+    In raw text a block's space counts too, since even an empty chunk keeps its neighbours apart.
+    """
 
     def size(fragment: str) -> Column:
         kept = F.regexp_replace(fragment, PUNCTUATION, "") if normalized else fragment
         return F.coalesce(F.length(kept), F.lit(0))
 
-    has_space = F.col("tail").isNotNull()
-    edges = parts.withColumn("inside", _outline("inside"))
-    amounts = {"stretch": has_space.cast("int"), "end": size("head") + size("tail")}
-    numbered = with_running_sums(edges, [*keys, "place"], amounts)
-    head = (F.col("stretch") - amounts["stretch"], F.col("end") - size("tail"), "head", F.lit(None))
+    n_spaces = F.col("tail").isNotNull().cast("int")
+    after_head = F.size("inside") + size("tail") + (0 if normalized else n_spaces)
+    numbered = with_running_sums(
+        parts.withColumn("inside", _outline("inside")),
+        [*keys, "place"],
+        {"stretch": n_spaces, "end": size("head") + after_head},
+    )
+    head = (F.col("stretch") - n_spaces, F.col("end") - after_head, "head", F.lit(None))
     both = F.stack(F.lit(2), *head, "stretch", "end", "tail", "inside")
-    fragments = (
+    return (
         numbered.select(*keys, both.alias("stretch", "end", "fragment", "inside"))
         .where("fragment IS NOT NULL")
         .withColumn("start", F.col("end") - size("fragment"))
     )
-    # Deleted punctuation only decides whether a sigma before it is final. One mark can stand for
-    # it.
-    mark = F.expr("IF(contains(lower(concat('aΣ', fragment, 'a')), 'ς'), '-', '')")
-    fragment = F.when(F.col("start") < F.col("end"), F.col("fragment")).otherwise(mark)
-    in_order = F.sort_array(F.collect_set(F.struct("start", "end", fragment.alias("fragment"))))
-    chunk = F.array_join(in_order["fragment"], "")
-    last = tokens(chunk) if normalized else F.array(chunk)
-    return (
-        _near_the_ends(fragments, [*keys, "stretch"], longest)
-        .groupBy(*keys, "stretch")
-        .agg(F.concat(F.flatten(F.collect_list("inside")), last).alias("pieces"))
-    )
 
 
 def _near_the_ends(fragments: DataFrame, chunk: Sequence[str], longest: int) -> DataFrame:

@@ -9,7 +9,7 @@ An `order` lists ascending sort keys. It must be total: no two rows of a group m
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,8 +26,8 @@ Order = Sequence[Column | str]
 def with_rank(rows: DataFrame, order: Order, name: str = "rank") -> DataFrame:
     """Number all rows from 1. The result comes in that order."""
     sliced = _sorted_slices(rows, order)
-    rank = _sum_before_slice(sliced, F.count("*")) + F.col("_row") + 1
-    return sliced.withColumn(name, rank).drop("_slice", "_row")
+    (before,) = _sums_before_slice(sliced, F.count("*"))
+    return sliced.withColumn(name, before + F.col("_row") + 1).drop("_slice", "_row")
 
 
 def with_group_rank(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
@@ -77,11 +77,10 @@ def with_running_sums(rows: DataFrame, order: Order, amounts: Mapping[str, Colum
     """Sum each of the named integers up to and including each row."""
     sliced = _sorted_slices(rows, order)
     in_slice = Window.partitionBy("_slice").orderBy("_row")
-    sums = {
-        name: _sum_before_slice(sliced, F.sum(amount)) + F.sum(amount).over(in_slice)
-        for name, amount in amounts.items()
-    }
-    return sliced.withColumns(sums).drop("_slice", "_row")
+    sums = [F.sum(amount) for amount in amounts.values()]
+    before = _sums_before_slice(sliced, *sums)
+    running = (earlier + own.over(in_slice) for earlier, own in zip(before, sums))
+    return sliced.withColumns(dict(zip(amounts, running))).drop("_slice", "_row")
 
 
 def with_previous(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
@@ -102,8 +101,9 @@ def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     return checkpoint(in_order.select(*rows.columns, *place))
 
 
-def _sum_before_slice(sliced: DataFrame, amount: Column) -> Column:
-    """The aggregate `amount`, summed over earlier slices. Collects one number per partition."""
-    amounts = dict(sliced.groupBy("_slice").agg(amount).collect())
-    in_order = (amounts.get(index, 0) for index in range(max(amounts, default=0)))
-    return F.get(array_literal(accumulate(in_order, initial=0), "bigint"), F.col("_slice"))
+def _sums_before_slice(sliced: DataFrame, *amounts: Column) -> Iterator[Column]:
+    """Each aggregate, summed over earlier slices. Collects one row per partition."""
+    rows = {row[0]: row[1:] for row in sliced.groupBy("_slice").agg(*amounts).collect()}
+    for place in range(len(amounts)):
+        in_order = (rows[i][place] if i in rows else 0 for i in range(max(rows, default=0)))
+        yield F.get(array_literal(accumulate(in_order, initial=0), "bigint"), F.col("_slice"))
