@@ -47,6 +47,16 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def released[T](result: T) -> T:
+    """Pass on a result, after giving the memory that was freed while making it back to the system.
+
+    Workers outlive their tasks, and would otherwise keep what the hungriest one of them needed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    return result
+
+
 def per_worker[T](spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
     """A function for tasks that calls `make` once per Python worker and then returns its result."""
     # A worker keeps its copy of a broadcast value from one task to the next.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from phraselight.llm.batches import offsets_of, ranges, split_words
+from phraselight.llm.batches import offsets_of, ranges, released, split_words
 from phraselight.operators.partitioning import task_count
 
 _BLOCK_BYTES = 5 << 20
@@ -49,14 +49,17 @@ def ordered_sets(texts: DataFrame, n_words: int, percent: int) -> DataFrame:
         return dealt.repartitionById(n_tasks, "task").groupBy("task", "block")
 
     def ask(documents: pa.Table) -> pa.Table:
-        return _questions(documents, n_words, n_buckets)
+        return released(_questions(documents, n_words, n_buckets))
+
+    def answer(questions: pa.Table) -> pa.Table:
+        return released(_answers(questions))
 
     def assemble(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        return _sets(documents, answers, n_words, percent)
+        return released(_sets(documents, answers, n_words, percent))
 
     blocks = by_block(texts.withColumn("block", block))
     questions = blocks.applyInArrow(ask, _QUESTIONS)
-    answers = questions.groupBy("bucket").applyInArrow(_answers, _ANSWERS)
+    answers = questions.groupBy("bucket").applyInArrow(answer, _ANSWERS)
     return blocks.cogroup(by_block(answers)).applyInArrow(assemble, _SETS)
 
 

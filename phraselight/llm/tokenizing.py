@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from phraselight.llm.batches import Words, per_worker, split_words, text_slices
+from phraselight.llm.batches import Words, per_worker, released, split_words, text_slices
 from phraselight.llm.documents import id_and_text
 from phraselight.operators.partitioning import spread
 
@@ -22,7 +22,7 @@ TOKEN = np.dtype("<u4")
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ID_LIST = pa.list_(pa.uint32())
 _SLICE_BYTES = 4 << 20
-_CACHE_BYTES = 64 << 20
+_CACHE_BYTES = 48 << 20
 _PROBE = " It's  A\ttest,\n\nüber 12 34 (Wörter) . . Größe. WHY? so! a: b;\r\n\x0b\x0cend "
 _LATIN_LETTERS = "".join(char for char in map(chr, range(0x250)) if char.lower().isalpha())
 _LATIN_WORD = re.compile(f"[{_LATIN_LETTERS}]+")
@@ -54,7 +54,7 @@ def token_pieces(
         for batch in batches:
             for rows in text_slices(batch["text"], _SLICE_BYTES):
                 encoded = [ids + end for ids in encoder().encode(batch["text"][rows])]
-                yield _pieces(batch["doc_id"][rows], encoded, capacity)
+                yield released(_pieces(batch["doc_id"][rows], encoded, capacity))
 
     return spread(id_and_text(documents, id_column, text_column)).mapInArrow(cut, _PIECES)
 
