@@ -10,7 +10,7 @@ of some gap ends with w1 and its right side begins with w2. That gives two ways
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -52,40 +52,17 @@ def with_shelves(rows: DataFrame, text: str, sources: Sequence[str]) -> DataFram
     """
     whole = or_empty(text)
     all_gaps = F.array_distinct(F.regexp_extract_all(_blanked(whole), F.lit(_EVERY_GAP)))
-    repeats = f"zip_with(_sorted, slice(_sorted, {_CROWD}, size(_sorted)), (a, b) -> a = b)"
+    repeats = f"zip_with(sorted, slice(sorted, {_CROWD}, size(sorted)), (a, b) -> a = b)"
+    has_crowd = _let({"sorted": "sort_array(_seams)"}, f"array_contains({repeats}, true)")
+    is_crowded = F.expr(f"IF(size(_gaps) >= {_CROWD}, {has_crowd}, false)")
     own_words = F.array_distinct(tokens(F.concat_ws(" ", *sources)))
-
-    def affixes(side: str, half: int) -> str:
-        cut = f"n -> {side}(substring_index(gap, ' ', {half}), n)"
-        tried = f"transform(slice(_lengths, 1, length(gap)), {cut})"
-        return f"filter(array_distinct({tried}), x -> {_holds('_known', 'hash(x)', 'x')})"
-
-    split = f"gap -> struct(gap AS gap, {affixes('right', 1)} AS w1, {affixes('left', -1)} AS w2)"
-    has_few = f"size(gap.w1) * size(gap.w2) <= {_FEW_PHRASES}"
-    phrases = "gap -> flatten(transform(gap.w1, a -> transform(gap.w2, b -> concat(a, ' ', b))))"
-    steps = (
-        {"_gaps": F.when(F.octet_length(whole) > _SHORT_TEXT_BYTES, all_gaps)},
-        {"_seams": F.expr(_seam_hashes("_gaps"))},
-        {"_sorted": F.when(F.size("_gaps") >= _CROWD, F.sort_array("_seams"))},
-        {"_words": F.when(F.array_contains(F.expr(repeats), True), own_words)},
-        {
-            "_known": F.expr(_filed("_words", "transform(_words, x -> hash(x))")),
-            "_lengths": F.expr("sort_array(array_distinct(transform(_words, x -> length(x))))"),
-        },
-        {"_split": F.expr(f"transform(IF(_words IS NULL, NULL, _gaps), {split})")},
-        {
-            "_found": F.expr(f"flatten(transform(filter(_split, gap -> {has_few}), {phrases}))"),
-            "_rest": F.expr(f"filter(_split, gap -> NOT {has_few}).gap"),
-        },
-        {"_found": F.array_distinct("_found")},
-        {"_items": F.expr("coalesce(concat(_rest, _rest, _found), concat(_gaps, _gaps))")},
+    shelves = F.expr(f"IF(_gaps IS NULL, array(`{text}`), {_long_text_shelves()}) AS shelves")
+    return (
+        rows.withColumn("_gaps", F.when(F.octet_length(whole) > _SHORT_TEXT_BYTES, all_gaps))
+        .withColumn("_seams", F.expr(_seam_hashes("_gaps")))
+        .withColumn("_words", F.when(is_crowded, own_words))
+        .select(*(name for name in rows.columns if name != text), shelves)
     )
-    others = [name for name in rows.columns if name != text]
-    for columns in steps:
-        rows = rows.withColumns(columns)
-    hashes = f"coalesce(concat({_seam_hashes('_rest')}, transform(_found, x -> hash(x))), _seams)"
-    shelves = f"IF(_items IS NULL, array(`{text}`), {_filed('_items', hashes)})"
-    return rows.select(*others, F.expr(f"{shelves} AS shelves"))
 
 
 def on_shelves() -> Column:
@@ -135,6 +112,37 @@ def _blanked(text: Column) -> Column:
     return F.regexp_replace(text, _NOT_IN_WORDS, "  ")
 
 
+def _long_text_shelves() -> str:
+    """SQL for the shelves of `_gaps`: by their `_seams`, or as phrases if `_words` is not null."""
+
+    def own_affixes(side: str, half: int) -> str:
+        cut = f"n -> {side}(substring_index(gap, ' ', {half}), n)"
+        tried = f"transform(slice(_lengths, 1, length(gap)), {cut})"
+        return f"filter(array_distinct({tried}), x -> {_holds('_known', 'hash(x)', 'x')})"
+
+    sides = f"struct(gap AS gap, {own_affixes('right', 1)} AS w1, {own_affixes('left', -1)} AS w2)"
+    has_few = f"size(gap.w1) * size(gap.w2) <= {_FEW_PHRASES}"
+    phrases = "gap -> flatten(transform(gap.w1, a -> transform(gap.w2, b -> concat(a, ' ', b))))"
+    replaced = f"filter(_split, gap -> {has_few})"
+    steps = {
+        "_known": _filed("_words", "transform(_words, x -> hash(x))"),
+        "_lengths": "sort_array(array_distinct(transform(_words, x -> length(x))))",
+        "_split": f"transform(IF(_words IS NULL, NULL, _gaps), gap -> {sides})",
+        "_found": f"array_distinct(flatten(transform({replaced}, {phrases})))",
+        "_rest": f"filter(_split, gap -> NOT {has_few}).gap",
+        "_items": "coalesce(concat(_rest, _rest, _found), concat(_gaps, _gaps))",
+    }
+    hashes = f"coalesce(concat({_seam_hashes('_rest')}, transform(_found, x -> hash(x))), _seams)"
+    return _let(steps, _filed("_items", hashes))
+
+
+def _let(values: Mapping[str, str], result: str) -> str:
+    """SQL that computes each named value once, in order, and then the result."""
+    for name, value in reversed(values.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result
+
+
 def _filed(items: str, hashes: str) -> str:
     """SQL for shelves that hold the strings of the column `items`, each where its hash says."""
     # An entry has a shelf in its upper half and an item's number in its lower half, so one sort of
