@@ -37,6 +37,7 @@ _SET_WEIGHT = 50
 # In the first pass one set in so many visits a second tile, to tie a large group's tiles together.
 _SETS_PER_ENVOY = 8
 _LEAST_CHUNK_SHINGLES = 10_000
+_TILES_PER_CHUNK = 4
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,8 @@ class JoinOptions:
     Attributes:
         n_words: the words in a shingle.
         percent: two sets link if their intersection is at least this part of their union.
-        chunk_shingles: about so many shingles go to a tile at a time. It never changes the groups.
+        chunk_shingles: the sets of one key go to tiles in chunks of about so many shingles, or of a
+            task's fair share if that is less. It never changes the groups.
     """
 
     n_words: int = 5
@@ -89,9 +91,11 @@ def jaccard_join(
     weight = F.when(F.size("shingles") > 0, F.size("shingles") + _SET_WEIGHT)
     sets, (total_weight,) = materialize_and_aggregate(
         ordered_sets(texts, options.n_words, options.percent).withColumn("weight", weight),
-        [F.sum("weight").alias("total")],
+        [_total(F.col("weight"))],
     )
     linkable = sets.where("weight IS NOT NULL")
+    share = max(total_weight // task_count(documents.sparkSession), _LEAST_CHUNK_SHINGLES)
+    options = replace(options, chunk_shingles=min(options.chunk_shingles, share))
 
     links = materialize(_join_tiles(_anchor_tiles(linkable, total_weight, options), options))
     components = _components(links)
@@ -131,14 +135,8 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def _anchor_tiles(sets: DataFrame, total_weight: int | None, options: JoinOptions) -> DataFrame:
-    """Send each set to the `tile` of the least hash among its rarer half.
-
-    The sets of a hash are split as soon as they exceed a chunk or a task's fair share.
-    """
-    share = (total_weight or 0) // task_count(sets.sparkSession)
-    most = min(options.chunk_shingles, max(share, _LEAST_CHUNK_SHINGLES))
-    options = replace(options, chunk_shingles=most)
+def _anchor_tiles(sets: DataFrame, total_weight: int, options: JoinOptions) -> DataFrame:
+    """Send each set to the `tile` of the least hash among its rarer half. Hot hashes are split."""
     n_anchors = f"IF(pmod(xxhash64(doc_id), {_SETS_PER_ENVOY}) = 0, 2, 1)"
     rarer_half = "slice(shingles, 1, size(shingles) DIV 2 + 1)"
     anchors = F.expr(f"explode(slice(sort_array({rarer_half}), 1, {n_anchors}))")
@@ -170,7 +168,7 @@ def _list_tiles(sets: DataFrame, components: LookupTable, options: JoinOptions)
         lookup(members, LookupTable.of(sizes), ["home"])
         .selectExpr("*", f"{chunk} AS chunk", f"explode({partners}) AS partner")
         .where("partner != chunk OR guest_chunks + own_chunks = 1"),
-        [F.sum("weight").alias("total")],
+        [_total(weight)],
     )
     pair = F.sort_array(F.array("chunk", "partner"))
     tiles = F.collect_set(_tile(sets, total_weight, options, F.col("home"), pair))
@@ -239,15 +237,19 @@ def _join_tiles(placed: DataFrame, options: JoinOptions) -> DataFrame:
     return by_document(tiles, ["tile"]).groupBy("tile").applyInArrow(join, _LINKS)
 
 
+def _total(weight: Column) -> Column:
+    return F.coalesce(F.sum(weight), F.lit(0)).alias("total")
+
+
 def _chunks(weight: Column, options: JoinOptions) -> Column:
     """An aggregate: the number of chunks that sets of these weights fill."""
-    return F.ceil(F.coalesce(F.sum(weight), F.lit(0)) / options.chunk_shingles)
+    return F.ceil(_total(weight) / options.chunk_shingles)
 
 
-def _tile(sets: DataFrame, total_weight: int | None, options: JoinOptions, *key: Column) -> Column:
+def _tile(sets: DataFrame, total_weight: int, options: JoinOptions, *key: Column) -> Column:
     """The tile of a key. Small keys share one; sets that meet needlessly do no harm."""
-    n_tiles = max((total_weight or 0) // options.chunk_shingles, task_count(sets.sparkSession))
-    return F.pmod(F.xxhash64(*key), F.lit(4 * n_tiles))
+    n_chunks = max(total_weight // options.chunk_shingles, task_count(sets.sparkSession))
+    return F.pmod(F.xxhash64(*key), F.lit(_TILES_PER_CHUNK * n_chunks))
 
 
 def _components(links: DataFrame) -> LookupTable:
