@@ -89,24 +89,36 @@ def score_glued_text(
     Phrases are searched in that text's `blocks`, glued end to end; see `gluing`. A single
     foreground gives one row. A family of them gives one for each member that matches anything.
     """
-    matched = phrases = _own_phrases(foreground, background, options)
-    if options.match is not Match.TOKENS:
-        either = foreground.phrases.rows.select(*PAIR, "n").union(background.phrases.rows)
-        known = Counts(either, [], PAIR).pooled()
-        longest = max(known.word_lengths, default=0)
-        passages = glued_passages(blocks, options.match is not Match.RAW, longest)
-        found = matching.candidate_pairs(passages, known, background.stop_list).distinct()
-        if not known.table.is_small:
-            found = materialize(found)
+    listed = _own_phrases if foreground.keys else _all_phrases
+    phrases = listed(foreground, background, options)
+    if options.match is Match.TOKENS:
+        matched = phrases.where(F.col("fg_count") > 0)
+    elif foreground.keys:
+        # Listing the background's phrases for every member would multiply them.
+        found = materialize(_glued_candidates(blocks, foreground, background, options))
         counted = foreground.phrases.attach(found, "fg_count")
         counted = smoothing.with_background_counts(counted, background, options, row_sample(found))
         matched = counted.where("fg_count > 0 OR bg_count > 0")
+    else:
+        found = _glued_candidates(blocks, foreground, background, options)
+        matched = phrases.join(found, list(PAIR), "semi")
     scored = _scored(phrases, foreground, background, options, only=matched)
     return scored.groupBy(*foreground.keys).agg(
         F.count("*").alias("n_phrases"), F.coalesce(F.avg("score"), F.lit(0.0)).alias("score")
     )
 
 
+def _glued_candidates(
+    blocks: DataFrame, foreground: LanguageModel, background: LanguageModel, options: ScoringOptions
+) -> DataFrame:
+    """Distinct substrings of the glued blocks, among them all that are a phrase of either side."""
+    either = foreground.phrases.rows.select(*PAIR, "n").union(background.phrases.rows)
+    known = Counts(either, [], PAIR, is_stored=True)
+    longest = max(known.word_lengths, default=0)
+    passages = glued_passages(blocks, options.match is not Match.RAW, longest)
+    return matching.candidate_pairs(passages, known, background.stop_list).distinct()
+
+
 def _own_phrases(
     foreground: LanguageModel, background: LanguageModel, options: ScoringOptions
 ) -> DataFrame:
