@@ -112,6 +112,7 @@ def _glued_candidates(
     blocks: DataFrame, foreground: LanguageModel, background: LanguageModel, options: ScoringOptions
 ) -> DataFrame:
     """Distinct substrings of the glued blocks, among them all that are a phrase of either side."""
+    # A phrase of both sides is listed twice, which does not matter to a search.
     either = foreground.phrases.rows.select(*PAIR, "n").union(background.phrases.rows)
     known = Counts(either, [], PAIR, is_stored=True)
     longest = max(known.word_lengths, default=0)

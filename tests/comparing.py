@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from phraselight.plans.inputs import SCHEMAS
-
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets of rows, floats to within rounding."""
@@ -23,8 +22,8 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
 def duckdb_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view of each table in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 
