@@ -45,8 +45,8 @@ def extract_text(
 
     Pages of any length are rendered whole, and broken markup is mended much as a browser would.
     A null or empty page has the text ''. Hidden are scripts, styles, templates, comments, fallback
-    content, closed dialogs, and what a `hidden` attribute or an inline style hides. Style sheets
-    are not applied.
+    content, closed dialogs, and what a `hidden` attribute, an inline style or the page's own
+    `StyleSheet` hides. Linked style sheets are not fetched.
     """
 
     def render_all(sources: pa.Array) -> pa.Array:

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Container
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
+from typing import NamedTuple
+
+from phraselight.llm.html_styles import HIDING_VALUES, StyleSheet
 
 
 def _tags(names: str) -> frozenset[str]:
@@ -50,6 +54,10 @@ _IMPLIED_ENDS = {
     **dict.fromkeys((*ROW_GROUPS, "caption"), (_TABLE_PARTS, _TABLE_SCOPE)),
 }
 
+# How the values of `display` begin that make an element a block, and those that make it none.
+_BLOCK_DISPLAYS = ("block", "flex", "flow", "grid", "list-item", "table")
+_INLINE_DISPLAYS = ("inline", "contents")
+
 MAX_DEPTH = 128
 """Elements that lie deeper are flattened into their parent, as in browsers. Their text stays."""
 
@@ -66,7 +74,6 @@ _RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.IGNORECASE)
     for tag in _tags("iframe noembed noframes noscript script style textarea title xmp")
 }
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -82,27 +89,60 @@ class Element:
     children: list[Element | str] = field(default_factory=list)
 
 
+class _Tag(NamedTuple):
+    """A start tag, or without `attributes` an end tag."""
+
+    name: str
+    attributes: dict[str, str] | None = None
+
+
 def parse(html: str) -> tuple[Element, str | None]:
     """The root of what a browser would show, and the raw text of the page's title."""
+    tokens = list(_tokens(html))
+    builder = _TreeBuilder(StyleSheet(_style_sources(tokens)))
+    for token in tokens:
+        if isinstance(token, str):
+            builder.text(token)
+        elif token.attributes is None:
+            builder.end(token.name)
+        else:
+            builder.start(*token)
+    title = builder.title and "".join(c for c in builder.title.children if isinstance(c, str))
+    return builder.root, title
+
+
+def _tokens(html: str) -> Iterator[_Tag | str]:
+    """The page's tags and the texts between them."""
     source = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    source = _OVERLONG_REFERENCE.sub("�", source)
-    builder, position = _TreeBuilder(), 0
+    source, position = _OVERLONG_REFERENCE.sub("�", source), 0
     while markup := _MARKUP.search(source, position):
-        builder.text(source[position : markup.start()])
+        yield source[position : markup.start()]
         position, tag = markup.end(), (markup["tag"] or "").lower()
         if markup["slash"]:
-            builder.end(tag)
+            yield _Tag(tag)
         elif tag:
             found = _ATTRIBUTE.findall(markup["attributes"])
-            builder.start(tag, {name.lower(): "".join(value) for name, *value in reversed(found)})
+            yield _Tag(tag, {name.lower(): "".join(value) for name, *value in reversed(found)})
             if tag not in _VOID and _is_self_closing(markup["attributes"]):
-                builder.end(tag)
+                yield _Tag(tag)
             elif tag in _RAW_TEXT_ENDS:
                 start, position = position, _RAW_TEXT_ENDS[tag].search(source, position).start()
-                builder.text(source[start:position])
-    builder.text(source[position:])
-    title = builder.title and "".join(c for c in builder.title.children if isinstance(c, str))
-    return builder.root, title
+                yield source[start:position]
+    yield source[position:]
+
+
+def _style_sources(tokens: Iterable[_Tag | str]) -> Iterator[str]:
+    """The rules of the style elements outside templates. They apply to the whole page."""
+    open_templates = 0
+    for token, content in pairwise(tokens):
+        if isinstance(token, str):
+            continue
+        is_start = token.attributes is not None
+        if token.name == "template":
+            open_templates = max(open_templates + (1 if is_start else -1), 0)
+        elif token.name == "style" and is_start and isinstance(content, str) and not open_templates:
+            media = token.attributes.get("media", "").strip().lower()
+            yield content if media in ("", "all", "screen") else f"@media {{{content}}}"
 
 
 def _is_self_closing(attributes: str) -> bool:
@@ -113,7 +153,8 @@ def _is_self_closing(attributes: str) -> bool:
 class _TreeBuilder:
     """An element that is not rendered is opened like any other, but not attached to its parent."""
 
-    def __init__(self) -> None:
+    def __init__(self, sheet: StyleSheet):
+        self._sheet = sheet
         self.root = Element("body")
         self.title: Element | None = None
         self._open = [self.root]
@@ -152,14 +193,15 @@ class _TreeBuilder:
 
     def _insert(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._open[-1]
-        style = dict(_DECLARATION.findall(attributes.get("style", "").lower()))
-        display, visibility = style.get("display"), style.get("visibility")
+        style = self._sheet.style(tag, attributes)
+        display, visibility = style.get("display", ""), style.get("visibility")
         element = Element(
             tag,
             attributes,
-            is_block=not display.startswith(("inline", "contents")) if display else tag in BLOCKS,
+            is_block=display.startswith(_BLOCK_DISPLAYS)
+            or (tag in BLOCKS and not display.startswith(_INLINE_DISPLAYS)),
             shows_text=visibility == "visible"
-            or (parent.shows_text and visibility not in ("hidden", "collapse")),
+            or (parent.shows_text and visibility not in HIDING_VALUES),
             depth=parent.depth + 1,
         )
         is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)

@@ -42,6 +42,57 @@ def test_layout(source):
     assert render_page(source)[1] == LAYOUTS[source]
 
 
+STYLED = '<p class="note ad">a <b id=x class=on>b</b></p><span class=note>c</span><i>d</i>'
+SHEETS = {
+    "p{margin:0}": "a b\n\ncd",
+    "/* i{display:none} */ @import 'x'; .ad, q { DISPLAY: none }": "cd",
+    "SPAN.note{display:none} .AD{display:none}": "a b\n\nd",
+    ".note.ad{display:block} .note{display:none}": "a b\n\nd",
+    "#x{display:none} b.on{display:inline}": "a\n\ncd",
+    "i{display:none} i{display:block}": "a b\n\nc\nd",
+    "b{display:none !important} #x{display:inline}": "a\n\ncd",
+    "p{visibility:hidden} .on{visibility:visible}": "b\n\ncd",
+    "i{display:inherit}": "a b\n\ncd",
+    "@media print{p{display:none}} div i, b:hover, span[x]{display:none}": "a b\n\ncd",
+    "div :is(q, i, u){display:none}": "a b\n\ncd",
+    ".note{display:none} @media (min-width:9em){.ad{display:block}}": "a b\n\nd",
+    "i{display:none} .open > i{display:block}": "a b\n\ncd",
+    "}} i{display:none} b{display:none": "a b\n\nc",
+}
+
+
+@pytest.mark.parametrize("sheet", SHEETS)
+def test_style_sheets_apply_wherever_they_stand(sheet):
+    style = f"<style>{sheet}</style>"
+    assert render_page(style + STYLED)[1] == render_page(STYLED + style)[1] == SHEETS[sheet]
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<style media=print>%s</style>",
+        "<!-- <style>%s</style> -->",
+        "<noscript><style>%s</style></noscript>",
+        "<template><style>%s</style></template>",
+    ],
+)
+def test_inactive_style_sheets_hide_nothing(wrapper):
+    assert render_page(wrapper % "p{display:none}" + "<p>a")[1] == "a"
+
+
+def test_an_inline_style_yields_only_to_an_important_rule():
+    sheet = "<style>#a{display:none} #b{display:none!important}</style>"
+    body = "<p id=a style=display:block>a<p id=b style=display:block>b"
+    assert render_page(sheet + body)[1] == "a"
+
+
+def test_many_rules_for_many_elements():
+    sheet = "".join(f".row.n{number}{{display:none}}" for number in range(0, 40_000, 2))
+    body = "".join(f"<p class='row n{number}'>{number}" for number in range(40_000))
+    shown = render_page(f"<style>{sheet}</style>{body}")[1].split()
+    assert shown == [str(number) for number in range(1, 40_000, 2)]
+
+
 def test_tag_soup_loses_and_repeats_no_word():
     rng = random.Random(5)
     tags = "p div b a ul ol li table tr td th caption tbody pre br h1 h2 dd select option".split()
