@@ -2,6 +2,9 @@
 
 Texts are never shuffled. Training sums each task's n-gram counts, and prediction sends the small
 matrix of log-probabilities to the texts.
+
+Naive Bayes by itself is sure of some language for any long text, even one in a script that it has
+never seen. So the winner is also tested against chance, and its probability falls if it loses.
 """
 
 from __future__ import annotations
@@ -23,13 +26,16 @@ from phraselight.operators.partitioning import spread
 UNDETERMINED = "und"
 
 MAX_MODEL_CELLS = 1 << 25
-"""Languages times buckets. This bounds what is collected and broadcast: the matrix has 128 MiB."""
+"""Languages times buckets. It bounds what is collected and broadcast: two matrices of 128 MiB."""
 
 _BLOCK_CELLS = 1 << 18
 _SLICE_BYTES = 1 << 20
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
+# The prior log-odds that a text is in a learned language. Some 15 unknown letters outweigh them.
+_BENEFIT_OF_DOUBT = 30
+
 # For the Basic Multilingual Plane: letters and marks in lower case, and a space for all else.
 _FOLDED = np.array(
     [
@@ -51,14 +57,18 @@ class NgramHasher:
     def n_buckets(self) -> int:
         return 1 << self.bits
 
+    @property
+    def blank_buckets(self) -> np.ndarray:
+        """The buckets of the n-grams without a letter, which are no evidence of anything."""
+        return next(self._blocks(np.full(self.max_order, _SPACE, np.uint32), 1))[1].ravel()
+
     def count(self, texts: pa.Array) -> np.ndarray:
         """How often each bucket occurs in all the texts together."""
         counts = np.zeros(self.n_buckets, np.int64)
         for rows in text_slices(texts, _SLICE_BYTES):
             for _, buckets in self._blocks(self._characters(texts[rows])[0], _BLOCK_CELLS):
                 counts += np.bincount(buckets.ravel(), minlength=self.n_buckets)
-        for _, blank in self._blocks(np.full(self.max_order, _SPACE, np.uint32), 1):
-            counts[blank] = 0
+        counts[self.blank_buckets] = 0
         return counts
 
     def multiply(self, texts: pa.Array, matrix: np.ndarray) -> np.ndarray:
@@ -97,12 +107,17 @@ class NgramHasher:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A fitted classifier. `log_likelihood` has a row per bucket and a column per language."""
+    """A fitted classifier. Its matrices have a row per bucket and a column per language.
+
+    `familiarity` is the log-ratio of an even mixture of the language and chance to chance alone.
+    So a typical n-gram counts much for a language, while a foreign one counts little against it.
+    """
 
     hasher: NgramHasher
     languages: tuple[str, ...]
     log_prior: np.ndarray
     log_likelihood: np.ndarray
+    familiarity: np.ndarray
 
     @classmethod
     def fit(
@@ -133,7 +148,11 @@ class LanguageIdentifier:
         log_likelihood = np.zeros(counts.shape, np.float32)
         log_likelihood[is_seen] = np.log(smoothed / smoothed.sum(axis=0))
         log_prior = np.log(np.array(list(sizes.values())) / max(sum(sizes.values()), 1))
-        return cls(hasher, languages, log_prior, log_likelihood)
+
+        over_chance = np.exp(log_likelihood) * is_seen[:, None] * hasher.n_buckets
+        familiarity = np.log((over_chance + 1) / 2)
+        familiarity[hasher.blank_buckets] = 0
+        return cls(hasher, languages, log_prior, log_likelihood, familiarity)
 
     def identify(
         self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
@@ -141,7 +160,8 @@ class LanguageIdentifier:
         """For every row: `doc_id`, the likeliest language `lang_pred` and its probability `score`.
 
         Texts of any length are read whole. One that is null or has no letter gets 'und' and 0, as
-        do all texts if the model knows no language. Ties go to the language that sorts first.
+        do all texts if the model knows no language. Ties go to the language that sorts first. A text
+        that is almost wholly in a script unknown to the model gets a language, but a score near 0.
         """
         texts = spread(id_and_text(documents, id_column, text_column))
         found = self.prediction(documents.sparkSession, F.col("text"))
@@ -160,21 +180,29 @@ class LanguageIdentifier:
         """The struct of `lang_pred` and `score` for a text column; see `identify`."""
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-        matrix = spark.sparkContext.broadcast(self.log_likelihood)
+        matrix = spark.sparkContext.broadcast(np.hstack([self.log_likelihood, self.familiarity]))
         hasher, log_prior, names = self.hasher, self.log_prior, [*self.languages, UNDETERMINED]
 
         def predict(texts: pa.Array) -> pa.Array:
             texts = texts.fill_null("")
-            joint = hasher.multiply(texts, matrix.value) + log_prior
-            posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            log_likelihood, familiarity = np.hsplit(hasher.multiply(texts, matrix.value), 2)
+            winner, score = _likeliest(log_likelihood + log_prior, familiarity)
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-            best = np.where(has_letter, joint.argmax(axis=1), len(names) - 1)
-            columns = [pa.array(names).take(best), pa.array(posterior * has_letter)]
+            best = np.where(has_letter, winner, len(names) - 1)
+            columns = [pa.array(names).take(best), pa.array(score * has_letter)]
             return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
         return F.arrow_udf(predict, "lang_pred string, score double")(text)
 
 
+def _likeliest(joint: np.ndarray, familiarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's best column, and the probability that it beats both the others and chance."""
+    winner = joint.argmax(axis=1)
+    among_learned = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+    log_odds = familiarity[np.arange(len(winner)), winner] + _BENEFIT_OF_DOUBT
+    return winner, among_learned * np.exp(-np.logaddexp(0, -log_odds))
+
+
 def _bucket_counts(
     labelled: DataFrame, languages: tuple[str, ...], hasher: NgramHasher
 ) -> np.ndarray:

@@ -75,6 +75,20 @@ def test_ties_and_missing_labels(spark, identifier):
     assert identifier.identify(documents(spark, [])).collect() == []
 
 
+def test_unknown_scripts_are_rejected_but_texts_that_quote_them_stay(spark, data_root):
+    corpus = plans.read_table(spark, f"{data_root}/sf0.01", "documents")
+    learned = LanguageIdentifier.fit(corpus)
+    prose = corpus.where("n_chars > 500").orderBy("doc_id").first().text[:200]
+    russian = "Сегодня в городе весь день шёл сильный дождь. " * 10
+    foreign = [russian, "今日は一日中強い雨が降っていたので家で本を読みました。", f"{russian} http"]
+    familiar = [prose, prose + russian, prose + " 12," * 50_000, "qzkx vjwp bgfy " * 100, "да"]
+    texts = documents(spark, enumerate(foreign + familiar))
+    assert all(row.lang_pred in learned.languages for row in learned.identify(texts).collect())
+    kept = learned.keep_identified(texts, min_score=0.25)
+    assert_same_rows(kept.select("text"), [(text,) for text in familiar])
+    assert learned.keep_identified(corpus).count() == corpus.count()
+
+
 def test_a_model_too_large_to_broadcast_is_refused(spark):
     with pytest.raises(ValueError, match="More than 256 languages"):
         LanguageIdentifier.fit(spark.range(300).select(F.lit("a"), "id").toDF("text", "lang"))
