@@ -33,6 +33,7 @@ logger = logging.getLogger(__name__)
 
 _PAIRS = "query_id bigint, vec_id bigint, score double"
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
+_KEYS = "id bigint, is_query boolean, curve bigint, key binary"
 _POINT = ["id", "is_query"]
 _LEAST_BLOCK_ROWS = 128
 _MOST_BLOCK_VALUES = 1 << 22
@@ -79,7 +80,7 @@ def nearest_neighbours(
     if not dimension or not probes.num_rows:
         return local_table(vectors.sparkSession, [], _RESULT)
 
-    places = _places(points, options)
+    places = _places(points, k, options)
     radius = _radius(places, _exact_neighbours(items, probes, k), options.recall)
     logger.info("Searching %d places to each side on %d curves", radius, options.n_curves)
     found = _search_windows(points, places, max(radius, k + 1), dimension, k)
@@ -118,8 +119,18 @@ def _sample(points: DataFrame, size: int) -> pa.Table:
     return points.join(F.broadcast(chosen), "id").select("id", "vector").toArrow().sort_by("id")
 
 
-def _places(points: DataFrame, options: SearchOptions) -> DataFrame:
-    """Each point's `place` on each `curve`, which counts the vectors before it but no queries."""
+def _contenders(points: DataFrame, k: int) -> DataFrame:
+    """All queries, and the vectors that can be among the k nearest of any query.
+
+    Equal vectors tie, and ties go to the smaller id, so their k + 1 smallest ids give exactly the
+    answers that all of them would. The others would only force every window to span their run.
+    """
+    own_group = F.when(F.col("is_query"), F.col("id")).alias("query")
+    return top_rows(points.select(*_POINT, "vector", own_group), ["id"], k + 1, ["query", "vector"])
+
+
+def _places(points: DataFrame, k: int, options: SearchOptions) -> DataFrame:
+    """Each contender's `place` on each `curve`. It counts the vectors before it but no queries."""
     items = points.where("NOT is_query")
     max_norm = items.agg(F.max("norm")).first()[0]
     curves = Curves.fit(lift(_matrix(_sample(items, options.fit_rows)), max_norm), options.n_curves)
@@ -133,9 +144,8 @@ def _places(points: DataFrame, options: SearchOptions) -> DataFrame:
                 columns = [batch["id"], batch["is_query"], np.full(len(keys), curve), keys]
                 yield pa.record_batch(columns, names=[*_POINT, "curve", "key"])
 
-    keyed = points.select(*_POINT, "vector").mapInArrow(
-        with_keys, "id bigint, is_query boolean, curve bigint, key binary"
-    )
+    contenders = _contenders(points, k).select(*_POINT, "vector")
+    keyed = contenders.mapInArrow(with_keys, _KEYS)
     order = ["curve", "key", *_POINT]
     return materialize(with_running_count(keyed, order, ~F.col("is_query"), "place").drop("key"))
 

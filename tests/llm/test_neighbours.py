@@ -44,10 +44,12 @@ def test_recall_on_the_sample_embeddings(spark, data_root):
     assert recall(found, matrix, range(0, len(rows), 20), 20) >= 0.9
 
 
-def test_clustered_vectors_need_only_narrow_windows(spark, caplog):
+@pytest.mark.parametrize("n_copies", [0, 2000])
+def test_clustered_vectors_need_only_narrow_windows(spark, caplog, n_copies):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(100, 24))
     matrix = centres[rng.integers(100, size=6000)] + rng.normal(0, 0.1, (6000, 24))
+    matrix[: 3 * n_copies : 3] = matrix[0]
     matrix = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
     vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), SCHEMA)
     with caplog.at_level("INFO", "phraselight.llm.neighbours"):
@@ -65,6 +67,16 @@ def test_uneven_norms_and_a_third_of_copies(spark, at_scale):
     assert recall(found, matrix.astype(float), range(0, 1500, 20), 5) >= 0.9
 
 
+def test_every_one_of_many_equal_vectors_finds_the_first_others(spark):
+    vectors = spark.createDataFrame([(key, [1.0, 2.0]) for key in range(500)], SCHEMA)
+    expected = [
+        (query, rank, key, 5.0)
+        for query in range(500)
+        for rank, key in enumerate([key for key in range(4) if key != query][:3], 1)
+    ]
+    assert_same_rows(nearest_neighbours(vectors, vectors, k=3), expected)
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (1, [2.0, 5.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [-1.0, 0.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [9.0]]
