@@ -30,8 +30,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from `lang`, and drop the documents that cannot be given one.
 
     Those are texts that are null or have no letter, and texts whose likeliest language has a
-    probability below one half. A document with a null `lang` is judged like any other, and so is
-    each repeated row. If no document has a `lang`, nothing can be learned and all stay.
+    probability below one half, as for a script that no language uses. A document with a null `lang`
+    is judged like any other, and so is each repeated row. If no document has a `lang`, nothing can
+    be learned and all stay.
     """
     identifier = LanguageIdentifier.fit(docs)
     return identifier.keep_identified(docs) if identifier.languages else docs
