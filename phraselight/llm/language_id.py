@@ -4,7 +4,7 @@ Texts are never shuffled. Training sums each task's n-gram counts, and predictio
 matrix of log-probabilities to the texts.
 
 Naive Bayes by itself is sure of some language for any long text, even one in a script that it has
-never seen. So the winner is also tested against chance, and its probability falls if it loses.
+never seen. So the winner's probability falls if the text's scripts fit it worse than chance.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from phraselight.operators.partitioning import spread
 UNDETERMINED = "und"
 
 MAX_MODEL_CELLS = 1 << 25
-"""Languages times buckets. It bounds what is collected and broadcast: two matrices of 128 MiB."""
+"""Languages times buckets. This bounds what is collected and broadcast: the matrix has 128 MiB."""
 
 _BLOCK_CELLS = 1 << 18
 _SLICE_BYTES = 1 << 20
@@ -34,7 +34,7 @@ _SPACE = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 # The prior log-odds that a text is in a learned language. Some 15 unknown letters outweigh them.
-_BENEFIT_OF_DOUBT = 30
+_BENEFIT_OF_DOUBT = 10
 
 # For the Basic Multilingual Plane: letters and marks in lower case, and a space for all else.
 _FOLDED = np.array(
@@ -105,12 +105,28 @@ class NgramHasher:
             yield begin, buckets
 
 
+class _ScriptHasher(NgramHasher):
+    """Maps each letter to its run of 128 code points, which stands for its script.
+
+    Spaces share the last bucket with all that lies beyond it, such as emoji.
+    """
+
+    def _blocks(self, characters: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
+        last = self.n_buckets - 1
+        for begin in range(0, len(characters), size):
+            codes = characters[None, begin : begin + size].astype(np.intp)
+            yield begin, np.where(codes == _SPACE, last, np.minimum(codes >> 7, last))
+
+
+_SCRIPTS = _ScriptHasher(max_order=1, bits=9)
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A fitted classifier. Its matrices have a row per bucket and a column per language.
+    """A fitted classifier. `log_likelihood` has a row per bucket and a column per language.
 
-    `familiarity` is the log-ratio of an even mixture of the language and chance to chance alone.
-    So a typical n-gram counts much for a language, while a foreign one counts little against it.
+    `familiarity` has a row per script: the log-ratio of an even mixture of the language and chance
+    to chance alone. So a usual letter counts much for a language, and a foreign one little against.
     """
 
     hasher: NgramHasher
@@ -140,7 +156,7 @@ class LanguageIdentifier:
         if len(sizes) > most:
             raise ValueError(f"More than {most} languages need a hasher with fewer bits.")
         languages = tuple(sizes)
-        counts = _bucket_counts(labelled, languages, hasher)
+        counts, letters = _bucket_counts(labelled, languages, [hasher, _SCRIPTS])
 
         # Buckets that no language has would only favour the language with the least text.
         is_seen = counts.any(axis=1)
@@ -149,9 +165,9 @@ class LanguageIdentifier:
         log_likelihood[is_seen] = np.log(smoothed / smoothed.sum(axis=0))
         log_prior = np.log(np.array(list(sizes.values())) / max(sum(sizes.values()), 1))
 
-        over_chance = np.exp(log_likelihood) * is_seen[:, None] * hasher.n_buckets
+        over_chance = letters / letters.sum(axis=0).clip(1) * _SCRIPTS.n_buckets
         familiarity = np.log((over_chance + 1) / 2)
-        familiarity[hasher.blank_buckets] = 0
+        familiarity[_SCRIPTS.blank_buckets] = 0
         return cls(hasher, languages, log_prior, log_likelihood, familiarity)
 
     def identify(
@@ -180,13 +196,14 @@ class LanguageIdentifier:
         """The struct of `lang_pred` and `score` for a text column; see `identify`."""
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-        matrix = spark.sparkContext.broadcast(np.hstack([self.log_likelihood, self.familiarity]))
+        matrices = spark.sparkContext.broadcast((self.log_likelihood, self.familiarity))
         hasher, log_prior, names = self.hasher, self.log_prior, [*self.languages, UNDETERMINED]
 
         def predict(texts: pa.Array) -> pa.Array:
             texts = texts.fill_null("")
-            log_likelihood, familiarity = np.hsplit(hasher.multiply(texts, matrix.value), 2)
-            winner, score = _likeliest(log_likelihood + log_prior, familiarity)
+            log_likelihood, familiarity = matrices.value
+            joint = hasher.multiply(texts, log_likelihood) + log_prior
+            winner, score = _likeliest(joint, _SCRIPTS.multiply(texts, familiarity))
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             best = np.where(has_letter, winner, len(names) - 1)
             columns = [pa.array(names).take(best), pa.array(score * has_letter)]
@@ -196,24 +213,25 @@ class LanguageIdentifier:
 
 
 def _likeliest(joint: np.ndarray, familiarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's best column, and the probability that it beats both the others and chance."""
+    """Each row's best column and its probability, which falls with the odds if chance beats it."""
     winner = joint.argmax(axis=1)
     among_learned = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
     log_odds = familiarity[np.arange(len(winner)), winner] + _BENEFIT_OF_DOUBT
-    return winner, among_learned * np.exp(-np.logaddexp(0, -log_odds))
+    return winner, among_learned * np.exp(log_odds.clip(max=0))
 
 
 def _bucket_counts(
-    labelled: DataFrame, languages: tuple[str, ...], hasher: NgramHasher
-) -> np.ndarray:
-    """The occurrences of each bucket in each language. A task sends each cell at most once."""
+    labelled: DataFrame, languages: tuple[str, ...], hashers: list[NgramHasher]
+) -> list[np.ndarray]:
+    """For each hasher, its buckets' counts by language. A task sends each cell at most once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for language in batch["lang"].unique().to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
-                totals[language] = totals.get(language, 0) + hasher.count(texts)
+                found = np.concatenate([hasher.count(texts) for hasher in hashers])
+                totals[language] = totals.get(language, 0) + found
         for language, total in totals.items():
             buckets = np.flatnonzero(total)
             cells = buckets * len(languages) + languages.index(language)
@@ -221,6 +239,7 @@ def _bucket_counts(
 
     partial = spread(labelled).mapInArrow(count, "cell bigint, n bigint")
     cells = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((hasher.n_buckets, len(languages)))
+    ends = np.cumsum([hasher.n_buckets for hasher in hashers])
+    counts = np.zeros((ends[-1], len(languages)))
     counts.ravel()[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    return counts
+    return np.vsplit(counts, ends[:-1])

@@ -68,6 +68,7 @@ def test_ties_and_missing_labels(spark, identifier):
     one = documents(spark, [(1, "abc")])
     tied = LanguageIdentifier.fit(table(spark, [("abc", "y"), ("abc", "x")], LABELLED))
     assert_same_rows(tied.identify(one), [(1, "x", 0.5)])
+    assert tied.keep_identified(one).collect() == one.collect()
     assert tied.keep_identified(one, min_score=0.6).collect() == []
     assert_same_rows(
         LanguageIdentifier.fit(table(spark, [], LABELLED)).identify(one), [(1, "und", 0.0)]
