@@ -125,8 +125,9 @@ def _contenders(points: DataFrame, k: int) -> DataFrame:
     Equal vectors tie, and ties go to the smaller id, so their k + 1 smallest ids give exactly the
     answers that all of them would. The others would only force every window to span their run.
     """
-    own_group = F.when(F.col("is_query"), F.col("id")).alias("query")
-    return top_rows(points.select(*_POINT, "vector", own_group), ["id"], k + 1, ["query", "vector"])
+    # The digest leads the sort, so that whole vectors are rarely compared.
+    groups = {"digest": F.xxhash64("vector"), "query": F.when(F.col("is_query"), F.col("id"))}
+    return top_rows(points.withColumns(groups), ["id"], k + 1, [*groups, "vector"])
 
 
 def _places(points: DataFrame, k: int, options: SearchOptions) -> DataFrame:
