@@ -1,13 +1,15 @@
 """Which of a corpus's frequent phrases are used alike.
 
 A phrase is described by the words around it, weighted by positive pointwise mutual information, and
-two phrases are as similar as the cosine of their descriptions. They are compared only if they share
-one of their most telling context words. The phrases of such a word are cut into blocks of fixed
-size, so the work is linear in the number of phrases, however common the word.
+two phrases are as similar as the cosine of their whole descriptions. The search is exact: phrases
+are dealt into blocks, and every two blocks meet in a tile, as a sparse join on context words. A
+tile's size is bounded however common a word is, but their number is quadratic in that of blocks.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,25 +17,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phraselight.analysis.frequencies import occurrences_in_context
-from phraselight.functions.measures import best_first
+from phraselight.functions.measures import most_first
 from phraselight.functions.stop_list import StopList
 from phraselight.functions.text import phrase, split_at_whitespace
 from phraselight.operators.counts import pair_counts
 from phraselight.operators.joins import LookupTable, with_group_values
 from phraselight.operators.ngrams import PAIR
-from phraselight.operators.ordering import top_rows, with_group_rank
+from phraselight.operators.ordering import top_rows
 from phraselight.operators.partitioning import by_document, spread
-from phraselight.storage.scratch import materialize, materialize_and_aggregate
+from phraselight.storage.scratch import materialize_and_aggregate
 
-_DESCRIBING_WORDS = 64
-_TELLING_WORDS = 12
-_BLOCK_PHRASES = 256
+# What a block holds at most on average. This sizes the tasks and has no bearing on the result.
+_BLOCK_PHRASES = 2048
+_BLOCK_WORDS = 1 << 19
 
 
 def nearest_phrases(
     texts: DataFrame, stop_list: StopList, min_count: int = 5, neighbours: int = 10, width: int = 5
 ) -> DataFrame:
-    """For every phrase that occurs `min_count` times or more, the most similar ones found.
+    """For every phrase that occurs `min_count` times or more, the most similar ones.
 
     The context is `width` tokens to each side. A neighbour that shares a word with the phrase
     suggests nothing new and is left out. Returns `phrase`, `neighbour`, `similarity` and `rank`;
@@ -42,39 +44,35 @@ def nearest_phrases(
     """
     counts = pair_counts(spread(texts.select("text")), stop_list).where(F.col("n") >= min_count)
     frequent = LookupTable.of(counts.select(phrase(*PAIR).alias("phrase")))
-    descriptions = materialize(_descriptions(texts, frequent, stop_list, width))
-
-    # Within a long list, phrases with the same leading words stay in the same block.
-    telling = F.slice("context.word", 1, _TELLING_WORDS)
-    listed = descriptions.select(
-        "phrase", F.slice(telling, 1, 2).alias("leading"), F.explode(telling).alias("word")
+    descriptions, (n_phrases, n_words) = materialize_and_aggregate(
+        _descriptions(texts, frequent, stop_list, width),
+        [F.count("*").alias("n_phrases"), F.sum(F.size("context")).alias("n_words")],
     )
+    n_blocks = ceil(max(n_phrases / _BLOCK_PHRASES, (n_words or 0) / _BLOCK_WORDS, 1))
     members = (
-        with_group_rank(listed, ["word"], ["leading", "phrase"])
-        .where("group_size > 1")
-        .selectExpr("phrase", "word", f"(rank - 1) DIV {_BLOCK_PHRASES} AS block")
-        .join(descriptions, "phrase")
+        descriptions.withColumn("block", F.pmod(F.xxhash64("phrase"), F.lit(n_blocks)))
+        .withColumn("other", F.expr(f"explode(sequence(0, {n_blocks - 1}))"))
+        .withColumn("tile", F.expr(f"least(block, other) * {n_blocks} + greatest(block, other)"))
     )
 
-    def compare(block: pa.Table) -> pa.Table:
-        return _nearest_in_block(block, neighbours)
+    def compare(tile: pa.Table) -> pa.Table:
+        return _nearest_in_tile(tile, neighbours)
 
     found = (
-        by_document(members, ["word", "block"])
-        .groupBy("word", "block")
+        by_document(members, ["tile"])
+        .groupBy("tile")
         .applyInArrow(compare, "phrase string, neighbour string, similarity double")
     )
-    merged = by_document(found, ["phrase"]).dropDuplicates(["phrase", "neighbour"])
-    nearest = top_rows(merged, best_first("similarity", "neighbour"), neighbours, ["phrase"])
+    nearest = top_rows(found, most_first("similarity", "neighbour"), neighbours, ["phrase"])
     return frequent.rows.join(nearest, "phrase", "left")
 
 
 def _descriptions(
     texts: DataFrame, phrases: LookupTable, stop_list: StopList, width: int
 ) -> DataFrame:
-    """Each `phrase`'s `context`: the hashed `word` and `weight` of its most telling context words.
+    """Each `phrase`'s `context`, a list of hashed `word` and `weight`, and the `norm` of them all.
 
-    A word tells by its weight times its count, and only if some other phrase has it too.
+    A word that no other phrase has adds to no product, so it counts in the norm but is not listed.
     """
     around = split_at_whitespace(phrase("left_context", "right_context"))
     contexts, (total,) = materialize_and_aggregate(
@@ -90,28 +88,69 @@ def _descriptions(
     weighted = (
         with_group_values(with_group_values(contexts, of_phrase, ["phrase"]), of_word, ["word"])
         .withColumn("weight", F.expr(f"ln(n / of_phrase * {total or 0} / of_word)"))
-        .where("weight > 0 AND n < of_word")
-        .selectExpr("phrase", "xxhash64(word) AS word", "weight", "n * weight AS salience")
+        .where("weight > 0")
+        .selectExpr("phrase", "xxhash64(word) AS word", "weight", "n < of_word AS is_shared")
+    )
+    shared = F.collect_list(F.when(F.col("is_shared"), F.struct("word", "weight")))
+    # Summed in order, so that equal descriptions get equal norms and tie exactly.
+    squares = "aggregate(sort_array(collect_list(weight)), 0D, (total, w) -> total + w * w)"
+    return (
+        weighted.groupBy("phrase")
+        .agg(F.sort_array(shared).alias("context"), F.expr(f"sqrt({squares}) AS norm"))
+        .where("size(context) > 0")
     )
-    best = top_rows(weighted, best_first("salience", "word"), _DESCRIBING_WORDS, ["phrase"])
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "word", "weight")))
-    return best.groupBy("phrase").agg(in_order.alias("context"))
 
 
-def _nearest_in_block(block: pa.Table, k: int) -> pa.Table:
-    block = block.sort_by("phrase")
-    phrases, contexts = block["phrase"].combine_chunks(), block["context"].combine_chunks()
-    _, words, weights = (part.to_numpy() for part in contexts.flatten().flatten())
-    owners = contexts.value_parent_indices().to_numpy()
-    distinct, columns = np.unique(words, return_inverse=True)
-    vectors = np.zeros((len(phrases), len(distinct)))
-    vectors[owners, columns] = weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+def _nearest_in_tile(tile: pa.Table, k: int) -> pa.Table:
+    """Each phrase's nearest in the tile's other block, or in its own if there is only that."""
+    tile = tile.sort_by("phrase")
+    blocks = [tile.filter(pc.equal(tile["block"], block)) for block in tile["block"].unique()]
+    return pa.concat_tables(_nearest_in_block(*pair, k) for pair in zip(blocks, reversed(blocks)))
+
 
+def _nearest_in_block(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
+    """The k nearest of `block` for each of the `queries`. Ties go to the earlier row."""
+    owners, words, weights = _unit_entries(block)
+    by_word = np.argsort(words)
+    owners, words, weights = owners[by_word], words[by_word], weights[by_word]
+
+    askers, asked, factors = _unit_entries(queries)
+    ends = np.searchsorted(words, asked, "right")
+    sizes = ends - np.searchsorted(words, asked, "left")
+    bounds = np.searchsorted(askers, np.arange(len(queries) + 1))
+
+    phrases = pa.concat_arrays([*queries["phrase"].chunks, *block["phrase"].chunks])
     own = pc.split_pattern(phrases, " ").flatten().dictionary_encode().indices.to_numpy()
-    overlapping = (own.reshape(-1, 1, 2, 1) == own.reshape(1, -1, 1, 2)).any(axis=(2, 3))
-    cosines = np.where(overlapping, 0, (vectors @ vectors.T).clip(max=1))
-    columns = np.argsort(-cosines.round(9), axis=1, kind="stable")[:, :k]
-    rows, places = np.nonzero(np.take_along_axis(cosines, columns, axis=1))
-    others = columns[rows, places]
-    found = [phrases.take(rows), phrases.take(others), cosines[rows, others]]
+    own = own.reshape(-1, 2)
+    firsts, seconds = own[len(queries) :].T
+
+    rows, others, similarities = [], [], []
+    for row in range(len(queries)):
+        part = slice(bounds[row], bounds[row + 1])
+        counts = sizes[part]
+        places = np.repeat(ends[part] - counts.cumsum(), counts) + np.arange(counts.sum())
+        products = weights[places] * np.repeat(factors[part], counts)
+        cosines = np.bincount(owners[places], products, len(block)).astype(float).round(12)
+        for word in own[row]:
+            cosines[(firsts == word) | (seconds == word)] = 0
+        near = np.flatnonzero(cosines)
+        if len(near) > k:
+            near = near[cosines[near] >= np.partition(cosines[near], -k)[-k]]
+        near = near[np.argsort(-cosines[near], kind="stable")[:k]]
+        rows.append(np.full(len(near), row))
+        others.append(near)
+        similarities.append(cosines[near])
+    found = [
+        queries["phrase"].take(np.concatenate(rows)),
+        block["phrase"].take(np.concatenate(others)),
+        np.concatenate(similarities).clip(max=1),
+    ]
     return pa.table(found, names=["phrase", "neighbour", "similarity"])
+
+
+def _unit_entries(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, word and normalised weight of every listed context word."""
+    contexts = block["context"].combine_chunks()
+    words, weights = (part.to_numpy() for part in contexts.flatten().flatten())
+    owners = contexts.value_parent_indices().to_numpy()
+    return owners, words, weights / block["norm"].to_numpy()[owners]

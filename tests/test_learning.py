@@ -166,6 +166,33 @@ def test_similar_phrases_are_the_nearest_by_their_context_words(two_topics):
     assert_same_rows(nearest_phrases(two_topics, STOPS, neighbours=3), expected)
 
 
+def test_long_descriptions_in_several_blocks_equal_brute_force(spark):
+    """2,100 made-up phrases, each with about 80 shared context words and one of its own."""
+    n_phrases, n_shared = 2100, 600
+    drawn = np.random.default_rng(5).integers(n_shared, size=(n_phrases, 11, 8))
+    drawn[:, 0, 0] = n_shared + np.arange(n_phrases)
+    phrases = [f"a{n // 2} b{n}" for n in range(n_phrases)]
+    texts = [
+        (" und ".join([*(f"c{w}" for w in around[:4]), phrase, *(f"c{w}" for w in around[4:])]),)
+        for phrase, occurrences in zip(phrases, drawn)
+        for around in occurrences
+    ]
+    counts = np.array([np.bincount(row.ravel(), minlength=n_shared + n_phrases) for row in drawn])
+    lifts = counts * counts.sum() / np.outer(counts.sum(axis=1), counts.sum(axis=0))
+    vectors = np.log(np.maximum(lifts, 1))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    first_words = np.arange(n_phrases) // 2
+    similarities = np.where(np.equal.outer(first_words, first_words), 0, vectors @ vectors.T)
+
+    expected = [
+        (phrase, phrases[other], float(cosines[other]), rank)
+        for phrase, cosines in zip(phrases, similarities)
+        for rank, other in enumerate(np.argsort(-cosines)[:10], 1)
+    ]
+    found = nearest_phrases(spark.createDataFrame(texts, "text string"), STOPS, width=8)
+    assert_same_rows(found, expected)
+
+
 def test_every_frequent_phrase_gets_its_neighbour_however_many_there_are(spark):
     """5,000 phrases in couples that share a context word, and all of them share another."""
     text = "format_string('all und a%d b%d und c%d', id % 5000, id % 5000, id % 5000 DIV 2) AS text"
