@@ -1,13 +1,18 @@
 """Finding each file's licence: the one it states, or else that of the nearest directory above it.
 
-Passages that look like a notice are compared with templates by the cosine of their sparse TF-IDF
-vectors, as a join on terms. Licence files then pass their licence down by a join on paths. Only
-built-in expressions are used. Texts are scanned once, and a header that many files repeat is scored
-once.
+Passages are compared with templates by the cosine of their sparse TF-IDF vectors, as a join on
+terms. Only those that provably cannot be similar enough are skipped. Licence files then pass their
+licence down by a join on paths. Only built-in expressions are used. Texts are scanned once, and a
+header that many files repeat is scored once.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from itertools import groupby
+from os.path import commonprefix
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,10 +28,13 @@ UNKNOWN = "NOASSERTION"
 """The licence of a licence file that resembles no template."""
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?\z"
-_CUE = r"licen[cs]|reserved|permission|redistribut|public\W+domain|released\W+under"
 _PARAGRAPH_END = r"\n[ \t\r]*\n"
 _SENTENCE_END = r"\n|\.\s+(?=[A-Z])"
 _WORD = r"[\p{L}\p{N}]++(?:\.[0-9]++)?"
+_WORD_START = r"(?<!\p{L})"
+_WORD_GAP = r"[^\p{L}\p{N}]*+"
+_WORD_END = r"(?!(?<=\p{L})\p{L})"
+_ROUNDING_MARGIN = 1e-8
 
 
 def scan_licenses(
@@ -39,9 +47,9 @@ def scan_licenses(
 ) -> DataFrame:
     """For every row: `doc_id`, `path`, `license`, `similarity`, `inherited` and `license_path`.
 
-    A header may stand anywhere in a text of any length: all paragraphs, lines and sentences with a
-    licensing word are compared, and so is the whole of a file named like LICENSE or COPYING. The
-    most similar template from `min_similarity` up wins, ties going to the first licence by name.
+    A header may stand anywhere in a text of any length: all paragraphs, lines and sentences count,
+    and so does the whole of a file named like LICENSE or COPYING. The most similar template from
+    `min_similarity` up wins, ties going to the first licence by name.
     'All rights reserved' counts only if no licence is named beside it.
 
     Other files, null and empty ones too, are `inherited` from the best licence file of the nearest
@@ -69,17 +77,19 @@ def scan_licenses(
 def _with_own_license(files: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """Replace `text` by the struct `own`: what the file states. The lesser struct is better."""
     is_license_file = F.col("path").rlike(_LICENSE_FILE)
+    index = _template_index(templates)
+    cue = _cue_pattern(index, min_similarity)
     scanned = materialize(
         files.select(
             F.monotonically_increasing_id().alias("file"),
             "doc_id",
             "path",
-            _passages(F.col("text"), is_license_file).alias("passages"),
+            _passages(F.col("text"), is_license_file, cue).alias("passages"),
         )
     )
     passages = scanned.select("file", F.explode("passages").alias("text"))
     passages = passages.withColumn("passage", F.unhex(F.md5("text")))
-    matches = _similar_templates(passages.drop("file").distinct(), templates, min_similarity)
+    matches = _similar_templates(passages.drop("file").distinct(), index, min_similarity)
     preference = F.struct(
         (F.col("license") == ALL_RIGHTS_RESERVED).alias("is_last_resort"),
         (1 - F.col("similarity")).alias("distance"),
@@ -104,9 +114,39 @@ def _with_own_license(files: DataFrame, templates: DataFrame, min_similarity: fl
     )
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
+def _cue_pattern(index: LookupTable, least: float) -> str:
+    """A pattern found in every lower-case passage that is at least so similar to some template.
+
+    A cosine is at most the norm of the template's weights on the terms that the passage has too.
+    So each template gives terms as cues until the norm of its other terms is below `least`. Any
+    order would be safe; heavy and long terms go first, since few are needed and prose lacks them.
+    """
+    if not index.is_small:
+        return _WORD
+    weight = F.col("weight")
+    weakest_first = Window.partitionBy("template").orderBy(weight * F.length("term"), "term")
+    cues = (
+        index.rows.select("term", F.inline("postings"))
+        .withColumn("reach", F.sqrt(F.sum(weight * weight).over(weakest_first)))
+        .where(F.col("reach") >= least - _ROUNDING_MARGIN)
+    )
+    terms = sorted(row.term for row in cues.select("term").distinct().collect())
+    return f"{_WORD_START}{_any_of(terms)}{_WORD_END}" if terms else "(?!)"
+
+
+def _any_of(terms: Sequence[str]) -> str:
+    """A pattern for the sorted terms. It is a trie, so many cost hardly more time than a few."""
+    shared = commonprefix(terms)
+    head = _WORD_GAP.join(map(re.escape, shared.split(" ")))
+    if len(terms) == 1:
+        return head
+    branches = groupby((term[len(shared) :] for term in terms), key=lambda rest: rest[:1])
+    return f"{head}(?:{'|'.join(_any_of(list(rests)) for _, rests in branches)})"
+
+
+def _passages(text: Column, is_license_file: Column, cue: str) -> Column:
     def has_cue(passage: Column) -> Column:
-        return passage.rlike(f"(?i){_CUE}")
+        return F.lower(passage).rlike(cue)
 
     whole = F.array(F.when(is_license_file, text))
     parts = F.concat(whole, F.split(text, _PARAGRAPH_END), F.split(text, _SENTENCE_END))
@@ -115,7 +155,7 @@ def _passages(text: Column, is_license_file: Column) -> Column:
     )
 
 
-def _similar_templates(passages: DataFrame, templates: DataFrame, least: float) -> DataFrame:
+def _similar_templates(passages: DataFrame, index: LookupTable, least: float) -> DataFrame:
     """`passage`, `license` and `similarity` wherever a passage is close to a template.
 
     A term that no template has gets the lowest weight, so names and years hardly count.
@@ -123,7 +163,7 @@ def _similar_templates(passages: DataFrame, templates: DataFrame, least: float)
     counted = _term_frequencies(by_document(passages, ["passage"]))
     weight = F.col("tf") * F.coalesce("idf", F.lit(1))
     return (
-        lookup(counted, _template_index(templates), ["term"])
+        lookup(counted, index, ["term"])
         .withColumn("unit", _normalized(weight, "passage"))
         .select("passage", "unit", F.inline("postings"))
         .groupBy("passage", "template", "license")

@@ -1,9 +1,13 @@
 """Recognising licences and passing them down directories. All files are made up for the test."""
 
 import math
+import random
+import re
 from collections import Counter
 from itertools import pairwise
 
+import pytest
+
 from phraselight.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from phraselight.llm.licenses import UNKNOWN, scan_licenses
 from tests.comparing import assert_same_rows
@@ -77,5 +81,55 @@ def test_similarity_is_the_tf_idf_cosine(spark):
     assert_same_rows(found.select("license", "similarity"), [("A", round(cosine, 9))])
 
 
+def best_licenses(passages, templates, least):
+    """Score every passage against every template."""
+
+    def terms(text):
+        words = re.findall(r"[^\W_]+(?:\.[0-9]+)?", text.lower())
+        return Counter([*words, *pairwise(words)])
+
+    spread = Counter(t for _, t in {(name, t) for name, text in templates for t in terms(text)})
+    idf = {t: 1 + math.log((1 + len(dict(templates))) / (1 + n)) for t, n in spread.items()}
+
+    def vector(text):
+        weights = {t: (1 + math.log(n)) * idf.get(t, 1) for t, n in terms(text).items()}
+        return {t: w / math.hypot(*weights.values()) for t, w in weights.items()}
+
+    known = [(name, vector(text)) for name, text in templates]
+    for own in map(vector, passages):
+        scores = [(n, round(sum(w * v.get(t, 0) for t, w in own.items()), 9)) for n, v in known]
+        yield min(
+            (score for score in scores if score[1] >= least),
+            key=lambda score: (score[0] == ALL_RIGHTS_RESERVED, -score[1], score[0]),
+            default=(None, None),
+        )
+
+
+@pytest.mark.parametrize(
+    "templates, least",
+    [(TEMPLATES, 0.7), ([("A", "Frei für jeden Zweck"), ("B", "Nur für Übungen 1.5 privat")], 0.3)],
+)
+def test_no_passage_that_is_similar_enough_is_skipped(spark, templates, least):
+    texts = [
+        "Available under CC BY-SA 4.0.",
+        "CC BY-NC 4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International",
+        "(c) 2020 Jane Doe, CC BY-NC 4.0",
+        "Distributed under the GPLv3.",
+        "ÜBUNGEN 1.5privat",
+    ]
+    rng = random.Random(5)
+    for _, text in rng.choices(templates, k=600):
+        words = text.replace(". ", " ").split()
+        kept = [word for word in words[rng.randrange(len(words)) :] if rng.random() < 0.9]
+        texts.append(rng.choice([" ", " * "]).join(kept))
+    expected = [(key, *best) for key, best in enumerate(best_licenses(texts, templates, least))]
+    assert 100 < sum(name is not None for _, name, _ in expected) < len(texts)
+
+    files = table(spark, [(key, "f", text) for key, text in enumerate(texts)], FILES)
+    found = scan_licenses(files, table(spark, templates, "license string, text string"), least)
+    assert_same_rows(found.select("doc_id", "license", "similarity"), expected)
+
+
 def test_no_files(spark):
     assert scan_licenses(table(spark, [], FILES)).collect() == []
