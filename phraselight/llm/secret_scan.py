@@ -2,7 +2,7 @@
 
 Some patterns are evidence by themselves. Others, such as a user name, an address or a short
 password, are everywhere; these *weak* candidates are reported only if a complementary part lies
-nearby in the same scope. A scope ends at a blank line or a '[section]' header.
+anywhere in the same scope. A scope ends at a blank line or a '[section]' header.
 
 Only built-in expressions are used. The texts are scanned in place, and only the positions of
 candidates are shuffled.
@@ -30,7 +30,7 @@ class PartKind:
         name: what its spans are called.
         pattern: a Java pattern, whose leftmost non-overlapping matches are the candidates.
         check: a pattern that must be found within a candidate, or else it is dropped.
-        needs: kinds of which one must be nearby. Without any, every candidate is reported.
+        needs: kinds of which one must be in its scope. Without any, every candidate is reported.
     """
 
     name: str
@@ -75,9 +75,6 @@ KINDS = (
     ),
 )
 
-MAX_DISTANCE = 200
-"""The most characters between two parts that belong together."""
-
 _SCOPE_END = PartKind("scope", r"\n(?=[ \t\r]*+(?:\n|\[[^\]\n]*+\][ \t\r]*+\n))")
 _CHUNK_CHARS = 1024
 
@@ -85,7 +82,6 @@ _CHUNK_CHARS = 1024
 def find_secrets(
     documents: DataFrame,
     kinds: Sequence[PartKind] = KINDS,
-    max_distance: int = MAX_DISTANCE,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -98,7 +94,7 @@ def find_secrets(
     Texts of any length are read whole, and a null text is empty. Every row gets the spans of its
     own text, even if its id is null or repeated.
     """
-    scanned = _with_spans(documents, kinds, max_distance, id_column, text_column)
+    scanned = _with_spans(documents, kinds, id_column, text_column)
     return scanned.select("document.doc_id", "spans")
 
 
@@ -106,7 +102,6 @@ def redact_secrets(
     documents: DataFrame,
     placeholder: str = "[REDACTED]",
     kinds: Sequence[PartKind] = KINDS,
-    max_distance: int = MAX_DISTANCE,
     id_column: str = "doc_id",
     text_column: str = "text",
     length_column: str | None = None,
@@ -116,7 +111,7 @@ def redact_secrets(
     A redacted text's new length goes into `length_column`, if one is named. Rows without a span
     stay as they are, null texts included.
     """
-    scanned = _with_spans(documents, kinds, max_distance, id_column, text_column)
+    scanned = _with_spans(documents, kinds, id_column, text_column)
     redacted = _redacted(text_of(f"row.{text_column}"), F.col("covered"), placeholder)
     changed = F.col("row").withField(text_column, F.col("redacted"))
     if length_column:
@@ -132,14 +127,12 @@ def redact_secrets(
 def _with_spans(
     documents: DataFrame,
     kinds: Sequence[PartKind],
-    max_distance: int,
     id_column: str,
     text_column: str,
 ) -> DataFrame:
     """Each `row` with its `spans`, and the disjoint runs of text that they have `covered`."""
     parts = _parts(keyed_texts(documents, id_column, text_column), kinds)
-    is_weak = F.col("kind").isin([number for number, kind in enumerate(kinds) if kind.needs])
-    reported = parts.where(~is_weak).unionByName(_linked(parts, is_weak, kinds, max_distance))
+    reported = _reported(parts, kinds)
 
     in_order = Window.partitionBy("document").orderBy("start", "kind")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -208,40 +201,21 @@ def _parts(texts: DataFrame, kinds: Sequence[PartKind]) -> DataFrame:
     )
 
 
-def _linked(
-    parts: DataFrame, is_weak: Column, kinds: Sequence[PartKind], max_distance: int
-) -> DataFrame:
-    """The weak parts that have a complementary part nearby and lie within no strong one.
-
-    The interval join is an equi-join on cells of the text. A cell has room for few parts, so the
-    work stays linear in a text that consists of nothing else.
-    """
-
-    def cells(margin: int) -> Column:
-        ends = (f"greatest(start - {margin}, 0)", f"(end + {margin})")
-        return F.explode(F.sequence(*(F.expr(f"{end} DIV {max_distance + 1}") for end in ends)))
-
-    others = parts.select(
-        "document",
-        "scope",
-        cells(0).alias("cell"),
-        F.struct("kind", "start", "end", is_weak.alias("is_weak")).alias("other"),
-    )
+def _reported(parts: DataFrame, kinds: Sequence[PartKind]) -> DataFrame:
+    """The strong parts, and the weak ones with a complement in their scope and within no strong."""
     names = [kind.name for kind in kinds]
     needs = array_literal(
         ([names.index(name) for name in kind.needs] for kind in kinds), "array<int>"
-    )
-    is_near = F.expr(f"greatest(start - other.end, other.start - end) <= {max_distance}")
-    completes = is_near & F.array_contains(needs[F.col("kind")], F.col("other.kind"))
-    encloses = F.expr("NOT other.is_weak AND other.start <= start AND end <= other.end")
+    )[F.col("kind")]
+    is_strong = F.size(needs) == 0
+    scope = Window.partitionBy("document", "scope")
+    is_completed = F.arrays_overlap(needs, F.collect_set("kind").over(scope))
+    strong_end = F.max(F.when(is_strong, F.col("end")).otherwise(-1)).over(scope.orderBy("start"))
     return (
-        parts.where(is_weak)
-        .withColumn("cell", cells(max_distance))
-        .join(others, ["document", "scope", "cell"])
-        .groupBy(parts.columns)
-        .agg((F.bool_or(completes) & ~F.bool_or(encloses)).alias("is_linked"))
-        .where("is_linked")
-        .drop("is_linked")
+        by_document(parts, ["document"])
+        .withColumn("is_reported", is_strong | (is_completed & (F.col("end") > strong_end)))
+        .where("is_reported")
+        .drop("is_reported")
     )
 
 

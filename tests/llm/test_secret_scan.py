@@ -49,7 +49,7 @@ def test_strong_spans_and_redaction_equal_brute_force(spark):
     assert {span.kind for spans in found.values() for span in spans} > set(STRONG)
 
 
-def test_weak_parts_need_a_complement_nearby_in_their_scope(spark, at_scale):
+def test_weak_parts_need_a_complement_in_their_scope(spark, at_scale):
     address = "db://bob:pw1@db.example/x"
     expected = {
         "user=bob at https://a.example": [],
@@ -58,7 +58,7 @@ def test_weak_parts_need_a_complement_nearby_in_their_scope(spark, at_scale):
         "user=bob\n \npwd=hunter2": [],
         "user=bob\n[other]\npwd=hunter2": [],
         f"{ACCESS}{' ' * 200}{KEY}": [("access", ACCESS), ("key", KEY)],
-        f"{KEY}{' ' * 201}{ACCESS}": [("access", ACCESS)],
+        f"{KEY}{' ' * 201}{ACCESS}": [("key", KEY), ("access", ACCESS)],
         f"{ACCESS} {'a-long-name-' * 4}": [("access", ACCESS)],
         f"see {address}": [("endpoint", address), ("password", "bob:pw1")],
         f"host: a.test token={KEY}": [("endpoint", "host: a.test"), ("assign", f"token={KEY}")],
@@ -71,6 +71,19 @@ def test_weak_parts_need_a_complement_nearby_in_their_scope(spark, at_scale):
     assert_runs_no_python(found)
 
 
+def test_parts_link_across_a_scope_of_any_length(spark):
+    # A credential block made up for the test.
+    block = f"SecretAccessKey: {KEY}\nSessionToken: {'MadeUp1' * 100}\nAccessKeyId: {ACCESS}"
+    notes = "\na line of notes" * 5000
+    expected = {
+        block: "SecretAccessKey: #\nSession#\nAccess#",
+        f"{ACCESS}{notes} {KEY}": f"#{notes} #",
+        f"{ACCESS}{notes}\n\n{KEY}": f"#{notes}\n\n{KEY}",
+    }
+    redacted = redact_secrets(documents(spark, enumerate(expected)), "#")
+    assert_same_rows(redacted, enumerate(expected.values()))
+
+
 def test_odd_rows(spark):
     dense = f"user=bob pwd=hunter2 {HEX} ü" * 20_000
     rows = [(1, None), (2, ""), (None, HEX), (None, "x"), (5, HEX), (5, HEX), (5, "y"), (6, dense)]
