@@ -5,12 +5,17 @@ ignore the others (Burkhardt and Kärkkäinen, 2003). Equal hashes are joined, a
 each hit are then compared. Only built-in expressions are used, and no text is shuffled.
 
 A document *overlaps* an item if some 16 consecutive tokens agree in at least 13 places. That covers
-every shared 13-gram. An item of 8 to 12 tokens must occur whole, and a shorter one is no evidence.
-Tokens are runs of letters, marks and digits, in lower case.
+every shared 13-gram. An item of up to 12 tokens must occur whole. One with fewer than 8 tokens and
+fewer than 40 characters in them is no evidence; such items are counted in a warning.
+
+Tokens are runs of letters, marks and digits, in lower case. In scripts that are written without
+spaces, each character with its marks is a token.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -22,7 +27,21 @@ from phraselight.operators.hash_filter import HashFilter
 from phraselight.operators.joins import HASH_ROW_BYTES, LookupTable, lookup
 from phraselight.storage.scratch import materialize
 
-_TOKEN = r"[\p{L}\p{M}\p{N}]+"
+_log = logging.getLogger(__name__)
+
+# Ranges, because looking up every character's script by name is slow.
+_UNSPACED_SCRIPTS = {
+    "Thai, Lao": r"\x{0E00}-\x{0EFF}",
+    "Myanmar": r"\x{1000}-\x{109F}\x{A9E0}-\x{A9FF}\x{AA60}-\x{AA7F}",
+    "Khmer": r"\x{1780}-\x{17FF}",
+    "Tai": r"\x{1950}-\x{19DF}\x{1A20}-\x{1AAF}\x{AA80}-\x{AADF}",
+    "Balinese, Javanese": r"\x{1B00}-\x{1B7F}\x{A980}-\x{A9DF}",
+    "Kana, Bopomofo": r"\x{3040}-\x{312F}\x{31A0}-\x{31FF}\x{FF66}-\x{FF9F}\x{1AFF0}-\x{1B16F}",
+    "Han, Yi": r"\x{3005}-\x{303C}\x{3400}-\x{A48F}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}",
+}
+_UNSPACED = "".join(_UNSPACED_SCRIPTS.values())
+_IN_WORD = r"\p{L}\p{M}\p{N}"
+_TOKEN = rf"[[a-z0-9][{_IN_WORD}&&[^{_UNSPACED}]]]+|[{_IN_WORD}]\p{{M}}*"
 
 
 @dataclass(frozen=True)
@@ -32,18 +51,22 @@ class OverlapRule:
     Attributes:
         window: so many consecutive tokens are compared.
         matches: so many of them must agree, or all tokens of an item that has fewer.
-        shortest_item: items with fewer tokens are ignored.
+        shortest_item: items with fewer tokens are sought whole, not through the masks.
         masks: the seeds, with '1' for a place that is read and '0' for one that is ignored.
+        fewest_chars: an item below `shortest_item` is ignored if its tokens have fewer characters.
     """
 
     window: int = 16
     matches: int = 13
     shortest_item: int = 8
     masks: tuple[str, ...] = ("1111001001", "10010001111", "11111111")
+    fewest_chars: int = 40
 
     def __post_init__(self) -> None:
         if not 0 < self.shortest_item <= self.matches <= self.window:
             raise ValueError("Expected 0 < shortest_item <= matches <= window.")
+        if self.fewest_chars < 1:
+            raise ValueError("Expected 0 < fewest_chars.")
         if not all(mask.startswith("1") and mask.endswith("1") for mask in self.masks):
             raise ValueError("A mask must read its first and its last place.")
         if min(map(len, self.masks)) > self.shortest_item:
@@ -110,6 +133,11 @@ def drop_contaminated(
     return judged.where("n_items IS NULL").select("row.*")
 
 
+def ignored_items(benchmark: DataFrame, rule: OverlapRule | None = None) -> DataFrame:
+    """The rows of `benchmark` that are not sought, since texts would have them by chance."""
+    return benchmark.where(~_is_evidence(_tokens(text_of("text")), rule or OverlapRule()))
+
+
 def _judged(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -128,21 +156,21 @@ def _judged(
 
 def _overlaps(texts: DataFrame, benchmark: DataFrame, rule: OverlapRule | None) -> DataFrame:
     rule = rule or OverlapRule()
+    if n_ignored := ignored_items(benchmark, rule).count():
+        _log.warning("Ignoring %d benchmark items that are too short to be evidence.", n_ignored)
     items = LookupTable.of(
         benchmark.groupBy(_tokens(text_of("text")).alias("tokens"))
         .agg(F.min("item_id").alias("item_id"))
-        .where(F.size("tokens") >= rule.shortest_item)
+        .where(_is_evidence(F.col("tokens"), rule))
         .select(F.monotonically_increasing_id().alias("item"), "item_id", "tokens")
     )
-    seeds = LookupTable.of(
-        _seeds(items.rows, rule).selectExpr("seed", "item", "place AS item_place")
-    )
+    seeds, masks = _item_seeds(items.rows, rule)
     known = HashFilter.of(seeds.rows.select("seed"), seeds.size_bytes // HASH_ROW_BYTES)
 
     # A hit keeps only the tokens that can share a window with it. Its text goes no further.
     tokenized = texts.select("document", _tokens(F.col("text")).alias("tokens"))
     hits = (
-        known.keep(_seeds(tokenized, rule), F.col("seed"))
+        known.keep(_seeds(tokenized, masks), F.col("seed"))
         .withColumn("first", F.expr(f"greatest(place - {rule.window - 1}, 0)"))
         .withColumn("tokens", F.expr(f"slice(tokens, first + 1, place - first + {rule.window})"))
     )
@@ -167,11 +195,27 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
 
 
+def _is_evidence(tokens: Column, rule: OverlapRule) -> Column:
+    n_chars = F.length(F.array_join(tokens, ""))
+    return (F.size(tokens) >= rule.shortest_item) | (n_chars >= rule.fewest_chars)
+
+
+def _item_seeds(items: DataFrame, rule: OverlapRule) -> tuple[LookupTable, list[str]]:
+    """The items' seeds, and the masks behind them. A short item has one, which reads all of it."""
+    size = F.size("tokens")
+    is_short = size < rule.shortest_item
+    seeds, masks = _seeds(items.where(~is_short), rule.masks), set(rule.masks)
+    for (length,) in items.where(is_short).select(size).distinct().collect():
+        seeds = seeds.union(_seeds(items.where(size == length), ["1" * length]))
+        masks.add("1" * length)
+    return LookupTable.of(seeds.selectExpr("seed", "item", "place AS item_place")), sorted(masks)
+
+
 def _read_places(mask: str) -> list[int]:
     return [place for place, symbol in enumerate(mask) if symbol == "1"]
 
 
-def _seeds(tokenized: DataFrame, rule: OverlapRule) -> DataFrame:
+def _seeds(tokenized: DataFrame, masks: Iterable[str]) -> DataFrame:
     """Add the `seed` of every mask at every `place` of `tokens` where it fits."""
     # With an outer explode, the optimiser does not tokenise once more to look for empty arrays.
     places = tokenized.select("*", F.posexplode_outer("tokens").alias("place", "token"))
@@ -182,7 +226,7 @@ def _seeds(tokenized: DataFrame, rule: OverlapRule) -> DataFrame:
                 F.lit(mask), *(F.get("tokens", F.col("place") + i) for i in _read_places(mask))
             ),
         )
-        for mask in rule.masks
+        for mask in masks
     )
     seeded = places.select(*tokenized.columns, "place", F.explode(F.array(*seeds)).alias("seed"))
     return seeded.where("seed IS NOT NULL")

@@ -10,6 +10,7 @@ from phraselight.llm.decontamination import (
     benchmark_overlaps,
     drop_contaminated,
     flag_contaminated,
+    ignored_items,
 )
 from tests.comparing import assert_same_rows
 from tests.llm.helpers import assert_runs_no_python, documents, edited, table, with_clashes, words
@@ -72,6 +73,36 @@ def test_odd_rows(spark):
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_unspaced_and_short_items(spark, caplog):
+    # Benchmark items made up for the test.
+    items = [
+        "小明有五个苹果，他给了妹妹两个，请问还剩下几个苹果",
+        "きのうコンビニで買ったりんごはいくつですか",
+        "แมวสามตัวกินปลาไปทั้งหมดกี่ตัว",
+        "Characterise photosynthetic electron transportation mechanisms",
+        "Pneumonoultramicroscopicsilicovolcanoconiosis",
+        "Yes or no?",
+        None,
+    ]
+    expected = {
+        f"老师问道{items[0]}呢": 0,
+        f"老师问道{items[0].replace('两', '三')}呢": 0,
+        f"では{items[1]}と聞いた": 1,
+        f"ถามว่า{items[2]}ครับ": 2,
+        f"Task: {items[3].upper()}. Go on.": 3,
+        items[3].replace("electron", "proton"): None,
+        items[4]: 4,
+        "小明有五个苹果": None,
+        "Is it yes or no?": None,
+    }
+    benchmark = table(spark, enumerate(items), ITEMS)
+    found = flag_contaminated(documents(spark, enumerate(expected)), benchmark)
+    assert_same_rows(found.select("doc_id", "item_id"), enumerate(expected.values()))
+    assert_runs_no_python(found)
+    assert_same_rows(ignored_items(benchmark), [(5, items[5]), (6, None)])
+    assert "Ignoring 2 benchmark items" in caplog.text
+
+
 def test_empty_tables(spark):
     one, no_items = documents(spark, [(1, "a b")]), table(spark, [], ITEMS)
     assert_same_rows(flag_contaminated(one, no_items), [(1, False, 0, None, 0)])
