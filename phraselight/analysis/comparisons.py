@@ -13,6 +13,7 @@ from phraselight.functions.stop_list import StopList
 from phraselight.operators.counts import word_counts
 from phraselight.operators.document_scores import score_against_each
 from phraselight.operators.joins import LookupTable, lookup
+from phraselight.operators.matching import text_sample
 from phraselight.operators.model import LanguageModel
 from phraselight.operators.ordering import with_group_rank
 from phraselight.operators.partitioning import by_document, spread
@@ -70,12 +71,17 @@ def closest_folders(documents: DataFrame, files: DataFrame, stop_list: StopList)
     ceilings = LookupTable.of(sizes.groupBy("folder").agg(ceiling.alias("ceiling")))
     smallest = ceilings.rows.agg(_least_folder("ceiling")).first()["folder"]
 
+    by_word = counts.groupBy("word").agg(
+        F.expr("sort_array(collect_list(struct(folder, n AS in_folder))) AS folders"),
+        F.sum("n").alias("uses"),
+    )
     # Each known word is also listed under the smallest folder, whose row thus counts n_known.
-    gains = counts.selectExpr("word", "folder", "log1p(n) AS gain", "0 AS known")
-    gains = gains.union(vocabulary.select("word", F.lit(smallest), F.lit(0.0), F.lit(1)))
-    words = word_counts(by_document(documents.select("id", "text"), ["id"]), stop_list)
+    extra = F.struct(F.lit(smallest), F.lit(0))
+    listed = F.array_append("folders", extra.cast(by_word.schema["folders"].dataType.elementType))
     fits = (
-        by_document(lookup(words, LookupTable.of(gains), ["word"], "inner"), ["id"])
+        _known_words(documents.select("id", "text"), LookupTable.of(by_word), stop_list)
+        .select("id", "n", F.inline(listed))
+        .selectExpr("*", "log1p(in_folder) AS gain", "int(in_folder = 0) AS known")
         .groupBy("id", "folder")
         .agg(*(F.sum(F.col("n") * F.col(name)).alias(name) for name in ("gain", "known")))
         .withColumn("n_known", F.sum("known").over(Window.partitionBy("id")))
@@ -90,6 +96,24 @@ def closest_folders(documents: DataFrame, files: DataFrame, stop_list: StopList)
     return everyone.select("id", "folder", "n_known", "cross_entropy")
 
 
+def _known_words(texts: DataFrame, by_word: LookupTable, stop_list: StopList) -> DataFrame:
+    """Each `id`'s count `n` of each known word, and that word's `folders`; partitioned by `id`.
+
+    Common words make most of this, since most documents and folders have them. They are always
+    joined where the document lies, and only the rare ones may have to be shuffled.
+    """
+    words, columns = word_counts(by_document(texts, ["id"]), stop_list), ["id", "n", "folders"]
+    if by_word.is_small:
+        return lookup(words, by_word, ["word"], "inner").select(columns)
+    common = by_word.commonest("uses")
+    sampled = word_counts(text_sample(texts), stop_list)
+    rare, sampled = (rows.join(common, "word", "anti") for rows in (words, sampled))
+    fetched = lookup(rare, by_word, ["word"], "inner", sampled).select(columns)
+    # With fresh aliases on the first branch, both read the same shuffle of the texts.
+    in_place = words.join(common, "word").select(columns).toDF(*columns)
+    return in_place.union(by_document(fetched, ["id"]))
+
+
 def _least_folder(measure: str, column: str = "folder") -> Column:
     """An aggregate: the column's value for the folder with the least measure, ties by name."""
     return F.min_by(column, F.struct(significant(measure), "folder")).alias(column)
