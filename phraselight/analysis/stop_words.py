@@ -11,10 +11,10 @@ from phraselight.functions.literals import array_literal
 from phraselight.functions.measures import most_first
 from phraselight.functions.stop_list import StopList, StopMatch
 from phraselight.functions.text import BREAK, tokens
-from phraselight.operators.counts import document_frequencies, link_counts
+from phraselight.operators.counts import document_frequencies
 from phraselight.operators.joins import LookupTable, lookup
 from phraselight.operators.model import LanguageModel
-from phraselight.operators.ngrams import key_columns, word_arrays
+from phraselight.operators.ngrams import key_columns, windows, word_arrays
 from phraselight.operators.ordering import top_rows
 from phraselight.operators.partitioning import spread
 
@@ -54,12 +54,17 @@ def write_stop_lists(proposals: DataFrame, path: str) -> None:
 def count_with_derived_stop_lists(texts: DataFrame, k: int) -> LanguageModel:
     """Like `LanguageModel.count`, with each `lang`'s k most widespread tokens as its stop words."""
     stops = LookupTable.of(widespread_tokens(texts, k).select("lang", "token", "rank"))
-    links = link_counts(word_arrays(spread(texts), StopList()))
+    links = windows(word_arrays(spread(texts), StopList())).where(F.col("w1") != BREAK).drop("pos")
+    # Where stop words take no shuffle to find, they are dropped before the links are counted.
+    counted = links.withColumn("n", F.lit(1))
+    if not stops.is_small:
+        counted = links.groupBy(links.columns).agg(F.count("*").alias("n"))
     # No link begins with a stop word, and one that leads to a stop word is no phrase.
-    kept = lookup(links, stops.renamed("lang", "w1", "stop"), ["lang", "w1"], "anti")
+    kept = lookup(counted, stops.renamed("lang", "w1", "stop"), ["lang", "w1"], "anti")
     kept = lookup(kept, stops.renamed("lang", "w2", "stop"), ["lang", "w2"])
     kept = kept.withColumn("w2", F.when(F.isnull("stop"), F.col("w2")).otherwise(BREAK))
-    return LanguageModel.from_links(kept.select(*links.columns), key_columns(texts), StopList())
+    kept = kept.groupBy(links.columns).agg(F.sum("n").alias("n"))
+    return LanguageModel.from_links(kept, key_columns(texts), StopList())
 
 
 def _token_frequencies(texts: DataFrame) -> DataFrame:
