@@ -35,6 +35,7 @@ _WORD_START = r"(?<!\p{L})"
 _WORD_GAP = r"[^\p{L}\p{N}]*+"
 _WORD_END = r"(?!(?<=\p{L})\p{L})"
 _ROUNDING_MARGIN = 1e-8
+_MANY_COPIES = 50
 
 
 def scan_licenses(
@@ -89,7 +90,7 @@ def _with_own_license(files: DataFrame, templates: DataFrame, min_similarity: fl
     )
     passages = scanned.select("file", F.explode("passages").alias("text"))
     passages = passages.withColumn("passage", F.unhex(F.md5("text")))
-    matches = _similar_templates(passages.drop("file").distinct(), index, min_similarity)
+    matches = _similar_templates(_distinct_passages(passages), index, min_similarity)
     preference = F.struct(
         (F.col("license") == ALL_RIGHTS_RESERVED).alias("is_last_resort"),
         (1 - F.col("similarity")).alias("distance"),
@@ -155,12 +156,23 @@ def _passages(text: Column, is_license_file: Column, cue: str) -> Column:
     )
 
 
+def _distinct_passages(passages: DataFrame) -> DataFrame:
+    """Each `passage` with its `text` once, partitioned by passage in one shuffle of the texts.
+
+    Of a passage that many files repeat, only one copy is sent, so that it cannot crowd a task.
+    """
+    copies = passages.groupBy("passage").agg(F.count("*").alias("n"), F.min("file").alias("sender"))
+    repeated = LookupTable.of(copies.where(F.col("n") >= _MANY_COPIES).drop("n"))
+    sent = lookup(passages, repeated, ["passage"]).where("sender IS NULL OR sender = file")
+    return by_document(sent.select("passage", "text"), ["passage"]).distinct()
+
+
 def _similar_templates(passages: DataFrame, index: LookupTable, least: float) -> DataFrame:
     """`passage`, `license` and `similarity` wherever a passage is close to a template.
 
     A term that no template has gets the lowest weight, so names and years hardly count.
     """
-    counted = _term_frequencies(by_document(passages, ["passage"]))
+    counted = _term_frequencies(passages)
     weight = F.col("tf") * F.coalesce("idf", F.lit(1))
     return (
         lookup(counted, index, ["term"])

@@ -8,10 +8,12 @@ from itertools import pairwise
 
 import pytest
 
+from phraselight.llm import licenses
 from phraselight.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from phraselight.llm.licenses import UNKNOWN, scan_licenses
 from tests.comparing import assert_same_rows
 from tests.llm.helpers import assert_runs_no_python, table, with_clashes
+from tests.shuffling import shuffled_rows
 
 FILES = "doc_id bigint, path string, text string"
 WORDING = {name: text for name, text in sorted(TEMPLATES, key=lambda pair: len(pair[1]))}
@@ -133,3 +135,20 @@ def test_no_passage_that_is_similar_enough_is_skipped(spark, templates, least):
 
 def test_no_files(spark):
     assert scan_licenses(table(spark, [], FILES)).collect() == []
+
+
+def test_passages_are_shuffled_once_and_a_common_header_as_one_copy(spark, monkeypatch):
+    header = "Released under the MIT License."
+    rows = [(n, f"src/{n}.py", f"{header}\n\nPart {n} has the MIT License too") for n in range(200)]
+    frequencies, sent = licenses._term_frequencies, []
+
+    def measured(texts):
+        if "passage" in texts.columns:
+            sent.append(shuffled_rows(texts, "text"))
+        return frequencies(texts)
+
+    monkeypatch.setattr(licenses, "_term_frequencies", measured)
+    found = scan_licenses(table(spark, rows, FILES))
+    assert_same_rows(found.select("doc_id", "license"), [(n, "MIT") for n in range(200)])
+    # The header is two passages: a paragraph with its full stop, and a sentence without.
+    assert sent == [200 + 2]
