@@ -14,7 +14,7 @@ from phraselight.operators.joins import LookupTable, lookup
 from phraselight.operators.model import LanguageModel
 from phraselight.operators.ngrams import PAIR, key_columns
 from phraselight.operators.ordering import top_rows
-from phraselight.operators.partitioning import SAMPLE_WEIGHT, by_document
+from phraselight.operators.partitioning import SAMPLE_WEIGHT, by_document, text_task_count
 
 _SENTENCE_END = r"[\r\n]|(?<=[.!?])\s"
 _TRIMMED = r"(?s)\S(.*\S)?"
@@ -79,7 +79,7 @@ def best_sentences(documents: DataFrame, background: LanguageModel, k: int = 3)
     pieces = F.split(or_empty("text"), _SENTENCE_END)
     trimmed = F.array_remove(F.transform(pieces, lambda p: F.regexp_extract(p, _TRIMMED, 0)), "")
     sentences = (
-        by_document(documents, keys)
+        by_document(documents, keys, text_task_count(documents))
         .select(*keys, F.posexplode_outer(trimmed).alias("sentence_no", "text"))
         .withColumn("sentence_no", F.expr("sentence_no + 1L"))
     )
