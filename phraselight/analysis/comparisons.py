@@ -12,11 +12,12 @@ from phraselight.functions.measures import best_first, significant, weighted_sco
 from phraselight.functions.stop_list import StopList
 from phraselight.operators.counts import word_counts
 from phraselight.operators.document_scores import score_against_each
+from phraselight.operators.hash_filter import HashFilter
 from phraselight.operators.joins import LookupTable, lookup
 from phraselight.operators.matching import text_sample
 from phraselight.operators.model import LanguageModel
 from phraselight.operators.ordering import with_group_rank
-from phraselight.operators.partitioning import by_document, spread
+from phraselight.operators.partitioning import by_document, spread, text_task_count
 from phraselight.storage.scratch import materialize
 
 
@@ -65,21 +66,21 @@ def closest_folders(documents: DataFrame, files: DataFrame, stop_list: StopList)
     the smallest folder, which is the best of all the others.
     """
     counts = materialize(word_counts(spread(files.select("folder", "text")), stop_list))
-    vocabulary = counts.select("word").distinct()
-    sizes = counts.select("folder", "n").union(files.select("folder", F.lit(0)))
-    ceiling = F.log(F.sum("n") + vocabulary.count())
-    ceilings = LookupTable.of(sizes.groupBy("folder").agg(ceiling.alias("ceiling")))
-    smallest = ceilings.rows.agg(_least_folder("ceiling")).first()["folder"]
-
     by_word = counts.groupBy("word").agg(
         F.expr("sort_array(collect_list(struct(folder, n AS in_folder))) AS folders"),
         F.sum("n").alias("uses"),
     )
+    vocabulary = LookupTable.of(by_word)
+    sizes = counts.select("folder", "n").union(files.select("folder", F.lit(0)))
+    ceiling = F.log(F.sum("n") + vocabulary.rows.count())
+    ceilings = LookupTable.of(sizes.groupBy("folder").agg(ceiling.alias("ceiling")))
+    smallest = ceilings.rows.agg(_least_folder("ceiling")).first()["folder"]
+
     # Each known word is also listed under the smallest folder, whose row thus counts n_known.
     extra = F.struct(F.lit(smallest), F.lit(0))
     listed = F.array_append("folders", extra.cast(by_word.schema["folders"].dataType.elementType))
     fits = (
-        _known_words(documents.select("id", "text"), LookupTable.of(by_word), stop_list)
+        _known_words(documents.select("id", "text"), vocabulary, stop_list)
         .select("id", "n", F.inline(listed))
         .selectExpr("*", "log1p(in_folder) AS gain", "int(in_folder = 0) AS known")
         .groupBy("id", "folder")
@@ -100,18 +101,24 @@ def _known_words(texts: DataFrame, by_word: LookupTable, stop_list: StopList) ->
     """Each `id`'s count `n` of each known word, and that word's `folders`; partitioned by `id`.
 
     Common words make most of this, since most documents and folders have them. They are always
-    joined where the document lies, and only the rare ones may have to be shuffled.
+    joined where the document lies, and unknown words are dropped there. Only the rare ones may
+    have to be shuffled.
     """
-    words, columns = word_counts(by_document(texts, ["id"]), stop_list), ["id", "n", "folders"]
+    n_tasks, columns = text_task_count(texts), ["id", "n", "folders"]
+    words = word_counts(by_document(texts, ["id"], n_tasks), stop_list)
     if by_word.is_small:
         return lookup(words, by_word, ["word"], "inner").select(columns)
     common = by_word.commonest("uses")
-    sampled = word_counts(text_sample(texts), stop_list)
-    rare, sampled = (rows.join(common, "word", "anti") for rows in (words, sampled))
+    hashed = F.xxhash64("word")
+    known = HashFilter.approximate(by_word.rows.select(hashed), by_word.rows.count())
+    rare, sampled = (
+        known.keep(rows.join(common, "word", "anti"), hashed)
+        for rows in (words, word_counts(text_sample(texts), stop_list))
+    )
     fetched = lookup(rare, by_word, ["word"], "inner", sampled).select(columns)
     # With fresh aliases on the first branch, both read the same shuffle of the texts.
     in_place = words.join(common, "word").select(columns).toDF(*columns)
-    return in_place.union(by_document(fetched, ["id"]))
+    return in_place.union(by_document(fetched, ["id"], n_tasks))
 
 
 def _least_folder(measure: str, column: str = "folder") -> Column:

@@ -1,8 +1,11 @@
 """Choosing among folders with a large vocabulary. All texts are made up for the test."""
 
+from math import log
+
 from phraselight import StopList
 from phraselight.analysis.comparisons import closest_folders
 from phraselight.operators.joins import BROADCAST_LIMIT_SETTING
+from phraselight.operators.partitioning import TASK_TEXT_SETTING
 from tests.comparing import assert_same_rows
 from tests.shuffling import shuffled_rows
 
@@ -21,3 +24,17 @@ def test_common_words_are_not_shuffled_for_each_folder(spark, configure):
     found = closest_folders(documents, files, StopList())
     assert shuffled_rows(found, "id") < 10 * len(texts)
     assert_same_rows(found, expected)
+
+
+def test_words_that_no_folder_has_are_not_shuffled(spark, configure):
+    bodies = [(folder, " ".join(f"{folder}{n}" for n in range(300))) for folder in "ab"]
+    files = spark.createDataFrame(bodies, "folder string, text string")
+    unknown = " ".join(f"u{n}" for n in range(40))
+    texts = [(n, f"{'ab'[n % 2]}{n} {unknown}") for n in range(50)]
+    documents = spark.createDataFrame(texts, ["id", "text"])
+    configure(BROADCAST_LIMIT_SETTING, 20_000)
+    configure(TASK_TEXT_SETTING, 500)
+
+    found = closest_folders(documents, files, StopList())
+    assert shuffled_rows(found, "id") < 10 * len(texts)
+    assert_same_rows(found, [(n, "ab"[n % 2], 1, log(900 / 2)) for n in range(50)])
