@@ -86,8 +86,10 @@ def best_sentences(documents: DataFrame, background: LanguageModel, k: int = 3)
     # Unions and groupings keep the partitioning by document, where joins would shuffle the pairs.
     uses = ngrams.pair_rows(sentences, background.stop_list).drop("pos")
     scores = score_own_phrases(documents, background).select(*keys, *PAIR, "score")
+    # Renaming the first branch keeps the plans below the union identical, so they share a shuffle.
     shares = (
-        uses.unionByName(scores, allowMissingColumns=True)
+        uses.toDF(*uses.columns)
+        .unionByName(scores, allowMissingColumns=True)
         .groupBy(*keys, *PAIR)
         .agg(F.collect_set("sentence_no").alias("sentence_no"), F.max("score").alias("score"))
         .select(*keys, F.explode("sentence_no").alias("sentence_no"), "score")

@@ -8,6 +8,7 @@ from phraselight.operators.document_phrases import score_own_phrases
 from phraselight.operators.model import LanguageModel
 from phraselight.operators.partitioning import TASK_TEXT_SETTING, task_count, text_task_count
 from phraselight.options import ScoringOptions, Vocabulary
+from phraselight.plans.inputs import Inputs
 from tests.comparing import assert_same_rows
 from tests.shuffling import shuffled_rows
 
@@ -37,3 +38,9 @@ def test_pairs_stay_with_their_text_when_tasks_are_added(spark, configure, job):
     assert shuffled_rows(found, "id") <= 3 * len(texts)
     assert found.rdd.getNumPartitions() > task_count(spark)
     assert_same_rows(found, expected)
+
+
+def test_summaries_shuffle_each_text_once(spark, tiny_dir):
+    inputs = Inputs(spark, tiny_dir)
+    texts = inputs.texts("id")
+    assert shuffled_rows(best_sentences(texts, inputs.general_model()), "id") == texts.count()
